@@ -1,0 +1,67 @@
+"""Column and key constraints. Parquet enforces none, so jobs check them before they publish."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
+
+from tapemill.functions.times import wall_clock_text
+
+_EXAMPLES_SHOWN = 3
+
+
+class DataQualityError(Exception):
+    """Rows break a rule that a job depends on."""
+
+
+def require_none(violations: DataFrame, problem: str) -> None:
+    """Raise ``DataQualityError``, with a few examples, if there are any violations."""
+    if examples := violations.take(_EXAMPLES_SHOWN):
+        raise DataQualityError(f"{problem}, for example: {[row.asDict() for row in examples]}")
+
+
+def column_violations(
+    rows: DataFrame, not_null: Sequence[str], max_length: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Repeat each row once per rule it breaks, with the ``column_name`` and ``rule_name``."""
+    rules = [(name, "not_null", F.col(name).isNull()) for name in not_null]
+    rules += [(name, "max_length", F.length(name) > n) for name, n in (max_length or {}).items()]
+    broken = [
+        F.when(breaks, F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule_name")))
+        for name, rule, breaks in rules
+    ]
+    offending = rows.where(F.coalesce(*broken).isNotNull())
+    return offending.select("*", F.inline(F.array_compact(F.array(*broken))))
+
+
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The key values that several rows hold, with their number of ``copies``."""
+    return rows.groupBy(*key).agg(F.count("*").alias("copies")).where("copies > 1")
+
+
+def describe_repeated_keys(
+    rows: DataFrame, key: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Repeated keys as ``key_text``, with ``distinct_rows`` to tell copies from conflicts."""
+    parts = [
+        wall_clock_text(F.col(name))
+        if isinstance(rows.schema[name].dataType, TimestampNTZType)
+        else F.col(name).cast("string")
+        for name in key
+    ]
+    return (
+        rows.groupBy(rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*within, *key)
+        .agg(F.sum("copies").alias("copies"), F.count("*").alias("distinct_rows"))
+        .where("copies > 1")
+        .select(*within, F.concat_ws("|", *parts).alias("key_text"), "copies", "distinct_rows")
+    )
+
+
+def require_key(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
+    """Raise ``DataQualityError`` unless the key is filled and unique in every row."""
+    unfilled = " OR ".join(f"{name} IS NULL" for name in key)
+    violations = rows.groupBy(*key).count().where(f"count > 1 OR {unfilled}")
+    require_none(violations, f"{table_name} has a null or repeated key ({', '.join(key)})")
