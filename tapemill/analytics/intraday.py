@@ -92,6 +92,8 @@ def _with_history(bars: DataFrame) -> DataFrame:
 
     Days are worked on in parallel and linked through one row each.
     """
+    # Joins would add the null filter to only some readers of this shuffle, and so stop its reuse.
+    bars = bars.where("symbol IS NOT NULL AND ts IS NOT NULL AND trade_date IS NOT NULL")
     bars = bars.select(*SYMBOL_DAY, "ts", "close_price").repartition(*SYMBOL_DAY)
     earlier_days = day_by_day().rowsBetween(Window.unboundedPreceding, -1)
     before_day = (

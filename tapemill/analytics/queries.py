@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.analytics import coverage, crypto, fundamentals, intraday, peers, returns
+from tapemill.analytics import coverage, crypto, fundamentals, intraday, peers, returns, splits
 from tapemill.marts.bars import current_bars
 from tapemill.sources import layout
 from tapemill.sources.dataset import read_for_parsing, read_table
@@ -14,7 +14,12 @@ from tapemill.staging.overview import stage_profiles
 
 def daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily log return, moving averages and rolling volatility."""
-    return returns.indicators(returns.daily_closes(_bars(spark, data_dir)))
+    return returns.indicators(returns.daily_closes(_copies(spark, data_dir)))
+
+
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes with the stock splits that they reveal, and adjusted for them."""
+    return splits.adjust_for_splits(returns.daily_closes(_copies(spark, data_dir)))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +65,7 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_valuation_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily close valued against the fundamentals known before that day."""
-    closes = returns.daily_closes(_bars(spark, data_dir))
+    closes = returns.daily_closes(_copies(spark, data_dir))
     return fundamentals.valuations(closes, _profiles(spark, data_dir))
 
 
@@ -91,12 +96,16 @@ def approx_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.period_estimates(sketches.read())
 
 
+def _copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "staged_bars")
+
+
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_bars(read_table(spark, data_dir, "staged_bars"))
+    return current_bars(_copies(spark, data_dir))
 
 
 def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.daily_returns(_bars(spark, data_dir))
+    return returns.daily_returns(_copies(spark, data_dir))
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:

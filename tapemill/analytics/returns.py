@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tapemill.functions.columns import first_label
 from tapemill.functions.numbers import price_ratio
-from tapemill.marts.bars import SYMBOL_DAY
+from tapemill.marts.bars import SYMBOL_DAY, current_bars, with_trade_date
 from tapemill.operators.ranking import median_per_key, top_per_key
+from tapemill.sources.scratch import checkpointed, measured
 
 MIN_RETURNS = 20
 
@@ -21,9 +22,29 @@ def last_positive_close() -> Column:
     return F.max_by("close_price", F.when(F.col("close_price") > 0, F.col("ts"))).alias("close_price")
 
 
-def daily_closes(bars: DataFrame) -> DataFrame:
-    """Each symbol's last positive close per date. Dates without one are left out."""
-    return bars.groupBy(SYMBOL_DAY).agg(last_positive_close()).where("close_price IS NOT NULL")
+def daily_closes(copies: DataFrame, tail_length: int = 8) -> DataFrame:
+    """Each symbol's last positive close per date, among the current copies of its bars.
+
+    A day's last few rows nearly always settle its close, and they can be picked before the
+    shuffle, which then carries a few rows per day instead of every bar. The days that they don't
+    settle are worked out from all their bars. Dates without a positive close are left out.
+    """
+    dated = with_trade_date(copies)
+    newest_first = [F.desc("ts"), F.desc("ingested_at"), F.desc("raw_id")]
+    tails = top_per_key(dated, SYMBOL_DAY, newest_first, tail_length, "place")
+    bar_before = F.lag("ts").over(Window.partitionBy(SYMBOL_DAY).orderBy(newest_first))
+    close_if_current = F.when(~F.col("ts").eqNullSafe(bar_before), F.col("close_price"))
+    days = checkpointed(
+        tails.withColumn("close_price", close_if_current)
+        .groupBy(SYMBOL_DAY)
+        .agg(last_positive_close(), (F.count("*") == tail_length).alias("may_have_more"))
+    )
+    closes = days.drop("may_have_more")
+    unsettled = days.where("close_price IS NULL AND may_have_more")
+    if not unsettled.isEmpty():
+        bars = current_bars(dated.join(measured(unsettled), SYMBOL_DAY, "left_semi"))
+        closes = closes.unionByName(bars.groupBy(SYMBOL_DAY).agg(last_positive_close()))
+    return closes.where("close_price IS NOT NULL")
 
 
 def with_returns(closes: DataFrame) -> DataFrame:
@@ -32,9 +53,9 @@ def with_returns(closes: DataFrame) -> DataFrame:
     return closes.withColumns({"daily_return": growth - 1, "log_return": F.log(growth)})
 
 
-def daily_returns(bars: DataFrame) -> DataFrame:
+def daily_returns(copies: DataFrame) -> DataFrame:
     """The daily closes that have a return, which is all but each symbol's first."""
-    return with_returns(daily_closes(bars)).where("log_return IS NOT NULL")
+    return with_returns(daily_closes(copies)).where("log_return IS NOT NULL")
 
 
 def return_series(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:

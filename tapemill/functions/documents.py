@@ -14,65 +14,75 @@ _SEAL = "_seal"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_document(text: Column) -> Column:
-    """The text as a variant; null unless it is one complete JSON value."""
-    parsed = F.array(F.try_parse_json(_sealed(text)))
-    whole = F.filter(parsed, lambda v: F.try_variant_get(v, f"$[1].{_SEAL}", "string") == _seal(text))
-    return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
+def is_json(text: Column) -> Column:
+    """Whether the text is one complete JSON value of any type."""
+    return _parse_in_list(text).isNotNull()
 
 
-def parse_members(text: Column, members: str) -> Column:
-    """The top-level ``members`` (in DDL) as a struct; null unless the text is a JSON object.
+def parse_object(text: Column) -> Column:
+    """All top-level members as a map of variants; null unless the text is a JSON object."""
+    return _parse_as(text, "map<string, variant>")
 
-    Other members are checked but not built, which makes this cheaper than ``parse_document``.
+
+def parse_members(text: Column, keys: Iterable[str] = (), as_type: str = "variant") -> Column:
+    """Some top-level members as a struct; null unless the text is a JSON object.
+
+    An absent member is null, while JSON's null is a variant like any other. The other members are
+    checked but not built, which is much the cheapest way to read a large document.
     """
-    schema = f"array<struct<{members}, {_SEAL}: string>>"
-    parsed = F.array(F.from_json(_sealed(text), schema, _STANDARD_JSON))
-    whole = F.filter(parsed, lambda values: F.get(values, 1)[_SEAL] == _seal(text))
-    return F.get(F.get(whole, 0), 0)
+    fields = [f"`{key}`: {as_type}" for key in keys]
+    return _parse_as(text, f"struct<{', '.join([*fields, f'{_SEAL}: string'])}>")
 
 
-def parse_series(text: Column, series_key: str, field_keys: Iterable[str]) -> Column:
-    """The top-level object ``series_key`` as a map from entry key to the text of its fields.
+def parse_series(text: Column, series_key: str, field_keys: Iterable[str] = ()) -> Column:
+    """The top-level object ``series_key`` as a map from entry key to the text of some fields.
 
     An entry that is no object maps to null. The typed parser gives up on a series with such an
     entry, so those few documents are read again as variants, which takes three times as long.
     """
     fields = ", ".join(f"`{key}`: string" for key in field_keys)
     series_type = f"map<string, struct<{fields}>>"
-    regular = parse_members(text, f"`{series_key}`: {series_type}")[series_key]
-    irregular = member(parse_document(text), series_key, as_type=series_type)
-    may_hold_series = text.contains(series_key) | text.contains("\\u")
-    return F.when(may_hold_series, F.coalesce(regular, irregular))
+    regular = parse_members(text, [series_key], series_type)[series_key]
+    irregular = F.try_variant_get(_parse_in_list(text), f'$[0]["{series_key}"]', series_type)
+    has_series = F.array_contains(F.json_object_keys(text), series_key)
+    return F.coalesce(regular, F.when(has_series, irregular))
 
 
-def member(document: Column, *keys: str, as_type: str = "variant") -> Column:
-    """The value under a path of exact keys; null if it is absent or not of that type."""
-    return F.try_variant_get(document, "$" + "".join(f'["{key}"]' for key in keys), as_type)
+def object_keys(text: Column) -> Column:
+    """The top-level keys; null unless the text is a JSON object."""
+    return F.when(parse_members(text).isNotNull(), F.json_object_keys(text))
 
 
-def string_member(document: Column, *keys: str) -> Column:
-    """The JSON string under a path of keys; null for a value of any other type."""
-    is_string = F.schema_of_variant(member(document, *keys)) == "STRING"
-    return F.when(is_string, member(document, *keys, as_type="string"))
+def member(value: Column, key: str) -> Column:
+    """A variant's member under an exact key; null if it is absent or the variant is no object."""
+    return F.try_variant_get(value, f'$["{key}"]', "variant")
 
 
-def object_members(value: Column) -> Column:
-    """A JSON object as a map of variants; null for any other value."""
-    return member(value, as_type="map<string, variant>")
+def as_string(value: Column) -> Column:
+    """The text of a variant that is a JSON string; null for any other type."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def json_type(value: Column) -> Column:
-    """A variant's JSON type: string, number, boolean, null, object or array."""
-    initial = F.substring(F.to_json(value), 1, 1)
-    return (
-        F.when(initial == '"', "string")
-        .when(initial == "{", "object")
-        .when(initial == "[", "array")
-        .when(initial == "n", "null")
-        .when(initial.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+    """A variant's JSON type: object, array, string, boolean, null or number."""
+    names = F.expr("map('ARRAY', 'array', 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")
+    name = F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1))
+    # Working out the schema of a whole series would cost as much as parsing it.
+    is_object = value.try_cast("struct<>").isNotNull()
+    return F.when(is_object, "object").otherwise(F.coalesce(name, F.lit("number")))
+
+
+def _parse_as(text: Column, object_type: str) -> Column:
+    parsed = F.array(F.from_json(_sealed(text), f"array<{object_type}>", _STANDARD_JSON))
+    whole = F.filter(parsed, lambda values: F.get(values, 1)[_SEAL].cast("string") == _seal(text))
+    return F.get(F.get(whole, 0), 0)
+
+
+def _parse_in_list(text: Column) -> Column:
+    """The sealed list as a variant, or null. Taking the document out of it would copy it."""
+    parsed, path = F.array(F.try_parse_json(_sealed(text))), f"$[1].{_SEAL}"
+    whole = F.filter(parsed, lambda values: F.try_variant_get(values, path, "string") == _seal(text))
+    return F.get(whole, 0)
 
 
 def _seal(text: Column) -> Column:

@@ -1,11 +1,11 @@
-"""Judging fetch attempts and settling each call by the one that decides it."""
+"""Classifying fetch attempts and settling each call by the one that decides it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill import feeds
 from tapemill.functions.columns import evaluated_once, first_label
-from tapemill.functions.documents import parse_document, parse_members
+from tapemill.functions.documents import is_json, parse_members
 from tapemill.functions.times import MICROS_PER_SECOND, micros_between
 from tapemill.operators.ranking import first_per_key
 
@@ -16,15 +16,15 @@ ATTEMPT = [*CALL, "attempt"]
 def classify(responses: DataFrame) -> DataFrame:
     """Replace each response's body by its ``outcome``.
 
-    Bodies are judged where they are read and dropped, so they never take part in a shuffle.
+    Bodies are parsed where they are read and dropped, so they never take part in a shuffle.
     """
     status, body, as_object = F.col("http_status"), F.col("body"), F.col("_object")
     answered = status.between(200, 299)
-    members = F.when(answered, parse_members(body, f"`{feeds.THROTTLE_KEY}`: variant"))
+    members = F.when(answered, parse_members(body, [feeds.THROTTLE_KEY]))
     failures = {
         "transport_error": status.isNull(),
         "http_error": ~answered,
-        "malformed": as_object.isNull() & parse_document(body).isNull(),
+        "malformed": as_object.isNull() & ~is_json(body),
         "throttled": as_object[feeds.THROTTLE_KEY].isNotNull(),
     }
     return (

@@ -1,2 +1,2 @@
 SELECT request_id, pos, attempt, symbol, data_type, outcome
-FROM (${judged_attempts})
+FROM (${classified_attempts})

@@ -1,6 +1,6 @@
 -- Per call, the lowest ok attempt of the first four, or else the highest.
 SELECT *
-FROM (${judged_attempts})
+FROM (${classified_attempts})
 WHERE attempt BETWEEN 1 AND 4
 QUALIFY attempt = coalesce(
     min(attempt) FILTER (outcome = 'ok') OVER (PARTITION BY request_id, pos),

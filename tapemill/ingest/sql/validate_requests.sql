@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *,
         CASE
             WHEN coalesce(len(symbols), 0) = 0 THEN 'no_symbols'
@@ -12,4 +12,4 @@ WITH judged AS (
 )
 SELECT request_id, reject_reason IS NULL AS is_valid, reject_reason,
     coalesce(bar_interval, '1min') AS bar_interval, coalesce(len(symbols), 0)::INT AS symbol_count
-FROM judged
+FROM checked

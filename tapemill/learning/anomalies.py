@@ -9,7 +9,7 @@ even if neither would alone.
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,24 +61,25 @@ def score_days(measures: DataFrame) -> DataFrame:
     schema = f"{columns}, score double, leading_measure string, is_unusual boolean"
     # The rows are small but costly, so Spark's sizing by bytes would leave most cores idle.
     tasks = measures.sparkSession.sparkContext.defaultParallelism
-    return measures.repartition(tasks, "symbol").groupBy("symbol").applyInPandas(_score, schema)
+    return measures.repartition(tasks, "symbol").groupBy("symbol").applyInArrow(_score, schema)
 
 
-def _score(days: pd.DataFrame) -> pd.DataFrame:
-    days = days.sort_values("trade_date")
+def _score(days: pa.Table) -> pa.Table:
+    days = days.sort_by("trade_date")
     names = list(LEAST_SPREADS)
     deviations = np.column_stack(
-        [_deviations(days[name].to_numpy(float), least) for name, least in LEAST_SPREADS.items()]
+        [_deviations(days[name].to_numpy(), least) for name, least in LEAST_SPREADS.items()]
     )
     clipped = deviations.clip(-_CLIP_SIGMAS, _CLIP_SIGMAS)
     prior = _UNCORRELATED_PRIOR_DAYS * np.eye(len(names))
     covariance = (clipped.T @ clipped + prior) / (len(days) + _UNCORRELATED_PRIOR_DAYS)
     score = np.sqrt((deviations * np.linalg.solve(covariance, deviations.T).T).sum(axis=1))
-    return days.assign(
-        score=score,
-        leading_measure=np.array(names)[np.abs(deviations).argmax(axis=1)],
-        is_unusual=(score > UNUSUAL_SCORE) & (len(days) >= MIN_DAYS),
-    )
+    verdicts = {
+        "score": score,
+        "leading_measure": pa.array(names).take(np.abs(deviations).argmax(axis=1)),
+        "is_unusual": (score > UNUSUAL_SCORE) & (len(days) >= MIN_DAYS),
+    }
+    return pa.table({**dict(zip(days.column_names, days.columns)), **verdicts})
 
 
 def _deviations(values: np.ndarray, least_spread: float) -> np.ndarray:

@@ -16,6 +16,7 @@ from tapemill.functions.times import MINUTE, time_slot
 from tapemill.ingest.attempts import CALL
 from tapemill.monitoring.log import distinct_calls
 from tapemill.operators.ordered import trailing_totals
+from tapemill.sources.scratch import checkpointed
 
 OVERALL_SLOT_SECONDS = 10
 OVERALL_LOOKBACK_SECONDS = (MINUTE, 5 * MINUTE)
@@ -30,7 +31,7 @@ PRIOR_SUCCESSES = 1.75
 def examples(log: DataFrame) -> DataFrame:
     """Each call with a sound start time, whether it ``failed``, and its ``features``."""
     timed = log.where("requested_at <= ingested_at").withColumn("failed", ~F.col("success"))
-    calls = distinct_calls(timed, "symbol", "failed", "requested_at", "ingested_at")
+    calls = checkpointed(distinct_calls(timed, "symbol", "failed", "requested_at", "ingested_at"))
     features = array_to_vector(F.concat("overall_odds", "symbol_odds")).alias("features")
     return (
         calls.withColumn("slot", time_slot("requested_at", MINUTE))

@@ -41,12 +41,12 @@ def cluster_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leading_return_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's loading on the factor that explains most of the daily returns."""
-    return factor.leading_factor(daily_returns(_bars(spark, data_dir)))
+    return factor.leading_factor(daily_returns(read_table(spark, data_dir, "staged_bars")))
 
 
 def fit_volatility_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A GARCH(1,1) fit per symbol, with its forecast of the next day's volatility."""
-    return volatility.fit_garch(daily_returns(_bars(spark, data_dir)))
+    return volatility.fit_garch(daily_returns(read_table(spark, data_dir, "staged_bars")))
 
 
 def score_unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:

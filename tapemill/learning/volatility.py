@@ -58,8 +58,8 @@ def _best_on_grid(
     allowed = (alpha >= 0) & (beta >= 0) & (alpha + beta <= MAX_PERSISTENCE)
     alpha, beta = alpha[allowed], beta[allowed]
     h = np.vstack([np.ones(len(alpha)), 1 - alpha - beta + np.outer(squares, alpha)])
-    for before, after in zip(h, h[1:]):
-        after += beta * before
+    for day in range(len(squares)):
+        h[day + 1] += beta * h[day]
     losses = (np.log(h[:-1]) + squares[:, None] / h[:-1]).sum(axis=0)
     best = losses.argmin()
     return alpha[best], beta[best], losses[best], h[-1, best]

@@ -14,30 +14,32 @@ def price_grid(bars: DataFrame, step_minutes: int = 5) -> DataFrame:
     """The last positive close strictly before each grid point of the days a symbol has bars.
 
     Each current bar belongs to the first point that may use it. Bars after the session belong to
-    one extra point, which is not returned but hands its price on to the next day.
+    one extra point, which is not returned but hands its price on to the next day. Prices are
+    carried among the points that have bars; the points in between are only generated at the end.
     """
     points = (SESSION_CLOSE_MINUTE - SESSION_OPEN_MINUTE) // step_minutes
     next_point = F.floor((minute_of_day("ts") - SESSION_OPEN_MINUTE) / step_minutes) + 1
-    point = F.least(F.greatest(next_point, F.lit(1)), F.lit(points + 1)).cast("int")
+    own_point = F.least(F.greatest(next_point, F.lit(1)), F.lit(points + 1))
     priced_at = F.when(F.col("close_price") > 0, F.col("ts"))
-    quote = F.when(F.col("price").isNotNull(), F.struct("price", "price_ts"))
-    days = (
-        bars.repartition(*SYMBOL_DAY)
-        .groupBy(*SYMBOL_DAY, point.alias("point"))
-        .agg(F.max_by("close_price", priced_at).alias("price"), F.max(priced_at).alias("price_ts"))
-        .groupBy(SYMBOL_DAY)
-        .agg(F.map_from_entries(F.collect_list(F.struct("point", quote))).alias("quotes"))
-    )
-    so_far = (
-        Window.partitionBy("symbol")
-        .orderBy("trade_date", "point")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    quotes = bars.groupBy(*SYMBOL_DAY, own_point.alias("point")).agg(
+        F.max_by("close_price", priced_at).alias("price"), F.max(priced_at).alias("price_ts")
     )
-    carried = F.last(F.try_element_at("quotes", "point"), ignorenulls=True).over(so_far)
-    grid_ts = at_minute(F.col("trade_date"), SESSION_OPEN_MINUTE + F.col("point") * step_minutes)
+
+    in_order = Window.partitionBy("symbol").orderBy("trade_date", "point")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    date, point, grid_point = F.col("trade_date"), F.col("point"), F.col("grid_point")
+    quote = F.when(F.col("price").isNotNull(), F.struct("price", "price_ts"))
+    until_next = F.when(F.lead(date).over(in_order) == date, F.lead(point).over(in_order) - 1)
+    spans = {
+        "carried": F.last(quote, ignorenulls=True).over(earlier),
+        "from_point": F.when(F.lag(date).over(in_order) == date, point).otherwise(1),
+        "to_point": until_next.otherwise(points + 1),
+    }
+    grid_ts = at_minute(date, SESSION_OPEN_MINUTE + grid_point * step_minutes)
     return (
-        days.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points + 1))))
-        .withColumn("quote", carried)
-        .where(F.col("point") <= points)
+        quotes.withColumns(spans)
+        .withColumn("grid_point", F.explode(F.sequence("from_point", "to_point")))
+        .where(grid_point <= points)
+        .withColumn("quote", F.coalesce(F.when(grid_point >= point, quote), "carried"))
         .select("symbol", grid_ts.alias("grid_ts"), "quote.*")
     )

@@ -16,6 +16,11 @@ def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.daily_summary_of_copies(read_table(spark, data_dir, "staged_bars"))
 
 
+def distinct_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary in its window form: the distinct day figures that the bars carry."""
+    return summary.daily_summary_by_windows(_current_bars(spark, data_dir))
+
+
 def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently ingested copy of each bar, with its number of copies."""
     return bars.current_bars_with_copies(read_table(spark, data_dir, "staged_bars"))

@@ -7,13 +7,13 @@ absurd volume cannot fail the job.
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill import feeds
 from tapemill.functions.numbers import vwap
 from tapemill.functions.times import at_minute, minute_of_day, period_start
-from tapemill.marts.bars import SYMBOL_DAY, with_trade_date
+from tapemill.marts.bars import SYMBOL_DAY, with_day_open_close, with_trade_date
 
 _OHLCV = [*feeds.BAR_PRICE_KEYS, "total_volume"]
 
@@ -29,6 +29,25 @@ def daily_summary_of_copies(copies: DataFrame) -> DataFrame:
     return _with_vwap(_days(copies, order), SYMBOL_DAY, "record_count")
 
 
+def daily_summary_by_windows(bars: DataFrame) -> DataFrame:
+    """The daily summary as the distinct figures that windows put on each current bar.
+
+    It sorts every bar, so it is slower than ``daily_summary`` and serves to cross-check it.
+    """
+    day = Window.partitionBy(SYMBOL_DAY)
+    sums = with_day_open_close(bars).select(
+        *SYMBOL_DAY,
+        F.col("day_open").alias("open_price"),
+        F.max("high_price").over(day).alias("high_price"),
+        F.min("low_price").over(day).alias("low_price"),
+        F.col("day_close").alias("close_price"),
+        F.try_sum("volume").over(day).alias("total_volume"),
+        F.try_sum(F.col("close_price") * F.col("volume")).over(day).alias("turnover"),
+        F.count("*").over(day).alias("record_count"),
+    )
+    return _with_vwap(sums.distinct(), SYMBOL_DAY, "record_count")
+
+
 def period_summaries(bars: DataFrame, kinds: Iterable[str] = ("week", "month")) -> DataFrame:
     """One row per symbol and calendar period, rolled up from exact daily sums."""
     period = ["symbol", "period_kind", "period_start"]

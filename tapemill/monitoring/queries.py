@@ -15,6 +15,11 @@ def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.health(read_table(spark, data_dir, "health_probes"), _log(spark, data_dir))
 
 
+def last_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time of the latest successful ingestion of any symbol."""
+    return panels.last_success(_log(spark, data_dir))
+
+
 def data_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each symbol's staleness: green under 5 minutes, yellow under 15, otherwise red."""
     return panels.freshness(_log(spark, data_dir), as_of)

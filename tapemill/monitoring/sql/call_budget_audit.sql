@@ -2,7 +2,7 @@ WITH paced AS (
     SELECT *, count(*) OVER (
         ORDER BY epoch_us(requested_at) RANGE BETWEEN 60000000 PRECEDING AND CURRENT ROW
     ) AS in_last_minute
-    FROM (${judged_attempts})
+    FROM (${classified_attempts})
 )
 SELECT to_timestamp(epoch_us(requested_at) // 3600000000 * 3600) AS hour_start,
     count(*) AS attempts, max(in_last_minute) AS peak_per_minute,

@@ -39,22 +39,22 @@ def decaying_sums(
         .orderBy(step)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    start = F.element_at("_starts", F.col("_chunk"))
     restored = {
-        name: (F.col("_start")[name] * decay + F.col(name)) * F.pow(decay, step)
+        name: (start[name] * decay + F.sum(name).over(so_far)) * F.pow(decay, step)
         for name, decay in decays.items()
     }
-    return (
-        scaled.withColumns({name: F.sum(name).over(so_far) for name in decays})
-        .join(_starting_values(chunks, key, period, decays), [key, period, "_chunk"])
-        .withColumns(restored)
-        .select(rows.columns)
-    )
+    starts = _starting_values(chunks, key, period, decays)
+    return scaled.join(starts, [key, period], "left").withColumns(restored).select(rows.columns)
 
 
 def _starting_values(
     chunks: DataFrame, key: str, period: str, decays: Mapping[str, float]
 ) -> DataFrame:
-    """The sums as they stand before each chunk. The calendar bounds a key's list of chunks."""
+    """Per period, a map of the sums as they stand before each chunk.
+
+    The calendar bounds the list of a key's chunks.
+    """
 
     def advance(states: Column, chunk: Column) -> Column:
         state = F.element_at(states, -1)
@@ -71,5 +71,7 @@ def _starting_values(
         chunks.groupBy(key)
         .agg(in_order.alias("_chunks"))
         .select(key, F.inline(F.arrays_zip("_chunks", states.alias("_start"))))
-        .select(key, f"_chunks.{period}", "_chunks._chunk", "_start")
+        .select(key, f"_chunks.{period}", F.struct("_chunks._chunk", "_start").alias("_entry"))
+        .groupBy(key, period)
+        .agg(F.map_from_entries(F.collect_list("_entry")).alias("_starts"))
     )

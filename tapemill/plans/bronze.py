@@ -12,6 +12,7 @@ from tapemill.operators.ranking import first_per_key, number_rows
 from tapemill.quality.constraints import require_key
 from tapemill.sources.dataset import labelled_union
 from tapemill.sources.layout import BRONZE
+from tapemill.sources.tables import in_range_of
 from tapemill.sources.warehouse import Warehouse
 
 _LAST_ID = "last_id"
@@ -41,15 +42,15 @@ def append_documents(warehouse: Warehouse, results: DataFrame, responses: DataFr
     What to load, and under which id, is settled on the narrow ``results``. The bodies are then
     fetched from ``responses`` and cross the network once.
     """
-    loaded = results.select(*ATTEMPT, "symbol", "ingested_at", "bronze_table")
-    absent = {
-        name: warehouse.table(spec).missing(loaded.where(F.col("bronze_table") == name))
-        for name, spec in BRONZE.items()
-    }
-    calls, count = number_rows(labelled_union(absent), CALL, "id")
+    loaded = results.where("bronze_table IS NOT NULL").selectExpr(
+        *ATTEMPT, "symbol", "ingested_at", "bronze_table AS table_name"
+    )
+    if last_id := _last_id(warehouse):
+        stored = in_range_of(stored_documents(warehouse), loaded, "request_id")
+        loaded = loaded.join(stored, CALL, "left_anti")
+    calls, count = number_rows(loaded, CALL, "id")
     if not count:
         return
-    last_id = _last_id(warehouse)
     answered = responses.where("http_status BETWEEN 200 AND 299")
     bodies = first_per_key(answered.selectExpr(*ATTEMPT, "body AS raw_data"), ATTEMPT, ["attempt"])
     documents = bodies.join(calls, ATTEMPT).withColumn("id", F.col("id") + last_id + 1)

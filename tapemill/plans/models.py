@@ -16,29 +16,42 @@ from tapemill.sources.scratch import checkpointed
 from tapemill.sources.warehouse import Warehouse
 from tapemill.staging.intraday import bar_entries, stage_bars, staging_faults
 
-STAGING_VIEW = "stg_intraday"
 _STAGED_VERSION = "bronze_version"
 
 
+def publish_staging_view(documents: DataFrame, strict: bool = False) -> DataFrame:
+    """Make the documents' one-minute bars known to SQL as ``stg_intraday``, and return them."""
+    copies = stage_bars(documents, strict=strict).dropna(subset=BAR)
+    copies.createOrReplaceTempView(layout.STAGED_BARS.name)
+    return copies
+
+
 def build_models(
-    warehouse: Warehouse, documents: DataFrame | None = None, strict: bool = False
+    warehouse: Warehouse,
+    documents: DataFrame | None = None,
+    strict: bool = False,
+    store_staging: bool = False,
 ) -> DataFrame:
     """Publish the bars as a view and rebuild the summary from it, counting every fetched copy.
 
     ``documents`` default to the warehouse's own intraday bronze. Entries without a symbol or time
-    are set aside; with ``strict``, any unreadable key or value fails the build instead. The new
+    are set aside; with ``strict``, any unreadable key or value fails the build instead. With
+    ``store_staging`` the bars also become a table, which saves their readers the parsing. The new
     summary replaces the old one only after it has passed its checks, and is returned as stored.
     """
-    spark = warehouse.spark
     if documents is None:
         documents = warehouse.table(layout.RAW_INTRADAY).read()
-    stage_bars(documents, strict=strict).dropna(subset=BAR).createOrReplaceTempView(STAGING_VIEW)
-    rebuilt = daily_summary_of_copies(spark.table(STAGING_VIEW))
-    failing = column_violations(bar_entries(documents), not_null=BAR)
+    copies = publish_staging_view(documents, strict)
+    if store_staging:
+        staged = warehouse.table(layout.STAGED_BARS)
+        staged.replace(copies)
+        warehouse.publish(layout.STAGED_BARS)
+        copies = staged.read()
+    failing = column_violations(bar_entries(documents, with_fields=False), not_null=BAR)
     summary = warehouse.table(layout.MARKET_SUMMARY)
     side_by_side(
-        spark,
-        lambda: summary.replace(rebuilt, audit=audit_summary),
+        warehouse.spark,
+        lambda: summary.replace(daily_summary_of_copies(copies), audit=audit_summary),
         lambda: warehouse.table(layout.REJECTED_ENTRIES).replace(failing),
     )
     warehouse.publish(layout.RAW_INTRADAY, layout.MARKET_SUMMARY)

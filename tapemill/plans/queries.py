@@ -10,7 +10,7 @@ from tapemill.plans import archive, bronze, incremental, ingest, models, profile
 from tapemill.quality.payloads import inventory
 from tapemill.sources import layout
 from tapemill.sources.arrivals import with_delivery
-from tapemill.sources.dataset import read_bronze, read_for_parsing, read_table, table_path
+from tapemill.sources.dataset import read_bronze, read_for_parsing, read_table, spread, table_path
 from tapemill.sources.landing import Landing, land_responses
 from tapemill.sources.scratch import new_folder
 from tapemill.sources.warehouse import Warehouse
@@ -85,7 +85,7 @@ def upsert_company_profiles(spark: SparkSession, data_dir: str, batches: int = 2
     warehouse = Warehouse.scratch(spark)
     documents = with_delivery(read_table(spark, data_dir, "raw_overview"), "ingested_at", batches)
     for batch in range(batches):
-        profiles.upsert_profiles(warehouse, documents.where(F.col("delivery") == batch))
+        profiles.upsert_profiles(warehouse, spread(documents.where(F.col("delivery") == batch)))
     return warehouse.table(layout.COMPANY_PROFILES).read()
 
 

@@ -1,4 +1,4 @@
--- The result of each call of each valid request. The wording of errors is left to the job.
+-- The result of each call of each valid request.
 SELECT c.request_id, c.pos, c.symbol, c.data_type, coalesce(outcome = 'ok', false) AS success,
     (success AND length(c.symbol) <= 10)::BIGINT AS records_loaded,
     coalesce(finished_at, submitted_at) AS ingested_at

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from tapemill import feeds
 from tapemill.functions.columns import evaluated_once, first_label, lookup
-from tapemill.functions.documents import (
-    json_type,
-    member,
-    object_members,
-    parse_document,
-    string_member,
-)
+from tapemill.functions.documents import as_string, json_type, member, object_keys, parse_object
 from tapemill.functions.times import utc_date
 
 _EXPECTED_KEYS = {
@@ -21,63 +15,53 @@ _EXPECTED_KEYS = {
     feeds.CRYPTO.bronze_table: feeds.CRYPTO_SERIES_KEY,
     feeds.OVERVIEW.bronze_table: feeds.OVERVIEW_SYMBOL_KEY,
 }
-_SYMBOL_PATHS = {
-    feeds.INTRADAY.bronze_table: (feeds.METADATA_KEY, feeds.INTRADAY_SYMBOL_KEY),
-    feeds.CRYPTO.bronze_table: (feeds.METADATA_KEY, feeds.CRYPTO_SYMBOL_KEY),
-    feeds.OVERVIEW.bronze_table: (feeds.OVERVIEW_SYMBOL_KEY,),
-}
 
 
 def shapes(documents: DataFrame) -> DataFrame:
     """Each document's ``shape``, which says why it stages nothing, and the symbol it names."""
-    table, document, keys = F.col("table_name"), F.col("document"), F.col("keys")
-    own_symbol = F.coalesce(
-        *[
-            F.when(table == name, string_member(document, *path))
-            for name, path in _SYMBOL_PATHS.items()
-        ]
+    table, members = F.col("table_name"), F.col("members")
+    metadata, expected = members[feeds.METADATA_KEY], members[lookup(table, _EXPECTED_KEYS)]
+    own_symbol = as_string(
+        F.when(table == feeds.INTRADAY.bronze_table, member(metadata, feeds.INTRADAY_SYMBOL_KEY))
+        .when(table == feeds.CRYPTO.bronze_table, member(metadata, feeds.CRYPTO_SYMBOL_KEY))
+        .otherwise(expected)
     )
-    expected_key = lookup(table, _EXPECTED_KEYS)
-    path = F.concat(F.lit('$["'), expected_key, F.lit('"]'))
-    entries = F.try_variant_get(document, path, "map<string, boolean>")
-    usable = F.when(
-        table == feeds.OVERVIEW.bronze_table, F.col("document_symbol").isNotNull()
-    ).otherwise(F.size(entries) > 0)
+    has_entries = F.size(expected.try_cast("map<string, struct<>>")) > 0
+    is_overview = table == feeds.OVERVIEW.bronze_table
     kinds = {
-        "not_object": keys.isNull(),
-        "empty": F.size(keys) == 0,
-        "usable": usable,
-        "no_data": F.array_contains(keys, expected_key),
-        "other_series": F.exists(keys, _is_series_key),
+        "not_object": members.isNull(),
+        "empty": F.size(members) == 0,
+        "usable": F.when(is_overview, own_symbol.isNotNull()).otherwise(has_entries),
+        "no_data": expected.isNotNull(),
+        "other_series": F.exists(F.map_keys(members), _is_series_key),
     }
-    return (
-        documents.withColumn("document", evaluated_once(parse_document(F.col("raw_data"))))
-        .withColumns({"keys": _keys_of(document), "document_symbol": own_symbol})
-        .select(
-            "table_name",
-            "id",
-            "symbol",
-            first_label(kinds, otherwise="message").alias("shape"),
-            "document_symbol",
-            (F.col("document_symbol") == F.col("symbol")).alias("symbol_matches"),
-        )
+    return documents.withColumn("members", evaluated_once(parse_object(F.col("raw_data")))).select(
+        "table_name",
+        "id",
+        "symbol",
+        first_label(kinds, otherwise="message").alias("shape"),
+        own_symbol.alias("document_symbol"),
+        (own_symbol == F.col("symbol")).alias("symbol_matches"),
     )
 
 
 def key_catalogue(documents: DataFrame) -> DataFrame:
-    """Every key and JSON type seen at the top of documents and in their series' entries."""
+    """Every key and JSON type seen at the top of documents and in their series' entries.
+
+    Members are counted per document in the task that parsed it, so only those counts are shuffled.
+    """
     key_name, value = F.col("key_name"), F.col("value")
-    entries = member(value, as_type="map<string, map<string, variant>>")
+    entries = F.map_values(value.try_cast("map<string, map<string, variant>>"))
+    # Each top-level member, as an object of its own, followed by its entries if it is a series.
     objects = F.concat(
         F.array(F.create_map(key_name, value)),
-        F.coalesce(F.when(_is_series_key(key_name), F.map_values(entries)), F.array()),
+        F.coalesce(F.when(_is_series_key(key_name), entries), F.array()),
     )
     origin = ["table_name", "id", "ingested_at"]
-    top_level = object_members(parse_document(F.col("raw_data")))
-    level = F.when(F.col("depth") == 0, "document").otherwise("entry").alias("key_level")
+    level = F.when(F.col("place") == 0, "document").otherwise("entry").alias("key_level")
     return (
-        documents.select(*origin, F.explode(top_level).alias("key_name", "value"))
-        .select(*origin, F.posexplode(objects).alias("depth", "members"))
+        documents.select(*origin, F.explode(parse_object(F.col("raw_data"))).alias("key_name", "value"))
+        .select(*origin, F.posexplode(objects).alias("place", "members"))
         .select(*origin, level, F.explode("members").alias("key_name", "value"))
         .groupBy(*origin, "key_level", "key_name", json_type(value).alias("json_type"))
         .count()
@@ -93,10 +77,9 @@ def key_catalogue(documents: DataFrame) -> DataFrame:
 
 def inventory(documents: DataFrame) -> DataFrame:
     """What bronze holds per table, symbol and UTC date of ingestion."""
-    key_count = F.array_size(F.json_object_keys("raw_data"))
-    is_json = parse_document(F.col("raw_data")).isNotNull()
+    key_count = F.coalesce(F.array_size(object_keys(F.col("raw_data"))), F.lit(0))
     return (
-        documents.withColumn("keys", F.coalesce(F.when(is_json, key_count), F.lit(0)))
+        documents.withColumn("keys", key_count)
         .groupBy("table_name", "symbol", utc_date("ingested_at").alias("ingest_date"))
         .agg(
             F.count("*").alias("documents"),
@@ -135,10 +118,5 @@ def reconcile(log: DataFrame, documents: DataFrame, complete_from: datetime) ->
     )
 
 
-def _keys_of(value: Column) -> Column:
-    """An object's keys. Casting its values to booleans spares copying them."""
-    return F.map_keys(member(value, as_type="map<string, boolean>"))
-
-
 def _is_series_key(key: Column) -> Column:
     return key.startswith(feeds.SERIES_KEY_STEM)

@@ -21,7 +21,8 @@ def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls and bars that would break a not-null rule or the limit on symbol length."""
     limits = {"symbol": feeds.MAX_SYMBOL_LENGTH}
     calls = listed_symbols(read_table(spark, data_dir, "ingest_requests"))
-    entries = intraday.bar_entries(read_for_parsing(spark, data_dir, "raw_intraday"))
+    documents = read_for_parsing(spark, data_dir, "raw_intraday")
+    entries = intraday.bar_entries(documents, with_fields=False)
     rule = ["column_name", "rule_name"]
     in_calls = constraints.column_violations(calls, ["symbol", "data_type"], limits).selectExpr(
         "'calls' AS row_set", "request_id AS row_id", "CAST(pos AS string) AS item", *rule
@@ -45,6 +46,11 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def scan_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the bronze tables hold, per symbol and day of ingestion."""
+    return payloads.inventory(read_bronze(spark, data_dir))
+
+
 def reconcile_log_with_bronze(
     spark: SparkSession, data_dir: str, complete_from: datetime = BRONZE_COMPLETE_FROM
 ) -> DataFrame:

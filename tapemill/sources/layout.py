@@ -27,11 +27,16 @@ BRONZE = {
         f"{schemas.BRONZE}, request_id bigint, pos int",
         key=_CALL,
         dated_by="ingested_at",
+        period="week",
     )
     for feed in FEEDS
 }
 RAW_INTRADAY = BRONZE[INTRADAY.bronze_table]
 
+STAGED_BARS = TableSpec(
+    "transformed", "stg_intraday", schemas.STAGED_BARS, key=("raw_id", "ts"), dated_by="ts"
+)
+
 BARS = TableSpec(
     "transformed",
     "bars",
@@ -202,6 +207,7 @@ REQUEST_DEADLINES = TableSpec(
 
 ALL_TABLES = (
     *BRONZE.values(),
+    STAGED_BARS,
     BARS,
     MARKET_SUMMARY,
     CURRENT_SUMMARY,

@@ -107,13 +107,9 @@ class Table:
         matches = self._candidates(rows).join(rows, list(on or self._key), "left_semi")
         return matches.select(self._schema.names)
 
-    def missing(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not stored."""
-        return rows.join(self._candidates(rows), self._key, "left_anti")
-
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that a replay adds nothing."""
-        self._commit(self._write(self.missing(rows)))
+        self._commit(self._write(rows.join(self._candidates(rows), self._key, "left_anti")))
 
     def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add the rows in place of any stored ones with the same key."""
@@ -173,9 +169,7 @@ class Table:
             return self._scan([])
         if self.spec.dated_by in self._key:
             return self._scan(self._folders(self.periods_touched(rows)))
-        leading = F.col(self._key[0])
-        least, greatest = rows.agg(F.min(leading), F.max(leading)).first()
-        return self._scan(self.version.folders).where(leading.between(least, greatest))
+        return in_range_of(self._scan(self.version.folders), rows, self._key[0])
 
     def _folders(self, periods: Collection[str] | None) -> list[str]:
         folders = self.version.folders
@@ -231,6 +225,15 @@ class Table:
         return f"{self.path}/_versions/{number}.json"
 
 
+def in_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The stored rows within the range of a column of ``rows``, as a filter that Parquet applies.
+
+    Ids rise roughly with time, so a batch's range skips nearly all of a long history.
+    """
+    least, greatest = rows.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(least, greatest))
+
+
 def _new_load() -> str:
     return f"load={uuid4().hex}"
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill import feeds
-from tapemill.functions.columns import evaluated_once
+from tapemill.functions.columns import evaluated_once, lookup
 from tapemill.functions.documents import parse_series
 from tapemill.functions.numbers import is_numeric, to_price, to_volume
 from tapemill.functions.times import parse_bar_time
@@ -14,10 +14,12 @@ from tapemill.quality.constraints import require_none
 from tapemill.staging.series import series_entries
 
 
-def bar_entries(documents: DataFrame, interval: str = feeds.DEFAULT_INTERVAL) -> DataFrame:
+def bar_entries(
+    documents: DataFrame, interval: str = feeds.DEFAULT_INTERVAL, with_fields: bool = True
+) -> DataFrame:
     """Every entry of one interval's series, with its ``ts``; null if the key is no real time."""
-    key = feeds.intraday_series_key(interval)
-    return _with_time(series_entries(documents, key, feeds.BAR_KEYS.values()))
+    field_keys = feeds.BAR_KEYS.values() if with_fields else ()
+    return _with_time(series_entries(documents, feeds.intraday_series_key(interval), field_keys))
 
 
 def stage_bars(
@@ -37,17 +39,19 @@ def stage_intervals(
     documents: DataFrame, intervals: Iterable[str] = tuple(feeds.INTERVAL_MINUTES)
 ) -> DataFrame:
     """The bars of several intervals from one scan, labelled with their ``bar_interval``."""
-    text, field_keys = F.col("raw_data"), feeds.BAR_KEYS.values()
-    labelled = [
-        F.struct(
-            F.lit(interval).alias("bar_interval"),
-            parse_series(text, feeds.intraday_series_key(interval), field_keys).alias("series"),
-        )
-        for interval in intervals
+    text, interval = F.col("raw_data"), F.col("bar_interval")
+    by_key = {feeds.intraday_series_key(name): name for name in intervals}
+    series = [
+        F.when(interval == name, parse_series(text, key, feeds.BAR_KEYS.values()))
+        for key, name in by_key.items()
     ]
-    entries = documents.select(
-        F.col("id").alias("raw_id"), "symbol", "ingested_at", F.inline(F.array(*labelled))
-    ).select("*", F.explode("series").alias("entry_key", "fields"))
+    entries = (
+        documents.withColumnRenamed("id", "raw_id")
+        .withColumn("series_key", F.explode(F.array_distinct(F.json_object_keys(text))))
+        .withColumn("bar_interval", lookup(F.col("series_key"), by_key))
+        .where(interval.isNotNull())
+        .select("*", F.explode(F.coalesce(*series)).alias("entry_key", "fields"))
+    )
     return _typed(_with_time(entries), "bar_interval")
 
 

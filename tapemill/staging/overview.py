@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapemill.feeds import OVERVIEW_NUMBER_KEYS, OVERVIEW_SYMBOL_KEY, OVERVIEW_TEXT_KEYS
 from tapemill.functions.columns import evaluated_once
-from tapemill.functions.documents import member, parse_document, string_member
+from tapemill.functions.documents import as_string, parse_members
 from tapemill.functions.numbers import to_double
 
 
@@ -14,18 +14,19 @@ def stage_profiles(documents: DataFrame) -> DataFrame:
 
     The symbol is the document's own, which need not be the ``requested_symbol``.
     """
-    document = F.col("document")
-    texts = [string_member(document, key).alias(name) for name, key in OVERVIEW_TEXT_KEYS.items()]
+    keys = [OVERVIEW_SYMBOL_KEY, *OVERVIEW_TEXT_KEYS.values(), *OVERVIEW_NUMBER_KEYS.values()]
+    members = F.col("members")
+    texts = [as_string(members[key]).alias(name) for name, key in OVERVIEW_TEXT_KEYS.items()]
     numbers = [
-        to_double(member(document, key, as_type="string")).alias(name)
+        to_double(members[key].cast("string")).alias(name)
         for name, key in OVERVIEW_NUMBER_KEYS.items()
     ]
     return (
-        documents.withColumn("document", evaluated_once(parse_document(F.col("raw_data"))))
+        documents.withColumn("members", evaluated_once(parse_members(F.col("raw_data"), keys)))
         .select(
             F.col("id").alias("raw_id"),
             F.col("symbol").alias("requested_symbol"),
-            string_member(document, OVERVIEW_SYMBOL_KEY).alias("symbol"),
+            as_string(members[OVERVIEW_SYMBOL_KEY]).alias("symbol"),
             *texts,
             *numbers,
             "ingested_at",

@@ -1,7 +1,7 @@
 """Matching requests with their responses, to tell which got all their data in time.
 
 A stream-to-stream join would drop whatever is behind its watermark. Here both streams become
-events of a call: its submission, as attempt 0, and its ok attempts. A request is judged again
+events of a call: its submission, as attempt 0, and its ok attempts. A request is reassessed
 whenever one of its events arrives, so either side may come first, by any margin.
 """
 
@@ -39,7 +39,7 @@ def call_events(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def apply_events(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Store a batch's events, and judge the requests that they belong to."""
+    """Store a batch's events, and reassess the requests that they belong to."""
     events, arrivals = warehouse.table(layout.CALL_EVENTS), checkpointed(batch.distinct())
     events.append_new(arrivals)
     verdicts = _verdicts(events.matching(arrivals, on=["request_id"]))

@@ -17,9 +17,11 @@ from tapemill.staging.crypto import stage_days
 from tapemill.staging.intraday import stage_bars
 from tapemill.streaming.runner import start_batches, writer
 
+HORIZON = "7 days"
+
 
 def start_distinct_bars(
-    documents: Landing, warehouse: Warehouse, every: str | None = None, horizon: str = "7 days"
+    documents: Landing, warehouse: Warehouse, every: str | None = None, horizon: str = HORIZON
 ) -> StreamingQuery:
     """Append the first copy of each bar to a table, and drop the copies from later polls.
 

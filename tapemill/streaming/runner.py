@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapemill.sources.arrivals import with_delivery
+from tapemill.sources.dataset import spread
 from tapemill.sources.files import FileSystem
 from tapemill.sources.landing import Landing
 from tapemill.sources.scratch import new_folder
@@ -48,7 +49,7 @@ def replay(
     folders = [new_folder(spark, "replay") for _ in tables]
     files = FileSystem(spark, folders[0])
     for folder, (rows, arrived_at) in zip(folders, tables):
-        cut = with_delivery(rows, arrived_at, deliveries)
+        cut = spread(with_delivery(rows, arrived_at, deliveries))
         cut.write.partitionBy("delivery").parquet(f"{folder}/waiting")
         files.make_folder(f"{folder}/landed")
     for number in range(deliveries):
