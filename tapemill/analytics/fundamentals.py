@@ -26,7 +26,8 @@ def history(profiles: DataFrame) -> DataFrame:
     counted = counted.select("symbol", "ingested_at", *TRACKED)
     hour = time_slot("ingested_at", HOUR)
     versions = checkpointed(collapse_runs(counted, ["symbol"], ["ingested_at"], hour, TRACKED))
-    return running_totals(versions, ["symbol"], ["ingested_at"], hour, {"version": F.lit(1)}).select(
+    numbered = running_totals(versions, ["symbol"], ["ingested_at"], hour, {"version": F.lit(1)})
+    return numbered.select(
         "symbol",
         F.col("version").cast("int"),
         *TRACKED,

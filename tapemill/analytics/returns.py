@@ -19,7 +19,8 @@ def day_by_day() -> WindowSpec:
 
 def last_positive_close() -> Column:
     """An aggregate over a day's current bars: its ``close_price``, null without a positive one."""
-    return F.max_by("close_price", F.when(F.col("close_price") > 0, F.col("ts"))).alias("close_price")
+    priced_at = F.when(F.col("close_price") > 0, F.col("ts"))
+    return F.max_by("close_price", priced_at).alias("close_price")
 
 
 def daily_closes(copies: DataFrame, tail_length: int = 8) -> DataFrame:
@@ -63,10 +64,11 @@ def return_series(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFra
 
     The arrays have one element per trading day, so they don't grow with the number of bars.
     """
-    points = F.struct(F.unix_date("trade_date").alias("days"), F.col("log_return").alias("returns"))
+    point = F.struct(F.unix_date("trade_date").alias("days"), F.col("log_return").alias("returns"))
+    points = F.sort_array(F.collect_list(point))
     return (
         returns.groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(points)).alias("points"), F.count("*").alias("return_count"))
+        .agg(points.alias("points"), F.count("*").alias("return_count"))
         .where(F.col("return_count") >= min_returns)
         .select("symbol", "return_count", "points.days", "points.returns")
     )
@@ -95,7 +97,8 @@ def movers(returns: DataFrame, n: int = 10) -> DataFrame:
     change = F.col("daily_return")
     side = first_label({"gainer": change > 0}, otherwise="loser")
     moved = returns.where(change != 0).withColumn("side", side)
-    ranked = top_per_key(moved, ["trade_date", "side"], [F.abs(change).desc(), "symbol"], n, "place")
+    most_extreme_first = [F.abs(change).desc(), "symbol"]
+    ranked = top_per_key(moved, ["trade_date", "side"], most_extreme_first, n, "place")
     return ranked.select("trade_date", "side", "place", "symbol", "close_price", "daily_return")
 
 

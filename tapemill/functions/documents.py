@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 _SEAL = "_seal"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_TYPES = {"ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
 def is_json(text: Column) -> Column:
@@ -65,7 +66,7 @@ def as_string(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: object, array, string, boolean, null or number."""
-    names = F.expr("map('ARRAY', 'array', 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
     name = F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1))
     # Working out the schema of a whole series would cost as much as parsing it.
     is_object = value.try_cast("struct<>").isNotNull()
@@ -74,14 +75,14 @@ def json_type(value: Column) -> Column:
 
 def _parse_as(text: Column, object_type: str) -> Column:
     parsed = F.array(F.from_json(_sealed(text), f"array<{object_type}>", _STANDARD_JSON))
-    whole = F.filter(parsed, lambda values: F.get(values, 1)[_SEAL].cast("string") == _seal(text))
+    whole = F.filter(parsed, lambda pair: F.get(pair, 1)[_SEAL].cast("string") == _seal(text))
     return F.get(F.get(whole, 0), 0)
 
 
 def _parse_in_list(text: Column) -> Column:
     """The sealed list as a variant, or null. Taking the document out of it would copy it."""
     parsed, path = F.array(F.try_parse_json(_sealed(text))), f"$[1].{_SEAL}"
-    whole = F.filter(parsed, lambda values: F.try_variant_get(values, path, "string") == _seal(text))
+    whole = F.filter(parsed, lambda pair: F.try_variant_get(pair, path, "string") == _seal(text))
     return F.get(whole, 0)
 
 

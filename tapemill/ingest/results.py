@@ -24,7 +24,8 @@ def results_of_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 def results_of_responses(responses: DataFrame) -> DataFrame:
     """One result per attempted call, for responses that arrive without their requests."""
-    return _as_results(deciding_attempts(responses).withColumn("run_id", F.lit(None).cast("bigint")))
+    no_run = F.lit(None).cast("bigint")
+    return _as_results(deciding_attempts(responses).withColumn("run_id", no_run))
 
 
 def _as_results(settled: DataFrame) -> DataFrame:
@@ -37,8 +38,8 @@ def _as_results(settled: DataFrame) -> DataFrame:
     tables = {feed.data_type: feed.bronze_table for feed in feeds.FEEDS}
     status = F.concat(F.lit("status "), F.col("http_status").cast("string"))
     detail = F.nullif(mask_access_keys("error_text"), F.lit(""))
-    routed = settled.withColumn("bronze_table", F.when(loadable, lookup(F.col("data_type"), tables)))
-    return routed.select(
+    route = F.when(loadable, lookup(F.col("data_type"), tables))
+    return settled.withColumn("bronze_table", route).select(
         *CALL,
         "run_id",
         "symbol",

@@ -39,14 +39,5 @@ def leading_factor(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFr
     products = F.zip_with(dense, F.lit(factor.tolist()), lambda value, weight: value * weight)
     loading = F.aggregate(products, F.lit(0.0), lambda total, part: total + part) / strength
     explained = strength**2 / sum(day_sums[day].squares for day in calendar)
-    return series.select(
-        "symbol", "return_count", loading.alias("loading"), F.lit(explained).alias("explained_share")
-    )
-
-
-def _standardised(returns: DataFrame) -> DataFrame:
-    """Log returns in units of the symbol's standard deviation, unless they are all equal."""
-    symbol, value = Window.partitionBy("symbol"), F.col("log_return")
-    varies = F.min(value).over(symbol) < F.max(value).over(symbol)
-    score = F.try_divide(value - F.avg(value).over(symbol), F.stddev_samp(value).over(symbol))
-    return returns.withColumn("log_return", F.when(varies, score)).where(value.isNotNull())
+    figures = {"loading": loading, "explained_share": F.lit(explained)}
+    return series.withColumns(figures).drop("days", "returns")

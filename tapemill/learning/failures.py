@@ -50,7 +50,8 @@ def train(calls: DataFrame, before: datetime, model_path: str) -> None:
     neutral = calls.sparkSession.range(0, 2, numPartitions=1).select(
         array_to_vector(F.lit([0.0] * FEATURE_COUNT)), F.col("id").cast("double")
     )
-    past = calls.where(F.col("ingested_at") < before).selectExpr("features", "double(failed) label")
+    label = F.col("failed").cast("double").alias("label")
+    past = calls.where(F.col("ingested_at") < before).select("features", label)
     regression = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
     regression.fit(past.union(neutral)).save(model_path)
 

@@ -48,7 +48,8 @@ def train(days: DataFrame, before: date, model_path: str) -> None:
     neutral = days.sparkSession.range(0, 1, numPartitions=1).select(
         array_to_vector(F.lit([0.0] * len(LOOKBACK_DAYS))), F.lit(0.0)
     )
-    past = days.where(F.col("trade_date") < before).selectExpr("features", "actual - usual AS label")
+    label = (F.col("actual") - F.col("usual")).alias("label")
+    past = days.where(F.col("trade_date") < before).select("features", label)
     regression = LinearRegression(regParam=RIDGE_PENALTY, solver="normal")
     regression.fit(past.union(neutral)).save(model_path)
 

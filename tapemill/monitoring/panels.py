@@ -97,7 +97,8 @@ def rolling_latency(log: DataFrame, seconds: int = HOUR) -> DataFrame:
     series = ["data_type", "symbol"]
     totals = {"window_calls": F.lit(1), "window_micros": F.col("latency_micros")}
     mean = F.col("window_micros") / F.col("window_calls") / MICROS_PER_SECOND
-    return trailing_totals(timed_loads(log, *series), series, "ingested_at", seconds, totals).select(
+    loads = timed_loads(log, *series)
+    return trailing_totals(loads, series, "ingested_at", seconds, totals).select(
         *CALL,
         *series,
         "ingested_at",
@@ -125,7 +126,8 @@ def newest_results(log: DataFrame, n: int = 100) -> DataFrame:
     since = last_minutes.agg(F.timestamp_seconds(F.min("minute") * MINUTE)).scalar()
     shown = ["symbol", "data_type", "success", "records_loaded", "ingested_at"]
     order = [F.desc("ingested_at"), *CALL]
-    newest = distinct_calls(log.where(F.col("ingested_at") >= since), *shown).orderBy(order).limit(n)
+    recent = distinct_calls(log.where(F.col("ingested_at") >= since), *shown)
+    newest = recent.orderBy(order).limit(n)
     return top_per_key(newest, [], order, n, "recency").select("recency", *CALL, *shown)
 
 

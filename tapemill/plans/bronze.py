@@ -31,7 +31,7 @@ def import_documents(warehouse: Warehouse, documents: DataFrame) -> None:
     empty = [name for name, spec in BRONZE.items() if not warehouse.table(spec).version.folders]
     last_id = max(documents.agg(F.max("id")).first()[0] or 0, _last_id(warehouse))
     rows = documents.where(F.col("table_name").isin(empty)).selectExpr(
-        "*", "bigint(NULL) AS request_id", "int(NULL) AS pos"
+        "*", "bigint(NULL) AS request_id", "int(NULL) AS pos", "int(NULL) AS attempt"
     )
     warehouse.append_routed(rows, "table_name", BRONZE, {_LAST_ID: last_id})
 

@@ -33,36 +33,47 @@ def merge_bars(bars: Table, copies: DataFrame, progress: Progress | None = None)
     """Insert new bars, and replace stored ones by copies from newer documents.
 
     ``merge_action`` says what a row's current copy did when it was merged: ``inserted`` a bar,
-    ``revised`` its values or left them ``unchanged``. Merging the same copies again changes nothing.
+    ``revised`` its values or left them ``unchanged``. Only days with a newer copy are rewritten.
     """
-    arrivals = latest_per_key(copies, BAR)
+    winners = latest_per_key(copies, BAR)
     if bars.periods:
-        arrivals = checkpointed(arrivals)
-    periods = bars.periods_touched(arrivals)
-    copy = F.struct(
-        F.struct("ingested_at", "raw_id").alias("origin"), F.struct(*BAR_VALUES).alias("figures")
-    )
+        winners = checkpointed(_newer_than_stored(checkpointed(winners), bars))
+    periods = bars.periods_touched(winners)
+    copy = F.struct("ingested_at", "raw_id", F.struct(*BAR_VALUES).alias("figures"))
     stored = bars.read(periods).select(*BAR, copy.alias("old"), "merge_action")
-    is_new = F.col("old").isNull()
-    wins = is_new | (F.col("new.origin") > F.col("old.origin"))
-    actions = {"inserted": is_new, "revised": F.col("new.figures") != F.col("old.figures")}
-    action = F.when(wins, first_label(actions, "unchanged")).otherwise(F.col("merge_action"))
+    old, new = F.col("old"), F.col("new")
+    actions = {"inserted": old.isNull(), "revised": new["figures"] != old["figures"]}
+    action = F.coalesce(F.when(new.isNotNull(), first_label(actions, "unchanged")), "merge_action")
     merged = (
-        stored.join(arrivals.select(*BAR, copy.alias("new")), BAR, "full")
-        .withColumn("kept", F.when(wins, F.col("new")).otherwise(F.col("old")))
-        .select(*BAR, "kept.figures.*", "kept.origin.*", action.alias("merge_action"))
+        stored.join(winners.select(*BAR, copy.alias("new")), BAR, "full")
+        .withColumns({"kept": F.coalesce(new, old), "merge_action": action})
+        .select(*BAR, "kept.figures.*", "kept.ingested_at", "kept.raw_id", "merge_action")
     )
     bars.replace(merged, periods, progress)
 
 
+def _newer_than_stored(arrivals: DataFrame, bars: Table) -> DataFrame:
+    """Drop late and replayed copies. Only rows stored since the oldest arrival can outrank one."""
+    oldest = arrivals.agg(F.min(F.unix_micros("ingested_at"))).first()[0]
+    origin = F.struct("ingested_at", "raw_id")
+    rivals = bars.read().where(F.col("ingested_at") >= F.timestamp_micros(F.lit(oldest)))
+    return (
+        arrivals.join(rivals.select(*BAR, origin.alias("rival")), BAR, "left")
+        .where(F.col("rival").isNull() | (origin > F.col("rival")))
+        .drop("rival")
+    )
+
+
 def summarise_merged_days(warehouse: Warehouse) -> None:
-    """Bring the current summary up to date with the days that merges have rewritten since."""
+    """Bring the current summary up to date with the dates that merges have rewritten since.
+
+    A revision can lower a day's high, so those dates are summarised afresh from their bars.
+    """
     bars, summary = warehouse.table(layout.BARS), warehouse.table(layout.CURRENT_SUMMARY)
-    progress = {_SUMMARISED_VERSION: bars.version.number}
     rewritten = bars.read_since(summary.version.progress.get(_SUMMARISED_VERSION, 0))
     days = checkpointed(daily_summary(rewritten))
     audit_summary(days)
-    summary.upsert(days, progress)
+    summary.upsert(days, {_SUMMARISED_VERSION: bars.version.number})
 
 
 def rebuild_summary(summary: Table, copies: DataFrame) -> None:
@@ -84,9 +95,10 @@ def refresh_summary(summary: Table, copies: DataFrame, lookback: timedelta = tim
         since = applied - lookback // timedelta(microseconds=1)
         later = dated.where(ingested > F.timestamp_micros(F.lit(since)))
     touched = measured(later.groupBy(SYMBOL_DAY).agg(F.max(F.unix_micros(ingested)).alias("reach")))
-    first, last, reach = touched.agg(F.min("trade_date"), F.max("trade_date"), F.max("reach")).first()
+    date = F.col("trade_date")
+    first, last, reach = touched.agg(F.min(date), F.max(date), F.max("reach")).first()
     if reach is None:
         return
-    in_range = dated.where(F.col("trade_date").between(first, last))
-    days = daily_summary(current_bars(in_range.join(touched, SYMBOL_DAY, "left_semi")))
-    summary.upsert(checkpointed(days.withColumn("refreshed", F.lit(True))), {_APPLIED_MICROS: reach})
+    affected = dated.where(date.between(first, last)).join(touched, SYMBOL_DAY, "left_semi")
+    days = daily_summary(current_bars(affected)).withColumn("refreshed", F.lit(True))
+    summary.upsert(checkpointed(days), {_APPLIED_MICROS: reach})

@@ -3,8 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapemill import schemas
+from tapemill.ingest.attempts import CALL, precedence
 from tapemill.ingest.requests import form_requests, with_reject_reason
 from tapemill.ingest.results import results_of_requests, results_of_responses
 from tapemill.monitoring.incidents import open_failures
@@ -28,7 +30,7 @@ def ingest_requests(requests: Landing, responses: Landing, warehouse: Warehouse)
     results = results_of_requests(submitted, attempts)
     side_by_side(
         spark,
-        lambda: record_results(warehouse, checkpointed(results), attempts),
+        lambda: record_results(warehouse, results, attempts),
         lambda: warehouse.table(layout.REJECTED_REQUESTS).append_new(invalid),
     )
     warehouse.publish(*layout.BRONZE.values(), layout.INGESTION_LOG)
@@ -41,19 +43,35 @@ def load_responses(responses: Landing, warehouse: Warehouse) -> DataFrame:
     Calls that cannot be loaded, such as those with too long a symbol, are set aside in the log.
     """
     attempts = responses.read(warehouse.spark, schemas.PROVIDER_RESPONSES)
-    record_results(warehouse, checkpointed(results_of_responses(attempts)), attempts)
+    record_results(warehouse, results_of_responses(attempts), attempts)
     bronze.require_unique_ids(warehouse)
     warehouse.publish(*layout.BRONZE.values())
     return bronze.stored_documents(warehouse)
 
 
-def record_results(warehouse: Warehouse, results: DataFrame, responses: DataFrame) -> None:
-    """Append the documents and then the log rows of calls that are not stored yet.
+def record_results(
+    warehouse: Warehouse, results: DataFrame, responses: DataFrame, append_only: bool = True
+) -> None:
+    """Store the results that are new or outrank their call's logged one, and their documents.
 
-    In that order, the log never reports a document that bronze lacks.
+    With ``append_only``, a loaded call is final. Otherwise an earlier ok attempt that turns up
+    late replaces its document. The log is written last, so it never reports a document that bronze
+    lacks, and a job that is run again finds the same work still to do.
     """
-    bronze.append_documents(warehouse, results, responses)
-    warehouse.table(layout.INGESTION_LOG).append_new(results)
+    log, changes = warehouse.table(layout.INGESTION_LOG), checkpointed(results)
+    if log.periods:
+        changes = _outranking(changes, log.matching(changes))
+        if append_only:
+            changes = changes.where("logged.bronze_table IS NULL")
+        changes = checkpointed(changes)
+        count, tables = changes.agg(F.count("*"), F.collect_set("logged.bronze_table")).first()
+        if not count:
+            return
+        for name in tables:
+            superseded = changes.select(*CALL, "logged.*").where(F.col("bronze_table") == name)
+            warehouse.table(layout.BRONZE[name]).withdraw(superseded)
+    bronze.append_documents(warehouse, changes, responses)
+    log.upsert(changes)
 
 
 def request_recovery(log: DataFrame, requests_path: str, submitted_at: datetime) -> DataFrame:
@@ -61,3 +79,11 @@ def request_recovery(log: DataFrame, requests_path: str, submitted_at: datetime)
     symbols = open_failures(log)
     write_json_lines(form_requests(symbols, submitted_at), requests_path)
     return symbols
+
+
+def _outranking(results: DataFrame, log: DataFrame) -> DataFrame:
+    """The results that should be in the log and are not, each with its ``logged`` predecessor."""
+    rank = precedence(F.col("success"), F.col("attempt"))
+    entry = F.struct(rank.alias("rank"), "attempt", "bronze_table").alias("logged")
+    outranks = F.col("logged").isNull() | (rank < F.col("logged.rank"))
+    return results.join(log.select(*CALL, entry), CALL, "left").where(outranks)

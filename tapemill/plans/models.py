@@ -64,7 +64,7 @@ def landing_to_summary(landing_path: str, warehouse: Warehouse) -> DataFrame:
     Each stage takes up what the stage before has stored since it last ran.
     """
     responses = read_feed(warehouse.spark, landing_path, feeds.INTRADAY)
-    record_results(warehouse, checkpointed(results_of_responses(responses)), responses)
+    record_results(warehouse, results_of_responses(responses), responses)
     stage_new_documents(warehouse)
     summarise_merged_days(warehouse)
     warehouse.publish(layout.CURRENT_SUMMARY)

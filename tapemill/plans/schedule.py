@@ -43,7 +43,8 @@ def carry_out_runs(
         .join(_heartbeats(probes.read(spark, schemas.HEALTH_PROBES)), "run_id", "left")
         .fillna({"heartbeat": "missing"})
     )
-    runnable = pending.where("heartbeat != 'missing'").where(F.col("data_type").isin(*feeds.DATA_TYPES))
+    is_task = F.col("data_type").isin(*feeds.DATA_TYPES)
+    runnable = pending.where("heartbeat != 'missing'").where(is_task)
     queued = top_per_key(runnable, TASK, ["submitted_at", "request_id"], max_tries, "try_number")
     results = checkpointed(results_of_requests(queued, attempts))
     tries = checkpointed(_tries(queued, results))

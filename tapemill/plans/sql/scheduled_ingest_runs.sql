@@ -5,7 +5,8 @@ WITH heartbeats AS (
     GROUP BY run_id
 ), queued AS (
     SELECT run_id, data_type, passed,
-        row_number() OVER (PARTITION BY run_id, data_type ORDER BY submitted_at, request_id) AS place
+        row_number() OVER (PARTITION BY run_id, data_type ORDER BY submitted_at, request_id)
+            AS place
     FROM ingest_requests
     JOIN heartbeats USING (run_id)
     LEFT JOIN (

@@ -57,10 +57,11 @@ def key_catalogue(documents: DataFrame) -> DataFrame:
         F.array(F.create_map(key_name, value)),
         F.coalesce(F.when(_is_series_key(key_name), entries), F.array()),
     )
+    top_level = parse_object(F.col("raw_data"))
     origin = ["table_name", "id", "ingested_at"]
     level = F.when(F.col("place") == 0, "document").otherwise("entry").alias("key_level")
     return (
-        documents.select(*origin, F.explode(parse_object(F.col("raw_data"))).alias("key_name", "value"))
+        documents.select(*origin, F.explode(top_level).alias("key_name", "value"))
         .select(*origin, F.posexplode(objects).alias("place", "members"))
         .select(*origin, level, F.explode("members").alias("key_name", "value"))
         .groupBy(*origin, "key_level", "key_name", json_type(value).alias("json_type"))

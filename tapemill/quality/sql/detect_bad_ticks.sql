@@ -1,6 +1,7 @@
 WITH around AS (
     SELECT symbol, ts, close_price,
-        median(close_price::DECIMAL(24, 5)) OVER nearby AS middle, count(*) OVER nearby AS neighbours
+        median(close_price::DECIMAL(24, 5)) OVER nearby AS middle,
+        count(*) OVER nearby AS neighbours
     FROM (${current_bars})
     WHERE close_price > 0
     WINDOW nearby AS (

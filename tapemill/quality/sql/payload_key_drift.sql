@@ -9,7 +9,8 @@ WITH top_level AS (
 ), members AS (
     SELECT table_name, id, ingested_at, 'document' AS key_level, key, type FROM top_level
     UNION ALL
-    SELECT table_name, e.id, ingested_at, 'entry', m.key, m.type FROM entries e, json_each(e.value) m
+    SELECT table_name, e.id, ingested_at, 'entry', m.key, m.type
+    FROM entries e, json_each(e.value) m
 )
 SELECT table_name, key_level, key AS key_name,
     CASE

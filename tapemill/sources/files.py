@@ -22,7 +22,8 @@ class FileSystem:
 
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's direct children, sorted."""
-        return sorted(child.getPath().getName() for child in self._fs.listStatus(self._path(folder)))
+        children = self._fs.listStatus(self._path(folder))
+        return sorted(child.getPath().getName() for child in children)
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents where they are missing."""

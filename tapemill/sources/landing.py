@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapemill import feeds, schemas
 
@@ -25,8 +26,9 @@ class Landing:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """All that has landed, with a declared schema."""
-        options = FORMAT_OPTIONS[self.file_format]
-        return spark.read.load(self.path, self.file_format, schema, **options)
+        declared, options = StructType.fromDDL(schema), FORMAT_OPTIONS[self.file_format]
+        landed = spark.read.load(self.path, self.file_format, declared, **options)
+        return landed.select(declared.names)
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """The files that land anywhere below the path, as a stream with a declared schema."""

@@ -19,13 +19,13 @@ _SUMMARY = f"""
     record_count bigint
 """
 
-# A document names the call that fetched it, unless it was imported from another system.
+# A document names the attempt that fetched it, unless it was imported from another system.
 BRONZE = {
     feed.bronze_table: TableSpec(
         "raw",
         feed.bronze_table,
-        f"{schemas.BRONZE}, request_id bigint, pos int",
-        key=_CALL,
+        f"{schemas.BRONZE}, request_id bigint, pos int, attempt int",
+        key=(*_CALL, "attempt"),
         dated_by="ingested_at",
         period="week",
     )

@@ -3,7 +3,10 @@
 Overwriting Parquet in place deletes before it renames, so a crash can lose rows. Here each change
 is written to new folders, ``TABLE/load=ID/period=DATE``, and takes effect when one small file,
 ``TABLE/_versions/N.json``, lists the folders that now make up the table. Folders that a change
-does not touch are shared between versions. Nothing is deleted. A table has one writer at a time.
+does not touch are shared between versions, and nothing is deleted.
+
+A table should have one writer at a time. One that finds itself overtaken raises
+``FileExistsError`` and changes nothing.
 """
 
 import json
@@ -48,29 +51,27 @@ class Version:
 
 
 class Table:
-    """A stored table. Methods that match keys read their ``rows`` more than once."""
+    """A stored table at one ``version``. Methods that match keys read ``rows`` more than once."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.path = path
         self.spec = spec
+        self.version = Version()
         self._schema = StructType.fromDDL(spec.schema)
         self._key = list(spec.key)
         self._files = FileSystem(spark, path)
-        self._seen = Version()
 
-    @property
-    def version(self) -> Version:
-        """The current version, found by galloping ahead from the last one seen."""
-        number, step = self._seen.number, 1
+    def catch_up(self) -> None:
+        """Move on to the latest version, in doubling steps so that no long folder is listed."""
+        number, step = self.version.number, 1
         while step:
             if self._files.exists(self._version_file(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        if number != self._seen.number:
-            self._seen = self._read_version(number)
-        return self._seen
+        if number > self.version.number:
+            self.version = self._read_version(number)
 
     @property
     def periods(self) -> set[str]:
@@ -103,7 +104,7 @@ class Table:
         return self._read(set(self.version.folders) - set(self._read_version(number).folders))
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that share the key, or its leading columns ``on``, with any of ``rows``."""
+        """The stored rows that share the key, or its leading columns ``on``, with some row."""
         matches = self._candidates(rows).join(rows, list(on or self._key), "left_semi")
         return matches.select(self._schema.names)
 
@@ -139,11 +140,10 @@ class Table:
 
         ``audit`` sees the rows as written. If it raises, the table stays as it was.
         """
-        replaced = self._folders(periods)
         written = self._write(rows)
         if audit:
             audit(self._read(written))
-        self._commit(written, replaced, progress)
+        self._commit(written, self._folders(periods), progress)
 
     def filed(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The table's columns of ``rows`` and any ``extra`` ones, with each row's ``period``."""
@@ -165,24 +165,22 @@ class Table:
 
     def _candidates(self, rows: DataFrame) -> DataFrame:
         """Stored rows that could match, pruned by period or else by the first key's range."""
-        if not self.version.folders:
-            return self._scan([])
-        if self.spec.dated_by in self._key:
+        if self.spec.dated_by in self._key or not self.version.folders:
             return self._scan(self._folders(self.periods_touched(rows)))
         return in_range_of(self._scan(self.version.folders), rows, self._key[0])
 
-    def _folders(self, periods: Collection[str] | None) -> list[str]:
-        folders = self.version.folders
-        return [folder for folder in folders if periods is None or _period_of(folder) in periods]
-
     def _folders_matching(self, rows: DataFrame) -> list[str]:
         """The folders to rewrite in order to drop the keys of ``rows``."""
-        if not self.version.folders or self.spec.dated_by in self._key:
+        if self.spec.dated_by in self._key or not self.version.folders:
             return self._folders(self.periods_touched(rows))
         matches = self._candidates(rows).join(rows, self._key, "left_semi")
         folder = F.format_string("load=%s/period=%s", "load", "period")
         return matches.agg(F.collect_set(folder)).first()[0]
 
+    def _folders(self, periods: Collection[str] | None) -> list[str]:
+        folders = self.version.folders
+        return [folder for folder in folders if periods is None or _period_of(folder) in periods]
+
     def _folders_in(self, load: str) -> list[str]:
         names = self._files.names_in(f"{self.path}/{load}")
         return [f"{load}/{name}" for name in names if name.startswith("period=")]
@@ -214,7 +212,7 @@ class Table:
             return
         text = json.dumps({"folders": folders, "progress": progress})
         self._files.create_text(self._version_file(current.number + 1), text)
-        self._seen = Version(current.number + 1, folders, progress)
+        self.version = Version(current.number + 1, folders, progress)
 
     def _read_version(self, number: int) -> Version:
         if number == 0:

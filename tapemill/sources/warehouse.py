@@ -26,9 +26,11 @@ class Warehouse:
         return cls(spark, new_folder(spark, "warehouse"), f"scratch_{uuid4().hex[:12]}_")
 
     def table(self, spec: TableSpec) -> Table:
-        """One of the warehouse's tables. It reads as empty until it is first written."""
+        """A table at its latest version. It reads as empty until it is first written."""
         if spec not in self._tables:
-            self._tables[spec] = Table(self.spark, f"{self.root}/{spec.namespace}/{spec.name}", spec)
+            path = f"{self.root}/{spec.namespace}/{spec.name}"
+            self._tables[spec] = Table(self.spark, path, spec)
+        self._tables[spec].catch_up()
         return self._tables[spec]
 
     def append_routed(

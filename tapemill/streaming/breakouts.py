@@ -34,7 +34,8 @@ def start_breakouts(
     """Keep the alerts current as staged bars land, against fixed ``known_ranges``."""
     stream = copies.stream(warehouse.spark, schemas.STAGED_BARS)
     closes = stream.select("symbol", "ts", "close_price")
-    return start_batches(closes, warehouse, "breakouts", every, partial(apply_closes, ranges=ranges))
+    apply = partial(apply_closes, ranges=ranges)
+    return start_batches(closes, warehouse, "breakouts", every, apply)
 
 
 def apply_closes(warehouse: Warehouse, copies: DataFrame, ranges: DataFrame) -> None:
@@ -47,7 +48,8 @@ def apply_closes(warehouse: Warehouse, copies: DataFrame, ranges: DataFrame) ->
         .selectExpr(*SYMBOL_DAY, sides, "ts AS first_ts", "close_price AS extreme_close")
         .where("IF(side = 'high', extreme_close > bound, extreme_close < bound)")
     )
-    warehouse.table(layout.RANGE_BREAKOUTS).merge(checkpointed(_one_per_side(breaks)), _one_per_side)
+    alerts = warehouse.table(layout.RANGE_BREAKOUTS)
+    alerts.merge(checkpointed(_one_per_side(breaks)), _one_per_side)
 
 
 def _one_per_side(breaks: DataFrame) -> DataFrame:

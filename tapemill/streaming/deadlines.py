@@ -33,9 +33,9 @@ def start_deadlines(
 
 def call_events(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The submission of each listed symbol and the end of each ok attempt."""
-    submissions = listed_symbols(requests).selectExpr(*CALL, "0 attempt", "submitted_at happened_at")
-    answers = counted_attempts(responses).where("outcome = 'ok'")
-    return submissions.unionByName(answers.selectExpr(*ATTEMPT, "finished_at happened_at"))
+    calls, answers = listed_symbols(requests), counted_attempts(responses).where("outcome = 'ok'")
+    submissions = calls.selectExpr(*CALL, "0 AS attempt", "submitted_at AS happened_at")
+    return submissions.unionByName(answers.selectExpr(*ATTEMPT, "finished_at AS happened_at"))
 
 
 def apply_events(warehouse: Warehouse, batch: DataFrame) -> None:

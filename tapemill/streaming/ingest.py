@@ -1,42 +1,24 @@
 """Ingesting responses as they land, although a call's attempts may arrive in different batches."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapemill import schemas
-from tapemill.ingest.attempts import CALL, precedence
 from tapemill.ingest.results import results_of_responses
-from tapemill.plans.bronze import append_documents
-from tapemill.sources import layout
+from tapemill.plans.ingest import record_results
 from tapemill.sources.landing import Landing
-from tapemill.sources.scratch import checkpointed
 from tapemill.sources.warehouse import Warehouse
 from tapemill.streaming.runner import start_batches
 
 
-def start_ingest(responses: Landing, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_ingest(
+    responses: Landing, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep the bronze tables and the ingestion log current."""
     stream = responses.stream(warehouse.spark, schemas.PROVIDER_RESPONSES)
     return start_batches(stream, warehouse, "ingest", every, apply_responses)
 
 
 def apply_responses(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Log each call's best attempt so far, and keep exactly that attempt's document in bronze.
-
-    The log is written last, so a batch that is replayed finds the same work still to do.
-    """
-    log = warehouse.table(layout.INGESTION_LOG)
-    rank = precedence(F.col("success"), F.col("attempt"))
-    changes = checkpointed(results_of_responses(responses))
-    if log.periods:
-        logged = log.matching(changes).select(
-            *CALL, rank.alias("logged_rank"), F.col("bronze_table").alias("logged_table")
-        )
-        outranks = F.col("logged_rank").isNull() | (rank < F.col("logged_rank"))
-        changes = checkpointed(changes.join(logged, CALL, "left").where(outranks))
-        for name in changes.agg(F.collect_set("logged_table")).first()[0]:
-            superseded = changes.where(F.col("logged_table") == name)
-            warehouse.table(layout.BRONZE[name]).withdraw(superseded)
-    append_documents(warehouse, changes, responses)
-    log.upsert(changes)
+    """Log each call's best attempt so far, and keep exactly that attempt's document in bronze."""
+    record_results(warehouse, results_of_responses(responses), responses, append_only=False)

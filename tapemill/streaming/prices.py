@@ -5,10 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapemill import schemas
 from tapemill.analytics.crypto import current_days
-from tapemill.marts.bars import BAR, SYMBOL_DAY, with_trade_date
-from tapemill.marts.summary import daily_summary
+from tapemill.marts.bars import BAR, SYMBOL_DAY
 from tapemill.operators.ranking import latest_per_key
-from tapemill.plans.incremental import merge_bars
+from tapemill.plans.incremental import merge_bars, summarise_merged_days
 from tapemill.sources import layout
 from tapemill.sources.landing import Landing
 from tapemill.sources.scratch import checkpointed
@@ -39,26 +38,23 @@ def read_distinct_bars(warehouse: Warehouse) -> DataFrame:
     return Landing(_distinct_bars_path(warehouse)).read(warehouse.spark, schemas.STAGED_BARS)
 
 
-def start_summary(copies: Landing, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_summary(
+    copies: Landing, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep the bar table and its daily summary current as staged bars land."""
     stream = copies.stream(warehouse.spark, schemas.STAGED_BARS)
     return start_batches(stream, warehouse, "summary", every, apply_bars)
 
 
 def apply_bars(warehouse: Warehouse, copies: DataFrame) -> None:
-    """Merge a batch into the bar table and summarise its symbol-days afresh.
-
-    A revision can lower a day's high, so a day's figures cannot be updated from the batch alone.
-    """
-    bars = warehouse.table(layout.BARS)
-    before = bars.version.number
-    merge_bars(bars, copies)
-    touched = with_trade_date(copies).select(SYMBOL_DAY).distinct()
-    days = daily_summary(bars.read_since(before)).join(touched, SYMBOL_DAY)
-    warehouse.table(layout.CURRENT_SUMMARY).upsert(checkpointed(days))
+    """Merge a batch into the bar table, and upsert the summary of the days that changed."""
+    merge_bars(warehouse.table(layout.BARS), copies)
+    summarise_merged_days(warehouse)
 
 
-def start_crypto(documents: Landing, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_crypto(
+    documents: Landing, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep one current row per coin and day as crypto documents land."""
     stream = documents.stream(warehouse.spark, schemas.BRONZE)
     return start_batches(stream, warehouse, "crypto", every, apply_crypto)
@@ -67,7 +63,8 @@ def start_crypto(documents: Landing, warehouse: Warehouse, every: str | None = N
 def apply_crypto(warehouse: Warehouse, documents: DataFrame) -> None:
     """Upsert a batch's complete entries; an entry from an older document never wins."""
     arrivals = checkpointed(current_days(stage_days(documents)))
-    warehouse.table(layout.CRYPTO_DAILY).merge(arrivals, lambda rows: latest_per_key(rows, SYMBOL_DAY))
+    days = warehouse.table(layout.CRYPTO_DAILY)
+    days.merge(arrivals, lambda rows: latest_per_key(rows, SYMBOL_DAY))
 
 
 def _distinct_bars_path(warehouse: Warehouse) -> str:

@@ -18,7 +18,9 @@ DELIVERIES = 3
 Start = Callable[..., StreamingQuery]
 
 
-def writer(stream: DataFrame, warehouse: Warehouse, name: str, every: str | None) -> DataStreamWriter:
+def writer(
+    stream: DataFrame, warehouse: Warehouse, name: str, every: str | None
+) -> DataStreamWriter:
     """A writer whose checkpoint lies in the warehouse, beside the tables that it feeds."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{warehouse.root}/_streams/{name}"

@@ -1,5 +1,6 @@
 WITH closes AS (
-    SELECT b.symbol, ts, ts::DATE AS trade_date, close_price, fifty_two_week_high, fifty_two_week_low
+    SELECT b.symbol, ts, ts::DATE AS trade_date, close_price,
+        fifty_two_week_high, fifty_two_week_low
     FROM (SELECT * FROM staged_bars WHERE close_price > 0) b
     ASOF JOIN (${counted_profiles}) p ON p.symbol = b.symbol AND ts::DATE::TIMESTAMP > known_at
 )

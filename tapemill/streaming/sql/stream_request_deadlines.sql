@@ -1,8 +1,9 @@
 WITH positions AS (
     SELECT c.request_id, c.pos, min(finished_at) AS answered_at
     FROM (${listed_symbols}) c
-    LEFT JOIN (SELECT * FROM (${classified_attempts}) WHERE outcome = 'ok' AND attempt BETWEEN 1 AND 4) a
+    LEFT JOIN (${classified_attempts}) a
         ON a.request_id = c.request_id AND a.pos = c.pos
+        AND outcome = 'ok' AND attempt BETWEEN 1 AND 4
         AND finished_at BETWEEN submitted_at AND submitted_at + INTERVAL 120 SECOND
     GROUP BY ALL
 )

@@ -20,7 +20,9 @@ from tapemill.streaming.runner import start_batches
 _CLOCK = "clock_micros"
 
 
-def start_stale_alerts(log: Landing, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_stale_alerts(
+    log: Landing, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep the alerts current as log rows land."""
     stream = log.stream(warehouse.spark, schemas.INGESTION_LOG)
     return start_batches(stream, warehouse, "stale_alerts", every, apply_loads)
@@ -40,8 +42,12 @@ def apply_loads(warehouse: Warehouse, log: DataFrame) -> None:
     """
     alerts = warehouse.table(layout.STALE_ALERTS)
     loaded_at = F.when(F.col("records_loaded") > 0, F.col("ingested_at"))
-    reach = F.greatest(F.max(F.unix_micros("ingested_at")), F.lit(alerts.version.progress.get(_CLOCK)))
-    earliest, clock = log.withColumn("resumed_at", loaded_at).agg(F.min(alerts.period), reach).first()
+    clock_so_far = F.lit(alerts.version.progress.get(_CLOCK))
+    earliest, clock = (
+        log.withColumn(alerts.spec.dated_by, loaded_at)
+        .agg(F.min(alerts.period), F.greatest(F.max(F.unix_micros("ingested_at")), clock_so_far))
+        .first()
+    )
     if earliest is None:
         return
     # Loads within one slot are too close for an alert, so a slot is a piece of a spell.

@@ -166,7 +166,8 @@ def _copies(rng: Random, symbol: str, ts: datetime, close: float, count: int) ->
     for _ in range(count):
         delay = timedelta(hours=rng.choice([0, 0, 1, 24, 24 * 9]))
         values = {"symbol": symbol, "volume": volume, "ingested_at": ts.replace(tzinfo=UTC) + delay}
-        copies.append(bar(ts, close, **values | (rng.choice(faults) if rng.random() < 0.15 else {})))
+        fault = rng.choice(faults) if rng.random() < 0.15 else {}
+        copies.append(bar(ts, close, **values | fault))
     return copies
 
 

@@ -29,14 +29,21 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
-    """Dataset folders by name: a given one, one full of edge cases, and one without rows."""
+    """Dataset folders by name: two given ones, one full of edge cases, and one without rows."""
     return {
         "given": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "large": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"),
         "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
         "empty": write_dataset(tmp_path_factory.mktemp("empty")),
     }
 
 
+@pytest.fixture(params=["given", "awkward", "empty"])
+def data_dir(request, datasets):
+    """Each of the small datasets in turn."""
+    return datasets[request.param]
+
+
 @pytest.fixture
 def warehouse(spark):
     """A new, empty warehouse."""

@@ -17,7 +17,8 @@ def comparisons(request, spark, datasets):
     def compare(name: str, dataset: str) -> None:
         assert_as_stated(QUERIES[name](spark, datasets[dataset]), name, datasets[dataset])
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
         yield {(case["name"], case["dataset"]): pool.submit(compare, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
