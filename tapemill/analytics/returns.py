@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tapemill.functions.columns import first_label
 from tapemill.functions.numbers import price_ratio
 from tapemill.marts.bars import SYMBOL_DAY, current_bars, with_trade_date
+from tapemill.operators.joins import join_lookup
 from tapemill.operators.ranking import median_per_key, top_per_key
-from tapemill.sources.scratch import checkpointed, measured
+from tapemill.sources.scratch import checkpointed
 
 MIN_RETURNS = 20
 
@@ -43,7 +44,7 @@ def daily_closes(copies: DataFrame, tail_length: int = 8) -> DataFrame:
     closes = days.drop("may_have_more")
     unsettled = days.where("close_price IS NULL AND may_have_more")
     if not unsettled.isEmpty():
-        bars = current_bars(dated.join(measured(unsettled), SYMBOL_DAY, "left_semi"))
+        bars = current_bars(join_lookup(dated, unsettled, SYMBOL_DAY, "left_semi"))
         closes = closes.unionByName(bars.groupBy(SYMBOL_DAY).agg(last_positive_close()))
     return closes.where("close_price IS NOT NULL")
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tapemill.feeds import BAR_KEYS
 from tapemill.functions.numbers import vwap
+from tapemill.operators.joins import join_lookup
 from tapemill.operators.ranking import latest_per_key, top_per_key
-from tapemill.sources.scratch import measured
 
 BAR = ["symbol", "ts"]
 SYMBOL_DAY = ["symbol", "trade_date"]
@@ -57,7 +57,7 @@ def newest_bars(copies: DataFrame, n: int = COMPACT_LENGTH) -> DataFrame:
         .where(F.coalesce("later_minutes", F.lit(0)) < n)
         .select(hour)
     )
-    bars = latest_per_key(dated.join(measured(needed_hours), hour, "left_semi"), BAR)
+    bars = latest_per_key(join_lookup(dated, needed_hours, hour, "left_semi"), BAR)
     newest = top_per_key(bars, ["symbol"], [F.desc("ts")], n, "recency")
     return newest.select(*BAR, "recency", *BAR_VALUES)
 

@@ -41,7 +41,8 @@ def running_totals(
         )
     )
     running = {name: F.col(name) + F.sum(value).over(inside) for name, value in totals.items()}
-    return sliced.join(offsets, [*keys, "_slice"]).withColumns(running).drop("_slice")
+    joined = _by_slice(sliced, keys).join(offsets, [*keys, "_slice"])
+    return joined.withColumns(running).drop("_slice")
 
 
 def trailing_totals(
@@ -68,7 +69,8 @@ def trailing_totals(
         + F.sum(value * (1 - 2 * expires)).over(so_far)
         for name, value in totals.items()
     }
-    return events.withColumns(trailing).where(expires == 0).drop("_expires", "_slice", "_at")
+    totalled = _by_slice(events, keys).withColumns(trailing)
+    return totalled.where(expires == 0).drop("_expires", "_slice", "_at")
 
 
 def collapse_runs(
@@ -95,12 +97,17 @@ def collapse_runs(
         F.col(order[0]).alias("run_end"),
     )
     singles = singles.withColumn("next_run", F.lit(None).cast(singles.schema["_first"].dataType))
-    in_slices = _fuse(singles, [*keys, "_slice"], same).drop("_slice")
+    in_slices = _fuse(_by_slice(singles, keys), [*keys, "_slice"], same).drop("_slice")
     at_edge = (F.col("_run") == 1) | F.col("next_run").isNull()
     runs = in_slices.where(~at_edge).unionByName(_fuse(in_slices.where(at_edge), keys, same))
     return runs.select(*keys, "_first.*", "run_length", "run_end", "next_run")
 
 
+def _by_slice(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread the slices. Left to itself, Spark would keep rows that are partitioned by key."""
+    return rows.repartition(*keys, "_slice")
+
+
 def _fuse(pieces: DataFrame, partition: Sequence[str], same: Sequence[str]) -> DataFrame:
     """Join each piece of a run to the one before, if that is equal and not yet known to end."""
     in_order = Window.partitionBy(*partition).orderBy("_first")

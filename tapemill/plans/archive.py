@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemill.functions.times import HOUR, iso_text, time_slot
+from tapemill.operators.joins import join_lookup
 from tapemill.operators.ordered import collapse_runs
 from tapemill.sources.landing import Landing, write_json_lines
-from tapemill.sources.scratch import measured
 
 ARCHIVE_SCHEMA = """
     id bigint, symbol string, ingested_at_iso string, last_seen_at timestamp, documents bigint,
@@ -23,7 +23,7 @@ def write_archive(documents: DataFrame, path: str) -> None:
     hour = time_slot("ingested_at", HOUR)
     runs = collapse_runs(digests, ["table_name", "symbol"], ["ingested_at", "id"], hour, ["digest"])
     stretches = runs.selectExpr("table_name", "id", "run_end last_seen_at", "run_length documents")
-    kept = documents.join(measured(stretches), ["table_name", "id"])
+    kept = join_lookup(documents, stretches, ["table_name", "id"])
     rows = kept.withColumn("ingested_at_iso", iso_text("ingested_at")).drop("ingested_at")
     write_json_lines(rows, path, folders_by="table_name")
 

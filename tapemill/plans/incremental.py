@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tapemill.functions.columns import first_label
 from tapemill.marts.bars import BAR, BAR_VALUES, SYMBOL_DAY, current_bars, with_trade_date
 from tapemill.marts.summary import daily_summary
+from tapemill.operators.joins import join_lookup
 from tapemill.operators.ranking import latest_per_key
 from tapemill.quality.constraints import require_key
 from tapemill.sources import layout
-from tapemill.sources.scratch import checkpointed, measured
+from tapemill.sources.scratch import checkpointed
 from tapemill.sources.tables import Progress, Table
 from tapemill.sources.warehouse import Warehouse
 
@@ -94,11 +95,11 @@ def refresh_summary(summary: Table, copies: DataFrame, lookback: timedelta = tim
     if applied is not None:
         since = applied - lookback // timedelta(microseconds=1)
         later = dated.where(ingested > F.timestamp_micros(F.lit(since)))
-    touched = measured(later.groupBy(SYMBOL_DAY).agg(F.max(F.unix_micros(ingested)).alias("reach")))
-    date = F.col("trade_date")
+    date, newest = F.col("trade_date"), F.max(F.unix_micros(ingested))
+    touched = checkpointed(later.groupBy(SYMBOL_DAY).agg(newest.alias("reach")))
     first, last, reach = touched.agg(F.min(date), F.max(date), F.max("reach")).first()
     if reach is None:
         return
-    affected = dated.where(date.between(first, last)).join(touched, SYMBOL_DAY, "left_semi")
+    affected = join_lookup(dated.where(date.between(first, last)), touched, SYMBOL_DAY, "left_semi")
     days = daily_summary(current_bars(affected)).withColumn("refreshed", F.lit(True))
     summary.upsert(checkpointed(days), {_APPLIED_MICROS: reach})

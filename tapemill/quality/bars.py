@@ -8,9 +8,10 @@ from tapemill.functions.columns import every_label, lookup
 from tapemill.functions.numbers import TICKS_PER_UNIT, ticks
 from tapemill.functions.times import MINUTE, floor_to_minutes, time_slot
 from tapemill.marts.bars import BAR, BAR_VALUES, SYMBOL_DAY, through_the_day, with_trade_date
+from tapemill.operators.joins import join_lookup
 from tapemill.operators.ordered import collapse_runs, running_totals
 from tapemill.operators.ranking import latest_per_key
-from tapemill.sources.scratch import checkpointed, measured
+from tapemill.sources.scratch import checkpointed
 
 
 def inflation(copies: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def revisions(copies: DataFrame) -> DataFrame:
     """
     values = F.struct(*BAR_VALUES)
     revised = copies.groupBy(BAR).agg((F.min(values) != F.max(values)).alias("varies"))
-    history = copies.join(measured(revised.where("varies").select(BAR)), BAR, "left_semi")
+    history = join_lookup(copies, revised.where("varies").select(BAR), BAR, "left_semi")
     order, minute = ["ingested_at", "raw_id"], time_slot("ingested_at", MINUTE)
     states = collapse_runs(history.distinct(), BAR, order, minute, BAR_VALUES)
     superseded = checkpointed(states.where("next_run IS NOT NULL"))

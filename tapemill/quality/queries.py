@@ -9,9 +9,9 @@ from tapemill import feeds
 from tapemill.ingest.attempts import CALL
 from tapemill.ingest.requests import listed_symbols
 from tapemill.marts.bars import BAR, current_bars
+from tapemill.operators.joins import join_lookup
 from tapemill.quality import bars, constraints, payloads
 from tapemill.sources.dataset import read_bronze, read_for_parsing, read_table
-from tapemill.sources.scratch import measured
 from tapemill.staging import intraday
 
 BRONZE_COMPLETE_FROM = datetime(2026, 3, 13, tzinfo=UTC)
@@ -37,8 +37,8 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that occur more than once in the staged bars, the log or a bronze table."""
     documents, document_key = read_bronze(spark, data_dir), ["table_name", "id"]
     # Documents are large, so they are only compared where their ids repeat.
-    repeated_ids = measured(constraints.repeated_keys(documents, document_key))
-    suspects = documents.join(repeated_ids, document_key, "left_semi")
+    repeated_ids = constraints.repeated_keys(documents, document_key)
+    suspects = join_lookup(documents, repeated_ids, document_key, "left_semi")
     report = constraints.describe_repeated_keys(suspects, ["id"], ["table_name"])
     for name, key in {"staged_bars": BAR, "ingestion_log": CALL}.items():
         repeated = constraints.describe_repeated_keys(read_table(spark, data_dir, name), key)

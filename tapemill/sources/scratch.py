@@ -31,14 +31,3 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage, for use by several later steps."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """Write the rows out as a table, so that the planner knows their true size.
-
-    Meant for the smaller side of a join. Spark broadcasts the table if it proves to be under the
-    broadcast threshold, which spares the other side its shuffle, and joins by shuffle otherwise.
-    """
-    folder = new_folder(rows.sparkSession, "measured")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

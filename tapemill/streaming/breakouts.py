@@ -10,6 +10,7 @@ from tapemill import schemas
 from tapemill.analytics.fundamentals import with_known_profile
 from tapemill.functions.times import utc_date
 from tapemill.marts.bars import SYMBOL_DAY, with_trade_date
+from tapemill.operators.joins import join_lookup
 from tapemill.operators.ranking import latest_per_key
 from tapemill.sources import layout
 from tapemill.sources.landing import Landing
@@ -41,10 +42,17 @@ def start_breakouts(
 def apply_closes(warehouse: Warehouse, copies: DataFrame, ranges: DataFrame) -> None:
     """Merge a batch's breaks into the alerts. Any copy of a bar counts, even one revised later."""
     closes = with_trade_date(copies.where("close_price > 0"))
-    days = with_known_profile(closes.select(SYMBOL_DAY).distinct(), ranges, *_BOUNDS)
+    extremes = closes.groupBy(SYMBOL_DAY).agg(
+        F.max("close_price").alias("highest"), F.min("close_price").alias("lowest")
+    )
+    broken_ranges = (
+        with_known_profile(extremes, ranges, *_BOUNDS)
+        .where("highest > fifty_two_week_high OR lowest < fifty_two_week_low")
+        .select(*SYMBOL_DAY, *_BOUNDS)
+    )
     sides = "stack(2, 'high', fifty_two_week_high, 'low', fifty_two_week_low) AS (side, bound)"
     breaks = (
-        closes.join(days, SYMBOL_DAY)
+        join_lookup(closes, broken_ranges, SYMBOL_DAY)
         .selectExpr(*SYMBOL_DAY, sides, "ts AS first_ts", "close_price AS extreme_close")
         .where("IF(side = 'high', extreme_close > bound, extreme_close < bound)")
     )

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tapemill.operators import correlation, ordered, ranking
+from tapemill.operators import correlation, joins, ordered, ranking
 from tapemill.operators.components import connected_components
 from tapemill.operators.recurrence import decaying_sums
 from tests.compare import assert_rows
@@ -17,6 +17,18 @@ KEYS = ["hot"] * 6 + ["warm", "warm", ""]
 SLICE_WIDTHS = [1, 7, 1000]
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """The session, keeping small shuffles in several partitions as it would large ones."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield spark
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def largest_partition(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def random_rows(spark, values, value_type: str, count: int = 300):
     rng = Random(3)
     rows = [(rng.choice(KEYS), rng.randint(-50, 50), n, rng.choice(values)) for n in range(count)]
@@ -66,6 +78,25 @@ def test_runs_continue_across_slices(spark, width):
     assert_rows(collapsed.withColumn("next_run", F.col("next_run.id")), expected)
 
 
+def test_slices_are_spread_even_if_the_rows_came_partitioned_by_key(uncoalesced):
+    rows = uncoalesced.range(1000).selectExpr("id div 1000 key", "timestamp_seconds(id) time")
+    totals = ordered.trailing_totals(rows.repartition("key"), ["key"], "time", 5, {"n": F.lit(1)})
+    assert largest_partition(totals) < 250
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_large_lookup_is_joined_with_the_hot_key_salted(uncoalesced, monkeypatch, how):
+    rows = uncoalesced.range(3000, numPartitions=30).selectExpr("IF(id < 2700, 0, id) AS key")
+    lookup = uncoalesced.range(0, 3000, 2).selectExpr("id AS key", "string(id) AS value")
+    assert_rows(joins.join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    salted = joins.join_lookup(rows, lookup, ["key"], how)
+    assert_rows(salted, rows.join(lookup, "key", how))
+    assert largest_partition(salted) < 1000
+
+
 def test_ranks_and_medians_of_values_of_any_size(spark):
     values = [-1e300, -1.5, -1.49, -5e-324, 0.0, 5e-324, 1e-9, 1.0, 1.01, 1.02, 7.0, 1e300]
     rows, frame = random_rows(spark, values, "double", count=61)
@@ -80,9 +111,7 @@ def test_ranks_and_medians_of_values_of_any_size(spark):
     assert_rows(ranking.median_per_key(frame, ["key"], "value", "median"), medians)
 
 
-def test_numbering_is_dense_across_many_partitions(spark):
-    uncoalesced = spark.newSession()
-    uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_numbering_is_dense_across_many_partitions(uncoalesced):
     rows, frame = random_rows(uncoalesced, [0], "int")
     numbered, count = ranking.number_rows(frame, ["key", "time", "id"], "number")
     assert numbered.rdd.getNumPartitions() > 1
