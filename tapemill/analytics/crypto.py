@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tapemill.analytics.returns import day_by_day
 from tapemill.marts.bars import SYMBOL_DAY, with_trade_date
 from tapemill.operators.ordered import running_totals
-from tapemill.operators.ranking import latest_per_key, magnitude_slice
-from tapemill.sources.scratch import checkpointed
+from tapemill.operators.ranking import latest_per_key
 
 
 def current_days(staged: DataFrame) -> DataFrame:
@@ -20,17 +19,17 @@ def market_shares(days: DataFrame) -> DataFrame:
     cap, close = F.col("market_cap_usd"), F.col("close_usd")
     follows = F.datediff("trade_date", F.lag("trade_date").over(day_by_day())) == 1
     change = F.when(follows, close / F.lag(close).over(day_by_day()) - 1)
-    coins = checkpointed(
-        days.where((cap > 0) & (close > 0)).select(*SYMBOL_DAY, close, cap, change.alias("change"))
+    coins = days.where((cap > 0) & (close > 0)).select(
+        *SYMBOL_DAY, close, cap, change.alias("daily_return")
     )
     totals = {"coins": F.lit(1), "cap": cap}
-    return running_totals(coins, ["trade_date"], [cap], magnitude_slice(cap), totals).select(
+    return running_totals(coins, ["trade_date"], [cap], totals).select(
         *SYMBOL_DAY,
         close,
         cap,
         (cap / F.col("cap_overall")).alias("market_share"),
         (F.col("coins_overall") - F.col("coins") + 1).cast("int").alias("cap_rank"),
-        F.col("change").alias("daily_return"),
+        "daily_return",
     )
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.feeds import OVERVIEW_TEXT_KEYS
-from tapemill.functions.times import HOUR, time_slot
 from tapemill.marts.bars import SYMBOL_DAY
 from tapemill.operators.asof import join_known_before
+from tapemill.operators.joins import join_lookup
 from tapemill.operators.ordered import collapse_runs, running_totals
-from tapemill.operators.ranking import latest_per_key, median_per_key, rank_per_key
+from tapemill.operators.ranking import latest_per_key, medians, value_ranks
 from tapemill.sources.scratch import checkpointed
 
 TRACKED = [*OVERVIEW_TEXT_KEYS, "eps"]
@@ -24,10 +24,8 @@ def history(profiles: DataFrame) -> DataFrame:
     """One row per period in which a company's name, listing, classification and EPS held."""
     counted = latest_per_key(profiles, ["symbol", "ingested_at"])
     counted = counted.select("symbol", "ingested_at", *TRACKED)
-    hour = time_slot("ingested_at", HOUR)
-    versions = checkpointed(collapse_runs(counted, ["symbol"], ["ingested_at"], hour, TRACKED))
-    numbered = running_totals(versions, ["symbol"], ["ingested_at"], hour, {"version": F.lit(1)})
-    return numbered.select(
+    versions = collapse_runs(counted, ["symbol"], ["ingested_at"], TRACKED)
+    return running_totals(versions, ["symbol"], ["ingested_at"], {"version": F.lit(1)}).select(
         "symbol",
         F.col("version").cast("int"),
         *TRACKED,
@@ -79,12 +77,12 @@ def valuation_ranks(profiles: DataFrame) -> DataFrame:
         .where("sector IS NOT NULL AND pe_ratio > 0")
         .select("symbol", "sector", "pe_ratio")
     )
-    ranked = rank_per_key(companies, ["sector"], F.col("pe_ratio"), "pe_rank", "sector_size")
-    medians = median_per_key(companies, ["sector"], "pe_ratio", "sector_median")
-    return ranked.join(medians, "sector").select(
+    ranks = value_ranks(companies, ["sector"], "pe_ratio")
+    figures = join_lookup(ranks, medians(ranks, ["sector"], "pe_ratio"), ["sector"])
+    return join_lookup(companies, figures, ["sector", "pe_ratio"]).select(
         *companies.columns,
-        "pe_rank",
-        "sector_size",
-        "sector_median",
-        (F.col("pe_ratio") / F.col("sector_median")).alias("relative_pe"),
+        F.col("rank").cast("int").alias("pe_rank"),
+        F.col("size").alias("sector_size"),
+        F.col("median").alias("sector_median"),
+        (F.col("pe_ratio") / F.col("median")).alias("relative_pe"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapemill.analytics.returns import MIN_RETURNS, return_series
 from tapemill.operators.components import connected_components
 from tapemill.operators.correlation import BLOCK_SIZE, link_forest, nearest_peers
+from tapemill.operators.joins import join_lookup
 from tapemill.operators.ranking import latest_per_key
 from tapemill.sources.scratch import checkpointed
 
@@ -45,6 +46,6 @@ def linked_groups(
     )
     sizes = roots.groupBy(F.col("root").alias("group_symbol")).agg(F.count("*").alias("others"))
     group_size = (F.coalesce("others", F.lit(0)) + 1).alias("group_size")
-    return members.join(sizes, "group_symbol", "left").select(
+    return join_lookup(members, sizes, ["group_symbol"], "left").select(
         "symbol", "group_symbol", group_size, "links"
     )

@@ -7,7 +7,7 @@ from tapemill.functions.columns import first_label
 from tapemill.functions.numbers import price_ratio
 from tapemill.marts.bars import SYMBOL_DAY, current_bars, with_trade_date
 from tapemill.operators.joins import join_lookup
-from tapemill.operators.ranking import median_per_key, top_per_key
+from tapemill.operators.ranking import medians, top_per_key, value_ranks
 from tapemill.sources.scratch import checkpointed
 
 MIN_RETURNS = 20
@@ -108,14 +108,14 @@ def betas(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
 
     ``returns`` is read more than once.
     """
-    own, market = F.col("log_return"), F.col("market_return")
-    medians = median_per_key(returns, ["trade_date"], "log_return", "market_return")
+    own, market = F.col("log_return"), F.col("median")
+    ranks = value_ranks(returns, ["trade_date"], "log_return")
     covariance = F.when(F.min(market) < F.max(market), F.covar_pop(own, market))
     beta = F.try_divide(covariance, F.var_pop(market))
     correlation = F.try_divide(covariance, F.sqrt(F.var_pop(own) * F.var_pop(market)))
     # There is one median per date, whatever the number of symbols.
     return (
-        returns.join(F.broadcast(medians), "trade_date")
+        returns.join(F.broadcast(medians(ranks, ["trade_date"], "log_return")), "trade_date")
         .groupBy("symbol")
         .agg(
             F.count("*").alias("return_count"),

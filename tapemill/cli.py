@@ -9,7 +9,6 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill import registry, schemas
-from tapemill.feeds import OVERVIEW
 from tapemill.monitoring import panels
 from tapemill.plans import archive, bronze, incremental, ingest, models, profiles, schedule
 from tapemill.session import build_session
@@ -21,8 +20,6 @@ from tapemill.streaming import breakouts, deadlines, prices, staleness, success
 from tapemill.streaming.ingest import start_ingest
 from tapemill.streaming.runner import POLL_INTERVAL
 
-_RAW_OVERVIEW = layout.BRONZE[OVERVIEW.bronze_table]
-
 # Each stream's start function, and what its landing zones hold.
 _STREAMS = {
     "ingest": (start_ingest, ["responses"]),
@@ -112,7 +109,7 @@ def _refresh_summary(args: Namespace) -> None:
 def _update_profiles(args: Namespace) -> None:
     """Bring the company profiles and their history up to date with bronze."""
     warehouse = _warehouse(args)
-    documents = warehouse.table(_RAW_OVERVIEW).read()
+    documents = warehouse.table(layout.RAW_OVERVIEW).read()
     profiles.upsert_profiles(warehouse, documents)
     profiles.rebuild_history(warehouse, documents)
 
@@ -133,6 +130,13 @@ def _health(args: Namespace) -> None:
     panels.newest_results(log).show(truncate=False)
 
 
+def _compact(args: Namespace) -> None:
+    """Gather the small files that frequent appends leave behind."""
+    warehouse = _warehouse(args)
+    for spec in layout.ALL_TABLES:
+        warehouse.table(spec).compact()
+
+
 def _unused(args: Namespace) -> None:
     """List the folders that no table uses any more, for a retention policy to expire."""
     warehouse = _warehouse(args)
@@ -149,7 +153,7 @@ def _stream(args: Namespace) -> None:
     warehouse = _warehouse(args)
     options = {"warehouse": warehouse, "every": None if args.once else args.every}
     if start is breakouts.start_breakouts:
-        options["ranges"] = breakouts.known_ranges(warehouse.table(_RAW_OVERVIEW).read())
+        options["ranges"] = breakouts.known_ranges(warehouse.table(layout.RAW_OVERVIEW).read())
     if start is prices.start_distinct_bars:
         options["horizon"] = args.horizon
     start(*_landed(args, *args.landing), **options).awaitTermination()
@@ -181,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     add("update-summary", _update_summary, "responses", "warehouse")
     add("update-profiles", _update_profiles, "warehouse")
     add("archive", _archive, "warehouse", "output")
+    add("compact", _compact, "warehouse")
     add("unused", _unused, "warehouse")
     build = add("build-models", _build_models, "warehouse")
     build.add_argument("--strict", action="store_true", help="fail on any unreadable value")

@@ -32,6 +32,7 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def mask_access_keys(text: Column | str) -> Column:
+def mask_access_keys(text: Column | str, any_case: bool = False) -> Column:
     """Hide the value of every ``apikey=`` parameter; error texts quote whole addresses."""
-    return F.regexp_replace(text, r"""apikey=[^&'"\s]*""", "apikey=***")
+    pattern = ("(?i)" if any_case else "") + r"""apikey=[^&'"\s]*"""
+    return F.regexp_replace(text, pattern, "apikey=***")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tapemill import feeds
 from tapemill.functions.columns import first_label, lookup
 
+_TYPE_CODES = 2**20
+
 
 def with_reject_reason(requests: DataFrame) -> DataFrame:
     """Add ``reject_reason``, the first rule that a request breaks; null for a valid one."""
@@ -63,12 +65,12 @@ def form_requests(symbols: DataFrame, submitted_at: datetime) -> DataFrame:
     ingesting the same request again counts as a replay.
     """
     in_order = F.sort_array(F.collect_list(F.struct("pos", "symbol")))["symbol"]
-    fingerprint = F.shiftrightunsigned(F.xxhash64("data_type", F.lit(submitted_at)), 1)
+    serial = F.unix_millis(F.lit(submitted_at)) * _TYPE_CODES + F.crc32("data_type") % _TYPE_CODES
     return (
         symbols.groupBy("data_type")
         .agg(in_order.alias("symbols"))
         .select(
-            (-1 - fingerprint).alias("request_id"),
+            (-serial).alias("request_id"),
             F.lit(None).cast("bigint").alias("run_id"),
             "symbols",
             "data_type",

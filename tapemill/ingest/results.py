@@ -37,7 +37,7 @@ def _as_results(settled: DataFrame) -> DataFrame:
     loadable = success & (F.length("symbol") <= feeds.MAX_SYMBOL_LENGTH)
     tables = {feed.data_type: feed.bronze_table for feed in feeds.FEEDS}
     status = F.concat(F.lit("status "), F.col("http_status").cast("string"))
-    detail = F.nullif(mask_access_keys("error_text"), F.lit(""))
+    detail = F.nullif(mask_access_keys("error_text", any_case=True), F.lit(""))
     route = F.when(loadable, lookup(F.col("data_type"), tables))
     return settled.withColumn("bronze_table", route).select(
         *CALL,

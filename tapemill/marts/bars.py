@@ -32,7 +32,8 @@ def current_bars(copies: DataFrame) -> DataFrame:
 def current_bars_with_copies(copies: DataFrame) -> DataFrame:
     """The most recently ingested copy of each bar, and how many documents held the bar."""
     newest = F.max(F.struct("ingested_at", "raw_id", *BAR_VALUES))
-    counted = copies.distinct().groupBy(BAR).agg(newest.alias("bar"), F.count("*").alias("copies"))
+    per_document = latest_per_key(copies, [*BAR, "raw_id"])
+    counted = per_document.groupBy(BAR).agg(newest.alias("bar"), F.count("*").alias("copies"))
     details = [f"bar.{name}" for name in (*BAR_VALUES, "ingested_at", "raw_id")]
     return counted.select(*BAR, *details, "copies")
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.functions.columns import mask_access_keys
-from tapemill.functions.times import HOUR, MINUTE, time_slot, whole_seconds_between
+from tapemill.functions.times import MINUTE, time_slot, whole_seconds_between
 from tapemill.ingest.attempts import CALL
 from tapemill.monitoring.log import distinct_calls
-from tapemill.operators.ordered import collapse_runs
-from tapemill.operators.ranking import number_rows
+from tapemill.operators.joins import join_lookup
+from tapemill.operators.ordered import collapse_runs, running_totals
 
 SERIES = ["data_type", "symbol"]
 
@@ -42,41 +42,22 @@ def request_verdicts(log: DataFrame) -> DataFrame:
 
 
 def open_failures(log: DataFrame) -> DataFrame:
-    """The symbols with failures that no later success made good, numbered by ``pos`` per type.
-
-    Failures meet their symbol's last success hour by hour. Joined by symbol alone, the failures of
-    a symbol that is always down would all go to one task.
-    """
-    hour = [*SERIES, "hour"]
-    hourly = log.withColumn("hour", time_slot("ingested_at", HOUR))
-    success, ended = F.col("success"), F.col("ingested_at")
-    still_open = "succeeded_at IS NULL OR ingested_at >= succeeded_at"
-    open_hours = (
-        hourly.groupBy(hour)
-        .agg(
-            F.max(F.when(success, ended)).alias("succeeded_at"),
-            F.max(F.when(~success, ended)).alias("ingested_at"),
-        )
-        .withColumn("succeeded_at", F.max("succeeded_at").over(Window.partitionBy(SERIES)))
-        .where(still_open)
-        .drop("ingested_at")
-    )
+    """The symbols with failures that no later success made good, numbered by ``pos`` per type."""
+    successes = log.where("success").groupBy(SERIES).agg(F.max("ingested_at").alias("succeeded_at"))
+    failures = join_lookup(log.where("NOT success"), successes, SERIES, "left")
+    still_open = failures.where("succeeded_at IS NULL OR ingested_at >= succeeded_at")
     symbols = (
-        distinct_calls(hourly.where(~success), *hour, "ingested_at")
-        .join(open_hours, hour)
-        .where(still_open)
+        distinct_calls(still_open, *SERIES, "ingested_at")
         .groupBy(SERIES)
         .agg(
             F.count("*").alias("open_failures"),
-            F.min(ended).alias("first_failed_at"),
-            F.max(ended).alias("last_failed_at"),
+            F.min("ingested_at").alias("first_failed_at"),
+            F.max("ingested_at").alias("last_failed_at"),
         )
     )
-    numbered, _ = number_rows(symbols, SERIES, "place")
-    starts = numbered.groupBy("data_type").agg(F.min("place").alias("first_place"))
-    return numbered.join(starts, "data_type").select(
+    return running_totals(symbols, ["data_type"], ["symbol"], {"place": F.lit(1)}).select(
         *SERIES,
-        (F.col("place") - F.col("first_place")).cast("int").alias("pos"),
+        (F.col("place") - 1).cast("int").alias("pos"),
         "open_failures",
         "first_failed_at",
         "last_failed_at",
@@ -86,8 +67,7 @@ def open_failures(log: DataFrame) -> DataFrame:
 def streaks(log: DataFrame) -> DataFrame:
     """Each unbroken run of failures of a type and symbol, and the success that ended it."""
     calls = distinct_calls(log, *SERIES, "success", "ingested_at")
-    hour = time_slot("ingested_at", HOUR)
-    runs = collapse_runs(calls, SERIES, ["ingested_at", *CALL], hour, ["success"])
+    runs = collapse_runs(calls, SERIES, ["ingested_at", *CALL], ["success"])
     return runs.where("NOT success").select(
         *CALL,
         *SERIES,

@@ -8,6 +8,7 @@ aggregate and a join, so no task gathers a node's neighbours.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.operators.joins import join_lookup
 from tapemill.sources.scratch import checkpointed
 
 
@@ -30,13 +31,13 @@ def _least_targets(pointers: DataFrame) -> DataFrame:
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Move each pointer on to the least node that its target points at."""
     onward = _least_targets(pointers).withColumnRenamed("node", "root")
-    moved = pointers.join(onward, "root", "left")
+    moved = join_lookup(pointers, onward, ["root"], "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(pointers: DataFrame) -> DataFrame:
     """Point each node, and all that it points at, to the least of its targets."""
-    return pointers.join(_least_targets(pointers), "node").select(
+    return join_lookup(pointers, _least_targets(pointers), ["node"]).select(
         F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root")
     )
 

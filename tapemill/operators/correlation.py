@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tapemill.operators.joins import join_lookup
 from tapemill.operators.ranking import top_per_key
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -86,7 +87,7 @@ def link_forest(
 def _tiles(series: DataFrame, block_size: int) -> GroupedData:
     sizes = series.groupBy("cohort").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     return (
-        series.join(sizes, "cohort")
+        join_lookup(series, sizes, ["cohort"])
         .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})

@@ -2,8 +2,7 @@
 
 A window partitioned by symbol sends a busy symbol's entire history to one executor. These
 operators cut each key into slices, work inside the slices in parallel, and connect them through
-one or two summary rows per slice. A ``slice_by`` expression must never fall as the order rises.
-Its width only tunes the parallelism; results don't depend on it.
+one or two summary rows per slice. Results don't depend on where the cuts fall.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,20 +11,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.functions.times import MICROS_PER_SECOND, time_slot
+from tapemill.sources.scratch import checkpointed
 
 
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    slice_by: Column,
     totals: Mapping[str, Column],
 ) -> DataFrame:
     """Add each total up to and including the row and its ties, and ``NAME_overall`` for the key.
 
     Keys and summed values must not be null.
     """
-    sliced = rows.withColumn("_slice", slice_by)
+    sliced = _even_slices(rows, keys, order)
     inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
     across = Window.partitionBy(*keys).orderBy("_slice")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -74,11 +73,7 @@ def trailing_totals(
 
 
 def collapse_runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_by: Column,
-    same: Sequence[str],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], same: Sequence[str]
 ) -> DataFrame:
     """One row per longest run of neighbours that agree in the ``same`` columns; null equals null.
 
@@ -88,19 +83,25 @@ def collapse_runs(
     - ``run_end``: the leading ``order`` column of the last row;
     - ``next_run``: the first row of the following run as a struct, null after the last run.
     """
-    details = [*order, *[name for name in rows.columns if name not in (*keys, *order)]]
-    singles = rows.select(
-        *keys,
-        slice_by.alias("_slice"),
-        F.struct(*details).alias("_first"),
-        F.lit(1).alias("run_length"),
-        F.col(order[0]).alias("run_end"),
+    details = [name for name in rows.columns if name not in keys]
+    singles = _by_slice(_even_slices(rows, keys, order), keys).withColumns(
+        {
+            "_first": F.struct(*details),
+            "run_length": F.lit(1),
+            "next_run": F.lit(None).cast(rows.select(details).schema),
+        }
     )
-    singles = singles.withColumn("next_run", F.lit(None).cast(singles.schema["_first"].dataType))
-    in_slices = _fuse(_by_slice(singles, keys), [*keys, "_slice"], same).drop("_slice")
-    at_edge = (F.col("_run") == 1) | F.col("next_run").isNull()
-    runs = in_slices.where(~at_edge).unionByName(_fuse(in_slices.where(at_edge), keys, same))
-    return runs.select(*keys, "_first.*", "run_length", "run_end", "next_run")
+    in_slices = _fuse(singles, [*keys, "_slice"], order, same)
+    at_edge = F.col("_opens_partition") | F.col("next_run").isNull()
+    runs = in_slices.where(~at_edge).unionByName(_fuse(in_slices.where(at_edge), keys, order, same))
+    run_end = F.col(order[0]).alias("run_end")
+    return runs.select(*keys, "_first.*", "run_length", run_end, "next_run")
+
+
+def _even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Number ranges of about equal size as ``_slice``; the checkpoint fixes their bounds."""
+    ranges = rows.repartitionByRange(*keys, *order)
+    return checkpointed(ranges.withColumn("_slice", F.spark_partition_id()))
 
 
 def _by_slice(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -108,25 +109,30 @@ def _by_slice(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(*keys, "_slice")
 
 
-def _fuse(pieces: DataFrame, partition: Sequence[str], same: Sequence[str]) -> DataFrame:
-    """Join each piece of a run to the one before, if that is equal and not yet known to end."""
-    in_order = Window.partitionBy(*partition).orderBy("_first")
+def _fuse(
+    pieces: DataFrame, partition: Sequence[str], order: Sequence[str], same: Sequence[str]
+) -> DataFrame:
+    """Fold each piece of a run into the next, if that is equal and the run is not known to end."""
+    in_order = Window.partitionBy(*partition).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    value = F.struct(*[F.col("_first")[name].alias(name) for name in same])
-    open_value_before = F.lag(F.when(F.col("next_run").isNull(), value)).over(in_order)
-    linked = pieces.withColumns(
-        {
-            "_starts": (~open_value_before.eqNullSafe(value)).cast("int"),
-            "next_run": F.coalesce("next_run", F.lead("_first").over(in_order)),
-        }
-    )
+    known_to_end, following = F.col("next_run").isNotNull(), F.col("_following")
+    differs = [~F.col(name).eqNullSafe(following[name]) for name in same]
+    start = F.struct("_first", (F.col("_rows") - F.col("run_length")).alias("rows_before"))
+    surroundings = {
+        "_following": F.lead("_first").over(in_order),
+        "_rows": F.sum("run_length").over(so_far),
+    }
+    whole_run = {
+        "_first": F.col("_start._first"),
+        "run_length": F.col("_rows") - F.col("_start.rows_before"),
+        "next_run": F.coalesce("next_run", following),
+        "_opens_partition": F.col("_start.rows_before") == 0,
+    }
     return (
-        linked.withColumn("_run", F.sum("_starts").over(so_far))
-        .groupBy(*partition, "_run")
-        .agg(
-            F.min("_first").alias("_first"),
-            F.sum("run_length").alias("run_length"),
-            F.max("run_end").alias("run_end"),
-            F.max_by("next_run", "_first").alias("next_run"),
-        )
+        pieces.withColumns(surroundings)
+        .withColumn("_ends", F.greatest(known_to_end, following.isNull(), *differs))
+        .withColumn("_start", F.when(F.lag("_ends", 1, True).over(in_order), start))
+        .withColumn("_start", F.last("_start", ignorenulls=True).over(so_far))
+        .where("_ends")
+        .withColumns(whole_run)
     )

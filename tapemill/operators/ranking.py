@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from tapemill.operators.ordered import running_totals
 from tapemill.sources.scratch import checkpointed
 
-_SLICES_PER_DOUBLING = 8
-_LEAST_BINARY_EXPONENT = -1075
 _IDS_PER_PARTITION = 2**33
 
 
@@ -36,32 +34,26 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(rows, keys, [F.desc("ingested_at"), F.desc("raw_id")])
 
 
-def magnitude_slice(value: Column) -> Column:
-    """Slices for ordering finite numbers of any size; each spans about 9 percent."""
-    doublings = F.log2(F.abs(value)) - _LEAST_BINARY_EXPONENT
-    signed = F.signum(value).cast("int") * F.floor(doublings * _SLICES_PER_DOUBLING)
-    return F.coalesce(signed, F.lit(0))
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row per key and value, with its ``ties``, their shared ``rank`` and the key's ``size``.
 
-
-def rank_per_key(
-    rows: DataFrame, keys: Sequence[str], value: Column, rank: str, size: str
-) -> DataFrame:
-    """Add ``rank``, one more than the key's rows with a lower value, and the key's ``size``."""
-    counted = running_totals(rows, keys, [-value], magnitude_slice(-value), {"_at_least": F.lit(1)})
-    lower = F.col("_at_least_overall") - F.col("_at_least")
-    ranked = counted.withColumn(rank, (lower + 1).cast("int"))
-    return ranked.withColumnRenamed("_at_least_overall", size).drop("_at_least")
-
-
-def median_per_key(rows: DataFrame, keys: Sequence[str], value: str, median: str) -> DataFrame:
-    """Each key's exact median. Spark's own ``median`` holds a key's values in one task's memory."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    counted = running_totals(
-        counts, keys, [value], magnitude_slice(F.col(value)), {"_at_most": F.col("count")}
+    Ties are counted before the shuffle, so a value that most rows hold weighs no more than another.
+    """
+    counts = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("ties"))
+    return running_totals(counts, keys, [value], {"rows": F.col("ties")}).select(
+        *counts.columns,
+        (F.col("rows") - F.col("ties") + 1).alias("rank"),
+        F.col("rows_overall").alias("size"),
     )
-    half = F.col("_at_most_overall") / 2
-    middle = counted.where(half.between(F.col("_at_most") - F.col("count"), F.col("_at_most")))
-    return middle.groupBy(*keys).agg(F.avg(value).alias(median))
+
+
+def medians(ranks: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each key's exact ``median`` from its ``value_ranks``.
+
+    Spark's own median would hold all of a key's values in one task's memory.
+    """
+    middle = ranks.where("size / 2 BETWEEN rank - 1 AND rank - 1 + ties")
+    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:

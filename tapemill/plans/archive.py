@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapemill.functions.times import HOUR, iso_text, time_slot
+from tapemill.functions.times import iso_text
 from tapemill.operators.joins import join_lookup
 from tapemill.operators.ordered import collapse_runs
 from tapemill.sources.landing import Landing, write_json_lines
@@ -20,8 +20,7 @@ def write_archive(documents: DataFrame, path: str) -> None:
     Documents are compared by their SHA-256, so only digests are sorted.
     """
     digests = documents.withColumn("digest", F.unhex(F.sha2("raw_data", 256))).drop("raw_data")
-    hour = time_slot("ingested_at", HOUR)
-    runs = collapse_runs(digests, ["table_name", "symbol"], ["ingested_at", "id"], hour, ["digest"])
+    runs = collapse_runs(digests, ["table_name", "symbol"], ["ingested_at", "id"], ["digest"])
     stretches = runs.selectExpr("table_name", "id", "run_end last_seen_at", "run_length documents")
     kept = join_lookup(documents, stretches, ["table_name", "id"])
     rows = kept.withColumn("ingested_at_iso", iso_text("ingested_at")).drop("ingested_at")

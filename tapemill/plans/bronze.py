@@ -1,23 +1,34 @@
 """Loading whole documents into the bronze tables.
 
-The three tables share one sequence of ids, whose position is committed together with the rows.
-Within a load, ids rise with ``(request_id, pos)``.
+The tables share one sequence of ids, whose position is committed together with the rows. Within a
+load, ids rise with ``(request_id, pos)``. A document that was fetched but has no place in bronze,
+because its symbol is too long or its type unknown, is set aside in a table of the same shape.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.ingest.attempts import ATTEMPT, CALL
 from tapemill.operators.ranking import first_per_key, number_rows
 from tapemill.quality.constraints import require_key
 from tapemill.sources.dataset import labelled_union
-from tapemill.sources.layout import BRONZE
-from tapemill.sources.tables import in_range_of
+from tapemill.sources.layout import BRONZE, DOCUMENT_TABLES, REJECTED_DOCUMENTS
+from tapemill.sources.tables import Progress
 from tapemill.sources.warehouse import Warehouse
 
 _LAST_ID = "last_id"
 
 
+def destination() -> Column:
+    """The name of the table that holds a result's document; null for a failed call."""
+    return F.when(F.col("success"), F.coalesce("bronze_table", F.lit(REJECTED_DOCUMENTS.name)))
+
+
+def versions(warehouse: Warehouse) -> Progress:
+    """The current version of each table of documents."""
+    return {name: warehouse.table(spec).version.number for name, spec in DOCUMENT_TABLES.items()}
+
+
 def stored_documents(warehouse: Warehouse) -> DataFrame:
     """The three bronze tables as one, told apart by ``table_name``."""
     return labelled_union({name: warehouse.table(spec).read() for name, spec in BRONZE.items()})
@@ -28,7 +39,7 @@ def import_documents(warehouse: Warehouse, documents: DataFrame) -> None:
 
     A table that holds rows is left alone, so an import can be repeated.
     """
-    empty = [name for name, spec in BRONZE.items() if not warehouse.table(spec).version.folders]
+    empty = [name for name, spec in BRONZE.items() if not warehouse.table(spec).periods]
     last_id = max(documents.agg(F.max("id")).first()[0] or 0, _last_id(warehouse))
     rows = documents.where(F.col("table_name").isin(empty)).selectExpr(
         "*", "bigint(NULL) AS request_id", "int(NULL) AS pos", "int(NULL) AS attempt"
@@ -36,25 +47,34 @@ def import_documents(warehouse: Warehouse, documents: DataFrame) -> None:
     warehouse.append_routed(rows, "table_name", BRONZE, {_LAST_ID: last_id})
 
 
-def append_documents(warehouse: Warehouse, results: DataFrame, responses: DataFrame) -> None:
-    """Append the document of each loaded call that has none in bronze yet.
+def append_documents(
+    warehouse: Warehouse, results: DataFrame, responses: DataFrame, logged_versions: Progress
+) -> None:
+    """Append the documents of results that are not in the log yet.
 
-    What to load, and under which id, is settled on the narrow ``results``. The bodies are then
-    fetched from ``responses`` and cross the network once.
+    Such a document can only be stored already if a run stopped before it wrote the log, so only
+    what was added after the ``logged_versions`` is searched for it. What to load, and under which
+    id, is settled on the narrow ``results``; the bodies then cross the network once.
     """
-    loaded = results.where("bronze_table IS NOT NULL").selectExpr(
-        *ATTEMPT, "symbol", "ingested_at", "bronze_table AS table_name"
+    unlogged = {
+        name: warehouse.table(spec).read_since(logged_versions.get(name, 0))
+        for name, spec in DOCUMENT_TABLES.items()
+    }
+    absent = (
+        results.where("success")
+        .select(*ATTEMPT, "symbol", "ingested_at", destination().alias("table_name"))
+        .join(labelled_union(unlogged), CALL, "left_anti")
     )
-    if last_id := _last_id(warehouse):
-        stored = in_range_of(stored_documents(warehouse), loaded, "request_id")
-        loaded = loaded.join(stored, CALL, "left_anti")
-    calls, count = number_rows(loaded, CALL, "id")
+    calls, count = number_rows(absent, CALL, "id")
     if not count:
         return
+    first_id = _last_id(warehouse) + 1
     answered = responses.where("http_status BETWEEN 200 AND 299")
     bodies = first_per_key(answered.selectExpr(*ATTEMPT, "body AS raw_data"), ATTEMPT, ["attempt"])
-    documents = bodies.join(calls, ATTEMPT).withColumn("id", F.col("id") + last_id + 1)
-    warehouse.append_routed(documents, "table_name", BRONZE, {_LAST_ID: last_id + count})
+    # Bodies compress so well that Spark could mistake them for the side to broadcast.
+    documents = bodies.hint("merge").join(calls.withColumn("id", F.col("id") + first_id), ATTEMPT)
+    progress = {_LAST_ID: first_id + count - 1}
+    warehouse.append_routed(documents, "table_name", DOCUMENT_TABLES, progress)
 
 
 def require_unique_ids(warehouse: Warehouse) -> None:
@@ -63,4 +83,5 @@ def require_unique_ids(warehouse: Warehouse) -> None:
 
 
 def _last_id(warehouse: Warehouse) -> int:
-    return max(warehouse.table(spec).version.progress.get(_LAST_ID, 0) for spec in BRONZE.values())
+    tables = map(warehouse.table, DOCUMENT_TABLES.values())
+    return max(table.version.progress.get(_LAST_ID, 0) for table in tables)

@@ -55,9 +55,10 @@ def merge_bars(bars: Table, copies: DataFrame, progress: Progress | None = None)
 
 def _newer_than_stored(arrivals: DataFrame, bars: Table) -> DataFrame:
     """Drop late and replayed copies. Only rows stored since the oldest arrival can outrank one."""
-    oldest = arrivals.agg(F.min(F.unix_micros("ingested_at"))).first()[0]
+    reach = F.min(F.unix_micros("ingested_at")), F.collect_set(bars.period)
+    oldest, periods = arrivals.agg(*reach).first()
     origin = F.struct("ingested_at", "raw_id")
-    rivals = bars.read().where(F.col("ingested_at") >= F.timestamp_micros(F.lit(oldest)))
+    rivals = bars.read(periods).where(F.col("ingested_at") >= F.timestamp_micros(F.lit(oldest)))
     return (
         arrivals.join(rivals.select(*BAR, origin.alias("rival")), BAR, "left")
         .where(F.col("rival").isNull() | (origin > F.col("rival")))

@@ -38,10 +38,7 @@ def ingest_requests(requests: Landing, responses: Landing, warehouse: Warehouse)
 
 
 def load_responses(responses: Landing, warehouse: Warehouse) -> DataFrame:
-    """Load responses that come without their requests, check the ids, and return all of bronze.
-
-    Calls that cannot be loaded, such as those with too long a symbol, are set aside in the log.
-    """
+    """Load responses that come without their requests, check the ids, and return bronze."""
     attempts = responses.read(warehouse.spark, schemas.PROVIDER_RESPONSES)
     record_results(warehouse, results_of_responses(attempts), attempts)
     bronze.require_unique_ids(warehouse)
@@ -54,24 +51,24 @@ def record_results(
 ) -> None:
     """Store the results that are new or outrank their call's logged one, and their documents.
 
-    With ``append_only``, a loaded call is final. Otherwise an earlier ok attempt that turns up
+    With ``append_only``, a successful call is final. Otherwise an earlier ok attempt that turns up
     late replaces its document. The log is written last, so it never reports a document that bronze
     lacks, and a job that is run again finds the same work still to do.
     """
     log, changes = warehouse.table(layout.INGESTION_LOG), checkpointed(results)
     if log.periods:
-        changes = _outranking(changes, log.matching(changes))
+        changes = _outranking(changes, log.candidates(changes))
         if append_only:
-            changes = changes.where("logged.bronze_table IS NULL")
+            changes = changes.where("logged.table_name IS NULL")
         changes = checkpointed(changes)
-        count, tables = changes.agg(F.count("*"), F.collect_set("logged.bronze_table")).first()
+        count, tables = changes.agg(F.count("*"), F.collect_set("logged.table_name")).first()
         if not count:
             return
         for name in tables:
-            superseded = changes.select(*CALL, "logged.*").where(F.col("bronze_table") == name)
-            warehouse.table(layout.BRONZE[name]).withdraw(superseded)
-    bronze.append_documents(warehouse, changes, responses)
-    log.upsert(changes)
+            superseded = changes.select(*CALL, "logged.*").where(F.col("table_name") == name)
+            warehouse.table(layout.DOCUMENT_TABLES[name]).withdraw(superseded)
+    bronze.append_documents(warehouse, changes, responses, log.version.progress)
+    log.upsert(changes, bronze.versions(warehouse))
 
 
 def request_recovery(log: DataFrame, requests_path: str, submitted_at: datetime) -> DataFrame:
@@ -84,6 +81,6 @@ def request_recovery(log: DataFrame, requests_path: str, submitted_at: datetime)
 def _outranking(results: DataFrame, log: DataFrame) -> DataFrame:
     """The results that should be in the log and are not, each with its ``logged`` predecessor."""
     rank = precedence(F.col("success"), F.col("attempt"))
-    entry = F.struct(rank.alias("rank"), "attempt", "bronze_table").alias("logged")
+    entry = F.struct(rank.alias("rank"), "attempt", bronze.destination().alias("table_name"))
     outranks = F.col("logged").isNull() | (rank < F.col("logged.rank"))
-    return results.join(log.select(*CALL, entry), CALL, "left").where(outranks)
+    return results.join(log.select(*CALL, entry.alias("logged")), CALL, "left").where(outranks)

@@ -11,6 +11,7 @@ from tapemill import feeds, schemas
 from tapemill.ingest.attempts import CALL
 from tapemill.ingest.requests import listed_symbols
 from tapemill.ingest.results import results_of_requests
+from tapemill.operators.joins import join_lookup
 from tapemill.operators.ranking import first_per_key, top_per_key
 from tapemill.plans.concurrency import side_by_side
 from tapemill.plans.ingest import record_results
@@ -36,13 +37,11 @@ def carry_out_runs(
     """
     spark, runs = warehouse.spark, warehouse.table(layout.SCHEDULED_RUNS)
     attempts = responses.read(spark, schemas.PROVIDER_RESPONSES)
-    pending = checkpointed(
-        requests.read(spark, schemas.INGEST_REQUESTS)
-        .where("run_id IS NOT NULL")
-        .join(runs.read().where("heartbeat != 'missing'"), "run_id", "left_anti")
-        .join(_heartbeats(probes.read(spark, schemas.HEALTH_PROBES)), "run_id", "left")
-        .fillna({"heartbeat": "missing"})
-    )
+    finished = runs.read().where("heartbeat != 'missing'").selectExpr("run_id", "true AS finished")
+    states = _heartbeats(probes.read(spark, schemas.HEALTH_PROBES)).join(finished, "run_id", "full")
+    scheduled = requests.read(spark, schemas.INGEST_REQUESTS).where("run_id IS NOT NULL")
+    pending = join_lookup(scheduled, states, ["run_id"], "left").where("finished IS NULL")
+    pending = pending.fillna({"heartbeat": "missing"})
     is_task = F.col("data_type").isin(*feeds.DATA_TYPES)
     runnable = pending.where("heartbeat != 'missing'").where(is_task)
     queued = top_per_key(runnable, TASK, ["submitted_at", "request_id"], max_tries, "try_number")

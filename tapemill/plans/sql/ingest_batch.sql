@@ -3,7 +3,7 @@ SELECT c.*,
         ': ',
         coalesce(outcome, 'not_attempted'),
         'status ' || http_status,
-        nullif(regexp_replace(d.error_text, 'apikey=[^&''"[:space:]]*', 'apikey=***', 'g'), '')
+        nullif(regexp_replace(d.error_text, 'apikey=[^&''"[:space:]]*', 'apikey=***', 'gi'), '')
     ) END AS error_text
 FROM (${call_results}) c
 LEFT JOIN (${deciding_attempts}) d USING (request_id, pos)

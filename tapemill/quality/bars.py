@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapemill import feeds
 from tapemill.functions.columns import every_label, lookup
 from tapemill.functions.numbers import TICKS_PER_UNIT, ticks
-from tapemill.functions.times import MINUTE, floor_to_minutes, time_slot
+from tapemill.functions.times import floor_to_minutes
 from tapemill.marts.bars import BAR, BAR_VALUES, SYMBOL_DAY, through_the_day, with_trade_date
 from tapemill.operators.joins import join_lookup
 from tapemill.operators.ordered import collapse_runs, running_totals
@@ -42,12 +42,10 @@ def revisions(copies: DataFrame) -> DataFrame:
     values = F.struct(*BAR_VALUES)
     revised = copies.groupBy(BAR).agg((F.min(values) != F.max(values)).alias("varies"))
     history = join_lookup(copies, revised.where("varies").select(BAR), BAR, "left_semi")
-    order, minute = ["ingested_at", "raw_id"], time_slot("ingested_at", MINUTE)
-    states = collapse_runs(history.distinct(), BAR, order, minute, BAR_VALUES)
-    superseded = checkpointed(states.where("next_run IS NOT NULL"))
-    new = F.col("next_run")
+    order, new = ["ingested_at", "raw_id"], F.col("next_run")
+    superseded = collapse_runs(history.distinct(), BAR, order, BAR_VALUES).where(new.isNotNull())
     changed = every_label({name: ~F.col(name).eqNullSafe(new[name]) for name in BAR_VALUES})
-    return running_totals(superseded, BAR, order, minute, {"revision": F.lit(1)}).select(
+    return running_totals(superseded, BAR, order, {"revision": F.lit(1)}).select(
         *BAR,
         F.col("revision").cast("int"),
         "next_run.raw_id",

@@ -6,14 +6,13 @@ the records of the jobs themselves.
 
 from dataclasses import replace
 
-from tapemill import schemas
-from tapemill.feeds import CRYPTO_KEYS, FEEDS, INTRADAY, OVERVIEW_NUMBER_KEYS, OVERVIEW_TEXT_KEYS
+from tapemill import feeds, schemas
 from tapemill.sources.tables import TableSpec
 
 _CALL = ("request_id", "pos")
-_PROFILE_TEXTS = ", ".join(f"{name} string" for name in OVERVIEW_TEXT_KEYS)
-_PROFILE_NUMBERS = ", ".join(f"{name} double" for name in OVERVIEW_NUMBER_KEYS)
-_CRYPTO_NUMBERS = ", ".join(f"{name} double" for name in CRYPTO_KEYS)
+_PROFILE_TEXTS = ", ".join(f"{name} string" for name in feeds.OVERVIEW_TEXT_KEYS)
+_PROFILE_NUMBERS = ", ".join(f"{name} double" for name in feeds.OVERVIEW_NUMBER_KEYS)
+_CRYPTO_NUMBERS = ", ".join(f"{name} double" for name in feeds.CRYPTO_KEYS)
 _SUMMARY = f"""
     symbol string, trade_date date, {schemas.PRICES}, total_volume bigint, vwap decimal(18,4),
     record_count bigint
@@ -29,9 +28,12 @@ BRONZE = {
         dated_by="ingested_at",
         period="week",
     )
-    for feed in FEEDS
+    for feed in feeds.FEEDS
 }
-RAW_INTRADAY = BRONZE[INTRADAY.bronze_table]
+RAW_INTRADAY = BRONZE[feeds.INTRADAY.bronze_table]
+RAW_OVERVIEW = BRONZE[feeds.OVERVIEW.bronze_table]
+REJECTED_DOCUMENTS = replace(RAW_INTRADAY, namespace="ops", name="rejected_documents")
+DOCUMENT_TABLES = {**BRONZE, REJECTED_DOCUMENTS.name: REJECTED_DOCUMENTS}
 
 STAGED_BARS = TableSpec(
     "transformed", "stg_intraday", schemas.STAGED_BARS, key=("raw_id", "ts"), dated_by="ts"
@@ -163,7 +165,8 @@ CRYPTO_QUARANTINE = TableSpec(
 COUNTED_CALLS = TableSpec(
     "ops",
     "counted_calls",
-    "request_id bigint, pos int, data_type string, success boolean, ingested_at timestamp",
+    """request_id bigint, pos int, data_type string, success boolean, ingested_at timestamp,
+    added_in_version int""",
     key=_CALL,
     dated_by="ingested_at",
     period="week",
@@ -206,7 +209,7 @@ REQUEST_DEADLINES = TableSpec(
 )
 
 ALL_TABLES = (
-    *BRONZE.values(),
+    *DOCUMENT_TABLES.values(),
     STAGED_BARS,
     BARS,
     MARKET_SUMMARY,

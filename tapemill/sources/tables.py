@@ -10,7 +10,8 @@ A table should have one writer at a time. One that finds itself overtaken raises
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 from uuid import uuid4
@@ -103,14 +104,15 @@ class Table:
         """The rows that were written, or written again, after version ``number``."""
         return self._read(set(self.version.folders) - set(self._read_version(number).folders))
 
-    def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that share the key, or its leading columns ``on``, with some row."""
-        matches = self._candidates(rows).join(rows, list(on or self._key), "left_semi")
-        return matches.select(self._schema.names)
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """Stored rows that may share a key with ``rows``, pruned by period or by leading id."""
+        if self.spec.dated_by in self._key or not self.version.folders:
+            return self._scan(self._folders(self.periods_touched(rows)))
+        return self._scan(self.version.folders).where(_id_ranges(rows, self._key[0]))
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that a replay adds nothing."""
-        self._commit(self._write(rows.join(self._candidates(rows), self._key, "left_anti")))
+        self._commit(self._write(rows.join(self.candidates(rows), self._key, "left_anti")))
 
     def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add the rows in place of any stored ones with the same key."""
@@ -145,6 +147,12 @@ class Table:
             audit(self._read(written))
         self._commit(written, self._folders(periods), progress)
 
+    def compact(self) -> None:
+        """Rewrite the periods that appends have left spread over several folders."""
+        folder_counts = Counter(map(_period_of, self.version.folders))
+        if scattered := {period for period, count in folder_counts.items() if count > 1}:
+            self.replace(self.read(scattered), scattered)
+
     def filed(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The table's columns of ``rows`` and any ``extra`` ones, with each row's ``period``."""
         return rows.select(*self._schema.names, *extra, self.period.alias("period"))
@@ -163,17 +171,11 @@ class Table:
         present = {folder for load in loads for folder in self._folders_in(load)}
         return [f"{self.path}/{folder}" for folder in sorted(present - set(self.version.folders))]
 
-    def _candidates(self, rows: DataFrame) -> DataFrame:
-        """Stored rows that could match, pruned by period or else by the first key's range."""
-        if self.spec.dated_by in self._key or not self.version.folders:
-            return self._scan(self._folders(self.periods_touched(rows)))
-        return in_range_of(self._scan(self.version.folders), rows, self._key[0])
-
     def _folders_matching(self, rows: DataFrame) -> list[str]:
         """The folders to rewrite in order to drop the keys of ``rows``."""
         if self.spec.dated_by in self._key or not self.version.folders:
             return self._folders(self.periods_touched(rows))
-        matches = self._candidates(rows).join(rows, self._key, "left_semi")
+        matches = self.candidates(rows).join(rows, self._key, "left_semi")
         folder = F.format_string("load=%s/period=%s", "load", "period")
         return matches.agg(F.collect_set(folder)).first()[0]
 
@@ -223,13 +225,13 @@ class Table:
         return f"{self.path}/_versions/{number}.json"
 
 
-def in_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The stored rows within the range of a column of ``rows``, as a filter that Parquet applies.
+def _id_ranges(rows: DataFrame, column: str) -> str:
+    """A filter for the ranges of the rows' negative and other ids, which Parquet can apply.
 
-    Ids rise roughly with time, so a batch's range skips nearly all of a long history.
+    Ids move away from zero with time, so a batch's ranges skip nearly all of a long history.
     """
-    least, greatest = rows.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(least, greatest))
+    ranges = rows.groupBy(F.col(column) < 0).agg(F.min(column), F.max(column)).dropna().collect()
+    return " OR ".join(f"{column} BETWEEN {low} AND {high}" for _, low, high in ranges) or "false"
 
 
 def _new_load() -> str:

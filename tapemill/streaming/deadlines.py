@@ -42,22 +42,21 @@ def apply_events(warehouse: Warehouse, batch: DataFrame) -> None:
     """Store a batch's events, and reassess the requests that they belong to."""
     events, arrivals = warehouse.table(layout.CALL_EVENTS), checkpointed(batch.distinct())
     events.append_new(arrivals)
-    verdicts = _verdicts(events.matching(arrivals, on=["request_id"]))
+    verdicts = _verdicts(events.candidates(arrivals), arrivals.select("request_id").distinct())
     warehouse.table(layout.REQUEST_DEADLINES).upsert(checkpointed(verdicts))
 
 
-def _verdicts(events: DataFrame) -> DataFrame:
-    submitted, *answers = (
-        F.max(F.when(F.col("attempt") == attempt, F.col("happened_at")))
-        for attempt in range(feeds.MAX_ATTEMPTS + 1)
-    )
-    deadline = add_seconds(submitted, feeds.TASK_TIMEOUT_SECONDS)
-    answered_at = F.least(*[F.when(at.between(submitted, deadline), at) for at in answers])
+def _verdicts(events: DataFrame, requests: DataFrame) -> DataFrame:
+    calls = events.where("attempt = 0").selectExpr(*CALL, "happened_at AS submitted_at")
+    answers = events.where("attempt > 0").selectExpr(*CALL, "happened_at AS finished_at")
+    deadline = add_seconds("submitted_at", feeds.TASK_TIMEOUT_SECONDS)
+    in_time = F.col("finished_at").between(F.col("submitted_at"), deadline)
     on_time = F.count("answered_at") == F.count("*")
     return (
-        events.groupBy(CALL)
-        .agg(submitted.alias("submitted_at"), answered_at.alias("answered_at"))
-        .where("submitted_at IS NOT NULL")
+        calls.join(requests, "request_id")
+        .join(answers, CALL, "left")
+        .groupBy(CALL)
+        .agg(F.min(F.when(in_time, F.col("finished_at"))).alias("answered_at"))
         .groupBy("request_id")
         .agg(
             F.count("*").cast("int").alias("calls"),

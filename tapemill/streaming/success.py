@@ -31,8 +31,10 @@ def apply_results(warehouse: Warehouse, log: DataFrame) -> None:
     The windows commit the version of the calls that they include, so no call counts twice.
     """
     calls, windows = warehouse.table(layout.COUNTED_CALLS), warehouse.table(layout.SUCCESS_WINDOWS)
-    calls.append_new(distinct_calls(log, "data_type", "success", "ingested_at"))
-    uncounted = calls.read_since(windows.version.progress.get(_COUNTED_VERSION, 0))
+    arrivals = distinct_calls(log, "data_type", "success", "ingested_at")
+    calls.append_new(arrivals.withColumn("added_in_version", F.lit(calls.version.number + 1)))
+    counted = windows.version.progress.get(_COUNTED_VERSION, 0)
+    uncounted = calls.read_since(counted).where(F.col("added_in_version") > counted)
     windows.merge(
         _window_shares(uncounted),
         lambda counts: add_up_outcomes(counts, *_WINDOW),

@@ -42,7 +42,7 @@ def test_the_ingest_stores_each_document_once_despite_crashes(warehouse, dataset
     data_dir = datasets["awkward"]
     inputs = landed(data_dir, "ingest_requests", "provider_responses")
     job, results = partial(ingest.ingest_requests, *inputs), stated("call_results", data_dir)
-    assert run_with_crashes(job, warehouse) == 4
+    assert run_with_crashes(job, warehouse) == 5
     assert_rows(job(warehouse).select(results.column_names), results)
 
     deciding = stated("deciding_attempts", data_dir).select(["request_id", "pos", "body"])
@@ -51,6 +51,9 @@ def test_the_ingest_stores_each_document_once_despite_crashes(warehouse, dataset
     stored = bronze.stored_documents(warehouse).select("request_id", "pos", "symbol", "raw_data")
     assert_rows(stored, [(*row[:3], bodies[row[:2]]) for row in loaded])
     bronze.require_unique_ids(warehouse)
+    too_long = [row for row in rows_of(results) if row[4] and not row[5]]
+    set_aside = warehouse.table(layout.REJECTED_DOCUMENTS).read().select(stored.columns)
+    assert_rows(set_aside, [(*row[:3], bodies[row[:2]]) for row in too_long])
 
     shown = ["request_id", "reject_reason"]
     verdicts = rows_of(stated("validate_requests", data_dir).select(shown))
@@ -72,7 +75,7 @@ def test_a_load_keeps_existing_rows_and_ids_despite_crashes(spark, warehouse, da
     existing = read_bronze(spark, data_dir)
     assert run_with_crashes(partial(bronze.import_documents, documents=existing), warehouse) == 2
     load = partial(ingest.load_responses, *landed(data_dir, "provider_responses"))
-    assert run_with_crashes(load, warehouse) == 3
+    assert run_with_crashes(load, warehouse) == 4
     stored = bronze.stored_documents(warehouse)
     assert_rows(stored.where("request_id IS NULL").select(existing.columns), existing)
     assert_as_stated(inventory(stored), "load_bronze_tables", data_dir)
@@ -148,7 +151,7 @@ def test_landing_to_summary_survives_a_crash_at_each_stage(spark, warehouse, dat
     data_dir = datasets["awkward"]
     land_responses(read_table(spark, data_dir, "provider_responses"), str(tmp_path))
     job = partial(models.landing_to_summary, str(tmp_path))
-    assert run_with_crashes(job, warehouse) == 4
+    assert run_with_crashes(job, warehouse) == 5
     assert_as_stated(job(warehouse), "landing_to_market_summary", data_dir)
     faults = warehouse.table(layout.INTRADAY_QUARANTINE).read()
     assert 0 < faults.count() == faults.distinct().count()

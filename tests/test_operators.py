@@ -14,7 +14,6 @@ from tapemill.operators.recurrence import decaying_sums
 from tests.compare import assert_rows
 
 KEYS = ["hot"] * 6 + ["warm", "warm", ""]
-SLICE_WIDTHS = [1, 7, 1000]
 
 
 @pytest.fixture
@@ -25,6 +24,15 @@ def uncoalesced(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture(params=[1, 8, 100])
+def sliced(request, uncoalesced):
+    """The session, cutting rows into one, a few or very many slices."""
+    usual = uncoalesced.conf.get("spark.sql.shuffle.partitions")
+    uncoalesced.conf.set("spark.sql.shuffle.partitions", request.param)
+    yield uncoalesced
+    uncoalesced.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def largest_partition(rows) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -37,11 +45,9 @@ def random_rows(spark, values, value_type: str, count: int = 300):
     return sorted(rows, key=lambda row: row[:3]), spark.createDataFrame(rows, schema).coalesce(2)
 
 
-@pytest.mark.parametrize("width", SLICE_WIDTHS)
-def test_running_totals_include_ties(spark, width):
-    rows, frame = random_rows(spark, [-2, 0, 5], "bigint")
-    slices = F.floor(F.col("time") / width)
-    totals = ordered.running_totals(frame, ["key"], ["time"], slices, {"total": F.col("value")})
+def test_running_totals_include_ties(sliced):
+    rows, frame = random_rows(sliced, [-2, 0, 5], "bigint")
+    totals = ordered.running_totals(frame, ["key"], ["time"], {"total": F.col("value")})
     expected = [
         (
             number,
@@ -53,7 +59,7 @@ def test_running_totals_include_ties(spark, width):
     assert_rows(totals.select("id", "total", "total_overall"), expected)
 
 
-@pytest.mark.parametrize("seconds", SLICE_WIDTHS)
+@pytest.mark.parametrize("seconds", [1, 7, 1000])
 def test_trailing_totals_include_both_ends(spark, seconds):
     rows, frame = random_rows(spark, [-2, 0, 5], "bigint")
     timed = frame.withColumn("time", F.timestamp_seconds("time"))
@@ -65,11 +71,9 @@ def test_trailing_totals_include_both_ends(spark, seconds):
     assert_rows(totals.select("id", "total"), expected)
 
 
-@pytest.mark.parametrize("width", SLICE_WIDTHS)
-def test_runs_continue_across_slices(spark, width):
-    rows, frame = random_rows(spark, ["a"] * 5 + [None] * 3 + ["b"], "string")
-    slices = F.floor(F.col("time") / width)
-    collapsed = ordered.collapse_runs(frame, ["key"], ["time", "id"], slices, ["value"])
+def test_runs_continue_across_slices(sliced):
+    rows, frame = random_rows(sliced, ["a"] * 5 + [None] * 3 + ["b"], "string")
+    collapsed = ordered.collapse_runs(frame, ["key"], ["time", "id"], ["value"])
     runs = [list(run) for _, run in groupby(rows, lambda row: (row[0], row[3]))]
     expected = [
         (*run[0], len(run), run[-1][1], later[0][2] if later and later[0][0] == run[0][0] else None)
@@ -97,18 +101,18 @@ def test_a_large_lookup_is_joined_with_the_hot_key_salted(uncoalesced, monkeypat
     assert largest_partition(salted) < 1000
 
 
-def test_ranks_and_medians_of_values_of_any_size(spark):
+def test_ranks_and_medians_of_values_of_any_size(sliced):
     values = [-1e300, -1.5, -1.49, -5e-324, 0.0, 5e-324, 1e-9, 1.0, 1.01, 1.02, 7.0, 1e300]
-    rows, frame = random_rows(spark, values, "double", count=61)
+    rows, frame = random_rows(sliced, values, "double", count=61)
     by_key = {key: [row[3] for row in group] for key, group in groupby(rows, lambda row: row[0])}
-    ranked = ranking.rank_per_key(frame, ["key"], F.col("value"), "rank", "size")
+    ranked = ranking.value_ranks(frame, ["key"], "value")
     ranks = [
         (number, 1 + sum(other < value for other in by_key[key]), len(by_key[key]))
         for key, _, number, value in rows
     ]
-    assert_rows(ranked.select("id", "rank", "size"), ranks)
+    assert_rows(frame.join(ranked, ["key", "value"]).select("id", "rank", "size"), ranks)
     medians = [(key, statistics.median(group)) for key, group in by_key.items()]
-    assert_rows(ranking.median_per_key(frame, ["key"], "value", "median"), medians)
+    assert_rows(ranking.medians(ranked, ["key"], "value"), medians)
 
 
 def test_numbering_is_dense_across_many_partitions(uncoalesced):

@@ -7,20 +7,29 @@ import pytest
 from tapemill import registry
 
 QUERIES = registry.all_queries()
-LAZY_AREAS = ["ingest", "staging", "marts", "quality", "monitoring", "analytics"]
-NUMPY_TILES = {"correlated_peers"}
+AREAS = ["ingest", "staging", "marts", "quality", "monitoring", "analytics"]
+NUMPY_TILES = {"correlated_peers", "comovement_groups"}
 
 
 @pytest.fixture
-def plan(spark, datasets, capsys):
+def plan(spark, datasets, capsys, monkeypatch):
+    """Gives the plan of a query's result, preceded by the plans of all that it checkpoints."""
+    frame_class = type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
     def explain(name: str, mode: str = "simple") -> str:
+        def explain_and_checkpoint(rows):
+            rows.explain(mode)
+            return checkpoint(rows)
+
+        monkeypatch.setattr(frame_class, "checkpoint", explain_and_checkpoint)
         QUERIES[name](spark, datasets["given"]).explain(mode)
         return capsys.readouterr().out
 
     return explain
 
 
-@pytest.mark.parametrize("name", [name for a in LAZY_AREAS for name in registry.queries_of(a)])
+@pytest.mark.parametrize("name", [name for a in AREAS for name in registry.queries_of(a)])
 def test_no_nested_loops_and_no_python_per_row(plan, name):
     physical = plan(name)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", physical)

@@ -44,6 +44,15 @@ def test_an_upsert_moves_a_row_between_periods_and_leaves_other_folders_alone(sp
     assert [folder.rpartition("=")[2] for folder in table.unused_folders()] == [str(MONDAY)]
 
 
+def test_compaction_leaves_one_folder_per_period(spark, warehouse):
+    table, rows = warehouse.table(NOTES), [(-1, MONDAY, "a"), (2, MONDAY, "b"), (3, FRIDAY, "c")]
+    for count in (1, 3):
+        table.append_new(notes(spark, *rows[:count]))
+    table.compact()
+    assert len(table.version.folders) == 2
+    assert_rows(table.read(), rows)
+
+
 def test_a_failed_audit_leaves_rows_and_progress_as_they_were(spark, warehouse):
     def refuse(written):
         raise ValueError(written.first().text)

@@ -74,6 +74,7 @@ def test_crypto(spark, warehouse, awkward):
 def test_success_windows(spark, warehouse, awkward):
     for batch in scrambled(spark, awkward, "ingestion_log"):
         run_with_crashes(partial(success.apply_results, log=batch), warehouse)
+        warehouse.table(layout.COUNTED_CALLS).compact()
     windows = warehouse.table(layout.SUCCESS_WINDOWS).read()
     assert_as_stated(windows, "stream_success_windows", awkward)
 
