@@ -56,19 +56,22 @@ def record_results(
     lacks, and a job that is run again finds the same work still to do.
     """
     log, changes = warehouse.table(layout.INGESTION_LOG), checkpointed(results)
+    corrections = 0
     if log.periods:
         changes = _outranking(changes, log.candidates(changes))
         if append_only:
             changes = changes.where("logged.table_name IS NULL")
         changes = checkpointed(changes)
-        count, tables = changes.agg(F.count("*"), F.collect_set("logged.table_name")).first()
+        extent = F.count("*"), F.count("logged"), F.collect_set("logged.table_name")
+        count, corrections, tables = changes.agg(*extent).first()
         if not count:
             return
         for name in tables:
             superseded = changes.select(*CALL, "logged.*").where(F.col("table_name") == name)
             warehouse.table(layout.DOCUMENT_TABLES[name]).withdraw(superseded)
     bronze.append_documents(warehouse, changes, responses, log.version.progress)
-    log.upsert(changes, bronze.versions(warehouse))
+    store = log.upsert if corrections else log.append
+    store(changes, bronze.versions(warehouse))
 
 
 def request_recovery(log: DataFrame, requests_path: str, submitted_at: datetime) -> DataFrame:

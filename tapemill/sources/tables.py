@@ -110,9 +110,13 @@ class Table:
             return self._scan(self._folders(self.periods_touched(rows)))
         return self._scan(self.version.folders).where(_id_ranges(rows, self._key[0]))
 
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Add rows whose keys are known to be new."""
+        self._commit(self._write(rows), progress=progress)
+
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that a replay adds nothing."""
-        self._commit(self._write(rows.join(self.candidates(rows), self._key, "left_anti")))
+        self.append(rows.join(self.candidates(rows), self._key, "left_anti"))
 
     def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add the rows in place of any stored ones with the same key."""
