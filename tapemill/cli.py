@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -36,6 +37,8 @@ _STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tapemill").setLevel(logging.INFO)
     args.run(args)
 
 
@@ -139,10 +142,8 @@ def _compact(args: Namespace) -> None:
 
 def _unused(args: Namespace) -> None:
     """List the folders that no table uses any more, for a retention policy to expire."""
-    warehouse = _warehouse(args)
-    for spec in layout.ALL_TABLES:
-        for folder in warehouse.table(spec).unused_folders():
-            print(folder)
+    for folder in _warehouse(args).unused_folders(*layout.ALL_TABLES):
+        print(folder)
 
 
 def _stream(args: Namespace) -> None:

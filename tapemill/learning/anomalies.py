@@ -59,9 +59,7 @@ def score_days(measures: DataFrame) -> DataFrame:
     """
     columns = ", ".join(f"{name} {kind}" for name, kind in measures.dtypes)
     schema = f"{columns}, score double, leading_measure string, is_unusual boolean"
-    # The rows are small but costly, so Spark's sizing by bytes would leave most cores idle.
-    tasks = measures.sparkSession.sparkContext.defaultParallelism
-    return measures.repartition(tasks, "symbol").groupBy("symbol").applyInArrow(_score, schema)
+    return measures.groupBy("symbol").applyInArrow(_score, schema)
 
 
 def _score(days: pa.Table) -> pa.Table:

@@ -13,10 +13,10 @@ from tapemill.operators.ranking import first_per_key, number_rows
 from tapemill.quality.constraints import require_key
 from tapemill.sources.dataset import labelled_union
 from tapemill.sources.layout import BRONZE, DOCUMENT_TABLES, REJECTED_DOCUMENTS
-from tapemill.sources.tables import Progress
 from tapemill.sources.warehouse import Warehouse
 
-_LAST_ID = "last_id"
+_LAST_IMPORTED_ID = "last_imported_id"
+_LAST_LOADED_ID = "last_loaded_id"
 
 
 def destination() -> Column:
@@ -24,9 +24,9 @@ def destination() -> Column:
     return F.when(F.col("success"), F.coalesce("bronze_table", F.lit(REJECTED_DOCUMENTS.name)))
 
 
-def versions(warehouse: Warehouse) -> Progress:
-    """The current version of each table of documents."""
-    return {name: warehouse.table(spec).version.number for name, spec in DOCUMENT_TABLES.items()}
+def last_loaded_id(warehouse: Warehouse) -> int:
+    """The greatest id that a load, as opposed to an import, has given out."""
+    return _greatest(warehouse, _LAST_LOADED_ID)
 
 
 def stored_documents(warehouse: Warehouse) -> DataFrame:
@@ -40,40 +40,30 @@ def import_documents(warehouse: Warehouse, documents: DataFrame) -> None:
     A table that holds rows is left alone, so an import can be repeated.
     """
     empty = [name for name, spec in BRONZE.items() if not warehouse.table(spec).periods]
-    last_id = max(documents.agg(F.max("id")).first()[0] or 0, _last_id(warehouse))
+    last_id = documents.agg(F.max("id")).first()[0] or 0
     rows = documents.where(F.col("table_name").isin(empty)).selectExpr(
         "*", "bigint(NULL) AS request_id", "int(NULL) AS pos", "int(NULL) AS attempt"
     )
-    warehouse.append_routed(rows, "table_name", BRONZE, {_LAST_ID: last_id})
+    warehouse.append_routed(rows, "table_name", BRONZE, {_LAST_IMPORTED_ID: last_id})
 
 
-def append_documents(
-    warehouse: Warehouse, results: DataFrame, responses: DataFrame, logged_versions: Progress
-) -> None:
-    """Append the documents of results that are not in the log yet.
+def append_documents(warehouse: Warehouse, results: DataFrame, responses: DataFrame) -> None:
+    """Append the document of each successful result.
 
-    Such a document can only be stored already if a run stopped before it wrote the log, so only
-    what was added after the ``logged_versions`` is searched for it. What to load, and under which
-    id, is settled on the narrow ``results``; the bodies then cross the network once.
+    Ids are settled on the narrow ``results``, so that the bodies cross the network only once.
     """
-    unlogged = {
-        name: warehouse.table(spec).read_since(logged_versions.get(name, 0))
-        for name, spec in DOCUMENT_TABLES.items()
-    }
-    absent = (
-        results.where("success")
-        .select(*ATTEMPT, "symbol", "ingested_at", destination().alias("table_name"))
-        .join(labelled_union(unlogged), CALL, "left_anti")
+    fetched = results.where("success").select(
+        *ATTEMPT, "symbol", "ingested_at", destination().alias("table_name")
     )
-    calls, count = number_rows(absent, CALL, "id")
+    calls, count = number_rows(fetched, CALL, "id")
     if not count:
         return
-    first_id = _last_id(warehouse) + 1
+    first_id = max(last_loaded_id(warehouse), _greatest(warehouse, _LAST_IMPORTED_ID)) + 1
     answered = responses.where("http_status BETWEEN 200 AND 299")
     bodies = first_per_key(answered.selectExpr(*ATTEMPT, "body AS raw_data"), ATTEMPT, ["attempt"])
     # Bodies compress so well that Spark could mistake them for the side to broadcast.
     documents = bodies.hint("merge").join(calls.withColumn("id", F.col("id") + first_id), ATTEMPT)
-    progress = {_LAST_ID: first_id + count - 1}
+    progress = {_LAST_LOADED_ID: first_id + count - 1}
     warehouse.append_routed(documents, "table_name", DOCUMENT_TABLES, progress)
 
 
@@ -82,6 +72,6 @@ def require_unique_ids(warehouse: Warehouse) -> None:
     require_key(stored_documents(warehouse), ["table_name", "id"], "bronze")
 
 
-def _last_id(warehouse: Warehouse) -> int:
+def _greatest(warehouse: Warehouse, mark: str) -> int:
     tables = map(warehouse.table, DOCUMENT_TABLES.values())
-    return max(table.version.progress.get(_LAST_ID, 0) for table in tables)
+    return max(table.version.progress.get(mark, 0) for table in tables)

@@ -3,18 +3,16 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tapemill import schemas
-from tapemill.ingest.attempts import CALL, precedence
 from tapemill.ingest.requests import form_requests, with_reject_reason
 from tapemill.ingest.results import results_of_requests, results_of_responses
 from tapemill.monitoring.incidents import open_failures
 from tapemill.plans import bronze
 from tapemill.plans.concurrency import side_by_side
+from tapemill.plans.recording import record_results
 from tapemill.sources import layout
 from tapemill.sources.landing import Landing, write_json_lines
-from tapemill.sources.scratch import checkpointed
 from tapemill.sources.warehouse import Warehouse
 
 
@@ -46,44 +44,8 @@ def load_responses(responses: Landing, warehouse: Warehouse) -> DataFrame:
     return bronze.stored_documents(warehouse)
 
 
-def record_results(
-    warehouse: Warehouse, results: DataFrame, responses: DataFrame, append_only: bool = True
-) -> None:
-    """Store the results that are new or outrank their call's logged one, and their documents.
-
-    With ``append_only``, a successful call is final. Otherwise an earlier ok attempt that turns up
-    late replaces its document. The log is written last, so it never reports a document that bronze
-    lacks, and a job that is run again finds the same work still to do.
-    """
-    log, changes = warehouse.table(layout.INGESTION_LOG), checkpointed(results)
-    corrections = 0
-    if log.periods:
-        changes = _outranking(changes, log.candidates(changes))
-        if append_only:
-            changes = changes.where("logged.table_name IS NULL")
-        changes = checkpointed(changes)
-        extent = F.count("*"), F.count("logged"), F.collect_set("logged.table_name")
-        count, corrections, tables = changes.agg(*extent).first()
-        if not count:
-            return
-        for name in tables:
-            superseded = changes.select(*CALL, "logged.*").where(F.col("table_name") == name)
-            warehouse.table(layout.DOCUMENT_TABLES[name]).withdraw(superseded)
-    bronze.append_documents(warehouse, changes, responses, log.version.progress)
-    store = log.upsert if corrections else log.append
-    store(changes, bronze.versions(warehouse))
-
-
 def request_recovery(log: DataFrame, requests_path: str, submitted_at: datetime) -> DataFrame:
     """Write new requests, as JSON lines, for the symbols with open failures, and return those."""
     symbols = open_failures(log)
     write_json_lines(form_requests(symbols, submitted_at), requests_path)
     return symbols
-
-
-def _outranking(results: DataFrame, log: DataFrame) -> DataFrame:
-    """The results that should be in the log and are not, each with its ``logged`` predecessor."""
-    rank = precedence(F.col("success"), F.col("attempt"))
-    entry = F.struct(rank.alias("rank"), "attempt", bronze.destination().alias("table_name"))
-    outranks = F.col("logged").isNull() | (rank < F.col("logged.rank"))
-    return results.join(log.select(*CALL, entry.alias("logged")), CALL, "left").where(outranks)

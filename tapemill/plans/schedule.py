@@ -14,7 +14,7 @@ from tapemill.ingest.results import results_of_requests
 from tapemill.operators.joins import join_lookup
 from tapemill.operators.ranking import first_per_key, top_per_key
 from tapemill.plans.concurrency import side_by_side
-from tapemill.plans.ingest import record_results
+from tapemill.plans.recording import record_results
 from tapemill.sources import layout
 from tapemill.sources.landing import Landing
 from tapemill.sources.scratch import checkpointed

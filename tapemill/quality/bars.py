@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill import feeds
-from tapemill.functions.columns import every_label, lookup
+from tapemill.functions.columns import evaluated_once, every_label, lookup
 from tapemill.functions.numbers import TICKS_PER_UNIT, ticks
 from tapemill.functions.times import floor_to_minutes
 from tapemill.marts.bars import BAR, BAR_VALUES, SYMBOL_DAY, through_the_day, with_trade_date
@@ -78,18 +78,23 @@ def bad_ticks(
     """Current bars whose close strays from the median of up to ``reach`` closes on either side.
 
     The test is made on whole ticks, so that a close exactly at the tolerance is never flagged.
+    Medians are only worked out for the few closes that stray from some neighbour at all.
     """
-    day, count = through_the_day(), F.col("neighbours")
-    offsets = [offset for offset in range(-reach, reach + 1) if offset]
+    day, count, own = through_the_day(), F.col("neighbours"), F.col("ticks")
+    around = F.array(*[F.lag(own, n).over(day) for n in range(-reach, reach + 1) if n])
+    least, greatest = F.array_min("around"), F.array_max("around")
+    suspect = F.greatest(own - least, greatest - own) + 1 > least * (tolerance_percent / 100)
     # Sorted downwards, the neighbours that a day's edges lack come last.
-    closes = F.sort_array(F.array(*[F.lag("ticks", n).over(day) for n in offsets]), asc=False)
+    closes = F.sort_array("around", asc=False)
     twice_median = F.expr("get(closes, (neighbours - 1) div 2) + get(closes, neighbours div 2)")
     wide_median = F.col("twice_median").cast("decimal(20,0)")
-    strays = F.abs(2 * F.col("ticks") - wide_median) * 100 > wide_median * tolerance_percent
+    strays = F.abs(2 * own - wide_median) * 100 > wide_median * tolerance_percent
     return (
         bars.where("close_price > 0")
         .withColumn("ticks", ticks(F.col("close_price")))
-        .withColumn("closes", closes)
+        .withColumn("around", around)
+        .where(suspect)
+        .withColumn("closes", evaluated_once(closes))
         .withColumn("neighbours", F.size(F.array_compact("closes")))
         .withColumn("twice_median", twice_median)
         .where((count >= min_neighbours) & strays)

@@ -10,6 +10,7 @@ A table should have one writer at a time. One that finds itself overtaken raises
 """
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType, TimestampType
 from tapemill.functions.times import period_start, utc_date
 from tapemill.sources.files import FileSystem
 
+logger = logging.getLogger(__name__)
+
 UNDATED = "undated"
 
 Progress = Mapping[str, int]
@@ -219,6 +222,8 @@ class Table:
         text = json.dumps({"folders": folders, "progress": progress})
         self._files.create_text(self._version_file(current.number + 1), text)
         self.version = Version(current.number + 1, folders, progress)
+        change = self.path, self.version.number, len(added), len(removed)
+        logger.info("%s is at version %d: %d folders added, %d replaced", *change)
 
     def _read_version(self, number: int) -> Version:
         if number == 0:

@@ -18,6 +18,7 @@ class Warehouse:
         self.prefix = prefix
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
+        self._outbox = f"{self.root}/_outbox"
         self._tables: dict[TableSpec, Table] = {}
 
     @classmethod
@@ -40,7 +41,7 @@ class Warehouse:
 
         The tables must be alike in columns and periods.
         """
-        outbox = f"{self.root}/_outbox/{uuid4().hex}"
+        outbox = f"{self._outbox}/{uuid4().hex}"
         filed = self.table(next(iter(specs.values()))).filed(rows, route)
         filed.write.partitionBy(route, "period").parquet(outbox)
         for name, spec in specs.items():
@@ -48,6 +49,12 @@ class Warehouse:
             if self._files.exists(folder):
                 self.table(spec).adopt(folder, progress)
 
+    def unused_folders(self, *specs: TableSpec) -> list[str]:
+        """What older versions of the tables, and routed appends, have left behind."""
+        routed = self._files.names_in(self._outbox) if self._files.exists(self._outbox) else []
+        in_tables = [folder for spec in specs for folder in self.table(spec).unused_folders()]
+        return [*in_tables, *[f"{self._outbox}/{name}" for name in routed]]
+
     def catalog_name(self, spec: TableSpec) -> str:
         """The name under which ``publish`` makes a table known to SQL."""
         return f"{self.prefix}{spec.namespace}.{spec.name}"

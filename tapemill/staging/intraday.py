@@ -76,8 +76,10 @@ def staging_faults(documents: DataFrame, interval: str = feeds.DEFAULT_INTERVAL)
         )
         for field, failed, reason, text in checks
     ]
+    is_faulty = F.greatest(*[failed for _, failed, _, _ in checks])
     return (
         bar_entries(documents, interval)
+        .where(is_faulty)
         .select("raw_id", "symbol", "entry_key", F.inline(F.array(*faults)))
         .where("field_name IS NOT NULL")
     )

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapemill import schemas
 from tapemill.ingest.results import results_of_responses
-from tapemill.plans.ingest import record_results
+from tapemill.plans.recording import record_results
 from tapemill.sources.landing import Landing
 from tapemill.sources.warehouse import Warehouse
 from tapemill.streaming.runner import start_batches

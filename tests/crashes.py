@@ -1,6 +1,7 @@
 """Making a job fail at each of its commits in turn."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, suppress
 from itertools import count
 from unittest.mock import patch
 
@@ -12,21 +13,22 @@ class Crash(Exception):
     """The job stopped after writing a change and before committing it."""
 
 
+def crashing_after_one_commit() -> AbstractContextManager:
+    """A context in which every commit but the first raises ``Crash``."""
+    commit, commits = FileSystem.create_text, count()
+
+    def commit_once(files: FileSystem, path: str, text: str) -> None:
+        if next(commits):
+            raise Crash(path)
+        commit(files, path, text)
+
+    return patch.object(FileSystem, "create_text", commit_once)
+
+
 def run_with_crashes(job: Callable[[Warehouse], object], warehouse: Warehouse) -> int:
     """Restart a job until it ends, letting each run commit only once. Returns the crashes."""
-    commit = FileSystem.create_text
     for crashes in range(20):
-        commits = count()
-
-        def commit_once(files, path, text, commits=commits):
-            if next(commits):
-                raise Crash(path)
-            commit(files, path, text)
-
-        with patch.object(FileSystem, "create_text", commit_once):
-            try:
-                job(Warehouse(warehouse.spark, warehouse.root, warehouse.prefix))
-            except Crash:
-                continue
-        return crashes
+        with suppress(Crash), crashing_after_one_commit():
+            job(Warehouse(warehouse.spark, warehouse.root, warehouse.prefix))
+            return crashes
     raise AssertionError("restarts make no progress")

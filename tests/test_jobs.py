@@ -7,7 +7,9 @@ from functools import partial
 import pytest
 
 from tapemill import schemas
+from tapemill.ingest.results import results_of_responses
 from tapemill.plans import archive, bronze, incremental, ingest, models, profiles, schedule
+from tapemill.plans.recording import record_results
 from tapemill.quality.constraints import DataQualityError
 from tapemill.quality.payloads import inventory
 from tapemill.sources import layout
@@ -15,7 +17,7 @@ from tapemill.sources.dataset import read_bronze, read_table, table_path
 from tapemill.sources.landing import Landing, land_responses
 from tapemill.staging.intraday import stage_bars
 from tests.compare import assert_as_stated, assert_rows, rows_of, stated
-from tests.crashes import run_with_crashes
+from tests.crashes import Crash, crashing_after_one_commit, run_with_crashes
 from tests.rows import (
     START,
     THROTTLE,
@@ -70,6 +72,22 @@ def test_a_later_batch_makes_good_a_failure_but_never_replaces_a_document(wareho
     assert_rows(bronze.stored_documents(warehouse).select("id", "raw_data"), [(1, "2")])
 
 
+def test_an_interrupted_load_is_finished_even_after_other_loads(spark, warehouse):
+    def load(request_id: int) -> None:
+        responses = frame(spark, "provider_responses", [response(request_id)])
+        record_results(warehouse, results_of_responses(responses), responses)
+
+    with pytest.raises(Crash), crashing_after_one_commit():
+        load(1)
+    for request_id in (2, 1, 3):
+        load(request_id)
+    stored = bronze.stored_documents(warehouse).select("id", "request_id")
+    assert_rows(stored, [(1, 1), (2, 2), (3, 3)])
+    log = warehouse.table(layout.INGESTION_LOG)
+    assert_rows(log.read().select("request_id"), [(1,), (2,), (3,)])
+    assert list(log.version.progress.values()) == [3]
+
+
 def test_a_load_keeps_existing_rows_and_ids_despite_crashes(spark, warehouse, datasets):
     data_dir = datasets["awkward"]
     existing = read_bronze(spark, data_dir)
