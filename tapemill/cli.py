@@ -5,7 +5,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +52,15 @@ def _list(_: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run a named query on a dataset."""
-    _deliver(registry.all_queries()[args.name](_session(), args.data), args)
+    query = registry.all_queries()[args.name]
+    readers = {int: int, date: date.fromisoformat, datetime: _instant}
+    settable = {name: kind for name, kind in query.__annotations__.items() if kind in readers}
+    parameters = {}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in settable:
+            raise SystemExit(f"the parameters of {args.name} are: {', '.join(settable) or 'none'}")
+        parameters[name] = readers[settable[name]](text)
+    _deliver(query(_session(), args.data, **parameters), args)
 
 
 def _sql(args: Namespace) -> None:
@@ -176,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     add("list", _list)
     query = add("query", _query, "data")
     query.add_argument("name", choices=registry.all_queries(), metavar="NAME")
+    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     sql = add("sql", _sql, "warehouse")
     sql.add_argument("statement")
     for command in (query, sql):

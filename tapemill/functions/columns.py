@@ -1,11 +1,18 @@
 """Small building blocks for labelling, looking up and masking values."""
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(operator.or_, conditions)
+
+
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds."""
     labels = [F.when(condition, label) for label, condition in conditions.items()]

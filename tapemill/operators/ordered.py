@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapemill.functions.columns import any_of
 from tapemill.functions.times import MICROS_PER_SECOND, time_slot
 from tapemill.sources.scratch import checkpointed
 
@@ -116,7 +117,7 @@ def _fuse(
     in_order = Window.partitionBy(*partition).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     known_to_end, following = F.col("next_run").isNotNull(), F.col("_following")
-    differs = [~F.col(name).eqNullSafe(following[name]) for name in same]
+    differs = any_of(~F.col(name).eqNullSafe(following[name]) for name in same)
     start = F.struct("_first", (F.col("_rows") - F.col("run_length")).alias("rows_before"))
     surroundings = {
         "_following": F.lead("_first").over(in_order),
@@ -130,7 +131,7 @@ def _fuse(
     }
     return (
         pieces.withColumns(surroundings)
-        .withColumn("_ends", F.greatest(known_to_end, following.isNull(), *differs))
+        .withColumn("_ends", known_to_end | following.isNull() | differs)
         .withColumn("_start", F.when(F.lag("_ends", 1, True).over(in_order), start))
         .withColumn("_start", F.last("_start", ignorenulls=True).over(so_far))
         .where("_ends")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill import feeds
-from tapemill.functions.columns import evaluated_once, every_label, lookup
+from tapemill.functions.columns import any_of, evaluated_once, every_label, lookup
 from tapemill.functions.numbers import TICKS_PER_UNIT, ticks
 from tapemill.functions.times import floor_to_minutes
 from tapemill.marts.bars import BAR, BAR_VALUES, SYMBOL_DAY, through_the_day, with_trade_date
@@ -61,14 +61,14 @@ def revisions(copies: DataFrame) -> DataFrame:
 def sanity_violations(bars: DataFrame) -> DataFrame:
     """One row per current bar and rule that it breaks. A comparison with null breaks none."""
     rules = {
-        "missing_value": F.expr(" OR ".join(f"{name} IS NULL" for name in BAR_VALUES)),
+        "missing_value": any_of(map(F.isnull, BAR_VALUES)),
         "price_not_positive": F.least(*feeds.BAR_PRICE_KEYS) <= 0,
         "negative_volume": F.col("volume") < 0,
         "high_below_low": F.col("high_price") < F.col("low_price"),
         "outside_range": (F.greatest("open_price", "close_price") > F.col("high_price"))
         | (F.least("open_price", "close_price") < F.col("low_price")),
     }
-    offending = bars.where(F.greatest(*rules.values()))
+    offending = bars.where(any_of(rules.values()))
     return offending.select(*BAR, F.explode(every_label(rules)).alias("rule_name"), "raw_id")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+from tapemill.functions.columns import any_of
 from tapemill.functions.times import wall_clock_text
 
 _EXAMPLES_SHOWN = 3
@@ -31,7 +32,7 @@ def column_violations(
         F.when(breaks, F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule_name")))
         for name, rule, breaks in rules
     ]
-    offending = rows.where(F.coalesce(*broken).isNotNull())
+    offending = rows.where(any_of(breaks for _, _, breaks in rules))
     return offending.select("*", F.inline(F.array_compact(F.array(*broken))))
 
 
@@ -62,6 +63,6 @@ def describe_repeated_keys(
 
 def require_key(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
     """Raise ``DataQualityError`` unless the key is filled and unique in every row."""
-    unfilled = " OR ".join(f"{name} IS NULL" for name in key)
-    violations = rows.groupBy(*key).count().where(f"count > 1 OR {unfilled}")
+    unfilled = any_of(map(F.isnull, key))
+    violations = rows.groupBy(*key).count().where((F.col("count") > 1) | unfilled)
     require_none(violations, f"{table_name} has a null or repeated key ({', '.join(key)})")

@@ -38,6 +38,11 @@ def labelled_union(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
+def split_count(scan: DataFrame) -> int:
+    """The number of tasks in which Spark will read a file scan."""
+    return scan.rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share out a file scan that would leave at least half of the cores idle.
 
@@ -45,4 +50,4 @@ def spread(scan: DataFrame) -> DataFrame:
     table with enough splits of its own is left as it is and never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if 2 * split_count(scan) <= cores else scan

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.feeds import CRYPTO_KEYS, CRYPTO_SERIES_KEY
-from tapemill.functions.columns import evaluated_once, every_label
+from tapemill.functions.columns import any_of, evaluated_once, every_label
 from tapemill.functions.numbers import to_double
 from tapemill.functions.times import parse_date
 from tapemill.staging.series import series_entries
@@ -33,7 +33,7 @@ def complete_entries(entries: DataFrame) -> DataFrame:
 def incomplete_entries(entries: DataFrame) -> DataFrame:
     """The typed entries that must be set aside, with their ``missing_fields``."""
     missing = every_label({name: F.col(name).isNull() for name in _REQUIRED})
-    return entries.where(" OR ".join(f"{name} IS NULL" for name in _REQUIRED)).select(
+    return entries.where(any_of(map(F.isnull, _REQUIRED))).select(
         "raw_id", "symbol", "entry_key", missing.alias("missing_fields")
     )
 

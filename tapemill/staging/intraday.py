@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill import feeds
-from tapemill.functions.columns import evaluated_once, lookup
+from tapemill.functions.columns import any_of, evaluated_once, lookup
 from tapemill.functions.documents import parse_series
 from tapemill.functions.numbers import is_numeric, to_price, to_volume
 from tapemill.functions.times import parse_bar_time
@@ -60,29 +60,24 @@ def staging_faults(documents: DataFrame, interval: str = feeds.DEFAULT_INTERVAL)
 
     Missing and null fields are not faults.
     """
-    checks = [("ts", F.col("ts").isNull(), F.lit("bad_time"), F.col("entry_key"))]
+    checks = [_check("ts", F.col("entry_key"), F.col("ts"), F.lit("bad_time"))]
     for name, value in _values().items():
         text = F.col("fields")[feeds.BAR_KEYS[name]]
         reason = F.when(is_numeric(text), "too_large").otherwise("not_numeric")
-        checks.append((feeds.BAR_KEYS[name], text.isNotNull() & value.isNull(), reason, text))
-    faults = [
-        F.when(
-            failed,
-            F.struct(
-                F.lit(field).alias("field_name"),
-                reason.alias("reason"),
-                text.alias("offending_text"),
-            ),
-        )
-        for field, failed, reason, text in checks
-    ]
-    is_faulty = F.greatest(*[failed for _, failed, _, _ in checks])
+        checks.append(_check(feeds.BAR_KEYS[name], text, value, reason))
     return (
         bar_entries(documents, interval)
-        .where(is_faulty)
-        .select("raw_id", "symbol", "entry_key", F.inline(F.array(*faults)))
-        .where("field_name IS NOT NULL")
+        .where(any_of(fault.isNotNull() for fault in checks))
+        .select("raw_id", "symbol", "entry_key", F.inline(F.array_compact(F.array(*checks))))
+    )
+
+
+def _check(field_name: str, text: Column, typed: Column, reason: Column) -> Column:
+    """A fault if there is a text and it could not be typed, otherwise null."""
+    fault = F.struct(
+        F.lit(field_name).alias("field_name"), reason.alias("reason"), text.alias("offending_text")
     )
+    return F.when(text.isNotNull() & typed.isNull(), fault)
 
 
 def _with_time(entries: DataFrame) -> DataFrame:

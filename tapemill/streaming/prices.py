@@ -8,6 +8,7 @@ from tapemill.analytics.crypto import current_days
 from tapemill.marts.bars import BAR, SYMBOL_DAY
 from tapemill.operators.ranking import latest_per_key
 from tapemill.plans.incremental import merge_bars, summarise_merged_days
+from tapemill.session import shuffle_partitions
 from tapemill.sources import layout
 from tapemill.sources.landing import Landing
 from tapemill.sources.scratch import checkpointed
@@ -20,17 +21,23 @@ HORIZON = "7 days"
 
 
 def start_distinct_bars(
-    documents: Landing, warehouse: Warehouse, every: str | None = None, horizon: str = HORIZON
+    documents: Landing,
+    warehouse: Warehouse,
+    every: str | None = None,
+    horizon: str = HORIZON,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append the first copy of each bar to a table, and drop the copies from later polls.
 
     A bar is remembered for ``horizon``, measured in ingestion time, which bounds the state. It
-    should cover both how long the provider repeats a bar and how late a document can land.
+    should cover both how long the provider repeats a bar and how late a document can land. The
+    first run fixes the number of ``state_partitions``, by default at that of any other shuffle.
     """
     bars = stage_bars(documents.stream(warehouse.spark, schemas.BRONZE))
     first_copies = bars.withWatermark("ingested_at", horizon).dropDuplicatesWithinWatermark(BAR)
     files = writer(first_copies, warehouse, "distinct_bars", every).format("parquet")
-    return files.start(_distinct_bars_path(warehouse))
+    with shuffle_partitions(warehouse.spark, state_partitions):
+        return files.start(_distinct_bars_path(warehouse))
 
 
 def read_distinct_bars(warehouse: Warehouse) -> DataFrame:

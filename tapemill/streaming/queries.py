@@ -9,7 +9,7 @@ from tapemill.ingest.attempts import CALL
 from tapemill.marts.bars import BAR, BAR_VALUES
 from tapemill.sources import layout
 from tapemill.sources.arrivals import arrival_span
-from tapemill.sources.dataset import read_for_parsing, read_table
+from tapemill.sources.dataset import read_for_parsing, read_table, split_count
 from tapemill.sources.warehouse import Warehouse
 from tapemill.streaming import breakouts, deadlines, ingest, prices, staleness, success
 from tapemill.streaming.runner import Start, replay
@@ -26,8 +26,14 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten documents as they land and emit each bar once, remembering the table's whole span."""
-    first, last = arrival_span(read_table(spark, data_dir, "raw_intraday"), "ingested_at")
-    start = partial(prices.start_distinct_bars, horizon=f"{(last - first) // DAY + 2} days")
+    documents = read_table(spark, data_dir, "raw_intraday")
+    first, last = arrival_span(documents, "ingested_at")
+    # Spark cannot coalesce state as it does other shuffles, so it is sized by the input.
+    start = partial(
+        prices.start_distinct_bars,
+        horizon=f"{(last - first) // DAY + 2} days",
+        state_partitions=max(split_count(documents), spark.sparkContext.defaultParallelism),
+    )
     warehouse = _backfill(spark, data_dir, start, "raw_intraday")
     return prices.read_distinct_bars(warehouse).select(*BAR, "raw_id", *BAR_VALUES)
 

@@ -23,6 +23,14 @@ def test_a_query_is_written_whole(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 30
 
 
+def test_a_query_takes_its_parameters(spark, tmp_path, capsys):
+    data_dir = write_dataset(tmp_path, ingestion_log=[result(1, 0)])
+    main(["query", "data_freshness", "--data", data_dir, "--set", "as_of=2026-03-17T13:06+01:00"])
+    assert "yellow" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="as_of"):
+        main(["query", "data_freshness", "--data", data_dir, "--set", "when=now"])
+
+
 def test_ingest_build_and_ask(spark, warehouse, tmp_path, capsys):
     data_dir = write_dataset(
         tmp_path,

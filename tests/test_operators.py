@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tapemill.operators import correlation, joins, ordered, ranking
 from tapemill.operators.components import connected_components
 from tapemill.operators.recurrence import decaying_sums
+from tapemill.session import shuffle_partitions
 from tests.compare import assert_rows
 
 KEYS = ["hot"] * 6 + ["warm", "warm", ""]
@@ -27,10 +28,8 @@ def uncoalesced(spark):
 @pytest.fixture(params=[1, 8, 100])
 def sliced(request, uncoalesced):
     """The session, cutting rows into one, a few or very many slices."""
-    usual = uncoalesced.conf.get("spark.sql.shuffle.partitions")
-    uncoalesced.conf.set("spark.sql.shuffle.partitions", request.param)
-    yield uncoalesced
-    uncoalesced.conf.set("spark.sql.shuffle.partitions", usual)
+    with shuffle_partitions(uncoalesced, request.param):
+        yield uncoalesced
 
 
 def largest_partition(rows) -> int:

@@ -9,7 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tapemill import schemas
-from tapemill.sources import landing, scratch
+from tapemill.sources import landing, layout, scratch
 from tapemill.sources.tables import TableSpec
 from tapemill.sources.warehouse import Warehouse
 from tests.compare import assert_rows
@@ -23,6 +23,12 @@ def notes(spark, *rows):
     return spark.createDataFrame(rows, NOTES.schema).coalesce(1)
 
 
+def test_the_layout_lists_every_table_once(warehouse):
+    declared = {spec for spec in vars(layout).values() if isinstance(spec, TableSpec)}
+    assert declared <= set(layout.ALL_TABLES)
+    assert len({warehouse.table(spec).path for spec in layout.ALL_TABLES}) == len(layout.ALL_TABLES)
+
+
 def test_a_new_table_is_empty_and_a_replayed_append_changes_nothing(spark, warehouse):
     table, rows = warehouse.table(NOTES), [(1, MONDAY, "a"), (2, None, None)]
     assert table.read().columns == ["id", "day", "text"] and table.read().isEmpty()
