@@ -92,7 +92,7 @@ def collapse_runs(
             "next_run": F.lit(None).cast(rows.select(details).schema),
         }
     )
-    in_slices = _fuse(singles, [*keys, "_slice"], order, same)
+    in_slices = checkpointed(_fuse(singles, [*keys, "_slice"], order, same).drop("_slice"))
     at_edge = F.col("_opens_partition") | F.col("next_run").isNull()
     runs = in_slices.where(~at_edge).unionByName(_fuse(in_slices.where(at_edge), keys, order, same))
     run_end = F.col(order[0]).alias("run_end")
@@ -136,4 +136,5 @@ def _fuse(
         .withColumn("_start", F.last("_start", ignorenulls=True).over(so_far))
         .where("_ends")
         .withColumns(whole_run)
+        .select(*partition, *order, *same, *whole_run)
     )

@@ -172,14 +172,13 @@ COUNTED_CALLS = TableSpec(
     period="week",
 )
 
+# 24 rows per data type and day, however many calls there are.
 SUCCESS_WINDOWS = TableSpec(
     "ops",
     "success_windows",
     """window_start timestamp, window_end timestamp, data_type string, successes bigint,
     failures bigint, success_rate double""",
     key=("window_start", "data_type"),
-    dated_by="window_start",
-    period="year",
 )
 
 STALE_ALERTS = TableSpec(

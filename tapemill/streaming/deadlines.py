@@ -13,6 +13,7 @@ from tapemill import feeds, schemas
 from tapemill.functions.times import add_seconds
 from tapemill.ingest.attempts import ATTEMPT, CALL, counted_attempts
 from tapemill.ingest.requests import listed_symbols
+from tapemill.plans.concurrency import side_by_side
 from tapemill.sources import layout
 from tapemill.sources.landing import Landing
 from tapemill.sources.scratch import checkpointed
@@ -41,12 +42,18 @@ def call_events(requests: DataFrame, responses: DataFrame) -> DataFrame:
 def apply_events(warehouse: Warehouse, batch: DataFrame) -> None:
     """Store a batch's events, and reassess the requests that they belong to."""
     events, arrivals = warehouse.table(layout.CALL_EVENTS), checkpointed(batch.distinct())
-    events.append_new(arrivals)
-    verdicts = _verdicts(events.candidates(arrivals), arrivals.select("request_id").distinct())
-    warehouse.table(layout.REQUEST_DEADLINES).upsert(checkpointed(verdicts))
+    known = events.candidates(arrivals).select(arrivals.columns)
+    new = arrivals.join(known, ATTEMPT, "left_anti")
+    verdicts = _verdicts(known.unionByName(arrivals), arrivals.select("request_id").distinct())
+    side_by_side(
+        warehouse.spark,
+        lambda: events.append(new),
+        lambda: warehouse.table(layout.REQUEST_DEADLINES).upsert(checkpointed(verdicts)),
+    )
 
 
 def _verdicts(events: DataFrame, requests: DataFrame) -> DataFrame:
+    """The verdicts on some requests. Events may be repeated."""
     calls = events.where("attempt = 0").selectExpr(*CALL, "happened_at AS submitted_at")
     answers = events.where("attempt > 0").selectExpr(*CALL, "happened_at AS finished_at")
     deadline = add_seconds("submitted_at", feeds.TASK_TIMEOUT_SECONDS)

@@ -100,7 +100,8 @@ def test_an_alert_is_raised_in_silence_then_closed_then_taken_back(spark, wareho
 def test_deadlines(spark, warehouse, awkward):
     tables = [scrambled(spark, awkward, name) for name in ("ingest_requests", "provider_responses")]
     for requests, responses in zip(*tables):
-        deadlines.apply_events(warehouse, deadlines.call_events(requests, responses))
+        batch = deadlines.call_events(requests, responses)
+        run_with_crashes(partial(deadlines.apply_events, batch=batch), warehouse)
     verdicts = warehouse.table(layout.REQUEST_DEADLINES).read()
     assert_as_stated(verdicts, "stream_request_deadlines", awkward)
 
