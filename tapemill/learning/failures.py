@@ -8,12 +8,12 @@ They are worked out on tallies per slot of the clock, which don't grow with the
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.functions.times import MINUTE, time_slot
 from tapemill.ingest.attempts import CALL
+from tapemill.learning.linear import linear_score, training_set
 from tapemill.monitoring.log import distinct_calls
 from tapemill.operators.ordered import trailing_totals
 from tapemill.sources.scratch import checkpointed
@@ -32,7 +32,7 @@ def examples(log: DataFrame) -> DataFrame:
     """Each call with a sound start time, whether it ``failed``, and its ``features``."""
     timed = log.where("requested_at <= ingested_at").withColumn("failed", ~F.col("success"))
     calls = checkpointed(distinct_calls(timed, "symbol", "failed", "requested_at", "ingested_at"))
-    features = array_to_vector(F.concat("overall_odds", "symbol_odds")).alias("features")
+    features = F.concat("overall_odds", "symbol_odds").alias("features")
     return (
         calls.withColumn("slot", time_slot("requested_at", MINUTE))
         .join(_symbol_odds(calls), ["symbol", "slot"])
@@ -43,25 +43,16 @@ def examples(log: DataFrame) -> DataFrame:
 
 
 def train(calls: DataFrame, before: datetime, model_path: str) -> None:
-    """Fit on the example calls that ended before an instant, and save the model to a new path.
-
-    One neutral example of each outcome is added, so that any history, even none, gives a model.
-    """
-    neutral = calls.sparkSession.range(0, 2, numPartitions=1).select(
-        array_to_vector(F.lit([0.0] * FEATURE_COUNT)), F.col("id").cast("double")
-    )
-    label = F.col("failed").cast("double").alias("label")
-    past = calls.where(F.col("ingested_at") < before).select("features", label)
+    """Fit on the example calls that ended before an instant, and save the model to a new path."""
+    past = calls.where(F.col("ingested_at") < before)
     regression = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
-    regression.fit(past.union(neutral)).save(model_path)
+    regression.fit(training_set(past, F.col("failed"), FEATURE_COUNT, [0.0, 1.0])).save(model_path)
 
 
 def predict(calls: DataFrame, model_path: str) -> DataFrame:
     """The probability of failure that a saved model gives each example call."""
-    scored = LogisticRegressionModel.load(model_path).transform(calls)
-    # Tasks finish in any order, which moves the last digits of the coefficients.
-    probability = F.round(vector_to_array("probability")[1], 8)
-    return scored.select(*CALL, "failed", probability.alias("failure_probability"))
+    probability = 1 / (1 + F.exp(-linear_score(LogisticRegressionModel.load(model_path))))
+    return calls.select(*CALL, "failed", probability.alias("failure_probability"))
 
 
 def _tallies(calls: DataFrame, keys: list[str], slot_seconds: int) -> DataFrame:

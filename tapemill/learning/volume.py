@@ -7,12 +7,12 @@ from how far the last day, week and month did.
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.analytics.returns import day_by_day
+from tapemill.learning.linear import linear_score, training_set
 from tapemill.marts.bars import SYMBOL_DAY
 
 LOOKBACK_DAYS = (1, 2, 5, 20)
@@ -29,7 +29,7 @@ def examples(bars: DataFrame) -> DataFrame:
         "earlier_days": F.count("*").over(earlier),
         "previous": F.lag("actual").over(day_by_day()),
         "usual": usual,
-        "features": array_to_vector(F.array(*[level - usual for level in recent])),
+        "features": F.array(*[level - usual for level in recent]),
     }
     return (
         bars.where("volume > 0")
@@ -41,22 +41,13 @@ def examples(bars: DataFrame) -> DataFrame:
 
 
 def train(days: DataFrame, before: date, model_path: str) -> None:
-    """Fit on the example days before a date, and save the model to a new path.
-
-    One neutral example is added, so that a model without history predicts the long-run mean.
-    """
-    neutral = days.sparkSession.range(0, 1, numPartitions=1).select(
-        array_to_vector(F.lit([0.0] * len(LOOKBACK_DAYS))), F.lit(0.0)
-    )
-    label = (F.col("actual") - F.col("usual")).alias("label")
-    past = days.where(F.col("trade_date") < before).select("features", label)
+    """Fit on the example days before a date, and save the model to a new path."""
+    past, departure = days.where(F.col("trade_date") < before), F.col("actual") - F.col("usual")
     regression = LinearRegression(regParam=RIDGE_PENALTY, solver="normal")
-    regression.fit(past.union(neutral)).save(model_path)
+    regression.fit(training_set(past, departure, len(LOOKBACK_DAYS), [0.0])).save(model_path)
 
 
 def forecast(days: DataFrame, model_path: str) -> DataFrame:
     """The level that a saved model predicts for each example day."""
-    scored = LinearRegressionModel.load(model_path).transform(days)
-    # Tasks finish in any order, which moves the last digits of the coefficients.
-    predicted = F.round(F.col("usual") + F.col("prediction"), 8)
-    return scored.select(*SYMBOL_DAY, "actual", "previous", predicted.alias("predicted"))
+    predicted = F.col("usual") + linear_score(LinearRegressionModel.load(model_path))
+    return days.select(*SYMBOL_DAY, "actual", "previous", predicted.alias("predicted"))

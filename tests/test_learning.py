@@ -7,7 +7,6 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tapemill.learning import clusters, failures, queries, volume
@@ -26,7 +25,7 @@ def returns_by_symbol(data_dir: str, at_least: int) -> dict[str, pd.Series]:
     return {symbol: own for symbol, own in returns.groupby("symbol").r if len(own) >= at_least}
 
 
-def test_the_factor_is_the_leading_singular_vector(spark, data_dir):
+def assert_factor_equals_a_full_decomposition(spark, data_dir: str) -> None:
     returns = {s: r for s, r in returns_by_symbol(data_dir, 20).items() if r.nunique() > 1}
     expected = []
     if returns:
@@ -38,6 +37,22 @@ def test_the_factor_is_the_leading_singular_vector(spark, data_dir):
     assert_rows(queries.leading_return_factor(spark, data_dir), expected)
 
 
+def test_the_factor_is_the_leading_singular_vector(spark, data_dir):
+    assert_factor_equals_a_full_decomposition(spark, data_dir)
+
+
+def test_the_factor_of_a_history_long_enough_for_the_iterative_solver(spark, tmp_path):
+    rng = Random(8)
+    market = [rng.uniform(90, 110) for _ in range(250)]
+    rows = [
+        bar(clock(0, day), level + rng.uniform(-5, 5), symbol=symbol, raw_id=ord(symbol))
+        for symbol in "ABCDE"
+        for day, level in enumerate(market)
+        if rng.random() < 0.9
+    ]
+    assert_factor_equals_a_full_decomposition(spark, write_dataset(tmp_path, staged_bars=rows))
+
+
 def garch(returns: list[float], alpha: float, beta: float) -> tuple[float, float]:
     variance = h = sum(r * r for r in returns) / len(returns)
     loss = 0.0
@@ -114,7 +129,7 @@ def test_volume_features_ignore_the_day_itself_and_later_ones(spark, datasets):
     features = [
         volume.examples(rows)
         .where("trade_date <= '2026-03-04'")
-        .select("symbol", "trade_date", "usual", F.posexplode(vector_to_array("features")))
+        .select("symbol", "trade_date", "usual", F.posexplode("features"))
         for rows in (bars, altered)
     ]
     assert_rows(*features)
@@ -147,7 +162,7 @@ def test_failure_features_ignore_results_from_the_start_of_the_call_on(spark, da
     features = [
         failures.examples(rows)
         .where(F.col("requested_at") <= moment)
-        .select("request_id", "pos", vector_to_array("features"))
+        .select("request_id", "pos", "features")
         for rows in (log, flipped)
     ]
     assert_rows(*features)
