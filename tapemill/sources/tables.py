@@ -123,14 +123,18 @@ class Table:
 
     def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add the rows in place of any stored ones with the same key."""
-        stale = self._folders_matching(rows)
-        kept = self._read(stale).join(rows, self._key, "left_anti")
-        self._commit(self._write(kept.unionByName(rows.select(kept.columns))), stale, progress)
+        if self.spec.dated_by in self._key:
+            periods = self.periods_touched(rows)
+            kept = self.read(periods).join(rows, self._key, "left_anti")
+            self.replace(kept.unionByName(rows.select(kept.columns)), periods, progress)
+        else:
+            # New rows get folders of their own, so correcting one never rewrites older rows.
+            kept, stale = self._rewrite_without(rows)
+            self._commit([*kept, *self._write(rows)], stale, progress)
 
     def withdraw(self, rows: DataFrame) -> None:
         """Leave the stored rows with these keys out of the next version."""
-        if stale := self._folders_matching(rows):
-            self._commit(self._write(self._read(stale).join(rows, self._key, "left_anti")), stale)
+        self._commit(*self._rewrite_without(rows))
 
     def merge(self, rows: DataFrame, combine: Combine, progress: Progress | None = None) -> None:
         """Rewrite the rows' periods as ``combine`` of their stored and new rows together."""
@@ -178,13 +182,15 @@ class Table:
         present = {folder for load in loads for folder in self._folders_in(load)}
         return [f"{self.path}/{folder}" for folder in sorted(present - set(self.version.folders))]
 
-    def _folders_matching(self, rows: DataFrame) -> list[str]:
-        """The folders to rewrite in order to drop the keys of ``rows``."""
-        if self.spec.dated_by in self._key or not self.version.folders:
-            return self._folders(self.periods_touched(rows))
+    def _rewrite_without(self, rows: DataFrame) -> tuple[list[str], list[str]]:
+        """Copy the folders that hold the rows' keys without them; returns copies and originals."""
+        if not self.version.folders:
+            return [], []
         matches = self.candidates(rows).join(rows, self._key, "left_semi")
         folder = F.format_string("load=%s/period=%s", "load", "period")
-        return matches.agg(F.collect_set(folder)).first()[0]
+        if not (stale := matches.agg(F.collect_set(folder)).first()[0]):
+            return [], []
+        return self._write(self._read(stale).join(rows, self._key, "left_anti")), stale
 
     def _folders(self, periods: Collection[str] | None) -> list[str]:
         folders = self.version.folders

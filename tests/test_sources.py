@@ -50,6 +50,14 @@ def test_an_upsert_moves_a_row_between_periods_and_leaves_other_folders_alone(sp
     assert [folder.rpartition("=")[2] for folder in table.unused_folders()] == [str(MONDAY)]
 
 
+def test_correcting_the_last_batch_leaves_earlier_batches_alone(spark, warehouse):
+    table = warehouse.table(NOTES)
+    for first in (0, 2, 4):
+        table.upsert(notes(spark, *[(first + n, MONDAY, "batch") for n in range(3)]))
+    assert_rows(table.read().select("id"), [(n,) for n in range(7)])
+    assert_rows(table.read_since(2).select("id"), [(n,) for n in range(2, 7)])
+
+
 def test_compaction_leaves_one_folder_per_period(spark, warehouse):
     table, rows = warehouse.table(NOTES), [(-1, MONDAY, "a"), (2, MONDAY, "b"), (3, FRIDAY, "c")]
     for count in (1, 3):
