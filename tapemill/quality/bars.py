@@ -8,11 +8,13 @@ from tapemill.functions.columns import any_of, evaluated_once, every_label, look
 from tapemill.functions.numbers import TICKS_PER_UNIT, ticks
 from tapemill.functions.times import floor_to_minutes
 from tapemill.marts.bars import BAR, BAR_VALUES, SYMBOL_DAY, through_the_day, with_trade_date
-from tapemill.operators.joins import join_lookup
 from tapemill.operators.ordered import collapse_runs, running_totals
 from tapemill.operators.ranking import latest_per_key
+from tapemill.operators.skew import split_off_hot_keys
 from tapemill.sources.scratch import checkpointed
 
+_ARRIVAL = ["ingested_at", "raw_id"]
+
 
 def inflation(copies: DataFrame) -> DataFrame:
     """Per symbol and date, rows and volume as fetched against those of the current bars."""
@@ -37,27 +39,44 @@ def inflation(copies: DataFrame) -> DataFrame:
 def revisions(copies: DataFrame) -> DataFrame:
     """Each copy of a bar that differs from the copy ingested just before it.
 
-    Few bars are ever revised. An aggregate finds them, and only their copies are put in order.
+    A bar's copies are compared in one window, unless there are too many of them for one task.
     """
-    values = F.struct(*BAR_VALUES)
-    revised = copies.groupBy(BAR).agg((F.min(values) != F.max(values)).alias("varies"))
-    history = join_lookup(copies, revised.where("varies").select(BAR), BAR, "left_semi")
-    order, new = ["ingested_at", "raw_id"], F.col("next_run")
-    superseded = collapse_runs(history.distinct(), BAR, order, BAR_VALUES).where(new.isNotNull())
-    changed = every_label({name: ~F.col(name).eqNullSafe(new[name]) for name in BAR_VALUES})
-    return running_totals(superseded, BAR, order, {"revision": F.lit(1)}).select(
+    ordinary, hot = split_off_hot_keys(copies, BAR)
+    changes = _changes_by_window(ordinary)
+    if hot is not None:
+        changes = changes.unionByName(_changes_in_slices(hot))
+    old, new = F.col("old"), F.col("new")
+    changed = every_label({name: ~old[name].eqNullSafe(new[name]) for name in BAR_VALUES})
+    return changes.select(
         *BAR,
         F.col("revision").cast("int"),
-        "next_run.raw_id",
-        "next_run.ingested_at",
+        "raw_id",
+        "ingested_at",
         F.array_join(changed, ",").alias("changed_columns"),
-        F.col("close_price").alias("old_close"),
+        old["close_price"].alias("old_close"),
         new["close_price"].alias("new_close"),
-        F.col("volume").alias("old_volume"),
+        old["volume"].alias("old_volume"),
         new["volume"].alias("new_volume"),
     )
 
 
+def _changes_by_window(copies: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(BAR).orderBy(_ARRIVAL)
+    return (
+        copies.select(*BAR, *_ARRIVAL, F.struct(*BAR_VALUES).alias("new"))
+        .withColumn("old", F.lag("new").over(in_order))
+        .where("old != new")
+        .withColumn("revision", F.row_number().over(in_order))
+    )
+
+
+def _changes_in_slices(copies: DataFrame) -> DataFrame:
+    states = copies.distinct().select(*BAR, *_ARRIVAL, F.struct(*BAR_VALUES).alias("new"))
+    superseded = collapse_runs(states, BAR, _ARRIVAL, ["new"]).where("next_run IS NOT NULL")
+    numbered = running_totals(superseded, BAR, _ARRIVAL, {"revision": F.lit(1)})
+    return numbered.select(*BAR, "next_run.*", F.col("new").alias("old"), "revision")
+
+
 def sanity_violations(bars: DataFrame) -> DataFrame:
     """One row per current bar and rule that it breaks. A comparison with null breaks none."""
     rules = {

@@ -7,10 +7,11 @@ import pytest
 from tapemill.analytics.returns import daily_closes
 from tapemill.analytics.splits import adjust_for_splits
 from tapemill.marts import bars, grid, summary
+from tapemill.operators import skew
 from tapemill.quality.bars import bad_ticks
-from tapemill.quality.queries import check_unique_keys
+from tapemill.quality.queries import bar_revisions, check_unique_keys
 from tapemill.sources.dataset import read_table
-from tests.compare import assert_rows, rows_of, stated
+from tests.compare import assert_as_stated, assert_rows, rows_of, stated
 from tests.rows import at, bar, clock, document, frame, price, write_dataset
 
 DAY = date(2026, 3, 16)
@@ -80,6 +81,14 @@ def test_daily_closes_do_not_depend_on_the_length_of_the_tail(spark, datasets, t
     assert_rows(closes, stated("daily_closes", datasets["awkward"]).drop_columns("growth"))
 
 
+def test_revisions_of_a_hot_bar_are_found_in_slices(spark, datasets, monkeypatch):
+    data_dir = datasets["awkward"]
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
+    ordinary, hot = skew.split_off_hot_keys(read_table(spark, data_dir, "staged_bars"), bars.BAR)
+    assert hot.count() > 1000 and ordinary.groupBy(bars.BAR).count().where("count > 10").isEmpty()
+    assert_as_stated(bar_revisions(spark, data_dir), "bar_revisions", data_dir)
+
+
 def test_splits_are_adjusted_and_bad_ticks_are_not(spark):
     closes = [100, 102, 51, 52, 520, 52, 53, 212, 210]
     rows = [bar(clock(0, days=day), close) for day, close in enumerate(closes)]
