@@ -1,9 +1,8 @@
 """The command line: one command per job, for people and schedulers to call."""
 
-import argparse
 import inspect
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
@@ -63,12 +62,17 @@ def _query(args: Namespace) -> None:
     _deliver(query(_session(), args.data, **parameters), args)
 
 
-def _sql(args: Namespace) -> None:
-    """Run a SQL statement on the warehouse's tables."""
+def _publish(args: Namespace) -> None:
+    """Point the catalog at the current rows of every table that has been written."""
     warehouse = _warehouse(args)
     warehouse.publish(*[spec for spec in layout.ALL_TABLES if warehouse.table(spec).version.number])
-    models.publish_staging_view(warehouse.table(layout.RAW_INTRADAY).read())
-    _deliver(warehouse.spark.sql(args.statement), args)
+
+
+def _sql(args: Namespace) -> None:
+    """Publish the warehouse's tables and run a SQL statement on them."""
+    _publish(args)
+    models.publish_staging_view(_warehouse(args).table(layout.RAW_INTRADAY).read())
+    _deliver(_session().sql(args.statement), args)
 
 
 def _import_bronze(args: Namespace) -> None:
@@ -87,7 +91,7 @@ def _load(args: Namespace) -> None:
     ingest.load_responses(*_landed(args, args.responses), _warehouse(args))
 
 
-def _run_schedule(args: Namespace) -> None:
+def _schedule(args: Namespace) -> None:
     """Carry out the scheduled runs that are not finished yet."""
     inputs = _landed(args, args.requests, args.responses, args.probes)
     schedule.carry_out_runs(*inputs, _warehouse(args))
@@ -165,22 +169,34 @@ def _stream(args: Namespace) -> None:
         options["ranges"] = breakouts.known_ranges(warehouse.table(layout.RAW_OVERVIEW).read())
     if start is prices.start_distinct_bars:
         options["horizon"] = args.horizon
-    start(*_landed(args, *args.landing), **options).awaitTermination()
+    landings = [Landing(path, args.format, args.files_per_batch) for path in args.landing]
+    start(*landings, **options).awaitTermination()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tapemill", description="Market-data jobs on Spark.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tapemill", description="Market-data jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, run: Callable[[Namespace], None], *paths: str) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable, *paths: str, any_format: bool = False) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for path in paths:
             command.add_argument(f"--{path}", required=True, metavar="PATH")
         if "warehouse" in paths:
             command.add_argument("--prefix", default="", help="prefix of the catalog's namespaces")
+        if any_format:
+            command.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
         return command
 
+    _add_reports(add)
+    _add_jobs(add)
+    add("publish", _publish, "warehouse")
+    add("compact", _compact, "warehouse")
+    add("unused", _unused, "warehouse")
+    return parser
+
+
+def _add_reports(add: Callable[..., ArgumentParser]) -> None:
     add("list", _list)
     query = add("query", _query, "data")
     query.add_argument("name", choices=registry.all_queries(), metavar="NAME")
@@ -189,39 +205,31 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     for command in (query, sql):
         command.add_argument("--output", metavar="PATH", help="new folder for the whole result")
+    health = add("health", _health, "probes", "warehouse", any_format=True)
+    health.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="ISO 8601 time")
+
 
+def _add_jobs(add: Callable[..., ArgumentParser]) -> None:
     add("import-bronze", _import_bronze, "data", "warehouse")
+    add("ingest", _ingest, "requests", "responses", "warehouse", any_format=True)
+    add("load", _load, "responses", "warehouse", any_format=True)
+    add("run-schedule", _schedule, "requests", "responses", "probes", "warehouse", any_format=True)
     add("recover", _recover, "warehouse", "output")
-    add("update-summary", _update_summary, "responses", "warehouse")
-    add("update-profiles", _update_profiles, "warehouse")
-    add("archive", _archive, "warehouse", "output")
-    add("compact", _compact, "warehouse")
-    add("unused", _unused, "warehouse")
     build = add("build-models", _build_models, "warehouse")
     build.add_argument("--strict", action="store_true", help="fail on any unreadable value")
     build.add_argument("--store-staging", action="store_true", help="also store the staged bars")
-
-    refresh = add("refresh-summary", _refresh_summary, "bars", "warehouse")
+    add("update-summary", _update_summary, "responses", "warehouse")
+    refresh = add("refresh-summary", _refresh_summary, "bars", "warehouse", any_format=True)
     refresh.add_argument("--lookback-hours", type=float, default=0, help="longest delay in staging")
-    health = add("health", _health, "probes", "warehouse")
-    health.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="ISO 8601 time")
-    stream = add("stream", _stream, "warehouse")
+    add("update-profiles", _update_profiles, "warehouse")
+    add("archive", _archive, "warehouse", "output")
+    stream = add("stream", _stream, "warehouse", any_format=True)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("landing", nargs="+", metavar="FOLDER")
     stream.add_argument("--once", action="store_true", help="stop after catching up")
     stream.add_argument("--every", default=POLL_INTERVAL, help="time between batches")
+    stream.add_argument("--files-per-batch", type=int, help="pace for working off a backlog")
     stream.add_argument("--horizon", default=prices.HORIZON, help="how long bars are remembered")
-    readers_of_landed_files = (
-        add("ingest", _ingest, "requests", "responses", "warehouse"),
-        add("load", _load, "responses", "warehouse"),
-        add("run-schedule", _run_schedule, "requests", "responses", "probes", "warehouse"),
-        refresh,
-        health,
-        stream,
-    )
-    for command in readers_of_landed_files:
-        command.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
-    return parser
 
 
 def _instant(text: str) -> datetime:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.ingest.attempts import ATTEMPT, CALL
+from tapemill.operators.constraints import require_key
 from tapemill.operators.ranking import first_per_key, number_rows
-from tapemill.quality.constraints import require_key
 from tapemill.sources.dataset import labelled_union
 from tapemill.sources.layout import BRONZE, DOCUMENT_TABLES, REJECTED_DOCUMENTS
 from tapemill.sources.warehouse import Warehouse
@@ -37,11 +37,14 @@ def stored_documents(warehouse: Warehouse) -> DataFrame:
 def import_documents(warehouse: Warehouse, documents: DataFrame) -> None:
     """Start the bronze tables with documents that already have ids, routed by ``table_name``.
 
-    A table that holds rows is left alone, so an import can be repeated.
+    Each table is imported once, so an import that stopped midway can be run again.
     """
-    empty = [name for name, spec in BRONZE.items() if not warehouse.table(spec).periods]
+    marks = {name: warehouse.table(spec).version.progress for name, spec in BRONZE.items()}
+    pending = [name for name in BRONZE if _LAST_IMPORTED_ID not in marks[name]]
+    if loaded := [name for name in pending if _LAST_LOADED_ID in marks[name]]:
+        raise ValueError(f"imported ids could clash with those loaded into {', '.join(loaded)}")
     last_id = documents.agg(F.max("id")).first()[0] or 0
-    rows = documents.where(F.col("table_name").isin(empty)).selectExpr(
+    rows = documents.where(F.col("table_name").isin(pending)).selectExpr(
         "*", "bigint(NULL) AS request_id", "int(NULL) AS pos", "int(NULL) AS attempt"
     )
     warehouse.append_routed(rows, "table_name", BRONZE, {_LAST_IMPORTED_ID: last_id})

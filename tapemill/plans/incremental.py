@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tapemill.functions.columns import first_label
 from tapemill.marts.bars import BAR, BAR_VALUES, SYMBOL_DAY, current_bars, with_trade_date
 from tapemill.marts.summary import daily_summary
+from tapemill.operators.constraints import require_key
 from tapemill.operators.joins import join_lookup
 from tapemill.operators.ranking import latest_per_key
-from tapemill.quality.constraints import require_key
 from tapemill.sources import layout
 from tapemill.sources.scratch import checkpointed
 from tapemill.sources.tables import Progress, Table

@@ -6,10 +6,10 @@ from tapemill import feeds
 from tapemill.ingest.results import results_of_responses
 from tapemill.marts.bars import BAR
 from tapemill.marts.summary import daily_summary_of_copies
+from tapemill.operators.constraints import column_violations
 from tapemill.plans.concurrency import side_by_side
 from tapemill.plans.incremental import audit_summary, merge_bars, summarise_merged_days
 from tapemill.plans.recording import record_results
-from tapemill.quality.constraints import column_violations
 from tapemill.sources import layout
 from tapemill.sources.landing import read_feed
 from tapemill.sources.scratch import checkpointed

@@ -1 +1 @@
-"""Data quality: constraints, audits of the stored documents, and checks on the bars."""
+"""Data quality: reports on constraints, audits of the stored documents, and checks on the bars."""

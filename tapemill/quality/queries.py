@@ -9,8 +9,9 @@ from tapemill import feeds
 from tapemill.ingest.attempts import CALL
 from tapemill.ingest.requests import listed_symbols
 from tapemill.marts.bars import BAR, current_bars
+from tapemill.operators import constraints
 from tapemill.operators.joins import join_lookup
-from tapemill.quality import bars, constraints, payloads
+from tapemill.quality import bars, payloads
 from tapemill.sources.dataset import read_bronze, read_for_parsing, read_table
 from tapemill.staging import intraday
 

@@ -10,7 +10,7 @@ from tapemill.functions.columns import any_of, evaluated_once, lookup
 from tapemill.functions.documents import parse_series
 from tapemill.functions.numbers import is_numeric, to_price, to_volume
 from tapemill.functions.times import parse_bar_time
-from tapemill.quality.constraints import require_none
+from tapemill.operators.constraints import require_none
 from tapemill.staging.series import series_entries
 
 

@@ -2,13 +2,25 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from tapemill import registry
 from tapemill.cli import main
+from tapemill.sources import layout
 from tapemill.sources.dataset import table_path
 from tests.compare import assert_rows
-from tests.rows import OPENING, entry, probe, request, response, result, series, write_dataset
+from tests.rows import (
+    OPENING,
+    arrow_table,
+    entry,
+    probe,
+    request,
+    response,
+    result,
+    series,
+    write_dataset,
+)
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -56,6 +68,18 @@ def test_ingest_build_and_ask(spark, warehouse, tmp_path, capsys):
     assert "healthy" in shown and "green" in shown
 
 
+def test_a_stream_works_off_a_backlog_file_by_file_and_is_tidied_up(warehouse, tmp_path, capsys):
+    for number in range(2):
+        rows = arrow_table("ingestion_log", [result(number, 0)])
+        pq.write_table(rows, tmp_path / f"{number}.parquet")
+    options = [f"--warehouse={warehouse.root}"]
+    main(["stream", "success-windows", str(tmp_path), "--once", "--files-per-batch=1", *options])
+    assert_rows(warehouse.table(layout.SUCCESS_WINDOWS).read().select("successes"), [(2,)] * 24)
+    main(["compact", *options])
+    main(["unused", *options])
+    assert capsys.readouterr().out.count(layout.COUNTED_CALLS.name) == 2
+
+
 def test_a_stream_needs_all_its_landing_zones():
     with pytest.raises(SystemExit, match="requests, responses"):
         main(["stream", "deadlines", "only-one", "--warehouse", "unused", "--once"])

@@ -8,9 +8,9 @@ import pytest
 
 from tapemill import schemas
 from tapemill.ingest.results import results_of_responses
+from tapemill.operators.constraints import DataQualityError
 from tapemill.plans import archive, bronze, incremental, ingest, models, profiles, schedule
 from tapemill.plans.recording import record_results
-from tapemill.quality.constraints import DataQualityError
 from tapemill.quality.payloads import inventory
 from tapemill.sources import layout
 from tapemill.sources.dataset import read_bronze, read_table, table_path
@@ -108,6 +108,14 @@ def test_a_load_fails_on_repeated_ids(spark, warehouse, tmp_path):
         ingest.load_responses(*landed(data_dir, "provider_responses"), warehouse)
 
 
+def test_an_import_cannot_follow_a_load(spark, warehouse, tmp_path):
+    tables = {"provider_responses": [response(1)], "raw_intraday": [document(1, {})]}
+    data_dir = write_dataset(tmp_path, **tables)
+    ingest.load_responses(*landed(data_dir, "provider_responses"), warehouse)
+    with pytest.raises(ValueError, match="raw_intraday"):
+        bronze.import_documents(warehouse, read_bronze(spark, data_dir))
+
+
 def test_scheduled_runs_load_only_what_was_tried_and_only_once(warehouse, tmp_path):
     requests = [request(n, ["AAA", "BAD"], run_id=1, submitted_at=at(n)) for n in range(4)]
     requests += [request(n, ["BTC"], run_id=1, data_type="crypto") for n in (10, 11)]

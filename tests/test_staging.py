@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tapemill.feeds import CRYPTO_KEYS, CRYPTO_SERIES_KEY
-from tapemill.quality.constraints import DataQualityError
+from tapemill.operators.constraints import DataQualityError
 from tapemill.staging import crypto, intraday, overview
 from tests.compare import assert_rows
 from tests.rows import OPENING, START, document, entry, frame, price, series
