@@ -1,5 +1,6 @@
 """Keeping the bar table and the summaries current by rewriting only the days that change."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -36,10 +37,7 @@ def merge_bars(bars: Table, copies: DataFrame, progress: Progress | None = None)
     ``merge_action`` says what a row's current copy did when it was merged: ``inserted`` a bar,
     ``revised`` its values or left them ``unchanged``. Only days with a newer copy are rewritten.
     """
-    winners = latest_per_key(copies, BAR)
-    if bars.periods:
-        winners = checkpointed(_newer_than_stored(checkpointed(winners), bars))
-    periods = bars.periods_touched(winners)
+    winners, periods = _newer_than_stored(latest_per_key(copies, BAR), bars)
     copy = F.struct("ingested_at", "raw_id", F.struct(*BAR_VALUES).alias("figures"))
     stored = bars.read(periods).select(*BAR, copy.alias("old"), "merge_action")
     old, new = F.col("old"), F.col("new")
@@ -53,17 +51,23 @@ def merge_bars(bars: Table, copies: DataFrame, progress: Progress | None = None)
     bars.replace(merged, periods, progress)
 
 
-def _newer_than_stored(arrivals: DataFrame, bars: Table) -> DataFrame:
-    """Drop late and replayed copies. Only rows stored since the oldest arrival can outrank one."""
+def _newer_than_stored(arrivals: DataFrame, bars: Table) -> tuple[DataFrame, Collection[str]]:
+    """The arrivals that are neither late nor replayed, and the periods that they fall into.
+
+    Only a row ingested since the oldest arrival can outrank one, and usually there is none.
+    """
+    if not bars.periods:
+        return arrivals, ()
+    arrivals = checkpointed(arrivals)
     reach = F.min(F.unix_micros("ingested_at")), F.collect_set(bars.period)
     oldest, periods = arrivals.agg(*reach).first()
-    origin = F.struct("ingested_at", "raw_id")
     rivals = bars.read(periods).where(F.col("ingested_at") >= F.timestamp_micros(F.lit(oldest)))
-    return (
-        arrivals.join(rivals.select(*BAR, origin.alias("rival")), BAR, "left")
-        .where(F.col("rival").isNull() | (origin > F.col("rival")))
-        .drop("rival")
-    )
+    if not rivals.count():
+        return arrivals, periods
+    origin = F.struct("ingested_at", "raw_id")
+    contested = arrivals.join(rivals.select(*BAR, origin.alias("rival")), BAR, "left")
+    winners = checkpointed(contested.where(F.col("rival").isNull() | (origin > F.col("rival"))))
+    return winners, bars.periods_touched(winners)
 
 
 def summarise_merged_days(warehouse: Warehouse) -> None:
