@@ -142,6 +142,8 @@ def _health(args: Namespace) -> None:
     panels.health(probes, log).show(truncate=False)
     panels.success_rates(log, args.as_of).show(truncate=False)
     panels.freshness(log, args.as_of).orderBy("last_loaded_at", "symbol").show(truncate=False)
+    latencies = panels.latency_percentiles(log).orderBy("ingest_date", "data_type", ascending=False)
+    latencies.show(truncate=False)
     panels.newest_results(log).show(truncate=False)
 
 
@@ -168,7 +170,7 @@ def _stream(args: Namespace) -> None:
     if start is breakouts.start_breakouts:
         options["ranges"] = breakouts.known_ranges(warehouse.table(layout.RAW_OVERVIEW).read())
     if start is prices.start_distinct_bars:
-        options["horizon"] = args.horizon
+        options |= {"horizon": args.horizon, "thin_copies": args.thin_copies}
     landings = [Landing(path, args.format, args.files_per_batch) for path in args.landing]
     start(*landings, **options).awaitTermination()
 
@@ -230,6 +232,7 @@ def _add_jobs(add: Callable[..., ArgumentParser]) -> None:
     stream.add_argument("--every", default=POLL_INTERVAL, help="time between batches")
     stream.add_argument("--files-per-batch", type=int, help="pace for working off a backlog")
     stream.add_argument("--horizon", default=prices.HORIZON, help="how long bars are remembered")
+    stream.add_argument("--thin-copies", action="store_true", help="drop copies before the shuffle")
 
 
 def _instant(text: str) -> datetime:

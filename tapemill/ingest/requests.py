@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tapemill import feeds
 from tapemill.functions.columns import first_label, lookup
 
-_TYPE_CODES = 2**20
+MAX_SYMBOLS_PER_REQUEST = 1_000_000
+
+_IDS_PER_MILLISECOND = 2**20
 
 
 def with_reject_reason(requests: DataFrame) -> DataFrame:
@@ -57,17 +59,20 @@ def provider_calls(requests: DataFrame, market: str = feeds.DEFAULT_MARKET) -> D
     )
 
 
-def form_requests(symbols: DataFrame, submitted_at: datetime) -> DataFrame:
+def form_requests(
+    symbols: DataFrame, submitted_at: datetime, max_symbols: int = MAX_SYMBOLS_PER_REQUEST
+) -> DataFrame:
     """One request per ``data_type``, in the form that the ingest reads, ordered by ``pos``.
 
-    ``symbols`` holds each symbol once, so a list is no longer than the universe of symbols. Ids
-    are negative, apart from those of submitted requests, and are fixed by type and time, so that
-    ingesting the same request again counts as a replay.
+    A list has to fit in a row, so one that outgrows ``max_symbols`` goes on in further requests.
+    Ids are negative, apart from those of submitted requests, and are fixed by type, part and time,
+    so that ingesting the same request again counts as a replay.
     """
     in_order = F.sort_array(F.collect_list(F.struct("pos", "symbol")))["symbol"]
-    serial = F.unix_millis(F.lit(submitted_at)) * _TYPE_CODES + F.crc32("data_type") % _TYPE_CODES
+    code = (F.crc32("data_type") + F.col("part")) % _IDS_PER_MILLISECOND
+    serial = F.unix_millis(F.lit(submitted_at)) * _IDS_PER_MILLISECOND + code
     return (
-        symbols.groupBy("data_type")
+        symbols.groupBy("data_type", F.floor(F.col("pos") / max_symbols).alias("part"))
         .agg(in_order.alias("symbols"))
         .select(
             (-serial).alias("request_id"),

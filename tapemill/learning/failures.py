@@ -15,13 +15,16 @@ from tapemill.functions.times import MINUTE, time_slot
 from tapemill.ingest.attempts import CALL
 from tapemill.learning.linear import linear_score, training_set
 from tapemill.monitoring.log import distinct_calls
+from tapemill.operators.joins import join_lookup
 from tapemill.operators.ordered import trailing_totals
 from tapemill.sources.scratch import checkpointed
 
 OVERALL_SLOT_SECONDS = 10
 OVERALL_LOOKBACK_SECONDS = (MINUTE, 5 * MINUTE)
 SYMBOL_LOOKBACK_MINUTES = (15, 60)
-FEATURE_COUNT = len(OVERALL_LOOKBACK_SECONDS) + len(SYMBOL_LOOKBACK_MINUTES) + 1
+OVERALL_FEATURES = [f"overall_odds_{seconds}" for seconds in OVERALL_LOOKBACK_SECONDS]
+SYMBOL_FEATURES = [f"symbol_odds_{reach}" for reach in (*SYMBOL_LOOKBACK_MINUTES, "ever")]
+FEATURE_COUNT = len(OVERALL_FEATURES) + len(SYMBOL_FEATURES)
 
 # Every tally starts from two imagined calls at a failure rate of one in eight.
 PRIOR_FAILURES = 0.25
@@ -32,13 +35,12 @@ def examples(log: DataFrame) -> DataFrame:
     """Each call with a sound start time, whether it ``failed``, and its ``features``."""
     timed = log.where("requested_at <= ingested_at").withColumn("failed", ~F.col("success"))
     calls = checkpointed(distinct_calls(timed, "symbol", "failed", "requested_at", "ingested_at"))
-    features = F.concat("overall_odds", "symbol_odds").alias("features")
-    return (
-        calls.withColumn("slot", time_slot("requested_at", MINUTE))
-        .join(_symbol_odds(calls), ["symbol", "slot"])
-        .withColumn("slot", time_slot("requested_at", OVERALL_SLOT_SECONDS))
-        .join(_overall_odds(calls), "slot")
-        .select(*CALL, "failed", "requested_at", "ingested_at", features)
+    by_minute = calls.withColumn("slot", time_slot("requested_at", MINUTE))
+    with_own = join_lookup(by_minute, _symbol_odds(calls), ["symbol", "slot"])
+    by_slot = with_own.withColumn("slot", time_slot("requested_at", OVERALL_SLOT_SECONDS))
+    features = F.array(*OVERALL_FEATURES, *SYMBOL_FEATURES).alias("features")
+    return join_lookup(by_slot, _overall_odds(calls), ["slot"]).select(
+        *CALL, "failed", "requested_at", "ingested_at", features
     )
 
 
@@ -56,14 +58,18 @@ def predict(calls: DataFrame, model_path: str) -> DataFrame:
 
 
 def _tallies(calls: DataFrame, keys: list[str], slot_seconds: int) -> DataFrame:
-    """Results per slot from which on they are known, with a row for each slot that began a call."""
+    """Results per slot from which on they are known, and whether a call ``begins`` in the slot."""
     began = time_slot("requested_at", slot_seconds)
     known = time_slot("ingested_at", slot_seconds) + 1
-    failed = F.col("failed").cast("int")
+    ended, failed = F.col("ended"), F.col("failed").cast("int")
     return (
         calls.select(*keys, "failed", F.posexplode(F.array(began, known)).alias("ended", "slot"))
         .groupBy(*keys, "slot")
-        .agg(F.sum("ended").alias("results"), F.sum(F.col("ended") * failed).alias("failures"))
+        .agg(
+            F.sum(ended).alias("results"),
+            F.sum(ended * failed).alias("failures"),
+            F.bool_or(ended == 0).alias("begins"),
+        )
     )
 
 
@@ -76,17 +82,16 @@ def _symbol_odds(calls: DataFrame) -> DataFrame:
     starts = [*[1 - minutes for minutes in SYMBOL_LOOKBACK_MINUTES], Window.unboundedPreceding]
     frames = [by_minute.rangeBetween(start, Window.currentRow) for start in starts]
     odds = [_log_odds(F.sum("failures").over(past), F.sum("results").over(past)) for past in frames]
-    tallies = _tallies(calls, ["symbol"], MINUTE)
-    return tallies.select("symbol", "slot", F.array(*odds).alias("symbol_odds"))
+    tallies = _tallies(calls, ["symbol"], MINUTE).withColumns(dict(zip(SYMBOL_FEATURES, odds)))
+    return tallies.where("begins").select("symbol", "slot", *SYMBOL_FEATURES)
 
 
 def _overall_odds(calls: DataFrame) -> DataFrame:
     tallies = _tallies(calls, [], OVERALL_SLOT_SECONDS).withColumn(
         "slot_start", F.timestamp_seconds(F.col("slot") * OVERALL_SLOT_SECONDS)
     )
-    odds = []
-    for seconds in OVERALL_LOOKBACK_SECONDS:
+    for feature, seconds in zip(OVERALL_FEATURES, OVERALL_LOOKBACK_SECONDS):
         totals = {f"{name}_{seconds}": F.col(name) for name in ("failures", "results")}
-        tallies = trailing_totals(tallies, [], "slot_start", seconds, totals)
-        odds.append(_log_odds(*map(F.col, totals)))
-    return tallies.select("slot", F.array(*odds).alias("overall_odds"))
+        tallies = trailing_totals(tallies, [], "slot_start", seconds, totals, may_burst=False)
+        tallies = tallies.withColumn(feature, _log_odds(*map(F.col, totals)))
+    return tallies.where("begins").select("slot", *OVERALL_FEATURES)

@@ -7,6 +7,7 @@ from tapemill.feeds import BAR_KEYS
 from tapemill.functions.numbers import vwap
 from tapemill.operators.joins import join_lookup
 from tapemill.operators.ranking import latest_per_key, top_per_key
+from tapemill.operators.skew import split_off_hot_keys
 
 BAR = ["symbol", "ts"]
 SYMBOL_DAY = ["symbol", "trade_date"]
@@ -30,12 +31,24 @@ def current_bars(copies: DataFrame) -> DataFrame:
 
 
 def current_bars_with_copies(copies: DataFrame) -> DataFrame:
-    """The most recently ingested copy of each bar, and how many documents held the bar."""
+    """The most recently ingested copy of each bar, and how many documents held the bar.
+
+    Counting needs every copy, so one window does both. Bars with too many copies for one task are
+    aggregated in two steps instead.
+    """
+    ordinary, hot = split_off_hot_keys(copies, BAR)
+    arrival = Window.partitionBy(BAR).orderBy("ingested_at", "raw_id")
+    place = {"copies": F.dense_rank().over(arrival), "successor": F.lead("raw_id").over(arrival)}
+    shown = [*BAR, *BAR_VALUES, "ingested_at", "raw_id", F.col("copies").cast("bigint")]
+    bars = ordinary.withColumns(place).where("successor IS NULL").select(shown)
+    return bars if hot is None else bars.unionByName(_counted_in_two_steps(hot).select(shown))
+
+
+def _counted_in_two_steps(copies: DataFrame) -> DataFrame:
     newest = F.max(F.struct("ingested_at", "raw_id", *BAR_VALUES))
     per_document = latest_per_key(copies, [*BAR, "raw_id"])
     counted = per_document.groupBy(BAR).agg(newest.alias("bar"), F.count("*").alias("copies"))
-    details = [f"bar.{name}" for name in (*BAR_VALUES, "ingested_at", "raw_id")]
-    return counted.select(*BAR, *details, "copies")
+    return counted.select(*BAR, "bar.*", "copies")
 
 
 def newest_bars(copies: DataFrame, n: int = COMPACT_LENGTH) -> DataFrame:

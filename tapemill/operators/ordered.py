@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tapemill.functions.columns import any_of
 from tapemill.functions.times import MICROS_PER_SECOND, time_slot
+from tapemill.operators.skew import split_off_hot_keys
 from tapemill.sources.scratch import checkpointed
 
 
@@ -46,31 +47,64 @@ def running_totals(
 
 
 def trailing_totals(
-    rows: DataFrame, keys: Sequence[str], instant: str, seconds: int, totals: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    instant: str,
+    seconds: int,
+    totals: Mapping[str, Column],
+    may_burst: bool = True,
 ) -> DataFrame:
     """Add each total over the key's rows from ``seconds`` before the row up to it, ends included.
 
     Spark adds up a sliding frame afresh for every row, which is quadratic for a busy key. Here a
-    slice as long as the window starts with the previous slice's total, gains each of its own rows
-    as it arrives and loses each earlier row as it expires. Sum integers to keep that exact.
+    period as long as the window starts with the previous period's total, gains each of its own
+    rows as it arrives and loses each earlier row as it expires. Sum integers to keep that exact.
+
+    A period that a burst makes too large for one task is sliced further. Where the clock bounds
+    the number of rows, turn ``may_burst`` off to skip the search for such periods.
     """
-    expires = F.col("_expires")
+    expires, period = F.col("_expires"), [*keys, "_period"]
     lifetime = seconds * MICROS_PER_SECOND + 1
+    rows = checkpointed(rows) if may_burst else rows
     events = rows.withColumn("_expires", F.explode(F.lit([0, 1]))).withColumns(
         {
-            "_slice": time_slot(instant, seconds) + expires,
+            "_period": time_slot(instant, seconds) + expires,
             "_at": F.unix_micros(instant) + expires * lifetime,
         }
     )
-    so_far = Window.partitionBy(*keys, "_slice").orderBy("_at")
-    whole_slice = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = {name: value * expires for name, value in totals.items()}
+    changes = {name: value * (1 - 2 * expires) for name, value in totals.items()}
+    so_far = Window.partitionBy(period).orderBy("_at")
+    whole_period = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     trailing = {
-        name: F.sum(value * expires).over(whole_slice)
-        + F.sum(value * (1 - 2 * expires)).over(so_far)
-        for name, value in totals.items()
+        name: F.sum(carried[name]).over(whole_period) + F.sum(changes[name]).over(so_far)
+        for name in totals
     }
-    totalled = _by_slice(events, keys).withColumns(trailing)
-    return totalled.where(expires == 0).drop("_expires", "_slice", "_at")
+    ordinary, bursts = split_off_hot_keys(events, period) if may_burst else (events, None)
+    totalled = ordinary.repartition(*period).withColumns(trailing).where(expires == 0)
+    if bursts is not None:
+        totalled = totalled.unionByName(_trailing_in_bursts(bursts, period, carried, changes))
+    return totalled.drop("_expires", "_period", "_at")
+
+
+def _trailing_in_bursts(
+    events: DataFrame,
+    period: Sequence[str],
+    carried: Mapping[str, Column],
+    changes: Mapping[str, Column],
+) -> DataFrame:
+    """The trailing totals of the arrivals in periods that are too large for one task.
+
+    An arrival is counted once and comes again to read the total after all events of its instant.
+    So the order within an instant is free, and even the rows of one instant can be shared out.
+    """
+    steps = events.withColumn("_reads", F.explode(F.sequence(F.lit(0), 1 - F.col("_expires"))))
+    counts = 1 - F.col("_reads")
+    totals = {f"{name}_carried": value * counts for name, value in carried.items()}
+    totals |= {f"{name}_change": value * counts for name, value in changes.items()}
+    running = running_totals(steps, period, ["_at", "_reads", F.xxhash64(*events.columns)], totals)
+    trailing = [F.expr(f"{name}_carried_overall + {name}_change AS {name}") for name in changes]
+    return running.where("_reads = 1").select(*events.columns, *trailing)
 
 
 def collapse_runs(

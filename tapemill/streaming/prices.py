@@ -7,6 +7,7 @@ from tapemill import schemas
 from tapemill.analytics.crypto import current_days
 from tapemill.marts.bars import BAR, SYMBOL_DAY
 from tapemill.operators.ranking import latest_per_key
+from tapemill.operators.skew import thin_out
 from tapemill.plans.incremental import merge_bars, summarise_merged_days
 from tapemill.session import shuffle_partitions
 from tapemill.sources import layout
@@ -26,15 +27,22 @@ def start_distinct_bars(
     every: str | None = None,
     horizon: str = HORIZON,
     state_partitions: int | None = None,
+    thin_copies: bool = False,
 ) -> StreamingQuery:
-    """Append the first copy of each bar to a table, and drop the copies from later polls.
+    """Append each bar to a table when it first lands, and drop the copies that land later.
 
     A bar is remembered for ``horizon``, measured in ingestion time, which bounds the state. It
     should cover both how long the provider repeats a bar and how late a document can land. The
     first run fixes the number of ``state_partitions``, by default at that of any other shuffle.
+
+    ``thin_copies`` drops most copies before the shuffle. It costs a pass through Python, and pays
+    where one batch holds very many polls of a symbol, as in a long backlog.
     """
-    bars = stage_bars(documents.stream(warehouse.spark, schemas.BRONZE))
-    first_copies = bars.withWatermark("ingested_at", horizon).dropDuplicatesWithinWatermark(BAR)
+    copies = stage_bars(documents.stream(warehouse.spark, schemas.BRONZE))
+    if thin_copies:
+        # The newest copy stays, so one that is behind the watermark never hides a timely one.
+        copies = thin_out(copies, BAR, "ingested_at")
+    first_copies = copies.withWatermark("ingested_at", horizon).dropDuplicatesWithinWatermark(BAR)
     files = writer(first_copies, warehouse, "distinct_bars", every).format("parquet")
     with shuffle_partitions(warehouse.spark, state_partitions):
         return files.start(_distinct_bars_path(warehouse))

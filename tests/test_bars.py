@@ -7,6 +7,7 @@ import pytest
 from tapemill.analytics.returns import daily_closes
 from tapemill.analytics.splits import adjust_for_splits
 from tapemill.marts import bars, grid, summary
+from tapemill.marts.queries import latest_bars
 from tapemill.operators import skew
 from tapemill.quality.bars import bad_ticks
 from tapemill.quality.queries import bar_revisions, check_unique_keys
@@ -89,6 +90,11 @@ def test_revisions_of_a_hot_bar_are_found_in_slices(spark, datasets, monkeypatch
     assert_as_stated(bar_revisions(spark, data_dir), "bar_revisions", data_dir)
 
 
+def test_the_copies_of_a_hot_bar_are_counted_in_two_steps(spark, datasets, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
+    assert_as_stated(latest_bars(spark, datasets["awkward"]), "latest_bars", datasets["awkward"])
+
+
 def test_splits_are_adjusted_and_bad_ticks_are_not(spark):
     closes = [100, 102, 51, 52, 520, 52, 53, 212, 210]
     rows = [bar(clock(0, days=day), close) for day, close in enumerate(closes)]

@@ -7,6 +7,8 @@ from functools import partial
 import pytest
 
 from tapemill import schemas
+from tapemill.feeds import DATA_TYPES
+from tapemill.ingest.requests import form_requests
 from tapemill.ingest.results import results_of_responses
 from tapemill.operators.constraints import DataQualityError
 from tapemill.plans import archive, bronze, incremental, ingest, models, profiles, schedule
@@ -154,6 +156,15 @@ def test_recovery_requests_can_be_ingested(spark, warehouse, datasets, tmp_path)
     assert_rows(log.select("symbol", "pos"), [("A", 0), ("B", 1), ("C", 0)])
 
 
+def test_a_recovery_list_too_long_for_one_request_goes_on_in_others(spark):
+    rows = [(kind, symbol, pos) for kind in DATA_TYPES for pos, symbol in enumerate("ABCDE")]
+    symbols = spark.createDataFrame(rows, "data_type string, symbol string, pos int")
+    formed = form_requests(symbols, START, max_symbols=2)
+    lists = [(kind, list(part)) for kind in DATA_TYPES for part in ("AB", "CD", "E")]
+    assert_rows(formed.select("data_type", "symbols"), lists)
+    assert formed.select("request_id").distinct().count() == len(lists)
+
+
 def test_models_are_published_and_a_rebuild_replaces_them(spark, warehouse, datasets):
     data_dir = datasets["awkward"]
     bronze.import_documents(warehouse, read_bronze(spark, data_dir))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tapemill.operators import correlation, joins, ordered, ranking
+from tapemill.operators import correlation, joins, ordered, ranking, skew
 from tapemill.operators.components import connected_components
 from tapemill.operators.recurrence import decaying_sums
 from tapemill.session import shuffle_partitions
@@ -70,6 +70,32 @@ def test_trailing_totals_include_both_ends(spark, seconds):
     assert_rows(totals.select("id", "total"), expected)
 
 
+@pytest.mark.parametrize("seconds", [30, 1000])
+def test_trailing_totals_are_the_same_in_a_burst(uncoalesced, monkeypatch, seconds):
+    _, frame = random_rows(uncoalesced, [-2, 0, 5], "bigint")
+    timed = frame.withColumn("time", F.timestamp_seconds("time"))
+    arguments = timed, ["key"], "time", seconds, {"total": F.col("value"), "rows": F.lit(1)}
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+    in_whole_periods = ordered.trailing_totals(*arguments, may_burst=False)
+    assert_rows(ordered.trailing_totals(*arguments), in_whole_periods)
+
+
+def test_a_burst_at_a_single_instant_is_shared_among_tasks(uncoalesced):
+    rows = uncoalesced.range(40_000).selectExpr("id", "timestamp_seconds(least(id, 10)) AS time")
+    with shuffle_partitions(uncoalesced, 40):
+        totals = ordered.trailing_totals(rows, [], "time", 5, {"n": F.lit(1)})
+        assert largest_partition(totals) < 10_000
+        assert_rows(totals.where("id >= 10").groupBy("n").count(), [(39_995, 39_990)])
+
+
+def test_thinning_keeps_the_newest_row_of_every_key(spark):
+    rows = [("hot", n) for n in range(500)] + [("", 1), ("", 1), (None, 3), (None, 2), ("a", None)]
+    frame = spark.createDataFrame(rows, "key string, time int").coalesce(1)
+    newest = [("hot", 499), ("", 1), (None, 3), ("a", None)]
+    assert_rows(skew.thin_out(frame, ["key"], "time"), newest)
+    assert skew.thin_out(frame.where("time < 0"), ["key"], "time").isEmpty()
+
+
 def test_runs_continue_across_slices(sliced):
     rows, frame = random_rows(sliced, ["a"] * 5 + [None] * 3 + ["b"], "string")
     collapsed = ordered.collapse_runs(frame, ["key"], ["time", "id"], ["value"])

@@ -129,3 +129,17 @@ def test_bars_are_forgotten_beyond_the_horizon(warehouse, tmp_path):
         query = prices.start_distinct_bars(Landing(str(tmp_path)), warehouse, horizon="1 hour")
         query.awaitTermination()
     assert_rows(prices.read_distinct_bars(warehouse).select("raw_id"), [(0,), (2,), (3,)])
+
+
+def test_thinned_copies_give_each_bar_once_even_next_to_a_late_copy(warehouse, tmp_path):
+    def poll(raw_id: int, hour: float, *minutes: int) -> dict:
+        entries = {str(clock(minute)): entry(str(raw_id)) for minute in minutes}
+        return document(raw_id, series(entries), ingested_at=at(3600 * hour))
+
+    deliveries = [poll(1, 9, 0)], [poll(2, 9, 0)], [poll(3, 0, 1), poll(4, 9.5, 0, 1, 2)]
+    for number, polls in enumerate(deliveries):
+        pq.write_table(arrow_table("raw_intraday", polls), tmp_path / f"{number}.parquet")
+        options = {"horizon": "1 hour", "state_partitions": 2, "thin_copies": True}
+        prices.start_distinct_bars(Landing(str(tmp_path)), warehouse, **options).awaitTermination()
+    emitted = prices.read_distinct_bars(warehouse).select("ts", "raw_id", "close_price")
+    assert_rows(emitted, [(clock(0), 1, 1), (clock(1), 4, 4), (clock(2), 4, 4)])
