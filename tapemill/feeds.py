@@ -23,6 +23,7 @@ INTERVAL_MINUTES = {"1min": 1, "5min": 5, "15min": 15, "30min": 30, "60min": 60}
 DEFAULT_INTERVAL = "1min"
 LONGER_INTERVALS = tuple(name for name in INTERVAL_MINUTES if name != DEFAULT_INTERVAL)
 DEFAULT_MARKET = "USD"
+MARKETS = (DEFAULT_MARKET, "EUR")
 OUTPUT_SIZE = "compact"
 
 # Limits on fetching and loading.
@@ -60,6 +61,14 @@ CRYPTO_KEYS = {
     "volume": "5. volume",
     "market_cap_usd": "6. market cap (USD)",
 }
+CRYPTO_QUOTE_KEYS = {
+    "open_price": "1a. open ({market})",
+    "high_price": "2a. high ({market})",
+    "low_price": "3a. low ({market})",
+    "close_price": "4a. close ({market})",
+    "volume": CRYPTO_KEYS["volume"],
+    "market_cap_usd": CRYPTO_KEYS["market_cap_usd"],
+}
 OVERVIEW_TEXT_KEYS = {
     "name": "Name",
     "exchange": "Exchange",

@@ -11,7 +11,7 @@ from tapemill.ingest.requests import listed_symbols
 from tapemill.marts.bars import BAR, current_bars
 from tapemill.operators import constraints
 from tapemill.operators.joins import join_lookup
-from tapemill.quality import bars, payloads
+from tapemill.quality import bars, payloads, polls
 from tapemill.sources.dataset import read_bronze, read_for_parsing, read_table
 from tapemill.staging import intraday
 
@@ -100,3 +100,13 @@ def interval_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_for_parsing(spark, data_dir, "raw_intraday")
     longer = intraday.stage_intervals(documents, feeds.LONGER_INTERVALS)
     return bars.compare_intervals(longer, intraday.stage_bars(documents))
+
+
+def poll_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans that no poll of a symbol reached, so that their bars were never fetched."""
+    return polls.coverage_gaps(read_for_parsing(spark, data_dir, "raw_intraday"))
+
+
+def poll_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each symbol's daily intraday polls brought a bar that was not known before."""
+    return polls.daily_yield(read_for_parsing(spark, data_dir, "raw_intraday"))

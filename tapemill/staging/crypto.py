@@ -1,9 +1,11 @@
 """Typed daily rows from crypto documents. An entry needs its date and all six numbers."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.feeds import CRYPTO_KEYS, CRYPTO_SERIES_KEY
+from tapemill.feeds import CRYPTO_KEYS, CRYPTO_QUOTE_KEYS, CRYPTO_SERIES_KEY, MARKETS
 from tapemill.functions.columns import any_of, evaluated_once, every_label
 from tapemill.functions.numbers import to_double
 from tapemill.functions.times import parse_date
@@ -14,13 +16,9 @@ _REQUIRED = ["ts", *CRYPTO_KEYS]
 
 def typed_entries(documents: DataFrame) -> DataFrame:
     """Every entry of the daily series, with null for each field that cannot be read."""
-    typed = F.struct(
-        parse_date(F.col("entry_key")).cast("timestamp_ntz").alias("ts"),
-        *[to_double(F.col("fields")[key]).alias(name) for name, key in CRYPTO_KEYS.items()],
-    )
     return (
         series_entries(documents, CRYPTO_SERIES_KEY, CRYPTO_KEYS.values())
-        .withColumn("typed", evaluated_once(typed))
+        .withColumn("typed", evaluated_once(F.struct(*_typed(CRYPTO_KEYS))))
         .select("raw_id", "symbol", "entry_key", "typed.*", "ingested_at")
     )
 
@@ -41,3 +39,27 @@ def incomplete_entries(entries: DataFrame) -> DataFrame:
 def stage_days(documents: DataFrame) -> DataFrame:
     """One row per document and complete entry."""
     return complete_entries(typed_entries(documents))
+
+
+def stage_quotes(documents: DataFrame, markets: Iterable[str] = MARKETS) -> DataFrame:
+    """One row per document, entry and quote currency, ``market``, in which the entry is complete.
+
+    A price's key names its currency, while the market cap is always in dollars. Each document is
+    parsed once for all markets.
+    """
+    keys = {
+        market: {name: key.format(market=market) for name, key in CRYPTO_QUOTE_KEYS.items()}
+        for market in markets
+    }
+    field_keys = sorted({key for named in keys.values() for key in named.values()})
+    quotes = [F.struct(F.lit(market).alias("market"), *_typed(keys[market])) for market in keys]
+    return (
+        series_entries(documents, CRYPTO_SERIES_KEY, field_keys)
+        .select("raw_id", "symbol", F.inline(F.array(*quotes)), "ingested_at")
+        .dropna(subset=["ts", *CRYPTO_QUOTE_KEYS])
+    )
+
+
+def _typed(keys: Mapping[str, str]) -> list[Column]:
+    numbers = [to_double(F.col("fields")[key]).alias(name) for name, key in keys.items()]
+    return [parse_date(F.col("entry_key")).cast("timestamp_ntz").alias("ts"), *numbers]

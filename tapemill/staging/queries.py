@@ -37,6 +37,11 @@ def stage_crypto_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return crypto.complete_entries(entries)
 
 
+def stage_crypto_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed daily crypto rows in dollars and in euros, labelled by quote currency."""
+    return crypto.stage_quotes(read_for_parsing(spark, data_dir, "raw_crypto_daily"))
+
+
 def stage_company_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eleven typed fundamentals from each company overview."""
     return overview.stage_profiles(read_for_parsing(spark, data_dir, "raw_overview"))

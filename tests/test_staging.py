@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from tapemill.feeds import CRYPTO_KEYS, CRYPTO_SERIES_KEY
+from tapemill.feeds import CRYPTO_KEYS, CRYPTO_QUOTE_KEYS, CRYPTO_SERIES_KEY
 from tapemill.operators.constraints import DataQualityError
 from tapemill.staging import crypto, intraday, overview
 from tests.compare import assert_rows
@@ -57,3 +57,17 @@ def test_a_profile_needs_only_a_string_symbol(spark):
     profiles = overview.stage_profiles(frame(spark, "raw_overview", rows))
     shown = profiles.select("requested_symbol", "symbol", "name", "sector", "pe_ratio", "eps")
     assert_rows(shown, [("AAA", "BBB", "Café", None, None, 6.15)])
+
+
+def test_crypto_entries_are_staged_in_each_currency_that_is_complete(spark):
+    dollars = dict.fromkeys(CRYPTO_KEYS.values(), "2")
+    euros = {key.format(market="EUR"): "3" for key in CRYPTO_QUOTE_KEYS.values()}
+    entries = {
+        "2026-03-01": euros,
+        "2026-03-02": euros | dollars,
+        "2026-03-03": euros | dollars | {"3a. low (EUR)": "None"},
+        "2026-02-30": euros,
+    }
+    documents = frame(spark, "raw_crypto_daily", [document(1, {CRYPTO_SERIES_KEY: entries})])
+    quotes = crypto.stage_quotes(documents).selectExpr("day(ts)", "market", "close_price")
+    assert_rows(quotes, [(1, "EUR", 3), (2, "EUR", 3), (2, "USD", 2), (3, "USD", 2)])
