@@ -22,13 +22,16 @@ def market_shares(days: DataFrame) -> DataFrame:
     coins = days.where((cap > 0) & (close > 0)).select(
         *SYMBOL_DAY, close, cap, change.alias("daily_return")
     )
-    totals = {"coins": F.lit(1), "cap": cap}
-    return running_totals(coins, ["trade_date"], [cap], totals).select(
+    # Each coin first reads how many are greater and is then counted, so that ties can be sliced.
+    steps, counts = coins.withColumn("counts", F.explode(F.lit([0, 1]))), F.col("counts")
+    totals = {"greater": counts, "cap": cap * counts}
+    ranked = running_totals(steps, ["trade_date"], [cap.desc(), counts, "symbol"], totals)
+    return ranked.where(counts == 0).select(
         *SYMBOL_DAY,
         close,
         cap,
         (cap / F.col("cap_overall")).alias("market_share"),
-        (F.col("coins_overall") - F.col("coins") + 1).cast("int").alias("cap_rank"),
+        (F.col("greater") + 1).cast("int").alias("cap_rank"),
         "daily_return",
     )
 

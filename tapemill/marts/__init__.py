@@ -1,6 +1,6 @@
 """De-duplicated bars and the summaries built from them.
 
-Copies of a bar can be any number, so they are always cut down before a shuffle. After that, the
-clock bounds a symbol's day to 1,440 bars and the calendar bounds its daily rows, which makes both
-safe partitions for a window however busy the symbol is.
+Copies of a bar can be any number, so they are cut down before a shuffle, or split where all of
+them are needed. After that, the clock bounds a symbol's day to 1,440 bars and the calendar bounds
+its daily rows, which makes both safe partitions for a window however busy the symbol is.
 """

@@ -212,8 +212,8 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write new folders. Rebalancing splits a large period and packs small ones."""
-        load = _new_load()
-        balanced = self.filed(rows).hint("rebalance", "period")
+        load, gathered_by = _new_load(), ["period"] if self.spec.dated_by else []
+        balanced = self.filed(rows).hint("rebalance", *gathered_by)
         balanced.write.partitionBy("period").parquet(f"{self.path}/{load}")
         return self._folders_in(load)
 

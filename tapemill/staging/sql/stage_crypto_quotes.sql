@@ -5,8 +5,10 @@ WITH series AS (
     SELECT s.id AS raw_id, symbol, market, ingested_at, TRY_CAST(e.key AS DATE) AS date, [
         (${finite_number})
         FOR text IN [
-            e.value ->> format('1a. open ({})', market), e.value ->> format('2a. high ({})', market),
-            e.value ->> format('3a. low ({})', market), e.value ->> format('4a. close ({})', market),
+            e.value ->> format('1a. open ({})', market),
+            e.value ->> format('2a. high ({})', market),
+            e.value ->> format('3a. low ({})', market),
+            e.value ->> format('4a. close ({})', market),
             e.value ->> '5. volume', e.value ->> '6. market cap (USD)']
     ] AS numbers
     FROM (SELECT * FROM series WHERE json_type(entries) = 'OBJECT') s, json_each(entries) e

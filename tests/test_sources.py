@@ -139,3 +139,18 @@ def test_scratch_space_on_a_cluster_must_be_shared():
     assert scratch.new_folder(configured, "model").startswith("hdfs:///shared/model-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(cluster_session({}), "model")
+
+
+@pytest.mark.parametrize("dated_by", ["day", None])
+def test_a_period_too_large_for_one_task_is_written_by_several(spark, warehouse, dated_by):
+    table = warehouse.table(TableSpec("ops", "crowded", "id bigint, day date", ("id",), dated_by))
+    rows = spark.range(40_000, numPartitions=8).selectExpr("id", "DATE '2026-03-16' AS day")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    try:
+        table.append(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    assert len(table.read().inputFiles()) >= 4
+    assert table.read().count() == 40_000
