@@ -108,6 +108,11 @@ def _build_models(args: Namespace) -> None:
     models.build_models(_warehouse(args), strict=args.strict, store_staging=args.store_staging)
 
 
+def _update_models(args: Namespace) -> None:
+    """Apply new bronze documents to the bars, their summary, the coin days and the profiles."""
+    models.update_models(_warehouse(args))
+
+
 def _update_summary(args: Namespace) -> None:
     """Take landed JSON lines through bronze and de-duplicated bars to the current summary."""
     models.landing_to_summary(args.responses, _warehouse(args))
@@ -124,9 +129,8 @@ def _refresh_summary(args: Namespace) -> None:
 def _update_profiles(args: Namespace) -> None:
     """Bring the company profiles and their history up to date with bronze."""
     warehouse = _warehouse(args)
-    documents = warehouse.table(layout.RAW_OVERVIEW).read()
-    profiles.upsert_profiles(warehouse, documents)
-    profiles.rebuild_history(warehouse, documents)
+    models.update_profiles(warehouse)
+    profiles.rebuild_history(warehouse, warehouse.table(layout.RAW_OVERVIEW).read())
 
 
 def _archive(args: Namespace) -> None:
@@ -167,6 +171,8 @@ def _stream(args: Namespace) -> None:
         raise SystemExit(f"{args.name} needs one landing folder each for: {', '.join(inputs)}")
     warehouse = _warehouse(args)
     options = {"warehouse": warehouse, "every": None if args.once else args.every}
+    if start is start_ingest:
+        options["with_models"] = args.with_models
     if start is breakouts.start_breakouts:
         options["ranges"] = breakouts.known_ranges(warehouse.table(layout.RAW_OVERVIEW).read())
     if start is prices.start_distinct_bars:
@@ -220,6 +226,7 @@ def _add_jobs(add: Callable[..., ArgumentParser]) -> None:
     build = add("build-models", _build_models, "warehouse")
     build.add_argument("--strict", action="store_true", help="fail on any unreadable value")
     build.add_argument("--store-staging", action="store_true", help="also store the staged bars")
+    add("update-models", _update_models, "warehouse")
     add("update-summary", _update_summary, "responses", "warehouse")
     refresh = add("refresh-summary", _refresh_summary, "bars", "warehouse", any_format=True)
     refresh.add_argument("--lookback-hours", type=float, default=0, help="longest delay in staging")
@@ -231,6 +238,7 @@ def _add_jobs(add: Callable[..., ArgumentParser]) -> None:
     stream.add_argument("--once", action="store_true", help="stop after catching up")
     stream.add_argument("--every", default=POLL_INTERVAL, help="time between batches")
     stream.add_argument("--files-per-batch", type=int, help="pace for working off a backlog")
+    stream.add_argument("--with-models", action="store_true", help="ingest on to the typed tables")
     stream.add_argument("--horizon", default=prices.HORIZON, help="how long bars are remembered")
     stream.add_argument("--thin-copies", action="store_true", help="drop copies before the shuffle")
 

@@ -1,4 +1,4 @@
-"""Keeping the bar table and the summaries current by rewriting only the days that change."""
+"""Keeping bars, their summaries and coin days current by rewriting only the periods that change."""
 
 from collections.abc import Collection
 from datetime import timedelta
@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.analytics.crypto import current_days
 from tapemill.functions.columns import first_label
 from tapemill.marts.bars import BAR, BAR_VALUES, SYMBOL_DAY, current_bars, with_trade_date
 from tapemill.marts.summary import daily_summary
@@ -16,6 +17,7 @@ from tapemill.sources import layout
 from tapemill.sources.scratch import checkpointed
 from tapemill.sources.tables import Progress, Table
 from tapemill.sources.warehouse import Warehouse
+from tapemill.staging.crypto import stage_days
 
 _SUMMARISED_VERSION = "bars_version"
 _APPLIED_MICROS = "ingested_through_micros"
@@ -70,6 +72,15 @@ def _newer_than_stored(arrivals: DataFrame, bars: Table) -> tuple[DataFrame, Col
     return winners, bars.periods_touched(winners)
 
 
+def upsert_coin_days(
+    warehouse: Warehouse, documents: DataFrame, progress: Progress | None = None
+) -> None:
+    """Upsert the crypto documents' complete entries; one from an older document never wins."""
+    arrivals = checkpointed(current_days(stage_days(documents)))
+    days = warehouse.table(layout.CRYPTO_DAILY)
+    days.merge(arrivals, lambda rows: latest_per_key(rows, SYMBOL_DAY), progress)
+
+
 def summarise_merged_days(warehouse: Warehouse) -> None:
     """Bring the current summary up to date with the dates that merges have rewritten since.
 

@@ -1,4 +1,6 @@
-"""Building the daily summary: in full from bronze, or step by step from landed responses."""
+"""Building the typed tables: in full from bronze, or step by step as bronze grows."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -8,11 +10,18 @@ from tapemill.marts.bars import BAR
 from tapemill.marts.summary import daily_summary_of_copies
 from tapemill.operators.constraints import column_violations
 from tapemill.plans.concurrency import side_by_side
-from tapemill.plans.incremental import audit_summary, merge_bars, summarise_merged_days
+from tapemill.plans.incremental import (
+    audit_summary,
+    merge_bars,
+    summarise_merged_days,
+    upsert_coin_days,
+)
+from tapemill.plans.profiles import upsert_profiles
 from tapemill.plans.recording import record_results
 from tapemill.sources import layout
 from tapemill.sources.landing import read_feed
 from tapemill.sources.scratch import checkpointed
+from tapemill.sources.tables import Progress, TableSpec
 from tapemill.sources.warehouse import Warehouse
 from tapemill.staging.intraday import bar_entries, stage_bars, staging_faults
 
@@ -65,23 +74,57 @@ def landing_to_summary(landing_path: str, warehouse: Warehouse) -> DataFrame:
     """
     responses = read_feed(warehouse.spark, landing_path, feeds.INTRADAY)
     record_results(warehouse, results_of_responses(responses), responses)
-    stage_new_documents(warehouse)
-    summarise_merged_days(warehouse)
+    update_bars(warehouse)
     warehouse.publish(layout.CURRENT_SUMMARY)
     return warehouse.table(layout.CURRENT_SUMMARY).read()
 
 
-def stage_new_documents(warehouse: Warehouse) -> None:
-    """Quarantine the faults of intraday documents not yet staged, and merge in their bars."""
-    bronze, bars = warehouse.table(layout.RAW_INTRADAY), warehouse.table(layout.BARS)
-    quarantine = warehouse.table(layout.INTRADAY_QUARANTINE)
-    progress = {_STAGED_VERSION: bronze.version.number}
-    unchecked, unstaged = (
-        bronze.read_since(table.version.progress.get(_STAGED_VERSION, 0))
-        for table in (quarantine, bars)
+def update_models(warehouse: Warehouse) -> None:
+    """Apply what bronze has gained to the bars, their summary, the coin days and the profiles.
+
+    Each table commits the version of bronze that it has reached, and reads only what was written
+    since. One feed's failure holds up no other.
+    """
+    side_by_side(
+        warehouse.spark,
+        lambda: update_bars(warehouse),
+        lambda: _follow(warehouse, layout.RAW_CRYPTO, layout.CRYPTO_DAILY, upsert_coin_days),
+        lambda: update_profiles(warehouse),
     )
+
+
+def update_profiles(warehouse: Warehouse) -> None:
+    """Upsert the profiles of new overview documents."""
+    _follow(warehouse, layout.RAW_OVERVIEW, layout.COMPANY_PROFILES, upsert_profiles)
+
+
+def update_bars(warehouse: Warehouse) -> None:
+    """Quarantine the faults of new intraday documents, merge in their bars and summarise those."""
     side_by_side(
         warehouse.spark,
-        lambda: merge_bars(bars, stage_bars(unstaged), progress),
-        lambda: quarantine.upsert(checkpointed(staging_faults(unchecked)), progress),
+        lambda: _follow(warehouse, layout.RAW_INTRADAY, layout.BARS, _merge_documents),
+        lambda: _follow(warehouse, layout.RAW_INTRADAY, layout.INTRADAY_QUARANTINE, _quarantine),
     )
+    summarise_merged_days(warehouse)
+
+
+def _follow(
+    warehouse: Warehouse,
+    source: TableSpec,
+    target: TableSpec,
+    apply: Callable[[Warehouse, DataFrame, Progress], object],
+) -> None:
+    """Hand ``apply`` the documents that the target lacks, and the mark to commit with them."""
+    bronze = warehouse.table(source)
+    reached = warehouse.table(target).version.progress.get(_STAGED_VERSION, 0)
+    if bronze.version.number > reached:
+        apply(warehouse, bronze.read_since(reached), {_STAGED_VERSION: bronze.version.number})
+
+
+def _merge_documents(warehouse: Warehouse, documents: DataFrame, progress: Progress) -> None:
+    merge_bars(warehouse.table(layout.BARS), stage_bars(documents), progress)
+
+
+def _quarantine(warehouse: Warehouse, documents: DataFrame, progress: Progress) -> None:
+    faults = checkpointed(staging_faults(documents))
+    warehouse.table(layout.INTRADAY_QUARANTINE).upsert(faults, progress)

@@ -6,18 +6,21 @@ from pyspark.sql import functions as F
 from tapemill.analytics.fundamentals import history
 from tapemill.feeds import OVERVIEW_NUMBER_KEYS, OVERVIEW_TEXT_KEYS
 from tapemill.sources import layout
+from tapemill.sources.tables import Progress
 from tapemill.sources.warehouse import Warehouse
 from tapemill.staging.overview import stage_profiles
 
 
-def upsert_profiles(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
+def upsert_profiles(
+    warehouse: Warehouse, documents: DataFrame, progress: Progress | None = None
+) -> DataFrame:
     """Apply a batch of overview documents to the current profiles, and return those.
 
     Each symbol keeps its newest profile whole, so batches may come in any order, or twice.
     """
     profiles = warehouse.table(layout.COMPANY_PROFILES)
     arrivals = stage_profiles(documents).withColumn("first_seen_at", F.col("ingested_at"))
-    profiles.merge(arrivals, _newest_profiles)
+    profiles.merge(arrivals, _newest_profiles, progress)
     return profiles.read()
 
 

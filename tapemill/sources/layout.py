@@ -31,6 +31,7 @@ BRONZE = {
     for feed in feeds.FEEDS
 }
 RAW_INTRADAY = BRONZE[feeds.INTRADAY.bronze_table]
+RAW_CRYPTO = BRONZE[feeds.CRYPTO.bronze_table]
 RAW_OVERVIEW = BRONZE[feeds.OVERVIEW.bronze_table]
 REJECTED_DOCUMENTS = replace(RAW_INTRADAY, namespace="ops", name="rejected_documents")
 DOCUMENT_TABLES = {**BRONZE, REJECTED_DOCUMENTS.name: REJECTED_DOCUMENTS}

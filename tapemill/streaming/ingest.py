@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapemill import schemas
 from tapemill.ingest.results import results_of_responses
+from tapemill.plans.models import update_models
 from tapemill.plans.recording import record_results
 from tapemill.sources.landing import Landing
 from tapemill.sources.warehouse import Warehouse
@@ -12,11 +13,21 @@ from tapemill.streaming.runner import start_batches
 
 
 def start_ingest(
-    responses: Landing, warehouse: Warehouse, every: str | None = None
+    responses: Landing, warehouse: Warehouse, every: str | None = None, with_models: bool = False
 ) -> StreamingQuery:
-    """Keep the bronze tables and the ingestion log current."""
+    """Keep the bronze tables and the ingestion log current.
+
+    ``with_models`` takes each batch on to the typed tables. Those keep the newest values that any
+    stored document gave them, even if an earlier attempt replaces that document afterwards.
+    """
+
+    def apply(warehouse: Warehouse, batch: DataFrame) -> None:
+        apply_responses(warehouse, batch)
+        if with_models:
+            update_models(warehouse)
+
     stream = responses.stream(warehouse.spark, schemas.PROVIDER_RESPONSES)
-    return start_batches(stream, warehouse, "ingest", every, apply_responses)
+    return start_batches(stream, warehouse, "ingest", every, apply)
 
 
 def apply_responses(warehouse: Warehouse, responses: DataFrame) -> None:

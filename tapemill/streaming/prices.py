@@ -4,17 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tapemill import schemas
-from tapemill.analytics.crypto import current_days
-from tapemill.marts.bars import BAR, SYMBOL_DAY
-from tapemill.operators.ranking import latest_per_key
+from tapemill.marts.bars import BAR
 from tapemill.operators.skew import thin_out
-from tapemill.plans.incremental import merge_bars, summarise_merged_days
+from tapemill.plans.incremental import merge_bars, summarise_merged_days, upsert_coin_days
 from tapemill.session import shuffle_partitions
 from tapemill.sources import layout
 from tapemill.sources.landing import Landing
-from tapemill.sources.scratch import checkpointed
 from tapemill.sources.warehouse import Warehouse
-from tapemill.staging.crypto import stage_days
 from tapemill.staging.intraday import stage_bars
 from tapemill.streaming.runner import start_batches, writer
 
@@ -72,14 +68,7 @@ def start_crypto(
 ) -> StreamingQuery:
     """Keep one current row per coin and day as crypto documents land."""
     stream = documents.stream(warehouse.spark, schemas.BRONZE)
-    return start_batches(stream, warehouse, "crypto", every, apply_crypto)
-
-
-def apply_crypto(warehouse: Warehouse, documents: DataFrame) -> None:
-    """Upsert a batch's complete entries; an entry from an older document never wins."""
-    arrivals = checkpointed(current_days(stage_days(documents)))
-    days = warehouse.table(layout.CRYPTO_DAILY)
-    days.merge(arrivals, lambda rows: latest_per_key(rows, SYMBOL_DAY))
+    return start_batches(stream, warehouse, "crypto", every, upsert_coin_days)
 
 
 def _distinct_bars_path(warehouse: Warehouse) -> str:

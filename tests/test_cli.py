@@ -61,11 +61,15 @@ def test_ingest_build_and_ask(spark, warehouse, tmp_path, capsys):
     statement = f"SELECT symbol, vwap FROM {warehouse.prefix}transformed.fct_market_summary"
     run("sql", statement, output="answer")
     assert_rows(spark.read.parquet(table_path(data_dir, "answer")), [("AAA", 12.5)])
+    run("update-models")
+    assert_rows(warehouse.table(layout.CURRENT_SUMMARY).read().select("vwap"), [(12.5,)])
+    run("update-profiles")
+    assert warehouse.table(layout.FUNDAMENTALS_HISTORY).version.number == 1
     run("recover", output="retry")
     assert_rows(spark.read.json(table_path(data_dir, "retry")).select("symbols"), [(["BBB"],)])
     run("health", "--as-of=2026-03-17T12:01", probes="health_probes")
     shown = capsys.readouterr().out
-    assert "healthy" in shown and "green" in shown
+    assert "healthy" in shown and "green" in shown and "p95" in shown
 
 
 def test_a_stream_works_off_a_backlog_file_by_file_and_is_tidied_up(warehouse, tmp_path, capsys):

@@ -1,12 +1,16 @@
 """The streaming jobs give the same tables whatever the order, and however often, rows arrive."""
 
+import json
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tapemill import feeds
 from tapemill.plans.bronze import require_unique_ids, stored_documents
+from tapemill.plans.incremental import upsert_coin_days
+from tapemill.plans.models import update_models
 from tapemill.sources import layout
 from tapemill.sources.dataset import read_table
 from tapemill.sources.landing import Landing, land_responses
@@ -58,6 +62,45 @@ def test_the_ingest_can_keep_running_over_json_lines(spark, warehouse, tmp_path)
     assert_rows(log.select("attempt", "success"), [(2, True)])
 
 
+def one_poll_of_each_feed(number: int, value: int) -> list[dict]:
+    """Responses that end at second ``number`` and give ``value`` for every price and figure."""
+    coin_day = dict.fromkeys(feeds.CRYPTO_KEYS.values(), value)
+    bodies = {
+        "intraday": series({str(clock(0)): entry(value), str(clock(number)): entry(value)}),
+        "crypto": {feeds.CRYPTO_SERIES_KEY: {"2026-03-16": coin_day}},
+        "overview": {"Symbol": "AAA", "EPS": value},
+    }
+    return [
+        response(number, body=json.dumps(body), pos=pos, data_type=kind, finished_at=at(number))
+        for pos, (kind, body) in enumerate(bodies.items())
+    ]
+
+
+def assert_models(warehouse, value: int, bars: int) -> None:
+    summary = warehouse.table(layout.CURRENT_SUMMARY).read()
+    assert_rows(summary.select("open_price", "record_count"), [(value, bars)])
+    assert_rows(warehouse.table(layout.CRYPTO_DAILY).read().select("close_usd"), [(value,)])
+    assert_rows(warehouse.table(layout.COMPANY_PROFILES).read().select("eps"), [(value,)])
+
+
+def test_the_ingest_can_take_revised_and_late_polls_on_to_the_models(warehouse, tmp_path):
+    for number, value, newest, bars in [(2, 20, 20, 2), (3, 30, 30, 3), (1, 10, 30, 4)]:
+        responses = arrow_table("provider_responses", one_poll_of_each_feed(number, value))
+        pq.write_table(responses, tmp_path / f"{number}.parquet")
+        ingest.start_ingest(Landing(str(tmp_path)), warehouse, with_models=True).awaitTermination()
+        assert_models(warehouse, newest, bars)
+
+
+def test_models_catch_up_despite_crashes_and_then_stay_as_they_are(spark, warehouse):
+    responses = frame(spark, "provider_responses", one_poll_of_each_feed(1, 10))
+    ingest.apply_responses(warehouse, responses)
+    assert run_with_crashes(update_models, warehouse) == 4
+    assert_models(warehouse, 10, 2)
+    versions = [warehouse.table(spec).version for spec in layout.ALL_TABLES]
+    update_models(warehouse)
+    assert [warehouse.table(spec).version for spec in layout.ALL_TABLES] == versions
+
+
 def test_summary(spark, warehouse, awkward):
     for batch in scrambled(spark, awkward, "staged_bars"):
         run_with_crashes(partial(prices.apply_bars, copies=batch), warehouse)
@@ -67,7 +110,7 @@ def test_summary(spark, warehouse, awkward):
 
 def test_crypto(spark, warehouse, awkward):
     for batch in scrambled(spark, awkward, "raw_crypto_daily"):
-        prices.apply_crypto(warehouse, batch)
+        upsert_coin_days(warehouse, batch)
     assert_as_stated(warehouse.table(layout.CRYPTO_DAILY).read(), "stream_crypto_upsert", awkward)
 
 
