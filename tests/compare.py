@@ -32,7 +32,12 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     if isinstance(result, pa.Table):
         result = zip(*[column.to_pylist() for column in result.columns])
     rows = [tuple(row) for row in result]
-    floats = {i for row in rows for i, value in enumerate(row) if isinstance(value, float)}
+    return _sorted_like(rows, rows)
+
+
+def _sorted_like(rows: list[tuple], model: list[tuple]) -> list[tuple]:
+    """The rows by their exact columns, and then by those in which ``model`` has doubles."""
+    floats = {i for row in model for i, value in enumerate(row) if isinstance(value, float)}
 
     def sort_key(row: tuple) -> list:
         exact_first = sorted(range(len(row)), key=lambda i: i in floats)
@@ -43,9 +48,11 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
 
 def assert_rows(actual, expected) -> None:
     """Fail unless both hold the same rows in any order, with doubles equal to nine digits."""
-    actual, expected = rows_of(actual), rows_of(expected)
+    sides = rows_of(actual), rows_of(expected)
+    actual, expected = (_sorted_like(rows, sides[0] + sides[1]) for rows in sides)
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
+        is_same = len(got) == len(wanted) and all(map(_same, got, wanted))
+        assert is_same, f"{got!r:.500} != {wanted!r:.500}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 

@@ -27,15 +27,29 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """The session, keeping small shuffles in several partitions as it would large ones."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield spark
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+class Datasets(dict):
+    """Dataset folders by name. Only the two given ones need ``TEST_DATA_DIR``, when asked for."""
+
+    def __missing__(self, name: str) -> str:
+        folders = {"given": "sf0.01", "large": "sf0.1"}
+        return os.path.join(os.environ["TEST_DATA_DIR"], folders[name])
+
+
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
-    """Dataset folders by name: two given ones, one full of edge cases, and one without rows."""
-    return {
-        "given": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "large": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"),
-        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
-        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
-    }
+    """Two given datasets, one full of edge cases, and one without rows."""
+    return Datasets(
+        awkward=write_dataset(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
+        empty=write_dataset(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(params=["given", "awkward", "empty"])
