@@ -1,7 +1,8 @@
-"""Batch encoding with a public tokenizer, which sees each distinct piece of text only once."""
+"""Batch encoding with a public tokenizer, which is spared the pieces of text that recur."""
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tapemill.llm.batches import (
     binary_array,
@@ -21,12 +22,14 @@ from tapemill.llm.batches import (
     ranges,
 )
 
-BATCH_BYTES = 2 * 2**20
+BATCH_BYTES = 3 * 2**20
 MAX_TOKENIZER_BYTES = 64 * 2**20
 
-_REMEMBERED_PIECES = 400_000
-_REMEMBERED_PIECE_BYTES = 40
-_BLANK = byte_class(rb"[ \t\r\n]")
+_REMEMBERED_BYTES = 6 * 2**20
+_PIECES_PER_INPUT = 64
+_INPUTS_PER_CALL = 256
+_BLANK_OR_STOP = byte_class(rb"[ \t\r\n.,]")
+_LETTER = byte_class(rb"[A-Za-z]")
 # The last byte but one in the UTF-8 of any white space beyond ASCII.
 _WIDE_BLANK = byte_class(rb"[\x80\x81\x9a\xa0\xc2]")
 
@@ -57,93 +60,131 @@ def encoder_of(shipped: Broadcast) -> "Encoder":
 class Encoder:
     """Gives the library's own ids, without added special tokens, truncation or padding.
 
-    Byte-level BPE never merges across the point where white space follows anything else, so
-    texts are cut at these safe boundaries and the pieces are encoded apart. No boundary is known
-    to be safe for other tokenizers, which therefore get every text in one piece.
+    Byte-level BPE never merges across the point where white space follows anything else, or where
+    a full stop or comma follows a letter. Texts are cut at these safe boundaries, and the library
+    encodes only the pieces that are not among the frequent ones remembered from earlier batches.
+    No boundary is known to be safe for other tokenizers, which get every text in one piece.
     """
 
     def __init__(self, suffix: str, content: bytes):
-        self._known: dict[bytes, bytes] = {}
         if suffix == ".model":
-            self._library, self._may_cut = SentencePieceProcessor(model_proto=content), False
+            self._library, self._token_bytes = SentencePieceProcessor(model_proto=content), None
         else:
             # Spark already runs one task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._library = Tokenizer.from_buffer(content)
             self._library.no_truncation()
             self._library.no_padding()
-            self._may_cut = _splits_before_blanks(self._library)
+            self._token_bytes = _token_bytes(self._library)
+        # The remembered pieces, their ids in a row, how many each has, and how often it came.
+        self._pieces, self._ids = pa.array([], pa.large_binary()), np.zeros(0, np.uint32)
+        self._sizes = self._uses = np.zeros(0, np.int64)
 
     def lengths(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
         """The number of tokens of each text."""
-        return sum(counts for counts, _, _, _ in self._encoded_runs(texts, batch_bytes))
+        return sum(counts for counts, _ in self._encoded_runs(texts, batch_bytes))
 
     def ids(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts in a row, and how many belong to each text."""
         runs, lengths = [], 0
-        for counts, table, starts, sizes in self._encoded_runs(texts, batch_bytes):
-            runs.append(table[ranges(starts, sizes)])
+        for counts, pieces in self._encoded_runs(texts, batch_bytes):
+            runs.append(self._ids_of(pieces))
             lengths += counts
         return np.concatenate(runs), lengths
 
     def _encoded_runs(self, texts: pa.Array, batch_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per ``batch_bytes`` of pieces: tokens by text, a table of ids, and each piece's range."""
+        """Per ``batch_bytes`` of pieces: the tokens that each text has there, and the pieces."""
         data, text_bounds = flat_bytes(texts)
-        is_cut = _safe_boundaries(data) if self._may_cut else np.zeros(len(data) + 1, bool)
+        is_cut = self._safe_boundaries(data)
         is_cut[text_bounds] = True
         cuts = np.append(np.flatnonzero(is_cut), len(data))
         first_pieces = np.searchsorted(cuts, text_bounds)
         for first, stop in portions(cuts, batch_bytes):
-            pieces = binary_array(data, cuts[first : stop + 1]).dictionary_encode()
-            encoded = self._encode(pieces.dictionary.to_numpy(zero_copy_only=False))
-            sizes = np.fromiter(map(len, encoded), np.int64) // 4
-            which = pieces.indices.to_numpy()
-            before = bounds_of(sizes[which])[first_pieces.clip(first, stop) - first]
-            table = np.frombuffer(b"".join(encoded), np.uint32)
-            yield np.diff(before), table, bounds_of(sizes)[which], sizes[which]
-
-    def _encode(self, pieces: np.ndarray) -> list[bytes]:
-        """The ids of each piece, as the bytes of 32-bit integers."""
-        if len(self._known) > _REMEMBERED_PIECES:
-            self._known.clear()
-        encoded = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._call_library([pieces[i].decode() for i in missing])):
-            encoded[place] = np.array(ids, np.uint32).tobytes()
-            if len(pieces[place]) <= _REMEMBERED_PIECE_BYTES:
-                self._known[pieces[place]] = encoded[place]
-        return encoded
+            pieces = self._look_up(binary_array(data, cuts[first : stop + 1]))
+            before = bounds_of(self._sizes[pieces])[first_pieces.clip(first, stop) - first]
+            yield np.diff(before), pieces
+
+    def _look_up(self, pieces: pa.Array) -> np.ndarray:
+        """The pieces' numbers among the remembered ones, which the new ones join."""
+        if self._pieces.total_values_length > _REMEMBERED_BYTES:
+            self._forget_rare_pieces()
+        known = len(self._pieces)
+        together = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
+        ids, sizes = self._encode(together.dictionary[known:])
+        numbers = together.indices[known:].to_numpy().astype(np.intp)
+        uses = np.bincount(numbers, minlength=known)
+        uses[:known] += self._uses
+        self._pieces, self._uses = together.dictionary, uses
+        self._ids, self._sizes = np.append(self._ids, ids), np.append(self._sizes, sizes)
+        return numbers
+
+    def _forget_rare_pieces(self) -> None:
+        frequent = np.argsort(-self._uses.clip(max=2**15 - 1).astype(np.int16), kind="stable")
+        lengths = np.diff(flat_bytes(self._pieces)[1])[frequent]
+        kept = frequent[np.cumsum(lengths) <= _REMEMBERED_BYTES // 2]
+        self._ids, self._pieces = self._ids_of(kept), self._pieces.take(kept)
+        self._sizes, self._uses = self._sizes[kept], self._uses[kept]
+
+    def _ids_of(self, pieces: np.ndarray) -> np.ndarray:
+        return self._ids[ranges(bounds_of(self._sizes)[pieces], self._sizes[pieces])]
+
+    def _encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces in a row, and how many each has.
+
+        The library is slow on tiny inputs. So pieces are joined where that leaves a safe boundary
+        between them, and their ids are told apart again by the bytes that each token stands for.
+        """
+        data, bounds = flat_bytes(pieces)
+        is_joined = self._safe_boundaries(data)[bounds]
+        is_joined[::_PIECES_PER_INPUT] = False
+        inputs = binary_array(data, bounds[~is_joined]).cast(pa.large_string()).to_pylist()
+        encoded = list(self._call_library(inputs))
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        if self._token_bytes is None:
+            return ids, np.fromiter(map(len, encoded), np.int64)
+        return ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
     def _call_library(self, texts: list[str]) -> Iterator[list[int]]:
-        # The library's result for even a tiny text takes about a kilobyte, hence the short calls.
-        for start in range(0, len(texts), 4096):
-            some = texts[start : start + 4096]
+        for start in range(0, len(texts), _INPUTS_PER_CALL):
+            some = texts[start : start + _INPUTS_PER_CALL]
             if isinstance(self._library, Tokenizer):
                 results = self._library.encode_batch_fast(some, add_special_tokens=False)
                 yield from (result.ids for result in results)
             else:
                 yield from self._library.encode(some, num_threads=1)
 
-
-def _splits_before_blanks(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    return (
+    def _safe_boundaries(self, data: np.ndarray) -> np.ndarray:
+        """Whether the text may be cut before each byte, and after the last."""
+        is_safe = np.zeros(len(data) + 1, bool)
+        if self._token_bytes is not None:
+            places = np.flatnonzero(in_class(data, _BLANK_OR_STOP)[2:]) + 2
+            last = data[places - 1]
+            wide_blank = (last >= 0x80) & in_class(data[places - 2], _WIDE_BLANK)
+            ends_word = (data[places] <= 0x20) & (last > 0x20) & ~wide_blank
+            is_safe[places] = ends_word | in_class(last, _LETTER)
+        return is_safe
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes that each id stands for, if this is plain byte-level BPE with safe boundaries."""
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
+    is_plain = (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and vocabulary.keys() >= set(splitter.alphabet())
         and not any(
-            token.rstrip or any(map(str.isspace, token.content))
-            for token in tokenizer.get_added_tokens_decoder().values()
+            token.lstrip or token.rstrip or token.single_word or set(token.content) & set(" \t\r\n.,")
+            for token in added.values()
         )
     )
-
-
-def _safe_boundaries(data: np.ndarray) -> np.ndarray:
-    """Whether white space begins at each byte, right after what is surely none."""
-    blanks = np.flatnonzero(in_class(data, _BLANK)[2:]) + 2
-    last = data[blanks - 1]
-    maybe_blank = (last <= 0x20) | ((last >= 0x80) & in_class(data[blanks - 2], _WIDE_BLANK))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks[~maybe_blank]] = True
-    return is_cut
+    if not is_plain:
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    sizes[list(added)] = [len(token.content.encode()) for token in added.values()]
+    return sizes

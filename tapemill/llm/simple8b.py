@@ -101,12 +101,18 @@ def _cheapest_selectors(ids: np.ndarray, escape_bits: int) -> np.ndarray:
     options.sort(key=lambda option: (64 + option[1] * escape_bits) / COUNTS[option[0]])
     places = len(ids) - COUNTS[0]
     best = np.full(places, 255, np.uint8)
-    # The running count wraps around, but no word is long enough for its differences to do so.
-    running = np.zeros(len(ids) + 1, np.uint8)
     for selector, (count, width) in enumerate(zip(COUNTS, WIDTHS)):
-        np.cumsum((ids >= max(2**width - 1, 1)).view(np.uint8), dtype=np.uint8, out=running[1:])
-        misfits = running[count : count + places] - running[:places]
+        misfits = _window_sums((ids >= max(2**width - 1, 1)).view(np.uint8), count)[:places]
         for rank, (candidate, escapes) in enumerate(options):
             if candidate == selector:
                 np.minimum(best, (misfits > escapes).view(np.uint8) * 255 | rank, out=best)
     return np.array([selector for selector, _ in options], np.uint8).take(best)
+
+
+def _window_sums(flags: np.ndarray, count: int) -> np.ndarray:
+    """The sum of every ``count`` neighbouring flags. Halving is far quicker than a running sum."""
+    if count == 1:
+        return flags
+    halves = _window_sums(flags, count // 2)
+    sums = halves[: -(count // 2)] + halves[count // 2 :]
+    return sums[:-1] + flags[count - 1 :] if count % 2 else sums
