@@ -84,7 +84,8 @@ class _LineParser(HTMLParser):
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS and self._open[-1][1] is not None:
+        ends_block = tag == "p" or (tag in _BLOCK_TAGS and self._open_tags[tag])
+        if ends_block and self._open[-1][1] is not None:
             self._end_line()
         closed = None
         while self._open_tags[tag] and closed != tag:
