@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.functions.columns import evaluated_once
 from tapemill.llm import spans
 from tapemill.llm.batches import bounds_of, flat_bytes, list_array, ranges
 
@@ -84,7 +85,8 @@ def with_secrets(
         )
 
     runs = [spans.matches(text, _run_of(one.characters, one.window)) for one in alphabets]
-    docs = docs.withColumn("secrets", F.array(*(F.filter(run, is_suspect) for run in runs)))
+    suspects = F.array(*(F.filter(run, is_suspect) for run in runs))
+    docs = docs.withColumn("secrets", evaluated_once(suspects))
     random = [_random_runs(F.col("secrets")[i], alphabet) for i, alphabet in enumerate(alphabets)]
     docs = docs.withColumn("secrets", spans.without_nested(F.concat(*_base_spans(text), *random)))
     return docs.withColumn("redacted", spans.redacted(text, F.col("secrets")))
