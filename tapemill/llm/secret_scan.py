@@ -53,6 +53,7 @@ _ASSIGNMENT = (
 # Random text changes between digits, lower and upper case far more often than words or names do.
 _CHANGE = r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])"
 _MIN_CHANGES_PER_CHARACTER = 0.2
+_ONLY_WORDS = r"^(?:[A-Z]?+[a-z]++|[+/_-])++$"
 _WINDOWS_AT_ONCE = 2**18
 _FIXED_POINT = 2**32
 
@@ -80,7 +81,7 @@ def with_secrets(
         changes = F.regexp_count(match["value"], F.lit(_CHANGE))
         return (
             (changes >= _MIN_CHANGES_PER_CHARACTER * F.length(match["value"]))
-            & ~_matches_any(match["value"], allowed_values)
+            & ~_matches_any(match["value"], [_ONLY_WORDS, *allowed_values])
             & ~_matches_any(match["before"], allowed_contexts)
         )
 
