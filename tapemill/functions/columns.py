@@ -1,7 +1,7 @@
 """Small building blocks for labelling, looking up and masking values."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -39,6 +39,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, however often ``body`` uses it, even inside another lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def mask_access_keys(text: Column | str, any_case: bool = False) -> Column:
     """Hide the value of every ``apikey=`` parameter; error texts quote whole addresses."""
     pattern = ("(?i)" if any_case else "") + r"""apikey=[^&'"\s]*"""

@@ -5,15 +5,29 @@ pass as JSON. Each text is therefore parsed as the first element of a list whose
 a seal, the text's own hash. The seal arrives in second place only after exactly one whole value.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tapemill.functions.columns import let
+
 _SEAL = "_seal"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_TYPES = {"ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
+# Spark reads a bare number with a fraction or an exponent as a double. These patterns find the
+# members' values that this could change, the second by stepping over whole strings, so that
+# replacing its matches by ``QUOTED_NUMBER`` turns just those values into text.
+_LONG_NUMBER = (
+    r"(?=-?[\d.]{15}|-?[\d.]++[eE])-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,}])"
+)
+MAYBE_LONG_NUMBER = rf":\s*+{_LONG_NUMBER}"
+UP_TO_LONG_NUMBER = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+{_LONG_NUMBER}))*+:\s*+)({_LONG_NUMBER})'
+)
+QUOTED_NUMBER = '$1"$2"'
+
 
 def is_json(text: Column) -> Column:
     """Whether the text is one complete JSON value of any type."""
@@ -36,17 +50,34 @@ def parse_members(text: Column, keys: Iterable[str] = (), as_type: str = "varian
 
 
 def parse_series(text: Column, series_key: str, field_keys: Iterable[str] = ()) -> Column:
-    """The top-level object ``series_key`` as a map from entry key to the text of some fields.
+    """The top-level object ``series_key`` as a map from entry key to the text of some fields."""
+    return F.get(parse_all_series(text, [series_key], field_keys), 0)
+
+
+def parse_all_series(text: Column, series_keys: Sequence[str], field_keys: Iterable[str]) -> Column:
+    """An array with one such map per key, or null in its place, from a single parse.
 
     An entry that is no object maps to null. The typed parser gives up on a series with such an
     entry, so those few documents are read again as variants, which takes three times as long.
+    A bare number keeps every digit, like a quoted one.
     """
     fields = ", ".join(f"`{key}`: string" for key in field_keys)
     series_type = f"map<string, struct<{fields}>>"
-    regular = parse_members(text, [series_key], series_type)[series_key]
-    irregular = F.try_variant_get(_parse_in_list(text), f'$[0]["{series_key}"]', series_type)
-    has_series = F.array_contains(F.json_object_keys(text), series_key)
-    return F.coalesce(regular, F.when(has_series, irregular))
+
+    def series(key: str, exact: Column, regular: Column) -> Column:
+        irregular = F.try_variant_get(_parse_in_list(exact), f'$[0]["{key}"]', series_type)
+        may_be_there = exact.contains(key) | exact.contains("\\")
+        return F.coalesce(regular[key], F.when(may_be_there, irregular))
+
+    def all_series(exact: Column) -> Column:
+        parsed = parse_members(exact, series_keys, series_type)
+        return let(
+            parsed, lambda regular: F.array([series(k, exact, regular) for k in series_keys])
+        )
+
+    quoted = F.regexp_replace(text, UP_TO_LONG_NUMBER, QUOTED_NUMBER)
+    exact = F.when(text.rlike(MAYBE_LONG_NUMBER), quoted).otherwise(text)
+    return let(exact, all_series) if fields else all_series(text)
 
 
 def object_keys(text: Column) -> Column:

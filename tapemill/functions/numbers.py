@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 PRICE_TYPE = "decimal(18,4)"
 TICKS_PER_UNIT = 10_000
+# Anything smaller is zero as a price and as a volume.
+VANISHING = 1e-9
 
 # Spark's casts also accept 'NaN', '1.5f', tabs and digits of other scripts, hence the patterns.
-_DECIMAL_TEXT = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+DECIMAL_TEXT = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _DIGITS_AND_POINTS = r"\A[0-9.]++\z"
 
 
 def is_numeric(text: Column) -> Column:
     """Whether the text is a decimal number, allowing a sign, an exponent and outer spaces."""
-    return text.rlike(_DECIMAL_TEXT)
+    return text.rlike(DECIMAL_TEXT)
 
 
 def to_double(text: Column) -> Column:
@@ -56,7 +58,7 @@ def vwap(turnover: Column, volume: Column) -> Column:
 
 def _castable(text: Column) -> Column:
     """Numeric text that is safe to cast: rescaling '1e-99999999' would stall a task."""
-    vanishing = F.abs(text.try_cast("double")) < 1e-9
+    vanishing = F.abs(text.try_cast("double")) < VANISHING
     return F.when(text.rlike(_DIGITS_AND_POINTS), text).when(
         is_numeric(text), F.when(vanishing, "0").otherwise(text)
     )

@@ -9,11 +9,12 @@ DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
 _DATE_TEXT = r"(?!0000)\d{4}-\d\d-\d\d"
+BAR_TIME_TEXT = rf"\A{_DATE_TEXT} \d\d:\d\d:\d\d\z"
 
 
 def parse_bar_time(text: Column) -> Column:
     """A real ``yyyy-MM-dd HH:mm:ss`` time as wall clock, otherwise null."""
-    return F.when(text.rlike(rf"\A{_DATE_TEXT} \d\d:\d\d:\d\d\z"), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(BAR_TIME_TEXT), text.try_cast("timestamp_ntz"))
 
 
 def parse_date(text: Column) -> Column:

@@ -150,20 +150,22 @@ def calendar_gaps(copies: DataFrame) -> DataFrame:
     )
 
 
-def compare_intervals(longer_copies: DataFrame, minute_copies: DataFrame) -> DataFrame:
+def compare_intervals(copies: DataFrame) -> DataFrame:
     """Each longer bar's volume against that of the one-minute bars within its span.
 
-    A span touches at most two clock hours, so the range join is an equi-join on symbol and hour.
+    ``copies`` hold all intervals and are read once. A span touches at most two clock hours, so the
+    range join is an equi-join on symbol and hour.
     """
     key, ts, end = ["symbol", "bar_interval", "ts"], F.col("ts"), F.col("end")
     length = lookup(F.col("bar_interval"), feeds.INTERVAL_MINUTES)
     hours = F.array_distinct(F.array(floor_to_minutes(ts, 60), floor_to_minutes(end, 60)))
+    current = checkpointed(latest_per_key(copies, key).select(*key, "volume"))
     spans = (
-        latest_per_key(longer_copies, key)
+        current.where(length > 1)
         .withColumn("end", F.timestamp_add("MINUTE", length, ts))
         .select(*key, "volume", "end", F.explode(hours).alias("hour"))
     )
-    minutes = latest_per_key(minute_copies, BAR).select(
+    minutes = current.where(length == 1).select(
         F.col("symbol").alias("minute_symbol"),
         floor_to_minutes(ts, 60).alias("minute_hour"),
         ts.alias("minute_ts"),

@@ -98,12 +98,11 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's 5 to 60-minute volumes against its one-minute bars of the same span."""
     documents = read_for_parsing(spark, data_dir, "raw_intraday")
-    longer = intraday.stage_intervals(documents, feeds.LONGER_INTERVALS)
-    return bars.compare_intervals(longer, intraday.stage_bars(documents))
+    return bars.compare_intervals(intraday.stage_intervals(documents))
 
 
 def poll_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans that no poll of a symbol reached, so that their bars were never fetched."""
+    """The trading time that no poll of a symbol reached, so that its bars were never fetched."""
     return polls.coverage_gaps(read_for_parsing(spark, data_dir, "raw_intraday"))
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill import feeds
-from tapemill.functions.columns import any_of, evaluated_once, lookup
-from tapemill.functions.documents import parse_series
+from tapemill.functions.columns import any_of, evaluated_once
+from tapemill.functions.documents import parse_all_series
 from tapemill.functions.numbers import is_numeric, to_price, to_volume
 from tapemill.functions.times import parse_bar_time
 from tapemill.operators.constraints import require_none
@@ -38,19 +38,15 @@ def stage_bars(
 def stage_intervals(
     documents: DataFrame, intervals: Iterable[str] = tuple(feeds.INTERVAL_MINUTES)
 ) -> DataFrame:
-    """The bars of several intervals from one scan, labelled with their ``bar_interval``."""
-    text, interval = F.col("raw_data"), F.col("bar_interval")
-    by_key = {feeds.intraday_series_key(name): name for name in intervals}
-    series = [
-        F.when(interval == name, parse_series(text, key, feeds.BAR_KEYS.values()))
-        for key, name in by_key.items()
-    ]
+    """The bars of several intervals from one parse, labelled with their ``bar_interval``."""
+    names = list(intervals)
+    keys = [feeds.intraday_series_key(name) for name in names]
+    series = parse_all_series(F.col("raw_data"), keys, feeds.BAR_KEYS.values())
+    by_interval = F.explode(F.map_from_arrays(F.lit(names), series))
     entries = (
         documents.withColumnRenamed("id", "raw_id")
-        .withColumn("series_key", F.explode(F.array_distinct(F.json_object_keys(text))))
-        .withColumn("bar_interval", lookup(F.col("series_key"), by_key))
-        .where(interval.isNotNull())
-        .select("*", F.explode(F.coalesce(*series)).alias("entry_key", "fields"))
+        .select("*", by_interval.alias("bar_interval", "series"))
+        .select("*", F.explode("series").alias("entry_key", "fields"))
     )
     return _typed(_with_time(entries), "bar_interval")
 
@@ -60,16 +56,26 @@ def staging_faults(documents: DataFrame, interval: str = feeds.DEFAULT_INTERVAL)
 
     Missing and null fields are not faults.
     """
+    return faults_of(checked_entries(documents, interval))
+
+
+def checked_entries(documents: DataFrame, interval: str = feeds.DEFAULT_INTERVAL) -> DataFrame:
+    """Every entry typed as far as it can be, with its ``faults``, for a job that needs both."""
+    values = _values()
     checks = [_check("ts", F.col("entry_key"), F.col("ts"), F.lit("bad_time"))]
-    for name, value in _values().items():
-        text = F.col("fields")[feeds.BAR_KEYS[name]]
+    for name, key in feeds.BAR_KEYS.items():
+        text = F.col("fields")[key]
         reason = F.when(is_numeric(text), "too_large").otherwise("not_numeric")
-        checks.append(_check(feeds.BAR_KEYS[name], text, value, reason))
-    return (
-        bar_entries(documents, interval)
-        .where(any_of(fault.isNotNull() for fault in checks))
-        .select("raw_id", "symbol", "entry_key", F.inline(F.array_compact(F.array(*checks))))
-    )
+        checks.append(_check(key, text, F.col(name), reason))
+    faults = F.when(any_of(map(F.isnull, ["ts", *values])), F.array(*checks)).alias("faults")
+    typed = bar_entries(documents, interval).withColumns(values)
+    return typed.select("raw_id", "symbol", "ts", *values, "ingested_at", "entry_key", faults)
+
+
+def faults_of(entries: DataFrame) -> DataFrame:
+    """One row per fault of the ``checked_entries``."""
+    faults = entries.select("raw_id", "symbol", "entry_key", F.inline("faults"))
+    return faults.where("reason IS NOT NULL")
 
 
 def _check(field_name: str, text: Column, typed: Column, reason: Column) -> Column:

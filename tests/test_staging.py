@@ -1,12 +1,15 @@
 """Flattening and typing documents, and setting their faults aside."""
 
+import re
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
-from tapemill.feeds import CRYPTO_KEYS, CRYPTO_QUOTE_KEYS, CRYPTO_SERIES_KEY
+from tapemill.feeds import BAR_KEYS, CRYPTO_KEYS, CRYPTO_QUOTE_KEYS, CRYPTO_SERIES_KEY
 from tapemill.operators.constraints import DataQualityError
 from tapemill.staging import crypto, intraday, overview
+from tapemill.staging.view import staged_bars_query
 from tests.compare import assert_rows
 from tests.rows import OPENING, START, document, entry, frame, price, series
 
@@ -35,6 +38,24 @@ def test_faults_are_listed_with_their_text_and_fail_strict_staging(spark):
         intraday.stage_bars(documents, strict=True)
 
 
+def test_bare_numbers_keep_every_digit_in_regular_and_irregular_documents(spark):
+    numbers = ["12345678901234.5678", "99999999999999.9999", "1e400", "1.00004999999999999999E0"]
+    fields = zip(BAR_KEYS.values(), [*numbers, "9007199254740993.0"])
+    bare = "{" + ", ".join(f'"{key}": {number}' for key, number in fields) + "}"
+    texts = [
+        f'{{"note": "a\\": 1e5, b", "Time Series (1min)": {{{other}"{OPENING}": {form}}}}}'
+        for form in (bare, re.sub(r": ([^,}]+)", r': "\1"', bare))
+        for other in ("", '"2026-03-16 04:00:00": "halted", ')
+    ]
+    documents = frame(spark, "raw_intraday", [document(n, text) for n, text in enumerate(texts)])
+    documents.createOrReplaceTempView("long_numbers")
+    values = (*map(Decimal, numbers[:2]), None, 1, 9007199254740993)
+    for bars in (intraday.stage_bars(documents), spark.sql(staged_bars_query("long_numbers"))):
+        assert_rows(bars.where("volume IS NOT NULL").select(*BAR_KEYS), [values] * 4)
+    faults = intraday.staging_faults(documents).select("reason", "offending_text")
+    assert_rows(faults, [("too_large", "1e400")] * 4)
+
+
 def test_missing_values_pass_strict_staging(spark):
     documents = frame(spark, "raw_intraday", [document(1, series({str(OPENING): "halted"}))])
     bars = intraday.stage_bars(documents, strict=True)
