@@ -1,27 +1,41 @@
 """Stock splits inferred from daily closes, since the provider's prices are not adjusted."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.analytics.returns import day_by_day
 from tapemill.functions.numbers import price_ratio
 
+# New shares per old share in the splits and reverse splits that companies usually declare.
+SPLIT_RATIOS = (3 / 2, 2, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 50)
+REVERSE_RATIOS = tuple(1 / ratio for ratio in SPLIT_RATIOS if ratio >= 2)
+
 
-def adjust_for_splits(closes: DataFrame, tolerance: float = 0.1) -> DataFrame:
+def adjust_for_splits(
+    closes: DataFrame,
+    ratios: Sequence[float] = SPLIT_RATIOS + REVERSE_RATIOS,
+    tolerance: float = 0.04,
+) -> DataFrame:
     """Add the ``split_ratio`` of days that look like a split, and each day's ``adjusted_close``.
 
-    A split of n for 1, or 1 for n, moves the close by that ratio to within the tolerance. Unlike
-    a bad tick it lasts: the move must also show, within twice the tolerance, from two closes
-    before to the close after. Adjusted closes are in terms of the symbol's latest shares.
+    A split divides the close by one of the ``ratios``, to within the tolerance. Unlike a bad tick
+    it lasts: the move must also show, within three times the tolerance, from two closes before to
+    the close after. On a symbol's second and latest day one of those is missing, so the split is
+    ``unconfirmed``. Adjusted closes are in terms of the symbol's latest shares.
     """
     close = F.col("close_price")
-    fall = price_ratio(F.lag(close).over(day_by_day()), close)
-    lasting = price_ratio(F.lag(close, 2).over(day_by_day()), F.lead(close).over(day_by_day()))
-    ratio = F.expr("IF(fall >= 1, round(fall), 1 / round(1 / fall))")
-    is_split = (
-        (ratio != 1)
-        & (F.abs(F.col("fall") / ratio - 1) <= tolerance)
-        & (F.abs(F.col("lasting") / ratio - 1) <= 2 * tolerance)
+    before, earlier, after = (F.lag(close, days).over(day_by_day()) for days in (1, 2, -1))
+    moves = {
+        "fall": price_ratio(before, close),
+        "lasting": price_ratio(F.coalesce(earlier, before), F.coalesce(after, close)),
+        "at_edge": earlier.isNull() | after.isNull(),
+    }
+    fitting = F.filter(
+        F.lit(list(map(float, ratios))),
+        lambda ratio: (F.abs(F.col("fall") / ratio - 1) <= tolerance)
+        & (F.abs(F.col("lasting") / ratio - 1) <= 3 * tolerance),
     )
     later_days = (
         Window.partitionBy("symbol")
@@ -30,7 +44,9 @@ def adjust_for_splits(closes: DataFrame, tolerance: float = 0.1) -> DataFrame:
     )
     later_splits = F.coalesce(F.product("split_ratio").over(later_days), F.lit(1.0))
     return (
-        closes.withColumns({"fall": fall, "lasting": lasting})
-        .select(*closes.columns, F.when(is_split, ratio).alias("split_ratio"))
+        closes.withColumns(moves)
+        .withColumn("split_ratio", F.get(fitting, 0))
         .withColumn("adjusted_close", close / later_splits)
+        .withColumn("unconfirmed", F.col("split_ratio").isNotNull() & F.col("at_edge"))
+        .drop(*moves)
     )

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill import feeds
 from tapemill.functions.columns import first_label
 from tapemill.functions.times import (
     DAY,
@@ -17,7 +16,7 @@ from tapemill.functions.times import (
     utc_date,
     whole_seconds_between,
 )
-from tapemill.ingest.attempts import ATTEMPT, CALL, classify
+from tapemill.ingest.attempts import CALL
 from tapemill.monitoring.log import distinct_calls, timed_loads
 from tapemill.operators.ordered import trailing_totals
 from tapemill.operators.quantiles import approximate_percentiles
@@ -25,6 +24,7 @@ from tapemill.operators.ranking import top_per_key
 
 FRESH_SECONDS = 5 * MINUTE
 STALE_SECONDS = 15 * MINUTE
+RECENT_RESULTS = 100
 
 
 def last_success(log: DataFrame) -> DataFrame:
@@ -55,15 +55,21 @@ def freshness(
 ) -> DataFrame:
     """Each symbol's time since its last load, as green, yellow or red; red if never loaded."""
     loaded_at = F.when(F.col("records_loaded") > 0, F.col("ingested_at"))
-    age = F.col("stale_seconds")
+    known = log.where(F.col("ingested_at") <= as_of)
+    symbols = known.groupBy("symbol").agg(F.max(loaded_at).alias("last_loaded_at"))
+    return with_freshness(symbols, as_of, fresh_seconds, stale_seconds)
+
+
+def with_freshness(
+    symbols: DataFrame,
+    as_of: datetime,
+    fresh_seconds: int = FRESH_SECONDS,
+    stale_seconds: int = STALE_SECONDS,
+) -> DataFrame:
+    """Add ``stale_seconds`` since each symbol's ``last_loaded_at``, and its ``freshness``."""
+    age = whole_seconds_between("last_loaded_at", F.lit(as_of))
     colours = {"green": age < fresh_seconds, "yellow": age < stale_seconds}
-    return (
-        log.where(F.col("ingested_at") <= as_of)
-        .groupBy("symbol")
-        .agg(F.max(loaded_at).alias("last_loaded_at"))
-        .withColumn("stale_seconds", whole_seconds_between("last_loaded_at", F.lit(as_of)))
-        .withColumn("freshness", first_label(colours, otherwise="red"))
-    )
+    return symbols.withColumns({"stale_seconds": age, "freshness": first_label(colours, "red")})
 
 
 def outcome_counts() -> list[Column]:
@@ -116,7 +122,7 @@ def latency_percentiles(log: DataFrame) -> DataFrame:
     return approximate_percentiles(loads, keys, "latency_seconds", (50, 95, 99), calls)
 
 
-def newest_results(log: DataFrame, n: int = 100) -> DataFrame:
+def newest_results(log: DataFrame, n: int = RECENT_RESULTS) -> DataFrame:
     """The ``n`` newest results, numbered by ``recency``.
 
     They lie within the last ``n`` minutes that have a result, so only those are de-duplicated.
@@ -129,21 +135,3 @@ def newest_results(log: DataFrame, n: int = 100) -> DataFrame:
     recent = distinct_calls(log.where(F.col("ingested_at") >= since), *shown)
     newest = recent.orderBy(order).limit(n)
     return top_per_key(newest, [], order, n, "recency").select("recency", *CALL, *shown)
-
-
-def budget_use(responses: DataFrame, calls_per_minute: int = feeds.CALLS_PER_MINUTE) -> DataFrame:
-    """Per UTC hour, how hard the fetcher pressed on its call budget, and the throttles it met.
-
-    An attempt is over budget if more than ``calls_per_minute`` began in the 60 seconds up to it.
-    """
-    attempts = classify(responses).select(*ATTEMPT, "requested_at", "outcome").distinct()
-    paced = trailing_totals(attempts, [], "requested_at", MINUTE, {"in_last_minute": F.lit(1)})
-    over, throttled = F.col("in_last_minute") > calls_per_minute, F.col("outcome") == "throttled"
-    hour = F.timestamp_seconds(time_slot("requested_at", HOUR) * HOUR)
-    return paced.groupBy(hour.alias("hour_start")).agg(
-        F.count("*").alias("attempts"),
-        F.max("in_last_minute").alias("peak_per_minute"),
-        F.count_if(over).alias("over_budget"),
-        F.count_if(throttled).alias("throttled"),
-        F.count_if(over & throttled).alias("throttled_over_budget"),
-    )

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.monitoring import incidents, panels
+from tapemill.monitoring import budget, incidents, panels
 from tapemill.sources.dataset import read_table
 
 AS_OF = datetime(2026, 3, 17, 20, tzinfo=UTC)
@@ -46,8 +46,9 @@ def recent_ingestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_budget_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attempts per hour against the budget of five calls a minute, with the throttles they met."""
-    return panels.budget_use(read_table(spark, data_dir, "provider_responses"))
+    """Each fetcher's attempts per hour against its call budget, with the throttles they met."""
+    responses = read_table(spark, data_dir, "provider_responses")
+    return budget.budget_use(responses, read_table(spark, data_dir, "request_fetchers"))
 
 
 def failed_ingestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,22 +4,28 @@ A poll returns only a symbol's latest bars, and calls are rationed. Polling too
 loses bars for good, while polling too often spends calls on bars that are known already.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapemill.functions.times import utc_date
+from tapemill.functions.times import HOUR, MINUTE, minute_of_day, utc_date
 from tapemill.operators.ranking import first_per_key
 from tapemill.staging.intraday import bar_entries, stage_intervals
 
+# Bars are traded from 04:00 up to 20:00 wall clock, on weekdays other than holidays.
+SESSION_START = 4 * HOUR
+SESSION_SECONDS = 16 * HOUR
 
-def coverage_gaps(documents: DataFrame) -> DataFrame:
-    """Each symbol's spans of wall clock that lie between its documents and inside none.
+
+def coverage_gaps(documents: DataFrame, holidays: Collection[date] = ()) -> DataFrame:
+    """Each symbol's spans between its documents, with the ``gap_minutes`` of trading in them.
 
     A document covers the time from the start of its first one-minute bar to the end of its last.
     A minute without a bar in that time had no trades; about a minute in a gap, nothing is known.
-    Spans are joined day by day first, so that few rows of a symbol are left to join across days.
+    A span in which the market was closed throughout is no gap. Spans are joined day by day first,
+    so that few rows of a symbol are left to join across days.
     """
     spans = (
         bar_entries(documents, with_fields=False)
@@ -31,14 +37,28 @@ def coverage_gaps(documents: DataFrame) -> DataFrame:
     )
     daily = _joined(spans.withColumn("date", F.col("start").cast("date")), ["symbol", "date"])
     next_start = F.lead("start").over(Window.partitionBy("symbol").orderBy("start"))
+    start, end = (_trading_clock(F.col(name), holidays) for name in ("gap_start", "gap_end"))
     return (
         _joined(daily, ["symbol"])
         .select("symbol", F.col("end").alias("gap_start"), next_start.alias("gap_end"))
         .where("gap_end IS NOT NULL")
-        .withColumn("gap_minutes", F.expr("(gap_end - gap_start) div INTERVAL 1 MINUTE"))
+        .withColumn("gap_minutes", F.floor((end - start) / MINUTE))
+        .where("gap_minutes > 0")
     )
 
 
+def _trading_clock(wall_clock: Column, holidays: Collection[date]) -> Column:
+    """The seconds of trading between a fixed Monday and a wall-clock time."""
+    day = wall_clock.cast("date")
+    closed = F.lit(sorted({one for one in holidays if one.weekday() < 5})).cast("array<date>")
+    weeks, weekday = F.floor(F.date_diff(day, F.lit(date(2001, 1, 1))) / 7), F.weekday(day)
+    days = 5 * weeks + F.least(weekday, F.lit(5)) - F.size(F.filter(closed, lambda one: one < day))
+    elapsed = minute_of_day(wall_clock) * MINUTE + F.second(wall_clock) - SESSION_START
+    today = F.least(F.greatest(elapsed, F.lit(0)), F.lit(SESSION_SECONDS))
+    is_open = (weekday < 5) & ~F.array_contains(closed, day)
+    return days * SESSION_SECONDS + F.when(is_open, today).otherwise(0)
+
+
 def _joined(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join each key's spans that overlap or touch."""
     in_order = Window.partitionBy(*keys).orderBy("start")

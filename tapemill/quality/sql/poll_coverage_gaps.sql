@@ -5,6 +5,13 @@ WITH spans AS (
     SELECT own.symbol, own.ends AS gap_start, min(later.starts) AS gap_end
     FROM spans own JOIN spans later ON later.symbol = own.symbol AND later.ends > own.ends
     GROUP BY ALL
+), sessions AS (
+    SELECT symbol, gap_start, gap_end, date_sub(
+        'second', greatest(gap_start, day + INTERVAL 4 HOUR), least(gap_end, day + INTERVAL 20 HOUR)
+    ) AS seconds
+    FROM gaps, unnest(generate_series(gap_start::DATE, gap_end::DATE, INTERVAL 1 DAY)) d(day)
+    WHERE isodow(day) <= 5
 )
-SELECT *, date_sub('minute', gap_start, gap_end) AS gap_minutes
-FROM gaps WHERE gap_end > gap_start
+SELECT symbol, gap_start, gap_end, (sum(seconds) // 60)::BIGINT AS gap_minutes
+FROM sessions WHERE seconds > 0
+GROUP BY ALL HAVING gap_minutes > 0

@@ -9,6 +9,9 @@ INGEST_REQUESTS = """
     bar_interval string, submitted_at timestamp
 """
 
+# A request too long for one row lands as one row per symbol, with these columns for its list.
+LANDED_REQUESTS = f"{INGEST_REQUESTS}, pos int, symbol string"
+
 PROVIDER_RESPONSES = """
     request_id bigint, pos int, attempt int, symbol string, data_type string,
     bar_interval string, market string, http_status int, body string, error_text string,
@@ -37,6 +40,8 @@ HEALTH_PROBES = """
     warehouse_connected boolean
 """
 
+REQUEST_FETCHERS = "request_id bigint, fetcher_id bigint"
+
 BY_TABLE = {
     "ingest_requests": INGEST_REQUESTS,
     "provider_responses": PROVIDER_RESPONSES,
@@ -46,4 +51,5 @@ BY_TABLE = {
     "staged_bars": STAGED_BARS,
     "ingestion_log": INGESTION_LOG,
     "health_probes": HEALTH_PROBES,
+    "request_fetchers": REQUEST_FETCHERS,
 }

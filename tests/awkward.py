@@ -57,6 +57,10 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "staged_bars": _with_repeats(rng, _bars(rng)),
         "ingestion_log": _with_repeats(rng, _log(rng)),
         "health_probes": _probes(rng),
+        "request_fetchers": [
+            {"request_id": request_id, "fetcher_id": rng.choice([None, 1, 1, 1, rng.randrange(40)])}
+            for request_id in range(120)
+        ],
     }
 
 

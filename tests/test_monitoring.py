@@ -1,8 +1,8 @@
 """Monitoring reports at their boundaries."""
 
-from tapemill.monitoring import incidents, panels
+from tapemill.monitoring import budget, incidents, panels
 from tests.compare import assert_rows
-from tests.rows import START, at, frame, probe, result
+from tests.rows import START, at, frame, probe, response, result
 
 
 def test_freshness_changes_colour_at_five_and_fifteen_minutes(spark):
@@ -48,3 +48,27 @@ def test_a_slot_without_probes_ends_an_outage_and_half_is_no_majority(spark):
         ("provider", at(900), at(1200), 1, 0, 0, 0),
     ]
     assert_rows(outages, expected)
+
+
+def test_a_fetcher_may_spend_a_burst_and_then_one_call_every_twelve_seconds(spark, monkeypatch):
+    monkeypatch.setattr(budget, "CALLS_PER_BLOCK", 4)
+    starts = {
+        1: [12 * call for call in range(50)],
+        2: [0] * 5 + [12 * call for call in range(1, 20)],
+        3: [0, *[900] * 6],
+        4: [10 * call for call in range(27)],
+        None: [0] * 9,
+    }
+    responses = [
+        response(number, pos=pos, requested_at=at(second))
+        for number, seconds in enumerate(starts.values())
+        for pos, second in enumerate(seconds)
+    ]
+    fetchers = [{"request_id": number, "fetcher_id": own} for number, own in enumerate(starts)]
+    audit = budget.budget_use(
+        frame(
+            spark, "provider_responses", responses * 2
+        ), frame(spark, "request_fetchers", fetchers)
+    )
+    expected = [(1, 50, 1, 0), (2, 24, 5, 0), (3, 7, 6, 1), (4, 27, 32 / 6, 2), (None, 9, None, 0)]
+    assert_rows(audit.select("fetcher_id", "attempts", "peak_used", "over_budget"), expected)

@@ -1,6 +1,6 @@
 """What polls miss and what they repeat, on cases worked out by hand."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from tapemill.quality import polls
 from tests.compare import assert_rows
@@ -19,10 +19,18 @@ def test_a_gap_lies_between_documents_and_not_inside_or_where_they_touch(spark):
     assert_rows(gaps, [("AAA", clock(32), clock(33), 1)])
 
 
-def test_a_gap_is_measured_on_the_wall_clock_across_a_change_to_summer_time(spark):
-    rows = [poll(1, [datetime(2026, 3, 7, 11, 59)]), poll(2, [datetime(2026, 3, 8, 12)])]
-    gaps = polls.coverage_gaps(frame(spark, "raw_intraday", rows))
-    assert_rows(gaps.select("gap_minutes"), [(24 * 60,)])
+def test_a_gap_counts_only_trading_time_even_across_a_change_to_summer_time(spark):
+    ends = {
+        "weekend": (datetime(2026, 3, 6, 19, 59), datetime(2026, 3, 9, 4)),
+        "night": (datetime(2026, 3, 9, 19, 59), datetime(2026, 3, 10, 4)),
+        "noon to noon": (datetime(2026, 3, 6, 11, 59), datetime(2026, 3, 9, 12)),
+        "over a holiday": (datetime(2026, 4, 2, 19, 58), datetime(2026, 4, 6, 4, 1)),
+    }
+    rows = [poll(n, [end], symbol=symbol) for symbol in ends for n, end in enumerate(ends[symbol])]
+    gaps = polls.coverage_gaps(frame(spark, "raw_intraday", rows), holidays=[date(2026, 4, 3)])
+    assert_rows(
+        gaps.select("symbol", "gap_minutes"), [("noon to noon", 960), ("over a holiday", 2)]
+    )
 
 
 def test_only_the_first_poll_to_bring_a_bar_is_fruitful(spark):
