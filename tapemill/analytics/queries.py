@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.analytics import coverage, crypto, fundamentals, intraday, peers, returns, splits
+from tapemill.analytics.backtest import backtest
 from tapemill.marts.bars import current_bars
 from tapemill.sources import layout
 from tapemill.sources.dataset import read_for_parsing, read_table
@@ -53,6 +54,11 @@ def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return intraday.smoothed(_bars(spark, data_dir))
 
 
+def backtest_trend_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How three moving-average trend rules would have done on each symbol, against holding it."""
+    return backtest(_bars(spark, data_dir))
+
+
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's five most closely correlated peers within its industry."""
     return peers.industry_peers(_returns(spark, data_dir), _profiles(spark, data_dir))

@@ -1,9 +1,14 @@
 """Summaries, checks and analytics of bars on cases worked out by hand."""
 
 from datetime import date
+from itertools import groupby, product
+from math import prod
+from random import Random
+from statistics import mean
 
 import pytest
 
+from tapemill.analytics.backtest import backtest
 from tapemill.analytics.returns import daily_closes
 from tapemill.analytics.splits import adjust_for_splits
 from tapemill.marts import bars, grid, summary
@@ -103,6 +108,45 @@ def test_splits_are_adjusted_and_bad_ticks_are_not(spark):
     assert [row[4] for row in adjusted] == [200, 204, 204, 208, 2080, 208, 212, 212, 210]
 
 
+def test_a_crash_is_no_split_and_splits_at_the_edges_are_unconfirmed(spark):
+    closes = {
+        "crash": [100, 100, 13.5, 13.5],
+        "3 for 2": [90, 90, 60, 60],
+        "second day": [100, 50, 50, 50],
+        "latest day": [10, 10, 10, 100],
+    }
+    rows = [
+        bar(clock(0, days=day), close, symbol=symbol)
+        for symbol in closes
+        for day, close in enumerate(closes[symbol])
+    ]
+    adjusted = adjust_for_splits(daily_closes(frame(spark, "staged_bars", rows)))
+    splits = adjusted.dropna().select("symbol", "split_ratio", "unconfirmed")
+    assert_rows(
+        splits, [("3 for 2", 1.5, False), ("second day", 2, True), ("latest day", 0.1, True)]
+    )
+
+
+@pytest.mark.parametrize("bars_per_block", [2, 7, 1000])
+def test_trades_are_the_same_however_the_history_is_cut(spark, bars_per_block):
+    rng, rules, expected = Random(5), [(1, 2), (3, 8)], []
+    histories = {str(size): [rng.randint(1, 4) for _ in range(size)] for size in range(1, 60, 3)}
+    for (symbol, closes), (fast, slow) in product(histories.items(), rules):
+        pasts = [closes[: place + 1] for place in range(len(closes))]
+        signals = [len(past) >= slow and mean(past[-fast:]) > mean(past[-slow:]) for past in pasts]
+        stretches = groupby(zip(signals, [*closes[1:], closes[-1]]), key=lambda step: step[0])
+        trades = [[close for _, close in steps] for signal, steps in stretches if signal]
+        ratios = [trade[-1] / trade[0] for trade in trades]
+        figures = len(ratios), sum(ratio > 1 for ratio in ratios), prod(ratios, start=1.0)
+        expected.append((symbol, fast, slow, *figures, closes[-1] / closes[0]))
+    rows = [
+        bar(clock(400 * place), close, symbol=symbol)
+        for symbol, closes in histories.items()
+        for place, close in enumerate([*closes, 0, None])
+    ]
+    assert_rows(backtest(current(spark, rows), rules, bars_per_block), expected)
+
+
 def test_repeated_bronze_ids_are_reported_per_table(spark, tmp_path):
     intraday = [document(1, {}), document(1, {}), document(1, []), document(2, {})]
     data_dir = write_dataset(tmp_path, raw_intraday=intraday, raw_overview=[document(2, {})])
