@@ -7,10 +7,21 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapemill import registry, schemas
 from tapemill.monitoring import panels
-from tapemill.plans import archive, bronze, incremental, ingest, models, profiles, schedule
+from tapemill.plans import (
+    archive,
+    bronze,
+    dashboard,
+    incremental,
+    ingest,
+    models,
+    profiles,
+    recovery,
+    schedule,
+)
 from tapemill.session import build_session
 from tapemill.sources import layout
 from tapemill.sources.dataset import read_bronze
@@ -66,33 +77,33 @@ def _publish(args: Namespace) -> None:
     """Point the catalog at the current rows of every table that has been written."""
     warehouse = _warehouse(args)
     warehouse.publish(*[spec for spec in layout.ALL_TABLES if warehouse.table(spec).version.number])
+    models.publish_staging_view(warehouse)
 
 
 def _sql(args: Namespace) -> None:
     """Publish the warehouse's tables and run a SQL statement on them."""
     _publish(args)
-    models.publish_staging_view(_warehouse(args).table(layout.RAW_INTRADAY).read())
     _deliver(_session().sql(args.statement), args)
 
 
 def _import_bronze(args: Namespace) -> None:
-    """Start the bronze tables with a dataset's documents."""
+    """Add a dataset's documents to the bronze tables."""
     warehouse = _warehouse(args)
     bronze.import_documents(warehouse, read_bronze(warehouse.spark, args.data))
 
 
 def _ingest(args: Namespace) -> None:
-    """Ingest landed requests and responses into bronze and the log."""
+    """Ingest newly landed requests and responses into bronze and the log."""
     ingest.ingest_requests(*_landed(args, args.requests, args.responses), _warehouse(args))
 
 
 def _load(args: Namespace) -> None:
-    """Load landed responses, without their requests, into bronze and the log."""
+    """Load newly landed responses, without their requests, into bronze and the log."""
     ingest.load_responses(*_landed(args, args.responses), _warehouse(args))
 
 
 def _schedule(args: Namespace) -> None:
-    """Carry out the scheduled runs that are not finished yet."""
+    """Carry out the scheduled runs that have newly landed input."""
     inputs = _landed(args, args.requests, args.responses, args.probes)
     schedule.carry_out_runs(*inputs, _warehouse(args))
 
@@ -100,7 +111,20 @@ def _schedule(args: Namespace) -> None:
 def _recover(args: Namespace) -> None:
     """Write requests, as JSON lines, for the symbols with open failures."""
     log = _warehouse(args).table(layout.INGESTION_LOG).read()
-    ingest.request_recovery(log, args.output, datetime.now(UTC))
+    recovery.request_recovery(log, args.output, datetime.now(UTC))
+
+
+def _recover_tasks(args: Namespace) -> None:
+    """Write requests, as JSON lines, for the failing symbols of failed tasks."""
+    inputs = _landed(args, args.requests, args.responses, args.probes)
+    recovery.recover_tasks(*inputs, _warehouse(args), args.output, datetime.now(UTC))
+
+
+def _build_cross_asset(args: Namespace) -> None:
+    """Rebuild the daily table of equities and coins from bronze."""
+    warehouse = _warehouse(args)
+    documents = [warehouse.table(spec).read() for spec in layout.BRONZE.values()]
+    models.build_cross_asset(warehouse, *documents)
 
 
 def _build_models(args: Namespace) -> None:
@@ -120,10 +144,12 @@ def _update_summary(args: Namespace) -> None:
 
 def _refresh_summary(args: Namespace) -> None:
     """Recompute the summary's days that newly staged bars touch."""
-    warehouse = _warehouse(args)
-    copies = Landing(args.bars, args.format).read(warehouse.spark, schemas.STAGED_BARS)
-    lookback = timedelta(hours=args.lookback_hours)
-    incremental.refresh_summary(warehouse.table(layout.REFRESHED_SUMMARY), copies, lookback)
+    incremental.refresh_summary(*_landed(args, args.bars), _warehouse(args))
+
+
+def _refresh_dashboard(args: Namespace) -> None:
+    """Bring the stored health history and panels up to date with the log."""
+    dashboard.refresh_dashboard(_warehouse(args))
 
 
 def _update_profiles(args: Namespace) -> None:
@@ -148,6 +174,9 @@ def _health(args: Namespace) -> None:
     panels.freshness(log, args.as_of).orderBy("last_loaded_at", "symbol").show(truncate=False)
     latencies = panels.latency_percentiles(log).orderBy("ingest_date", "data_type", ascending=False)
     latencies.show(truncate=False)
+    ended, hour = F.col("ingested_at"), timedelta(hours=1)
+    rolling = panels.rolling_latency(log.where(ended.between(args.as_of - 2 * hour, args.as_of)))
+    rolling.where(ended >= args.as_of - hour).orderBy(ended.desc()).show(truncate=False)
     panels.newest_results(log).show(truncate=False)
 
 
@@ -176,7 +205,7 @@ def _stream(args: Namespace) -> None:
     if start is breakouts.start_breakouts:
         options["ranges"] = breakouts.known_ranges(warehouse.table(layout.RAW_OVERVIEW).read())
     if start is prices.start_distinct_bars:
-        options |= {"horizon": args.horizon, "thin_copies": args.thin_copies}
+        options["horizon"] = timedelta(days=args.horizon_days)
     landings = [Landing(path, args.format, args.files_per_batch) for path in args.landing]
     start(*landings, **options).awaitTermination()
 
@@ -221,15 +250,18 @@ def _add_jobs(add: Callable[..., ArgumentParser]) -> None:
     add("import-bronze", _import_bronze, "data", "warehouse")
     add("ingest", _ingest, "requests", "responses", "warehouse", any_format=True)
     add("load", _load, "responses", "warehouse", any_format=True)
-    add("run-schedule", _schedule, "requests", "responses", "probes", "warehouse", any_format=True)
+    run_paths = "requests", "responses", "probes", "warehouse"
+    add("run-schedule", _schedule, *run_paths, any_format=True)
+    add("recover-tasks", _recover_tasks, *run_paths, "output", any_format=True)
     add("recover", _recover, "warehouse", "output")
     build = add("build-models", _build_models, "warehouse")
     build.add_argument("--strict", action="store_true", help="fail on any unreadable value")
     build.add_argument("--store-staging", action="store_true", help="also store the staged bars")
+    add("build-cross-asset", _build_cross_asset, "warehouse")
     add("update-models", _update_models, "warehouse")
     add("update-summary", _update_summary, "responses", "warehouse")
-    refresh = add("refresh-summary", _refresh_summary, "bars", "warehouse", any_format=True)
-    refresh.add_argument("--lookback-hours", type=float, default=0, help="longest delay in staging")
+    add("refresh-summary", _refresh_summary, "bars", "warehouse", any_format=True)
+    add("refresh-dashboard", _refresh_dashboard, "warehouse")
     add("update-profiles", _update_profiles, "warehouse")
     add("archive", _archive, "warehouse", "output")
     stream = add("stream", _stream, "warehouse", any_format=True)
@@ -239,8 +271,8 @@ def _add_jobs(add: Callable[..., ArgumentParser]) -> None:
     stream.add_argument("--every", default=POLL_INTERVAL, help="time between batches")
     stream.add_argument("--files-per-batch", type=int, help="pace for working off a backlog")
     stream.add_argument("--with-models", action="store_true", help="ingest on to the typed tables")
-    stream.add_argument("--horizon", default=prices.HORIZON, help="how long bars are remembered")
-    stream.add_argument("--thin-copies", action="store_true", help="drop copies before the shuffle")
+    horizon = {"type": float, "default": prices.HORIZON.days}
+    stream.add_argument("--horizon-days", **horizon, help="how long bars are remembered")
 
 
 def _instant(text: str) -> datetime:

@@ -1,6 +1,4 @@
-"""Validating ingest requests, expanding them into calls, and forming new ones."""
-
-from datetime import datetime
+"""Validating ingest requests and expanding them into calls."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +6,12 @@ from pyspark.sql import functions as F
 from tapemill import feeds
 from tapemill.functions.columns import first_label, lookup
 
-MAX_SYMBOLS_PER_REQUEST = 1_000_000
 
-_IDS_PER_MILLISECOND = 2**20
+def request_parts(landed: DataFrame) -> DataFrame:
+    """Landed requests in one form: each row lists the ``symbols`` from ``first_pos`` on."""
+    single = F.when(F.col("pos").isNotNull(), F.array("symbol"))
+    part = {"symbols": F.coalesce("symbols", single), "first_pos": F.coalesce("pos", F.lit(0))}
+    return landed.withColumns(part).drop("pos", "symbol")
 
 
 def with_reject_reason(requests: DataFrame) -> DataFrame:
@@ -39,7 +40,10 @@ def validation_report(requests: DataFrame) -> DataFrame:
 
 def listed_symbols(requests: DataFrame) -> DataFrame:
     """One row per ``symbol`` that a request lists, valid or not, with its place ``pos``."""
-    return requests.select("*", F.posexplode("symbols").alias("pos", "symbol")).drop("symbols")
+    listed = requests.select("*", F.posexplode("symbols").alias("pos", "symbol")).drop("symbols")
+    if "first_pos" in requests.columns:
+        return listed.withColumn("pos", F.col("first_pos") + F.col("pos")).drop("first_pos")
+    return listed
 
 
 def provider_calls(requests: DataFrame, market: str = feeds.DEFAULT_MARKET) -> DataFrame:
@@ -57,29 +61,3 @@ def provider_calls(requests: DataFrame, market: str = feeds.DEFAULT_MARKET) -> D
             "market": F.when(data_type == feeds.CRYPTO.data_type, market),
         }
     )
-
-
-def form_requests(
-    symbols: DataFrame, submitted_at: datetime, max_symbols: int = MAX_SYMBOLS_PER_REQUEST
-) -> DataFrame:
-    """One request per ``data_type``, in the form that the ingest reads, ordered by ``pos``.
-
-    A list has to fit in a row, so one that outgrows ``max_symbols`` goes on in further requests.
-    Ids are negative, apart from those of submitted requests, and are fixed by type, part and time,
-    so that ingesting the same request again counts as a replay.
-    """
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "symbol")))["symbol"]
-    code = (F.crc32("data_type") + F.col("part")) % _IDS_PER_MILLISECOND
-    serial = F.unix_millis(F.lit(submitted_at)) * _IDS_PER_MILLISECOND + code
-    return (
-        symbols.groupBy("data_type", F.floor(F.col("pos") / max_symbols).alias("part"))
-        .agg(in_order.alias("symbols"))
-        .select(
-            (-serial).alias("request_id"),
-            F.lit(None).cast("bigint").alias("run_id"),
-            "symbols",
-            "data_type",
-            F.lit(None).cast("string").alias("bar_interval"),
-            F.lit(submitted_at).alias("submitted_at"),
-        )
-    )

@@ -8,10 +8,17 @@ from tapemill.functions.columns import lookup, mask_access_keys
 from tapemill.ingest.attempts import CALL, deciding_attempts
 from tapemill.ingest.requests import provider_calls
 
+CALL_DETAILS = [*CALL, "run_id", "symbol", "data_type", "submitted_at"]
+
 
 def results_of_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """One result per call of each valid request. A call that was never attempted fails."""
-    calls = provider_calls(requests).select(*CALL, "run_id", "symbol", "data_type", "submitted_at")
+    return results_of_calls(provider_calls(requests), responses)
+
+
+def results_of_calls(calls: DataFrame, responses: DataFrame) -> DataFrame:
+    """One result per call, given with its ``CALL_DETAILS``."""
+    calls = calls.select(CALL_DETAILS)
     decided = deciding_attempts(responses).drop("symbol", "data_type")
     settled = calls.join(decided, CALL, "left").withColumns(
         {

@@ -23,10 +23,10 @@ def daily_summary(bars: DataFrame) -> DataFrame:
     return _with_vwap(_days(bars, F.col("ts")), SYMBOL_DAY, "record_count")
 
 
-def daily_summary_of_copies(copies: DataFrame) -> DataFrame:
-    """One row per symbol and date, counting every fetched copy of a bar."""
-    order = F.struct("ts", "ingested_at", "raw_id")
-    return _with_vwap(_days(copies, order), SYMBOL_DAY, "record_count")
+def daily_summary_of_copies(copies: DataFrame, *more_keys: str) -> DataFrame:
+    """One row per symbol, date and any further keys, counting every fetched copy of a bar."""
+    days = _days(copies, F.struct("ts", "ingested_at", "raw_id"), *more_keys)
+    return _with_vwap(days, [*SYMBOL_DAY, *more_keys], "record_count")
 
 
 def daily_summary_by_windows(bars: DataFrame) -> DataFrame:
@@ -108,9 +108,9 @@ def _ohlcv(order: Column, volume: str) -> list[Column]:
     ]
 
 
-def _days(bars: DataFrame, order: Column) -> DataFrame:
+def _days(bars: DataFrame, order: Column, *more_keys: str) -> DataFrame:
     turnover = F.try_sum(F.col("close_price") * F.col("volume")).alias("turnover")
-    days = with_trade_date(bars).groupBy(SYMBOL_DAY)
+    days = with_trade_date(bars).groupBy(*SYMBOL_DAY, *more_keys)
     return days.agg(*_ohlcv(order, "volume"), turnover, F.count("*").alias("record_count"))
 
 

@@ -1,9 +1,7 @@
-"""Hot keys: finding them, so that only their rows get special treatment, and thinning them out."""
+"""Finding hot keys, so that only their rows get special treatment."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,21 +23,3 @@ def split_off_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     if hot := [number for number, size in sizes.items() if size > limit]:
         return rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))
     return rows, None
-
-
-def thin_out(rows: DataFrame, keys: Sequence[str], newest_by: str) -> DataFrame:
-    """Keep each key's newest row within every Arrow batch, without a shuffle.
-
-    Streaming de-duplication has no step before its shuffle, so all copies of a key would meet in
-    one task. After this, that task gets one row per batch of some thousand.
-    """
-    keys = list(keys)
-
-    def newest_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.sort_by(newest_by)
-            places = pa.table(batch.select(keys)).append_column("_place", [np.arange(len(batch))])
-            last = places.group_by(keys, use_threads=False).aggregate([("_place", "max")])
-            yield batch.take(last["_place_max"].to_numpy())
-
-    return rows.mapInArrow(newest_rows, rows.schema)

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from tapemill.ingest.attempts import ATTEMPT, CALL
 from tapemill.operators.constraints import require_key
+from tapemill.operators.joins import join_lookup
 from tapemill.operators.ranking import first_per_key, number_rows
 from tapemill.sources.dataset import labelled_union
 from tapemill.sources.layout import BRONZE, DOCUMENT_TABLES, REJECTED_DOCUMENTS
 from tapemill.sources.warehouse import Warehouse
 
+_DOCUMENT = ["table_name", "id"]
+_MAX_BROADCAST_CALLS = 500_000
 _LAST_IMPORTED_ID = "last_imported_id"
 _LAST_LOADED_ID = "last_loaded_id"
 
@@ -35,19 +38,25 @@ def stored_documents(warehouse: Warehouse) -> DataFrame:
 
 
 def import_documents(warehouse: Warehouse, documents: DataFrame) -> None:
-    """Start the bronze tables with documents that already have ids, routed by ``table_name``.
+    """Add documents that already have ids to the bronze tables, routed by ``table_name``.
 
-    Each table is imported once, so an import that stopped midway can be run again.
+    Ids that were imported before are skipped, so an import can be repeated or continued.
     """
+    first_id, last_id = documents.agg(F.min("id"), F.max("id")).first()
     marks = {name: warehouse.table(spec).version.progress for name, spec in BRONZE.items()}
-    pending = [name for name in BRONZE if _LAST_IMPORTED_ID not in marks[name]]
-    if loaded := [name for name in pending if _LAST_LOADED_ID in marks[name]]:
-        raise ValueError(f"imported ids could clash with those loaded into {', '.join(loaded)}")
-    last_id = documents.agg(F.max("id")).first()[0] or 0
-    rows = documents.where(F.col("table_name").isin(pending)).selectExpr(
+    if any(_LAST_IMPORTED_ID in own for own in marks.values()):
+        imported = stored_documents(warehouse).where("request_id IS NULL")
+        known = imported.where(F.col("id").between(first_id, last_id)).select(_DOCUMENT).distinct()
+        documents = join_lookup(documents, known, _DOCUMENT, "left_anti")
+    for name in (name for name in BRONZE if _LAST_LOADED_ID in marks[name]):
+        if not documents.where(F.col("table_name") == name).isEmpty():
+            raise ValueError(f"imported ids could clash with those loaded into {name}")
+    rows = documents.selectExpr(
         "*", "bigint(NULL) AS request_id", "int(NULL) AS pos", "int(NULL) AS attempt"
     )
+    last_id = max(last_id or 0, _greatest(warehouse, _LAST_IMPORTED_ID))
     warehouse.append_routed(rows, "table_name", BRONZE, {_LAST_IMPORTED_ID: last_id})
+    warehouse.republish(*BRONZE.values())
 
 
 def append_documents(warehouse: Warehouse, results: DataFrame, responses: DataFrame) -> None:
@@ -63,6 +72,8 @@ def append_documents(warehouse: Warehouse, results: DataFrame, responses: DataFr
         return
     first_id = max(last_loaded_id(warehouse), _greatest(warehouse, _LAST_IMPORTED_ID)) + 1
     answered = responses.where("http_status BETWEEN 200 AND 299")
+    if count <= _MAX_BROADCAST_CALLS:
+        answered = answered.join(F.broadcast(calls.select(ATTEMPT)), ATTEMPT, "left_semi")
     bodies = first_per_key(answered.selectExpr(*ATTEMPT, "body AS raw_data"), ATTEMPT, ["attempt"])
     # Bodies compress so well that Spark could mistake them for the side to broadcast.
     documents = bodies.hint("merge").join(calls.withColumn("id", F.col("id") + first_id), ATTEMPT)
@@ -70,9 +81,10 @@ def append_documents(warehouse: Warehouse, results: DataFrame, responses: DataFr
     warehouse.append_routed(documents, "table_name", DOCUMENT_TABLES, progress)
 
 
-def require_unique_ids(warehouse: Warehouse) -> None:
-    """Raise ``DataQualityError`` if a bronze table holds an id twice."""
-    require_key(stored_documents(warehouse), ["table_name", "id"], "bronze")
+def require_unique_ids(warehouse: Warehouse, above: int | None = None) -> None:
+    """Raise ``DataQualityError`` if a bronze table holds an id, or one ``above`` that, twice."""
+    is_checked = F.lit(True) if above is None else F.col("id") > above
+    require_key(stored_documents(warehouse).where(is_checked), _DOCUMENT, "bronze")
 
 
 def _greatest(warehouse: Warehouse, mark: str) -> int:

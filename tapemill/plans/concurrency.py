@@ -12,7 +12,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
 
     Each step runs to its end even if another fails; the first failure is then raised.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     for step in running:
         step.result()

@@ -1,11 +1,11 @@
-"""Keeping bars, their summaries and coin days current by rewriting only the periods that change."""
+"""Keeping bars, their summaries and coin days current by writing only the rows that change."""
 
-from collections.abc import Collection
-from datetime import timedelta
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill import schemas
 from tapemill.analytics.crypto import current_days
 from tapemill.functions.columns import first_label
 from tapemill.marts.bars import BAR, BAR_VALUES, SYMBOL_DAY, current_bars, with_trade_date
@@ -14,13 +14,14 @@ from tapemill.operators.constraints import require_key
 from tapemill.operators.joins import join_lookup
 from tapemill.operators.ranking import latest_per_key
 from tapemill.sources import layout
+from tapemill.sources.inbox import new_deliveries, read_landed, whole_lines
+from tapemill.sources.landing import Landing
 from tapemill.sources.scratch import checkpointed
 from tapemill.sources.tables import Progress, Table
 from tapemill.sources.warehouse import Warehouse
 from tapemill.staging.crypto import stage_days
 
 _SUMMARISED_VERSION = "bars_version"
-_APPLIED_MICROS = "ingested_through_micros"
 
 
 def audit_summary(summary: DataFrame) -> None:
@@ -30,92 +31,96 @@ def audit_summary(summary: DataFrame) -> None:
 
 def start_bars(bars: Table, copies: DataFrame) -> None:
     """Fill the bar table with the latest copy of each bar, as the baseline for later merges."""
-    bars.replace(latest_per_key(copies, BAR).withColumn("merge_action", F.lit("unchanged")))
+    bars.replace(_compared(latest_per_key(copies, BAR).withColumn("start", F.struct(*BAR_VALUES))))
 
 
 def merge_bars(bars: Table, copies: DataFrame, progress: Progress | None = None) -> None:
     """Insert new bars, and replace stored ones by copies from newer documents.
 
-    ``merge_action`` says what a row's current copy did when it was merged: ``inserted`` a bar,
-    ``revised`` its values or left them ``unchanged``. Only days with a newer copy are rewritten.
+    ``merge_action`` compares a bar with the table's start, however many merges lie between: it was
+    ``inserted`` since, its figures are ``revised``, or they are ``unchanged``.
     """
-    winners, periods = _newer_than_stored(latest_per_key(copies, BAR), bars)
-    copy = F.struct("ingested_at", "raw_id", F.struct(*BAR_VALUES).alias("figures"))
-    stored = bars.read(periods).select(*BAR, copy.alias("old"), "merge_action")
-    old, new = F.col("old"), F.col("new")
-    actions = {"inserted": old.isNull(), "revised": new["figures"] != old["figures"]}
-    action = F.coalesce(F.when(new.isNotNull(), first_label(actions, "unchanged")), "merge_action")
-    merged = (
-        stored.join(winners.select(*BAR, copy.alias("new")), BAR, "full")
-        .withColumns({"kept": F.coalesce(new, old), "merge_action": action})
-        .select(*BAR, "kept.figures.*", "kept.ingested_at", "kept.raw_id", "merge_action")
+    winners = _outranking(latest_per_key(copies, BAR), bars, BAR)
+    figures = F.struct(*[F.col("stored")[name].alias(name) for name in BAR_VALUES])
+    is_unchanged = F.col("stored.merge_action") == "unchanged"
+    start = F.when(is_unchanged, figures).otherwise(F.col("stored.start_figures"))
+    bars.upsert(_compared(winners.withColumn("start", start)), progress)
+
+
+def _compared(bars: DataFrame) -> DataFrame:
+    """Label the bars by their figures at the ``start``, which are null for one that was absent."""
+    start = F.col("start")
+    actions = {"inserted": start.isNull(), "revised": F.struct(*BAR_VALUES) != start}
+    return bars.withColumns(
+        {
+            "merge_action": first_label(actions, "unchanged"),
+            "start_figures": F.when(actions["revised"], start),
+        }
     )
-    bars.replace(merged, periods, progress)
 
 
-def _newer_than_stored(arrivals: DataFrame, bars: Table) -> tuple[DataFrame, Collection[str]]:
-    """The arrivals that are neither late nor replayed, and the periods that they fall into.
-
-    Only a row ingested since the oldest arrival can outrank one, and usually there is none.
-    """
-    if not bars.periods:
-        return arrivals, ()
-    arrivals = checkpointed(arrivals)
-    reach = F.min(F.unix_micros("ingested_at")), F.collect_set(bars.period)
-    oldest, periods = arrivals.agg(*reach).first()
-    rivals = bars.read(periods).where(F.col("ingested_at") >= F.timestamp_micros(F.lit(oldest)))
-    if not rivals.count():
-        return arrivals, periods
-    origin = F.struct("ingested_at", "raw_id")
-    contested = arrivals.join(rivals.select(*BAR, origin.alias("rival")), BAR, "left")
-    winners = checkpointed(contested.where(F.col("rival").isNull() | (origin > F.col("rival"))))
-    return winners, bars.periods_touched(winners)
+def _outranking(arrivals: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+    """The arrivals that are neither late nor replayed, each with the ``stored`` row it replaces."""
+    arrivals = checkpointed(arrivals) if table.periods else arrivals
+    stored = table.matching(arrivals).select(*key, F.struct("*").alias("stored"))
+    is_newer = "stored IS NULL OR (ingested_at, raw_id) > (stored.ingested_at, stored.raw_id)"
+    return arrivals.join(stored, list(key), "left").where(is_newer)
 
 
 def upsert_coin_days(
     warehouse: Warehouse, documents: DataFrame, progress: Progress | None = None
 ) -> None:
     """Upsert the crypto documents' complete entries; one from an older document never wins."""
-    arrivals = checkpointed(current_days(stage_days(documents)))
     days = warehouse.table(layout.CRYPTO_DAILY)
-    days.merge(arrivals, lambda rows: latest_per_key(rows, SYMBOL_DAY), progress)
+    days.upsert(_outranking(current_days(stage_days(documents)), days, SYMBOL_DAY), progress)
 
 
 def summarise_merged_days(warehouse: Warehouse) -> None:
-    """Bring the current summary up to date with the dates that merges have rewritten since.
+    """Bring the current summary up to date with the symbol-days that merges have changed since.
 
-    A revision can lower a day's high, so those dates are summarised afresh from their bars.
+    A revision can lower a day's high, so those are summarised afresh from their bars.
     """
     bars, summary = warehouse.table(layout.BARS), warehouse.table(layout.CURRENT_SUMMARY)
-    rewritten = bars.read_since(summary.version.progress.get(_SUMMARISED_VERSION, 0))
-    days = checkpointed(daily_summary(rewritten))
+    summarised = summary.version.progress.get(_SUMMARISED_VERSION, 0)
+    if summarised == bars.version.number:
+        return
+    affected = bars.read_since(summarised)
+    if summarised:
+        by_day = with_trade_date(affected).groupBy(SYMBOL_DAY)
+        touched = checkpointed(by_day.agg(F.min("ts").alias("ts")))
+        affected = bars.read(bars.periods_touched(touched), lambda rows: _on_days(rows, touched))
+    days = checkpointed(daily_summary(affected))
     audit_summary(days)
     summary.upsert(days, {_SUMMARISED_VERSION: bars.version.number})
 
 
-def rebuild_summary(summary: Table, copies: DataFrame) -> None:
-    """Summarise staged bars in full, counting each bar once, and note how far they reach."""
-    reach = copies.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
-    days = daily_summary(current_bars(copies)).withColumn("refreshed", F.lit(False))
-    summary.replace(days, progress={_APPLIED_MICROS: reach})
+def start_summary(copies: Landing, warehouse: Warehouse) -> None:
+    """Store the summary of the staged bars landed so far, with no day marked ``refreshed``."""
+    _apply_staged_bars(copies, warehouse, refreshed=False)
 
 
-def refresh_summary(summary: Table, copies: DataFrame, lookback: timedelta = timedelta(0)) -> None:
-    """Recompute the symbol-days with staged bars that were ingested after those last applied.
+def refresh_summary(copies: Landing, warehouse: Warehouse) -> DataFrame:
+    """Recompute the symbol-days that newly landed staged bars touch, and return the summary.
 
-    ``copies`` is the whole staged table, since a touched day needs its older bars too. Where rows
-    can be staged some time after they were ingested, ``lookback`` must cover that delay.
+    What is new is told by its file, so a bar counts however long ago it was ingested. A touched
+    day needs its older bars too, so the files must stay in the landing zone.
     """
-    applied, ingested = summary.version.progress.get(_APPLIED_MICROS), F.col("ingested_at")
-    dated = later = with_trade_date(copies)
-    if applied is not None:
-        since = applied - lookback // timedelta(microseconds=1)
-        later = dated.where(ingested > F.timestamp_micros(F.lit(since)))
-    date, newest = F.col("trade_date"), F.max(F.unix_micros(ingested))
-    touched = checkpointed(later.groupBy(SYMBOL_DAY).agg(newest.alias("reach")))
-    first, last, reach = touched.agg(F.min(date), F.max(date), F.max("reach")).first()
-    if reach is None:
-        return
-    affected = join_lookup(dated.where(date.between(first, last)), touched, SYMBOL_DAY, "left_semi")
-    days = daily_summary(current_bars(affected)).withColumn("refreshed", F.lit(True))
-    summary.upsert(checkpointed(days), {_APPLIED_MICROS: reach})
+    _apply_staged_bars(copies, warehouse, refreshed=True)
+    return warehouse.table(layout.REFRESHED_SUMMARY).read()
+
+
+def _apply_staged_bars(copies: Landing, warehouse: Warehouse, refreshed: bool) -> None:
+    for (new,) in new_deliveries(warehouse, "refresh-summary", copies):
+        arrivals = read_landed(warehouse, new, schemas.STAGED_BARS)
+        touched = checkpointed(with_trade_date(arrivals).select(SYMBOL_DAY).distinct())
+        span = touched.agg(F.min("trade_date"), F.date_add(F.max("trade_date"), 1)).first()
+        start, end = (F.lit(day).cast("timestamp_ntz") for day in span)
+        landed = whole_lines(copies.read(warehouse.spark, schemas.STAGED_BARS, keep_torn=True))
+        affected = _on_days(landed.where((F.col("ts") >= start) & (F.col("ts") < end)), touched)
+        days = daily_summary(current_bars(affected)).withColumn("refreshed", F.lit(refreshed))
+        warehouse.table(layout.REFRESHED_SUMMARY).upsert_changed(days)
+
+
+def _on_days(bars: DataFrame, days: DataFrame) -> DataFrame:
+    dated = join_lookup(with_trade_date(bars), days.select(SYMBOL_DAY), SYMBOL_DAY, "left_semi")
+    return dated.select(bars.columns)

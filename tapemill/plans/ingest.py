@@ -1,51 +1,73 @@
-"""The batch ingest: from landed requests and responses to bronze documents and log rows."""
-
-from datetime import datetime
+"""The batch ingest: from newly landed requests and responses to bronze documents and log rows."""
 
 from pyspark.sql import DataFrame
 
 from tapemill import schemas
-from tapemill.ingest.requests import form_requests, with_reject_reason
-from tapemill.ingest.results import results_of_requests, results_of_responses
-from tapemill.monitoring.incidents import open_failures
+from tapemill.ingest.attempts import CALL
+from tapemill.ingest.requests import provider_calls, request_parts, with_reject_reason
+from tapemill.ingest.results import CALL_DETAILS, results_of_calls, results_of_responses
 from tapemill.plans import bronze
 from tapemill.plans.concurrency import side_by_side
-from tapemill.plans.recording import record_results
+from tapemill.plans.recording import keep_waiting, record_results, with_waiting
 from tapemill.sources import layout
-from tapemill.sources.landing import Landing, write_json_lines
+from tapemill.sources.inbox import new_deliveries, read_landed
+from tapemill.sources.landing import Landing
 from tapemill.sources.warehouse import Warehouse
 
 
 def ingest_requests(requests: Landing, responses: Landing, warehouse: Warehouse) -> DataFrame:
-    """Ingest every valid request, set the invalid ones aside, and return the stored log.
+    """Ingest the valid requests, set the invalid ones aside, and return the stored log.
 
-    A failed call is a row in the log, never an error, so it stops no other call.
+    Only new files are read, and a request and its attempts may land in any order. A failed call
+    is a row in the log, never an error, so it stops no other call.
     """
-    spark = warehouse.spark
-    submitted = requests.read(spark, schemas.INGEST_REQUESTS)
-    attempts = responses.read(spark, schemas.PROVIDER_RESPONSES)
-    invalid = with_reject_reason(submitted).where("reject_reason IS NOT NULL")
-    results = results_of_requests(submitted, attempts)
-    side_by_side(
-        spark,
-        lambda: record_results(warehouse, results, attempts),
-        lambda: warehouse.table(layout.REJECTED_REQUESTS).append_new(invalid),
-    )
+    for submitted, attempts in new_deliveries(warehouse, "ingest", requests, responses):
+        _ingest(warehouse, read_requests(warehouse, submitted), read_responses(warehouse, attempts))
     warehouse.publish(*layout.BRONZE.values(), layout.INGESTION_LOG)
     return warehouse.table(layout.INGESTION_LOG).read()
 
 
 def load_responses(responses: Landing, warehouse: Warehouse) -> DataFrame:
-    """Load responses that come without their requests, check the ids, and return bronze."""
-    attempts = responses.read(warehouse.spark, schemas.PROVIDER_RESPONSES)
-    record_results(warehouse, results_of_responses(attempts), attempts)
-    bronze.require_unique_ids(warehouse)
+    """Load new responses that come without their requests, check the ids, and return bronze.
+
+    All ids are checked before the first load, and after that those which a load gives out.
+    """
+    if not bronze.last_loaded_id(warehouse):
+        bronze.require_unique_ids(warehouse)
+    for (new,) in new_deliveries(warehouse, "load", responses):
+        checked_id, attempts = bronze.last_loaded_id(warehouse), read_responses(warehouse, new)
+        record_results(warehouse, results_of_responses(attempts), attempts)
+        bronze.require_unique_ids(warehouse, above=checked_id)
     warehouse.publish(*layout.BRONZE.values())
     return bronze.stored_documents(warehouse)
 
 
-def request_recovery(log: DataFrame, requests_path: str, submitted_at: datetime) -> DataFrame:
-    """Write new requests, as JSON lines, for the symbols with open failures, and return those."""
-    symbols = open_failures(log)
-    write_json_lines(form_requests(symbols, submitted_at), requests_path)
-    return symbols
+def read_requests(warehouse: Warehouse, requests: Landing) -> DataFrame:
+    """Landed requests, whether they list their symbols in one row or in one row each."""
+    return request_parts(read_landed(warehouse, requests, schemas.LANDED_REQUESTS))
+
+
+def read_responses(warehouse: Warehouse, responses: Landing) -> DataFrame:
+    """Landed responses, with torn lines set aside."""
+    return read_landed(warehouse, responses, schemas.PROVIDER_RESPONSES)
+
+
+def set_invalid_aside(warehouse: Warehouse, requests: DataFrame) -> None:
+    """Store the requests that break a rule, with the reason."""
+    invalid = with_reject_reason(requests).where("reject_reason IS NOT NULL")
+    warehouse.table(layout.REJECTED_REQUESTS).append_new(invalid)
+
+
+def _ingest(warehouse: Warehouse, requests: DataFrame, responses: DataFrame) -> None:
+    calls = provider_calls(requests).select(CALL_DETAILS)
+    attempts = with_waiting(warehouse, responses, calls)
+    # The log has a row for each call of an earlier request, even if it was never attempted.
+    logged = warehouse.table(layout.INGESTION_LOG).matching(responses)
+    earlier = logged.withColumnRenamed("ingested_at", "submitted_at").select(CALL_DETAILS)
+    calls = calls.union(earlier).dropDuplicates(CALL)
+    side_by_side(
+        warehouse.spark,
+        lambda: record_results(warehouse, results_of_calls(calls, attempts), attempts),
+        lambda: keep_waiting(warehouse, responses, calls),
+        lambda: set_invalid_aside(warehouse, requests),
+    )

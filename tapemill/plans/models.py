@@ -1,14 +1,17 @@
 """Building the typed tables: in full from bronze, or step by step as bronze grows."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapemill import feeds
 from tapemill.ingest.results import results_of_responses
+from tapemill.marts.assets import ASSET_DAY, asset_days, with_companies
 from tapemill.marts.bars import BAR
 from tapemill.marts.summary import daily_summary_of_copies
-from tapemill.operators.constraints import column_violations
+from tapemill.operators.constraints import column_violations, require_key, require_none
 from tapemill.plans.concurrency import side_by_side
 from tapemill.plans.incremental import (
     audit_summary,
@@ -16,64 +19,104 @@ from tapemill.plans.incremental import (
     summarise_merged_days,
     upsert_coin_days,
 )
+from tapemill.plans.ingest import read_responses
 from tapemill.plans.profiles import upsert_profiles
 from tapemill.plans.recording import record_results
 from tapemill.sources import layout
-from tapemill.sources.landing import read_feed
+from tapemill.sources.dataset import spread
+from tapemill.sources.inbox import new_deliveries
+from tapemill.sources.landing import Landing, feed_files
 from tapemill.sources.scratch import checkpointed
 from tapemill.sources.tables import Progress, TableSpec
 from tapemill.sources.warehouse import Warehouse
-from tapemill.staging.intraday import bar_entries, stage_bars, staging_faults
+from tapemill.staging.intraday import checked_entries, faults_of
+from tapemill.staging.overview import stage_profiles
+from tapemill.staging.view import staged_bars_query
 
 _STAGED_VERSION = "bronze_version"
 
 
-def publish_staging_view(documents: DataFrame, strict: bool = False) -> DataFrame:
-    """Make the documents' one-minute bars known to SQL as ``stg_intraday``, and return them."""
-    copies = stage_bars(documents, strict=strict).dropna(subset=BAR)
-    copies.createOrReplaceTempView(layout.STAGED_BARS.name)
-    return copies
+def staging_view_name(warehouse: Warehouse) -> str:
+    """The name under which SQL finds the warehouse's staged bars."""
+    return f"{warehouse.prefix}{layout.STAGED_BARS.namespace}.stg_intraday"
+
+
+def publish_staging_view(warehouse: Warehouse) -> None:
+    """Publish intraday bronze, and over it a catalog view of typed bars that follows its loads."""
+    warehouse.publish(layout.RAW_INTRADAY)
+    warehouse.create_namespaces(layout.STAGED_BARS.namespace)
+    query = staged_bars_query(warehouse.catalog_name(layout.RAW_INTRADAY))
+    warehouse.define_view(staging_view_name(warehouse), query)
 
 
 def build_models(
-    warehouse: Warehouse,
-    documents: DataFrame | None = None,
-    strict: bool = False,
-    store_staging: bool = False,
+    warehouse: Warehouse, strict: bool = False, store_staging: bool = False
 ) -> DataFrame:
-    """Publish the bars as a view and rebuild the summary from it, counting every fetched copy.
+    """Publish bronze and its bars as a view, and rebuild the summary of every fetched copy.
 
-    ``documents`` default to the warehouse's own intraday bronze. Entries without a symbol or time
-    are set aside; with ``strict``, any unreadable key or value fails the build instead. With
-    ``store_staging`` the bars also become a table, which saves their readers the parsing. The new
-    summary replaces the old one only after it has passed its checks, and is returned as stored.
+    Entries without a symbol or time are set aside; with ``strict``, any unreadable key or value
+    fails the build instead. With ``store_staging`` the bars also become a table, which saves their
+    readers the parsing. Each document is parsed once. The new summary replaces the old one only
+    after it has passed its checks, and is returned as stored.
     """
-    if documents is None:
-        documents = warehouse.table(layout.RAW_INTRADAY).read()
-    copies = publish_staging_view(documents, strict)
+    entries = checked_entries(spread(warehouse.table(layout.RAW_INTRADAY).read()))
+    entries = checkpointed(entries) if strict or store_staging else entries
+    if strict:
+        require_none(faults_of(entries), "intraday entries are faulty")
     if store_staging:
-        staged = warehouse.table(layout.STAGED_BARS)
-        staged.replace(copies)
+        warehouse.table(layout.STAGED_BARS).replace(entries.dropna(subset=BAR))
         warehouse.publish(layout.STAGED_BARS)
-        copies = staged.read()
-    failing = column_violations(bar_entries(documents, with_fields=False), not_null=BAR)
-    summary = warehouse.table(layout.MARKET_SUMMARY)
     side_by_side(
         warehouse.spark,
-        lambda: summary.replace(daily_summary_of_copies(copies), audit=audit_summary),
-        lambda: warehouse.table(layout.REJECTED_ENTRIES).replace(failing),
+        lambda: _rebuild_summary(warehouse, entries),
+        lambda: publish_staging_view(warehouse),
     )
-    warehouse.publish(layout.RAW_INTRADAY, layout.MARKET_SUMMARY)
-    return summary.read()
+    warehouse.publish(layout.MARKET_SUMMARY)
+    return warehouse.table(layout.MARKET_SUMMARY).read()
+
+
+def _rebuild_summary(warehouse: Warehouse, entries: DataFrame) -> None:
+    """A failing entry forms a group of its own, so one aggregate gives the rejects as well."""
+    summary, rejects = map(warehouse.table, (layout.MARKET_SUMMARY, layout.REJECTED_ENTRIES))
+    failing = F.when(F.expr("symbol IS NULL OR ts IS NULL"), F.struct("raw_id", "entry_key", "ts"))
+    days = checkpointed(daily_summary_of_copies(entries.withColumn("failing", failing), "failing"))
+    rejected = days.where("failing IS NOT NULL").select("symbol", "failing.*")
+    side_by_side(
+        warehouse.spark,
+        lambda: summary.replace(days.where("failing IS NULL"), audit=audit_summary),
+        lambda: rejects.replace(column_violations(rejected, not_null=BAR)),
+    )
+
+
+def build_cross_asset(
+    warehouse: Warehouse, intraday: DataFrame, crypto: DataFrame, overviews: DataFrame
+) -> DataFrame:
+    """Rebuild the daily table of equities and coins from three bronze tables, and return it.
+
+    Unsound entries are set aside, and the table is published only if its key is filled and unique.
+    """
+    mart, rejects = map(warehouse.table, (layout.CROSS_ASSET_DAILY, layout.CROSS_ASSET_REJECTS))
+    days = checkpointed(asset_days(intraday, crypto))
+    described = with_companies(days.where("rejected IS NULL"), stage_profiles(overviews))
+    audit = partial(require_key, key=ASSET_DAY, table_name=mart.spec.name)
+    side_by_side(
+        warehouse.spark,
+        lambda: mart.replace(described, audit=audit),
+        lambda: rejects.replace(days.where("rejected IS NOT NULL").select("rejected.*")),
+    )
+    warehouse.publish(layout.CROSS_ASSET_DAILY)
+    return mart.read()
 
 
 def landing_to_summary(landing_path: str, warehouse: Warehouse) -> DataFrame:
-    """Take landed JSON lines through bronze and the bar table to the summary, and return that.
+    """Take new JSON-lines files through bronze and the bar table to the summary, and return that.
 
     Each stage takes up what the stage before has stored since it last ran.
     """
-    responses = read_feed(warehouse.spark, landing_path, feeds.INTRADAY)
-    record_results(warehouse, results_of_responses(responses), responses)
+    for (new,) in new_deliveries(warehouse, "update-summary", Landing(landing_path, "json")):
+        responses = read_responses(warehouse, feed_files(new, feeds.INTRADAY))
+        responses = responses.where(F.col("data_type") == feeds.INTRADAY.data_type)
+        record_results(warehouse, results_of_responses(responses), responses)
     update_bars(warehouse)
     warehouse.publish(layout.CURRENT_SUMMARY)
     return warehouse.table(layout.CURRENT_SUMMARY).read()
@@ -100,11 +143,7 @@ def update_profiles(warehouse: Warehouse) -> None:
 
 def update_bars(warehouse: Warehouse) -> None:
     """Quarantine the faults of new intraday documents, merge in their bars and summarise those."""
-    side_by_side(
-        warehouse.spark,
-        lambda: _follow(warehouse, layout.RAW_INTRADAY, layout.BARS, _merge_documents),
-        lambda: _follow(warehouse, layout.RAW_INTRADAY, layout.INTRADAY_QUARANTINE, _quarantine),
-    )
+    _follow(warehouse, layout.RAW_INTRADAY, layout.BARS, _merge_documents)
     summarise_merged_days(warehouse)
 
 
@@ -122,9 +161,7 @@ def _follow(
 
 
 def _merge_documents(warehouse: Warehouse, documents: DataFrame, progress: Progress) -> None:
-    merge_bars(warehouse.table(layout.BARS), stage_bars(documents), progress)
-
-
-def _quarantine(warehouse: Warehouse, documents: DataFrame, progress: Progress) -> None:
-    faults = checkpointed(staging_faults(documents))
-    warehouse.table(layout.INTRADAY_QUARANTINE).upsert(faults, progress)
+    entries = checkpointed(checked_entries(documents))
+    warehouse.table(layout.INTRADAY_QUARANTINE).append_new(faults_of(entries))
+    copies = entries.where("ts IS NOT NULL").drop("entry_key", "faults")
+    merge_bars(warehouse.table(layout.BARS), copies, progress)

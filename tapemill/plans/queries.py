@@ -6,7 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemill.ingest.attempts import CALL
-from tapemill.plans import archive, bronze, incremental, ingest, models, profiles, schedule
+from tapemill.marts.bars import SYMBOL_DAY
+from tapemill.plans import (
+    archive,
+    bronze,
+    catalog,
+    dashboard,
+    incremental,
+    ingest,
+    models,
+    profiles,
+    recovery,
+    schedule,
+)
 from tapemill.quality.payloads import inventory
 from tapemill.sources import layout
 from tapemill.sources.arrivals import with_delivery
@@ -17,6 +29,7 @@ from tapemill.sources.warehouse import Warehouse
 from tapemill.staging.intraday import stage_bars
 
 REFRESH_FROM = datetime(2026, 3, 5, tzinfo=UTC)
+PUBLISHED_BEFORE = datetime(2026, 3, 17, tzinfo=UTC)
 
 
 def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +58,54 @@ def scheduled_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def recovery_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write new requests for the symbols whose failures no later success has made good."""
     log = read_table(spark, data_dir, "ingestion_log")
-    return ingest.request_recovery(log, new_folder(spark, "requests"), datetime.now(UTC))
+    return recovery.request_recovery(log, new_folder(spark, "requests"), datetime.now(UTC))
+
+
+def recover_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write new requests for the failing symbols of failed tasks, keeping each one's interval."""
+    inputs = _landed(data_dir, "ingest_requests", "provider_responses", "health_probes")
+    outputs = Warehouse.scratch(spark), new_folder(spark, "requests")
+    return recovery.recover_tasks(*inputs, *outputs, datetime.now(UTC))
 
 
 def build_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, test and publish the staging view and the daily summary of every fetched copy."""
-    documents = read_for_parsing(spark, data_dir, "raw_intraday")
-    return models.build_models(Warehouse.scratch(spark), documents)
+    warehouse = Warehouse.scratch(spark)
+    catalog.import_intraday(warehouse, read_table(spark, data_dir, "raw_intraday"))
+    return models.build_models(warehouse)
+
+
+def publish_warehouse_catalog(
+    spark: SparkSession, data_dir: str, published_before: datetime = PUBLISHED_BEFORE
+) -> DataFrame:
+    """Publish a warehouse, load more, and show what another session sees around a rebuild."""
+    documents, place = read_table(spark, data_dir, "raw_intraday"), Warehouse.scratch(spark)
+    is_early, name = F.col("ingested_at") < published_before, place.prefix.removesuffix("_")
+    warehouse = catalog.publish_warehouse(spark, name, place.root, documents.where(is_early))
+    catalog.import_intraday(warehouse, documents.where(~is_early))
+
+    reader, seen = spark.newSession(), new_folder(spark, "seen")
+    catalog.publication_lag(reader, warehouse).write.parquet(f"{seen}/before")
+    models.build_models(warehouse)
+    catalog.published_counts(reader, warehouse, "rebuilt_bars").write.parquet(f"{seen}/after")
+    before, after = (spark.read.parquet(f"{seen}/{moment}") for moment in ("before", "after"))
+    return before.join(after, SYMBOL_DAY, "left")
+
+
+def build_cross_asset_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build one daily table of equities and coins, with close, traded value, name and sector."""
+    documents = [read_for_parsing(spark, data_dir, name) for name in layout.BRONZE]
+    return models.build_cross_asset(Warehouse.scratch(spark), *documents)
+
+
+def refresh_health_dashboard(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Keep the health panels current as the log grows; returns their five-minute history."""
+    warehouse = Warehouse.scratch(spark)
+    log = with_delivery(read_table(spark, data_dir, "ingestion_log"), "ingested_at", batches)
+    for batch in range(batches):
+        dashboard.import_log(warehouse, log.where(F.col("delivery") == batch))
+        dashboard.refresh_dashboard(warehouse)
+    return warehouse.table(layout.HEALTH_HISTORY).read()
 
 
 def landing_to_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,18 +120,19 @@ def merge_staged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = Warehouse.scratch(spark).table(layout.BARS)
     incremental.start_bars(bars, read_table(spark, data_dir, "staged_bars"))
     incremental.merge_bars(bars, stage_bars(read_for_parsing(spark, data_dir, "raw_intraday")))
-    return bars.read()
+    return bars.read().drop("start_figures")
 
 
 def refresh_summary_incremental(
     spark: SparkSession, data_dir: str, refresh_from: datetime = REFRESH_FROM
 ) -> DataFrame:
     """Store the summary as of an instant, then recompute only the days that later rows touch."""
-    summary = Warehouse.scratch(spark).table(layout.REFRESHED_SUMMARY)
+    warehouse, zone = Warehouse.scratch(spark), Landing(new_folder(spark, "landing"))
     copies = read_table(spark, data_dir, "staged_bars")
-    incremental.rebuild_summary(summary, copies.where(F.col("ingested_at") < refresh_from))
-    incremental.refresh_summary(summary, copies)
-    return summary.read()
+    copies.where(F.col("ingested_at") < refresh_from).write.parquet(zone.path)
+    incremental.start_summary(zone, warehouse)
+    copies.where(F.col("ingested_at") >= refresh_from).write.parquet(zone.path, mode="append")
+    return incremental.refresh_summary(zone, warehouse)
 
 
 def upsert_company_profiles(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.ingest.attempts import ATTEMPT, CALL, precedence
+from tapemill.operators.joins import join_lookup
+from tapemill.operators.ranking import first_per_key
 from tapemill.plans import bronze
 from tapemill.sources import layout
 from tapemill.sources.dataset import labelled_union
@@ -40,14 +42,41 @@ def record_results(
             warehouse.table(layout.DOCUMENT_TABLES[name]).withdraw(superseded)
 
     covers_bronze = _store_documents(warehouse, log, changes, responses)
+    warehouse.republish(*layout.BRONZE.values())
     store = log.upsert if corrections else log.append
     store(changes, {_COVERED_ID: bronze.last_loaded_id(warehouse)} if covers_bronze else None)
 
 
+def withdraw_results(warehouse: Warehouse, requests: DataFrame) -> None:
+    """Take back all that was recorded for some requests, which turn out not to have been due."""
+    log = warehouse.table(layout.INGESTION_LOG)
+    if not log.periods:
+        return
+    logged = checkpointed(log.matching(requests, ["request_id"]))
+    count, tables = logged.agg(F.count("*"), F.collect_set(bronze.destination())).first()
+    for name in tables:
+        warehouse.table(layout.DOCUMENT_TABLES[name]).withdraw(logged)
+    if count:
+        warehouse.republish(*layout.BRONZE.values())
+        log.withdraw(logged)
+
+
+def with_waiting(warehouse: Warehouse, responses: DataFrame, calls: DataFrame) -> DataFrame:
+    """Newly landed responses, and those of the calls that landed before these were due."""
+    return responses.unionByName(warehouse.table(layout.WAITING_RESPONSES).matching(calls, CALL))
+
+
+def keep_waiting(warehouse: Warehouse, responses: DataFrame, due: DataFrame) -> None:
+    """Store the responses that answer none of the ``due`` calls, since no file is read again."""
+    early = join_lookup(responses.dropna(subset=ATTEMPT), due.select(CALL), CALL, "left_anti")
+    warehouse.table(layout.WAITING_RESPONSES).append_new(first_per_key(early, ATTEMPT, ["attempt"]))
+
+
 def _outranking(results: DataFrame, log: Table, append_only: bool) -> DataFrame:
     """The results that should be in the log and are not, each with its ``logged`` predecessor."""
     rank = precedence(F.col("success"), F.col("attempt"))
-    entry = F.struct(rank.alias("rank"), "attempt", bronze.destination().alias("table_name"))
+    table_name = bronze.destination().alias("table_name")
+    entry = F.struct(rank.alias("rank"), "attempt", "ingested_at", table_name)
     logged = log.candidates(results).select(*CALL, entry.alias("logged"))
     outranks = F.col("logged").isNull() | (rank < F.col("logged.rank"))
     changes = results.join(logged, CALL, "left").where(outranks)

@@ -4,20 +4,25 @@ A *run* is one tick of the schedule. It needs a heartbeat probe, and has one ind
 data type. A task tries its requests in order until one passes, up to a limit.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill import feeds, schemas
 from tapemill.ingest.attempts import CALL
-from tapemill.ingest.requests import listed_symbols
+from tapemill.ingest.requests import listed_symbols, provider_calls
 from tapemill.ingest.results import results_of_requests
 from tapemill.operators.joins import join_lookup
 from tapemill.operators.ranking import first_per_key, top_per_key
 from tapemill.plans.concurrency import side_by_side
-from tapemill.plans.recording import record_results
+from tapemill.plans.ingest import read_requests, read_responses
+from tapemill.plans.recording import keep_waiting, record_results, with_waiting, withdraw_results
 from tapemill.sources import layout
+from tapemill.sources.inbox import new_deliveries, read_landed
 from tapemill.sources.landing import Landing
 from tapemill.sources.scratch import checkpointed
+from tapemill.sources.tables import Table
 from tapemill.sources.warehouse import Warehouse
 
 TASK = ["run_id", "data_type"]
@@ -30,32 +35,76 @@ def carry_out_runs(
     warehouse: Warehouse,
     max_tries: int = feeds.MAX_TASK_TRIES,
 ) -> DataFrame:
-    """Carry out every run that is not finished yet, and return the stored report of all runs.
+    """Carry out the runs that new files have input for, and return the stored report of all runs.
 
-    A run is recorded last, so one that was interrupted is taken up again. So is one whose
-    heartbeat was missing, in case its probe has landed since.
+    A run is never closed. Whenever a request, response or probe of it lands, it is settled again
+    from all that is known of it, so the outcome is the same however its input is spread over
+    calls. Even a retry is taken back if the try before it turns out to have passed.
     """
-    spark, runs = warehouse.spark, warehouse.table(layout.SCHEDULED_RUNS)
-    attempts = responses.read(spark, schemas.PROVIDER_RESPONSES)
-    finished = runs.read().where("heartbeat != 'missing'").selectExpr("run_id", "true AS finished")
-    states = _heartbeats(probes.read(spark, schemas.HEALTH_PROBES)).join(finished, "run_id", "full")
-    scheduled = requests.read(spark, schemas.INGEST_REQUESTS).where("run_id IS NOT NULL")
-    pending = join_lookup(scheduled, states, ["run_id"], "left").where("finished IS NULL")
-    pending = pending.fillna({"heartbeat": "missing"})
+    for zones in new_deliveries(warehouse, "schedule", requests, responses, probes):
+        submitted, attempts, beats = read_run_inputs(warehouse, *zones)
+        _settle_runs(warehouse, submitted.where("run_id IS NOT NULL"), attempts, beats, max_tries)
+    return warehouse.table(layout.SCHEDULED_RUNS).read()
+
+
+def read_run_inputs(
+    warehouse: Warehouse, requests: Landing, responses: Landing, probes: Landing
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The landed requests, responses and heartbeat probes."""
+    return (
+        read_requests(warehouse, requests),
+        read_responses(warehouse, responses),
+        read_landed(warehouse, probes, schemas.HEALTH_PROBES).where("run_id IS NOT NULL"),
+    )
+
+
+def with_earlier(new: DataFrame, stored: Table, runs: DataFrame) -> DataFrame:
+    """New rows and the stored ones of some runs, each once."""
+    return new.unionByName(stored.matching(runs, ["run_id"])).distinct()
+
+
+def _settle_runs(
+    warehouse: Warehouse, requests: DataFrame, responses: DataFrame, probes: DataFrame, limit: int
+) -> None:
+    specs = layout.INGESTION_LOG, layout.RUN_REQUESTS, layout.RUN_PROBES, layout.SCHEDULED_RUNS
+    log, known_requests, known_probes, report = map(warehouse.table, specs)
+    # A response changes its run only if its request was tried, and then the log names the run.
+    sources = requests, probes, log.matching(responses)
+    runs = reduce(DataFrame.union, (rows.select("run_id") for rows in sources))
+    beats = _heartbeats(with_earlier(probes, known_probes, runs))
+    pending = join_lookup(with_earlier(requests, known_requests, runs), beats, ["run_id"], "left")
+    pending = checkpointed(pending.fillna({"heartbeat": "missing"}))
+
     is_task = F.col("data_type").isin(*feeds.DATA_TYPES)
     runnable = pending.where("heartbeat != 'missing'").where(is_task)
-    queued = top_per_key(runnable, TASK, ["submitted_at", "request_id"], max_tries, "try_number")
-    results = checkpointed(results_of_requests(queued, attempts))
-    tries = checkpointed(_tries(queued, results))
+    queued = top_per_key(runnable, TASK, ["submitted_at", "request_id"], limit, "try_number")
+    attempts = with_waiting(warehouse, responses, provider_calls(queued))
+    outcomes = results = checkpointed(results_of_requests(queued, attempts))
+    if log.periods:
+        outcomes = results.unionByName(log.matching(results))
+        outcomes = outcomes.groupBy(CALL).agg(F.bool_or("success").alias("success"))
+    tries = checkpointed(_tries(queued, outcomes))
     tried_results = results.join(tries, "request_id", "left_semi")
-    recovery = warehouse.table(layout.RECOVERY_SYMBOLS)
+
+    withdraw_results(warehouse, pending.join(tries, "request_id", "left_anti"))
     side_by_side(
-        spark,
-        lambda: record_results(warehouse, tried_results, attempts),
-        lambda: recovery.append_new(_symbols_to_recover(tries, results)),
+        warehouse.spark,
+        lambda: record_results(warehouse, tried_results, attempts, append_only=False),
+        lambda: keep_waiting(warehouse, responses, tried_results),
+        lambda: _restate_recovery(warehouse, pending, _symbols_to_recover(tries, outcomes)),
+        lambda: known_requests.append_new(requests),
+        lambda: known_probes.append_new(probes),
     )
-    runs.upsert(_report(pending, tries))
-    return runs.read()
+    report.upsert_changed(_report(pending, tries))
+
+
+def _restate_recovery(warehouse: Warehouse, runs: DataFrame, symbols: DataFrame) -> None:
+    """Make ``symbols`` all that is left to recover of the runs."""
+    recovery = warehouse.table(layout.RECOVERY_SYMBOLS)
+    if recovery.periods:
+        symbols, stated = checkpointed(symbols), recovery.matching(runs, ["run_id"])
+        recovery.withdraw(checkpointed(stated.join(symbols, [*TASK, "symbol"], "left_anti")))
+    recovery.append_new(symbols)
 
 
 def _heartbeats(probes: DataFrame) -> DataFrame:

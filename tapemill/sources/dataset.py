@@ -38,6 +38,11 @@ def labelled_union(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+
+
 def split_count(scan: DataFrame) -> int:
     """The number of tasks in which Spark will read a file scan."""
     return scan.rdd.getNumPartitions()

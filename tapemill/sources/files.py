@@ -20,6 +20,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at the path."""
+        return self._fs.isDirectory(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's direct children, sorted."""
         children = self._fs.listStatus(self._path(folder))

@@ -1,41 +1,76 @@
 """Landing zones: the files in which the fetcher leaves requests and the provider's responses."""
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
+from itertools import filterfalse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tapemill import feeds, schemas
+from tapemill.sources.dataset import no_rows
+from tapemill.sources.files import FileSystem
 
 # Spark's default format would drop microseconds.
 _JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
 
-# A torn line fails the read instead of turning into a row of nulls, so files must be moved into a
-# landing zone whole.
 FORMAT_OPTIONS = {"parquet": {}, "json": {**_JSON_TIMES, "mode": "FAILFAST"}}
+_KEEP_TORN_LINES = {**_JSON_TIMES, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "torn_line"}
 
 
 @dataclass(frozen=True)
 class Landing:
-    """Parquet or JSON-lines files at a path. ``files_per_batch`` paces a stream over a backlog."""
+    """Parquet or JSON-lines files at a path, or only some ``files`` among them.
+
+    ``files_per_batch`` paces a job over a backlog.
+    """
 
     path: str
     file_format: str = "parquet"
     files_per_batch: int | None = None
-
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """All that has landed, with a declared schema."""
-        declared, options = StructType.fromDDL(schema), FORMAT_OPTIONS[self.file_format]
-        landed = spark.read.load(self.path, self.file_format, declared, **options)
-        return landed.select(declared.names)
+    files: tuple[str, ...] | None = None
+
+    def read(self, spark: SparkSession, schema: str, keep_torn: bool = False) -> DataFrame:
+        """What has landed, with a declared schema.
+
+        A JSON line that cannot be read fails the job. With ``keep_torn`` it becomes a row with
+        the line's text in ``torn_line``, and every row names its ``file``.
+        """
+        if self.files == ():
+            return no_rows(spark, schema)
+        reader, paths = spark.read, self.path
+        if self.files:
+            paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in self.files]
+            if FileSystem(spark, self.path).is_folder(self.path):
+                reader = reader.option("basePath", self.path)
+        return self._load(reader, paths, schema, keep_torn)
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The files that land anywhere below the path, as a stream with a declared schema."""
-        options = {**FORMAT_OPTIONS[self.file_format], "recursiveFileLookup": True}
+        """The files that land anywhere below the path, as a stream that keeps torn lines."""
+        reader = spark.readStream.option("recursiveFileLookup", True)
         if self.files_per_batch:
-            options["maxFilesPerTrigger"] = self.files_per_batch
-        return spark.readStream.load(self.path, self.file_format, schema, **options)
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return self._load(reader, self.path, schema, keep_torn=True)
+
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """The ``path``, ``length`` and ``modified_at`` of each landed file. None is opened."""
+        files = spark.read.load(self.path, "binaryFile")
+        return files.selectExpr("path", "length", "modificationTime AS modified_at")
+
+    def _load(
+        self,
+        reader: DataFrameReader | DataStreamReader,
+        paths: str | list[str],
+        schema: str,
+        keep_torn: bool,
+    ) -> DataFrame:
+        declared, options = StructType.fromDDL(schema), FORMAT_OPTIONS[self.file_format]
+        if not keep_torn or self.file_format != "json":
+            return reader.load(paths, self.file_format, declared, **options).select(declared.names)
+        lines = reader.load(paths, "json", f"{schema}, torn_line string", **_KEEP_TORN_LINES)
+        return lines.selectExpr(*declared.names, "torn_line", "_metadata.file_path AS file")
 
 
 def write_json_lines(
@@ -53,6 +88,12 @@ def land_responses(responses: DataFrame, path: str) -> None:
     write_json_lines(responses.withColumn("feed", feed), path, folders_by="feed", append=True)
 
 
+def feed_files(responses: Landing, feed: feeds.Feed) -> Landing:
+    """Some landed files without those that lie in another feed's folder."""
+    elsewhere = re.compile(f"/feed=(?!{feed.data_type}/)[^/]*/[^/]*$")
+    return replace(responses, files=tuple(filterfalse(elsewhere.search, responses.files)))
+
+
 def read_feed(spark: SparkSession, path: str, feed: feeds.Feed) -> DataFrame:
     """One feed's responses from JSON lines, landed with or without folders per feed."""
     landed = Landing(path, "json").read(spark, f"{schemas.PROVIDER_RESPONSES}, feed string")

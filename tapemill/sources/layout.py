@@ -13,6 +13,7 @@ _CALL = ("request_id", "pos")
 _PROFILE_TEXTS = ", ".join(f"{name} string" for name in feeds.OVERVIEW_TEXT_KEYS)
 _PROFILE_NUMBERS = ", ".join(f"{name} double" for name in feeds.OVERVIEW_NUMBER_KEYS)
 _CRYPTO_NUMBERS = ", ".join(f"{name} double" for name in feeds.CRYPTO_KEYS)
+_REQUEST_PARTS = f"{schemas.INGEST_REQUESTS}, first_pos int"
 _SUMMARY = f"""
     symbol string, trade_date date, {schemas.PRICES}, total_volume bigint, vwap decimal(18,4),
     record_count bigint
@@ -24,7 +25,7 @@ BRONZE = {
         "raw",
         feed.bronze_table,
         f"{schemas.BRONZE}, request_id bigint, pos int, attempt int",
-        key=(*_CALL, "attempt"),
+        key=(*_CALL, "attempt", "ingested_at"),
         dated_by="ingested_at",
         period="week",
     )
@@ -37,16 +38,19 @@ REJECTED_DOCUMENTS = replace(RAW_INTRADAY, namespace="ops", name="rejected_docum
 DOCUMENT_TABLES = {**BRONZE, REJECTED_DOCUMENTS.name: REJECTED_DOCUMENTS}
 
 STAGED_BARS = TableSpec(
-    "transformed", "stg_intraday", schemas.STAGED_BARS, key=("raw_id", "ts"), dated_by="ts"
+    "transformed", "staged_bars", schemas.STAGED_BARS, key=("raw_id", "ts"), dated_by="ts"
 )
+DISTINCT_BARS = replace(STAGED_BARS, name="distinct_bars", key=("symbol", "ts"))
 
+# A revised bar remembers the figures with which the table started.
 BARS = TableSpec(
     "transformed",
     "bars",
     f"""symbol string, ts timestamp_ntz, {schemas.PRICES}, volume bigint, ingested_at timestamp,
-    raw_id bigint, merge_action string""",
+    raw_id bigint, merge_action string, start_figures struct<{schemas.PRICES}, volume bigint>""",
     key=("symbol", "ts"),
     dated_by="ts",
+    layered=True,
 )
 
 # Rebuilt in full from bronze, counting every fetched copy of a bar.
@@ -57,12 +61,15 @@ MARKET_SUMMARY = TableSpec(
     key=("symbol", "trade_date"),
     dated_by="trade_date",
     period="month",
+    rebuilt=True,
 )
 
 # These count each bar once. One follows the bar table, the other a table of staged copies.
-CURRENT_SUMMARY = replace(MARKET_SUMMARY, name="current_market_summary")
+CURRENT_SUMMARY = replace(
+    MARKET_SUMMARY, name="current_market_summary", rebuilt=False, layered=True
+)
 REFRESHED_SUMMARY = replace(
-    MARKET_SUMMARY, name="refreshed_market_summary", schema=f"{_SUMMARY}, refreshed boolean"
+    CURRENT_SUMMARY, name="refreshed_market_summary", schema=f"{_SUMMARY}, refreshed boolean"
 )
 
 CRYPTO_DAILY = TableSpec(
@@ -72,6 +79,18 @@ CRYPTO_DAILY = TableSpec(
     key=("symbol", "trade_date"),
     dated_by="trade_date",
     period="year",
+    layered=True,
+)
+
+CROSS_ASSET_DAILY = TableSpec(
+    "transformed",
+    "fct_cross_asset_daily",
+    """asset_class string, symbol string, trade_date date, close_price double,
+    traded_value double, name string, sector string""",
+    key=("asset_class", "symbol", "trade_date"),
+    dated_by="trade_date",
+    period="year",
+    rebuilt=True,
 )
 
 COMPANY_PROFILES = TableSpec(
@@ -114,7 +133,34 @@ INGESTION_LOG = TableSpec(
     "ingestion_log",
     f"{schemas.INGESTION_LOG}, attempt int, bronze_table string",
     key=_CALL,
-    dated_by="ingested_at",
+    ranged=True,
+)
+
+APPLIED_FILES = TableSpec(
+    "ops",
+    "applied_files",
+    "job string, path string, length bigint, modified_at timestamp",
+    key=("job", "path", "length", "modified_at"),
+    dated_by="modified_at",
+    period="year",
+)
+
+TORN_LINES = TableSpec("ops", "torn_lines", "file string, line string", key=("file", "line"))
+
+# Responses that landed before their call was due: before its request, say, or its run's heartbeat.
+WAITING_RESPONSES = TableSpec(
+    "ops", "waiting_responses", schemas.PROVIDER_RESPONSES, key=(*_CALL, "attempt"), ranged=True
+)
+
+RUN_REQUESTS = TableSpec(
+    "ops", "run_requests", _REQUEST_PARTS, key=("run_id", "request_id", "first_pos"), ranged=True
+)
+RUN_PROBES = TableSpec(
+    "ops", "run_probes", schemas.HEALTH_PROBES, key=("run_id", "probe_id"), ranged=True
+)
+KNOWN_REQUESTS = replace(RUN_REQUESTS, name="known_requests", key=("request_id", "first_pos"))
+ANSWERED_CALLS = TableSpec(
+    "ops", "answered_calls", "request_id bigint, pos int", key=_CALL, ranged=True
 )
 
 REJECTED_REQUESTS = TableSpec(
@@ -122,8 +168,7 @@ REJECTED_REQUESTS = TableSpec(
     "rejected_requests",
     f"{schemas.INGEST_REQUESTS}, reject_reason string",
     key=("request_id",),
-    dated_by="submitted_at",
-    period="month",
+    ranged=True,
 )
 
 SCHEDULED_RUNS = TableSpec(
@@ -132,6 +177,8 @@ SCHEDULED_RUNS = TableSpec(
     """run_id bigint, heartbeat string, tasks bigint, failed_tasks bigint, tries bigint,
     needs_recovery boolean""",
     key=("run_id",),
+    ranged=True,
+    layered=True,
 )
 
 RECOVERY_SYMBOLS = TableSpec(
@@ -139,6 +186,7 @@ RECOVERY_SYMBOLS = TableSpec(
     "recovery_symbols",
     "run_id bigint, data_type string, symbol string",
     key=("run_id", "data_type", "symbol"),
+    ranged=True,
 )
 
 INTRADAY_QUARANTINE = TableSpec(
@@ -147,6 +195,7 @@ INTRADAY_QUARANTINE = TableSpec(
     """raw_id bigint, symbol string, entry_key string, field_name string, reason string,
     offending_text string""",
     key=("raw_id", "entry_key", "field_name"),
+    ranged=True,
 )
 
 REJECTED_ENTRIES = TableSpec(
@@ -156,6 +205,13 @@ REJECTED_ENTRIES = TableSpec(
     key=("raw_id", "entry_key", "column_name"),
 )
 
+CROSS_ASSET_REJECTS = TableSpec(
+    "ops",
+    "cross_asset_rejects",
+    "table_name string, raw_id bigint, entry_key string, reason string",
+    key=("table_name", "raw_id", "entry_key"),
+)
+
 CRYPTO_QUARANTINE = TableSpec(
     "ops",
     "crypto_quarantine",
@@ -169,8 +225,7 @@ COUNTED_CALLS = TableSpec(
     """request_id bigint, pos int, data_type string, success boolean, ingested_at timestamp,
     added_in_version int""",
     key=_CALL,
-    dated_by="ingested_at",
-    period="week",
+    ranged=True,
 )
 
 # 24 rows per data type and day, however many calls there are.
@@ -180,6 +235,8 @@ SUCCESS_WINDOWS = TableSpec(
     """window_start timestamp, window_end timestamp, data_type string, successes bigint,
     failures bigint, success_rate double""",
     key=("window_start", "data_type"),
+    dated_by="window_start",
+    period="month",
 )
 
 STALE_ALERTS = TableSpec(
@@ -197,8 +254,7 @@ CALL_EVENTS = TableSpec(
     "call_events",
     "request_id bigint, pos int, attempt int, happened_at timestamp",
     key=(*_CALL, "attempt"),
-    dated_by="happened_at",
-    period="week",
+    ranged=True,
 )
 
 REQUEST_DEADLINES = TableSpec(
@@ -206,30 +262,82 @@ REQUEST_DEADLINES = TableSpec(
     "request_deadlines",
     "request_id bigint, calls int, answered int, on_time boolean, completed_at timestamp",
     key=("request_id",),
+    ranged=True,
+    layered=True,
+)
+
+HEALTH_HISTORY = TableSpec(
+    "ops",
+    "health_history",
+    """tick timestamp, mean_latency_seconds double, successes bigint, failures bigint,
+    green_symbols bigint, yellow_symbols bigint, red_symbols bigint""",
+    key=("tick",),
+    dated_by="tick",
+    period="month",
+)
+
+FRESHNESS_PANEL = TableSpec(
+    "ops",
+    "freshness_panel",
+    """symbol string, first_seen_at timestamp, last_loaded_at timestamp, stale_seconds bigint,
+    freshness string""",
+    key=("symbol",),
+    rebuilt=True,
+)
+
+SUCCESS_PANEL = TableSpec(
+    "ops",
+    "success_panel",
+    "data_type string, is_total boolean, successes bigint, failures bigint, success_rate double",
+    key=("data_type", "is_total"),
+    rebuilt=True,
+)
+
+RECENT_PANEL = TableSpec(
+    "ops",
+    "recent_panel",
+    """recency int, request_id bigint, pos int, symbol string, data_type string, success boolean,
+    records_loaded bigint, ingested_at timestamp""",
+    key=("recency",),
+    rebuilt=True,
 )
 
 ALL_TABLES = (
     *DOCUMENT_TABLES.values(),
     STAGED_BARS,
+    DISTINCT_BARS,
     BARS,
     MARKET_SUMMARY,
     CURRENT_SUMMARY,
     REFRESHED_SUMMARY,
     CRYPTO_DAILY,
+    CROSS_ASSET_DAILY,
     COMPANY_PROFILES,
     FUNDAMENTALS_HISTORY,
     DAILY_COVERAGE,
     RANGE_BREAKOUTS,
     INGESTION_LOG,
+    APPLIED_FILES,
+    TORN_LINES,
+    WAITING_RESPONSES,
+    RUN_REQUESTS,
+    RUN_PROBES,
+    KNOWN_REQUESTS,
+    ANSWERED_CALLS,
     REJECTED_REQUESTS,
     SCHEDULED_RUNS,
     RECOVERY_SYMBOLS,
     INTRADAY_QUARANTINE,
     REJECTED_ENTRIES,
+    CROSS_ASSET_REJECTS,
     CRYPTO_QUARANTINE,
     COUNTED_CALLS,
     SUCCESS_WINDOWS,
     STALE_ALERTS,
     CALL_EVENTS,
     REQUEST_DEADLINES,
+    HEALTH_HISTORY,
+    FRESHNESS_PANEL,
+    SUCCESS_PANEL,
+    RECENT_PANEL,
 )

@@ -12,7 +12,7 @@ A table should have one writer at a time. One that finds itself overtaken raises
 import json
 import logging
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from uuid import uuid4
@@ -22,11 +22,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from tapemill.functions.times import period_start, utc_date
+from tapemill.operators.joins import join_lookup
+from tapemill.operators.ranking import first_per_key
+from tapemill.sources.dataset import no_rows
 from tapemill.sources.files import FileSystem
+from tapemill.sources.scratch import checkpointed
 
 logger = logging.getLogger(__name__)
 
 UNDATED = "undated"
+# The column in which a layered table notes the version that wrote a row.
+LAYER = "written_in"
+# A period that appends have spread over this many folders is gathered into one.
+MAX_FOLDERS_PER_PERIOD = 16
+# Ranges of ids take turns in a fixed number of periods, however sparse the ids are.
+IDS_PER_RANGE = 2**14
+ID_PERIODS = 4096
 
 Progress = Mapping[str, int]
 Audit = Callable[[DataFrame], None]
@@ -35,7 +46,12 @@ Combine = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns and key. Rows are filed by the ``period`` that holds ``dated_by``."""
+    """A table's columns and key, and how its rows are filed.
+
+    They are filed by the ``period`` that holds ``dated_by``, or, if ``ranged``, by a range of the
+    key's leading id. A ``layered`` table appends its upserts, and reading it picks each key's
+    newest row. A ``rebuilt`` table is only ever replaced in full.
+    """
 
     namespace: str
     name: str
@@ -43,6 +59,14 @@ class TableSpec:
     key: tuple[str, ...]
     dated_by: str | None = None
     period: str = "day"
+    ranged: bool = False
+    layered: bool = False
+    rebuilt: bool = False
+
+    @property
+    def stored_schema(self) -> str:
+        """The columns in the files."""
+        return f"{self.schema}, {LAYER} int" if self.layered else self.schema
 
 
 @dataclass(frozen=True)
@@ -84,7 +108,10 @@ class Table:
 
     @cached_property
     def period(self) -> Column:
-        """A row's period: its first date as text, or ``UNDATED``, which sorts after all dates."""
+        """A row's period: its range, its first date, or ``UNDATED``, which sorts after dates."""
+        if self.spec.ranged:
+            number = F.expr(f"pmod({self._key[0]} DIV {IDS_PER_RANGE}, {ID_PERIODS})")
+            return F.concat_ws("-", F.lit("ids"), number)
         name = self.spec.dated_by
         if name is None:
             return F.lit(UNDATED)
@@ -93,29 +120,53 @@ class Table:
         return F.coalesce(period_start(date, self.spec.period).cast("string"), F.lit(UNDATED))
 
     def periods_touched(self, rows: DataFrame) -> set[str]:
-        """The stored periods that the rows fall into; the calendar bounds their number."""
+        """The stored periods that the rows fall into, bounded by the calendar or the ranges."""
         stored = self.periods
-        if not stored or self.spec.dated_by is None:
+        if not stored or not (self.spec.dated_by or self.spec.ranged):
             return stored
         return stored.intersection(rows.agg(F.collect_set(self.period)).first()[0])
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The rows of all or some periods. Later changes don't show in the result."""
-        return self._read(self._folders(periods))
+    def read(
+        self, periods: Collection[str] | None = None, only: Combine | None = None
+    ) -> DataFrame:
+        """The rows of all or some periods. Later changes don't show in the result.
+
+        ``only`` selects keys. It is applied first, so that no other key's layers are shuffled.
+        """
+        return self._resolved(self._folders(periods), only).drop(LAYER)
 
     def read_since(self, number: int) -> DataFrame:
-        """The rows that were written, or written again, after version ``number``."""
-        return self._read(set(self.version.folders) - set(self._read_version(number).folders))
+        """The rows written after version ``number``; unless layered, also those just rewritten."""
+        added = set(self.version.folders) - set(self._read_version(number).folders)
+        newer = (lambda rows: rows.where(F.col(LAYER) > number)) if self.spec.layered else None
+        return self._resolved(added, newer).drop(LAYER)
+
+    def changed_since(self, number: int) -> DataFrame:
+        """The rows that either version ``number`` or this one holds, but not both alike."""
+        then, now = set(self._read_version(number).folders), set(self.version.folders)
+        gone, added = self._read(then - now), self._read(now - then)
+        return added.exceptAll(gone).union(gone.exceptAll(added)) if then - now else added
 
     def candidates(self, rows: DataFrame) -> DataFrame:
-        """Stored rows that may share a key with ``rows``, pruned by period or by leading id."""
-        if self.spec.dated_by in self._key or not self.version.folders:
-            return self._scan(self._folders(self.periods_touched(rows)))
-        return self._scan(self.version.folders).where(_id_ranges(rows, self._key[0]))
+        """Stored rows of any layer that may share a key with ``rows``, pruned by period and id."""
+        if self.spec.ranged and self.version.folders:
+            return self._candidates_in_ranges(rows)
+        periods = self.periods_touched(rows) if self.spec.dated_by in self._key else None
+        return self._scan(self._folders(periods))
+
+    def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows that agree with any of ``rows`` in the key, or in its leading part."""
+        on = list(on or self._key)
+        if not self.version.folders:
+            return self.read()
+        stored = self.candidates(rows).drop("load", "period")
+        matches = join_lookup(stored, rows.select(on).distinct(), on, "left_semi")
+        return (self._newest(matches) if self.spec.layered else matches).select(self._schema.names)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows whose keys are known to be new."""
         self._commit(self._write(rows), progress=progress)
+        self.compact(MAX_FOLDERS_PER_PERIOD)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that a replay adds nothing."""
@@ -123,14 +174,17 @@ class Table:
 
     def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add the rows in place of any stored ones with the same key."""
-        if self.spec.dated_by in self._key:
-            periods = self.periods_touched(rows)
-            kept = self.read(periods).join(rows, self._key, "left_anti")
-            self.replace(kept.unionByName(rows.select(kept.columns)), periods, progress)
-        else:
-            # New rows get folders of their own, so correcting one never rewrites older rows.
-            kept, stale = self._rewrite_without(rows)
-            self._commit([*kept, *self._write(rows)], stale, progress)
+        # New rows get folders of their own, so correcting one seldom rewrites older rows.
+        kept, stale = ([], []) if self.spec.layered else self._rewrite_without(rows)
+        self._commit([*kept, *self._write(rows)], stale, progress)
+        self.compact(MAX_FOLDERS_PER_PERIOD)
+
+    def upsert_changed(self, rows: DataFrame) -> None:
+        """Upsert the rows that are not stored just so, so that a replay writes nothing."""
+        if self.version.folders:
+            rows = checkpointed(rows.select(self._schema.names))
+            rows = rows.exceptAll(self.matching(rows))
+        self.upsert(rows)
 
     def withdraw(self, rows: DataFrame) -> None:
         """Leave the stored rows with these keys out of the next version."""
@@ -158,14 +212,16 @@ class Table:
             audit(self._read(written))
         self._commit(written, self._folders(periods), progress)
 
-    def compact(self) -> None:
-        """Rewrite the periods that appends have left spread over several folders."""
-        folder_counts = Counter(map(_period_of, self.version.folders))
-        if scattered := {period for period, count in folder_counts.items() if count > 1}:
-            self.replace(self.read(scattered), scattered)
+    def compact(self, min_folders: int = 2) -> None:
+        """Rewrite each period that is spread over that many folders or more as one."""
+        if scattered := _in_crowded_periods(self.version.folders, min_folders):
+            self._commit(self._write(self._resolved(scattered)), scattered)
 
-    def filed(self, rows: DataFrame, *extra: str) -> DataFrame:
+    def filed(self, rows: DataFrame, *extra: Column | str) -> DataFrame:
         """The table's columns of ``rows`` and any ``extra`` ones, with each row's ``period``."""
+        if self.spec.layered:
+            layer = F.col(LAYER) if LAYER in rows.columns else F.lit(self.version.number + 1)
+            extra = (layer.alias(LAYER), *extra)
         return rows.select(*self._schema.names, *extra, self.period.alias("period"))
 
     def adopt(self, folder: str, progress: Progress | None = None) -> None:
@@ -200,10 +256,31 @@ class Table:
         names = self._files.names_in(f"{self.path}/{load}")
         return [f"{load}/{name}" for name in names if name.startswith("period=")]
 
+    def _candidates_in_ranges(self, rows: DataFrame) -> DataFrame:
+        """The periods of the rows' ids, less the row groups of other ranges that share them."""
+        name = self._key[0]
+        reach = F.min(name), F.max(name), F.collect_set(self.period)
+        sides = rows.groupBy(F.col(name) < 0).agg(*reach).dropna().collect()
+        within = " OR ".join(f"{name} BETWEEN {low} AND {high}" for _, low, high, _ in sides)
+        periods = {period for *_, touched in sides for period in touched}
+        return self._scan(self._folders(periods)).where(within or "false")
+
+    def _resolved(self, folders: Collection[str], only: Combine | None = None) -> DataFrame:
+        """The folders' current rows. A period with a single layer needs no shuffle."""
+        only = only or (lambda rows: rows)
+        contested = _in_crowded_periods(folders, 2) if self.spec.layered else []
+        if not contested:
+            return only(self._read(folders))
+        newest, settled = self._newest(only(self._read(contested))), set(folders) - set(contested)
+        return newest.unionByName(only(self._read(settled))) if settled else newest
+
+    def _newest(self, layers: DataFrame) -> DataFrame:
+        return first_per_key(layers, self._key, [F.desc(LAYER)])
+
     def _scan(self, folders: Collection[str]) -> DataFrame:
-        schema = f"{self.spec.schema}, load string, period string"
+        schema = f"{self.spec.stored_schema}, load string, period string"
         if not folders:
-            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+            return no_rows(self.spark, schema)
         paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
@@ -240,13 +317,9 @@ class Table:
         return f"{self.path}/_versions/{number}.json"
 
 
-def _id_ranges(rows: DataFrame, column: str) -> str:
-    """A filter for the ranges of the rows' negative and other ids, which Parquet can apply.
-
-    Ids move away from zero with time, so a batch's ranges skip nearly all of a long history.
-    """
-    ranges = rows.groupBy(F.col(column) < 0).agg(F.min(column), F.max(column)).dropna().collect()
-    return " OR ".join(f"{column} BETWEEN {low} AND {high}" for _, low, high in ranges) or "false"
+def _in_crowded_periods(folders: Collection[str], min_folders: int) -> list[str]:
+    counts = Counter(map(_period_of, folders))
+    return [folder for folder in folders if counts[_period_of(folder)] >= min_folders]
 
 
 def _new_load() -> str:

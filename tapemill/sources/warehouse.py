@@ -4,10 +4,11 @@ from collections.abc import Collection, Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tapemill.sources.files import FileSystem
 from tapemill.sources.scratch import new_folder
-from tapemill.sources.tables import Progress, Table, TableSpec
+from tapemill.sources.tables import LAYER, Progress, Table, TableSpec
 
 
 class Warehouse:
@@ -60,32 +61,76 @@ class Warehouse:
         return f"{self.prefix}{spec.namespace}.{spec.name}"
 
     def publish(self, *specs: TableSpec) -> None:
-        """Create missing namespaces and external tables, and point them at the current rows."""
-        for namespace in sorted({spec.namespace for spec in specs}):
-            location = _quoted(f"{self.root}/{namespace}")
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.prefix}{namespace} LOCATION {location}"
-            )
+        """Create missing namespaces and names, and point each name at its table's current rows.
+
+        One statement switches a name, so SQL readers see the old rows or the new ones, all of them.
+        A rebuilt table is an external table that moves to its new folder. Any other is a view that
+        picks the current folders from the external table ``NAME_files``.
+        """
+        self.create_namespaces(*sorted({spec.namespace for spec in specs}))
         for spec in specs:
-            name, table = self.catalog_name(spec), self.table(spec)
-            self.spark.sql(
-                f"""CREATE TABLE IF NOT EXISTS {name} ({spec.schema}, load string, period string)
-                USING parquet PARTITIONED BY (load, period) LOCATION {_quoted(table.path)}"""
-            )
-            self._require_own(name, table)
-            known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-            current = set(table.version.folders)
-            if known - current:
-                self.spark.sql(f"ALTER TABLE {name} DROP {', '.join(_partitions(known - current))}")
-            if current - known:
-                self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(_partitions(current - known))}")
-
-    def _require_own(self, name: str, table: Table) -> None:
-        """Refuse to alter a catalog table that something else created under the same name."""
-        facts = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-        if facts["Type"] != "EXTERNAL" or self._files.qualified(facts["Location"]) != table.path:
+            (self._publish_folder if spec.rebuilt else self._publish_selection)(self.table(spec))
+
+    def republish(self, *specs: TableSpec) -> None:
+        """Publish those of the tables again that this warehouse has published before."""
+        self.publish(*[spec for spec in specs if self._is_own(self.table(spec))])
+
+    def create_namespaces(self, *namespaces: str) -> None:
+        """Create this warehouse's namespaces in the catalog where they are missing."""
+        for name in namespaces:
+            location = _quoted(f"{self.root}/{name}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{name} LOCATION {location}")
+
+    def define_view(self, name: str, query: str) -> None:
+        """Create or alter a catalog view. Replacing it instead would drop it for a moment."""
+        verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {name} AS {query}")
+
+    def _publish_folder(self, table: Table) -> None:
+        (load,) = {folder.partition("/")[0] for folder in table.version.folders} or {"empty"}
+        folder = f"{table.path}/{load}"
+        self._files.make_folder(folder)
+        stored_as = f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {_quoted(folder)}"
+        self._create_own(table, f"({table.spec.schema}) {stored_as}")
+        self.spark.sql(f"ALTER TABLE {self._external_name(table)} SET LOCATION {_quoted(folder)}")
+
+    def _publish_selection(self, table: Table) -> None:
+        spec, files, folders = table.spec, self._external_name(table), table.version.folders
+        self._create_own(
+            table,
+            f"""({spec.stored_schema}, load string, period string) USING parquet
+            PARTITIONED BY (load, period) LOCATION {_quoted(table.path)}""",
+        )
+        if partitions := " ".join(_partitions(folders)):
+            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
+        listed = ", ".join(map(_quoted, folders)) or "NULL"
+        rows = f"{files} WHERE concat('load=', load, '/period=', period) IN ({listed})"
+        if spec.layered:
+            layers = f"PARTITION BY period, {', '.join(spec.key)} ORDER BY {LAYER} DESC"
+            rows = f"(SELECT *, row_number() OVER ({layers}) AS place FROM {rows}) WHERE place = 1"
+        columns = ", ".join(StructType.fromDDL(spec.schema).names)
+        self.define_view(self.catalog_name(spec), f"SELECT {columns}, period FROM {rows}")
+
+    def _external_name(self, table: Table) -> str:
+        return self.catalog_name(table.spec) + ("" if table.spec.rebuilt else "_files")
+
+    def _create_own(self, table: Table, definition: str) -> None:
+        """Create the external table, refusing one that something else created under its name."""
+        name = self._external_name(table)
+        if not self.spark.catalog.tableExists(name):
+            self.spark.sql(f"CREATE TABLE {name} {definition}")
+        elif not self._is_own(table):
             raise ValueError(f"{name} does not belong to {self.root}; choose another prefix")
 
+    def _is_own(self, table: Table) -> bool:
+        name = self._external_name(table)
+        if not self.spark.catalog.tableExists(name):
+            return False
+        facts = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        if facts["Type"] != "EXTERNAL":
+            return False
+        return f"{self._files.qualified(facts['Location'])}/".startswith(f"{table.path}/")
+
 
 def _partitions(folders: Collection[str]) -> list[str]:
     """Folders such as ``load=a/period=b`` as SQL partition clauses."""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapemill import schemas
 from tapemill.analytics.fundamentals import with_known_profile
+from tapemill.functions.numbers import PRICE_TYPE
 from tapemill.functions.times import utc_date
 from tapemill.marts.bars import SYMBOL_DAY, with_trade_date
 from tapemill.operators.joins import join_lookup
@@ -33,10 +33,9 @@ def start_breakouts(
     copies: Landing, ranges: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the alerts current as staged bars land, against fixed ``known_ranges``."""
-    stream = copies.stream(warehouse.spark, schemas.STAGED_BARS)
-    closes = stream.select("symbol", "ts", "close_price")
+    closes = (copies, f"symbol string, ts timestamp_ntz, close_price {PRICE_TYPE}")
     apply = partial(apply_closes, ranges=ranges)
-    return start_batches(closes, warehouse, "breakouts", every, apply)
+    return start_batches([closes], warehouse, "breakouts", every, apply)
 
 
 def apply_closes(warehouse: Warehouse, copies: DataFrame, ranges: DataFrame) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapemill import feeds, schemas
 from tapemill.functions.times import add_seconds
 from tapemill.ingest.attempts import ATTEMPT, CALL, counted_attempts
-from tapemill.ingest.requests import listed_symbols
+from tapemill.ingest.requests import listed_symbols, request_parts
 from tapemill.plans.concurrency import side_by_side
 from tapemill.sources import layout
 from tapemill.sources.landing import Landing
@@ -25,11 +25,12 @@ def start_deadlines(
     requests: Landing, responses: Landing, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each request's verdict current as requests and responses land."""
-    events = call_events(
-        requests.stream(warehouse.spark, schemas.INGEST_REQUESTS),
-        responses.stream(warehouse.spark, schemas.PROVIDER_RESPONSES),
-    )
-    return start_batches(events, warehouse, "deadlines", every, apply_events)
+
+    def apply(warehouse: Warehouse, submitted: DataFrame, attempts: DataFrame) -> None:
+        apply_events(warehouse, call_events(request_parts(submitted), attempts))
+
+    sources = (requests, schemas.LANDED_REQUESTS), (responses, schemas.PROVIDER_RESPONSES)
+    return start_batches(sources, warehouse, "deadlines", every, apply)
 
 
 def call_events(requests: DataFrame, responses: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ def start_ingest(
         if with_models:
             update_models(warehouse)
 
-    stream = responses.stream(warehouse.spark, schemas.PROVIDER_RESPONSES)
-    return start_batches(stream, warehouse, "ingest", every, apply)
+    source = (responses, schemas.PROVIDER_RESPONSES)
+    return start_batches([source], warehouse, "ingest", every, apply)
 
 
 def apply_responses(warehouse: Warehouse, responses: DataFrame) -> None:

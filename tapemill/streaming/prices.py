@@ -1,64 +1,78 @@
 """Streams that keep bars, their daily summary and daily crypto rows current."""
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapemill import schemas
 from tapemill.marts.bars import BAR
-from tapemill.operators.skew import thin_out
+from tapemill.operators.ranking import latest_per_key
 from tapemill.plans.incremental import merge_bars, summarise_merged_days, upsert_coin_days
-from tapemill.session import shuffle_partitions
 from tapemill.sources import layout
 from tapemill.sources.landing import Landing
+from tapemill.sources.scratch import checkpointed
 from tapemill.sources.warehouse import Warehouse
 from tapemill.staging.intraday import stage_bars
-from tapemill.streaming.runner import start_batches, writer
+from tapemill.streaming.runner import start_batches
+
+HORIZON = timedelta(days=7)
 
-HORIZON = "7 days"
+_BATCH = "batch"
+_CLOCK = "clock_micros"
 
 
 def start_distinct_bars(
     documents: Landing,
     warehouse: Warehouse,
     every: str | None = None,
-    horizon: str = HORIZON,
-    state_partitions: int | None = None,
-    thin_copies: bool = False,
+    horizon: timedelta | None = HORIZON,
 ) -> StreamingQuery:
     """Append each bar to a table when it first lands, and drop the copies that land later.
 
-    A bar is remembered for ``horizon``, measured in ingestion time, which bounds the state. It
-    should cover both how long the provider repeats a bar and how late a document can land. The
-    first run fixes the number of ``state_partitions``, by default at that of any other shuffle.
-
-    ``thin_copies`` drops most copies before the shuffle. It costs a pass through Python, and pays
-    where one batch holds very many polls of a symbol, as in a long backlog.
+    Of a batch's copies the newest stays, and the others are cut before the shuffle. A bar is
+    forgotten once its copy was ingested more than ``horizon`` before the newest of an earlier
+    batch, so that should cover how long the provider repeats a bar; ``None`` never forgets. No
+    document is dropped for being late.
     """
-    copies = stage_bars(documents.stream(warehouse.spark, schemas.BRONZE))
-    if thin_copies:
-        # The newest copy stays, so one that is behind the watermark never hides a timely one.
-        copies = thin_out(copies, BAR, "ingested_at")
-    first_copies = copies.withWatermark("ingested_at", horizon).dropDuplicatesWithinWatermark(BAR)
-    files = writer(first_copies, warehouse, "distinct_bars", every).format("parquet")
-    with shuffle_partitions(warehouse.spark, state_partitions):
-        return files.start(_distinct_bars_path(warehouse))
+    apply, source = partial(append_new_bars, horizon=horizon), (documents, schemas.BRONZE)
+    return start_batches([source], warehouse, "distinct_bars", every, apply, numbered=True)
+
+
+def append_new_bars(
+    warehouse: Warehouse, documents: DataFrame, batch: int, horizon: timedelta | None = HORIZON
+) -> None:
+    """Append the bars that are not remembered. The batch's number is committed with them."""
+    bars = warehouse.table(layout.DISTINCT_BARS)
+    if bars.version.progress.get(_BATCH) == batch:
+        return
+    arrivals = checkpointed(latest_per_key(stage_bars(documents), BAR))
+    clock = F.lit(bars.version.progress.get(_CLOCK)).cast("long")
+    reach = F.collect_set(bars.period), F.greatest(F.max(F.unix_micros("ingested_at")), clock)
+    periods, new_clock = arrivals.agg(*reach).first()
+    remembered = bars.read(periods)
+    if horizon is not None:
+        oldest = F.timestamp_micros(clock - horizon // timedelta(microseconds=1))
+        remembered = remembered.where(F.col("ingested_at") >= oldest)
+    bars.append(arrivals.join(remembered, BAR, "left_anti"), {_BATCH: batch, _CLOCK: new_clock})
 
 
 def read_distinct_bars(warehouse: Warehouse) -> DataFrame:
     """The bars that ``start_distinct_bars`` has committed."""
-    return Landing(_distinct_bars_path(warehouse)).read(warehouse.spark, schemas.STAGED_BARS)
+    return warehouse.table(layout.DISTINCT_BARS).read()
 
 
 def start_summary(
     copies: Landing, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the bar table and its daily summary current as staged bars land."""
-    stream = copies.stream(warehouse.spark, schemas.STAGED_BARS)
-    return start_batches(stream, warehouse, "summary", every, apply_bars)
+    return start_batches([(copies, schemas.STAGED_BARS)], warehouse, "summary", every, apply_bars)
 
 
 def apply_bars(warehouse: Warehouse, copies: DataFrame) -> None:
-    """Merge a batch into the bar table, and upsert the summary of the days that changed."""
+    """Merge a batch into the bar table, and upsert the summary of the symbol-days that changed."""
     merge_bars(warehouse.table(layout.BARS), copies)
     summarise_merged_days(warehouse)
 
@@ -67,9 +81,5 @@ def start_crypto(
     documents: Landing, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep one current row per coin and day as crypto documents land."""
-    stream = documents.stream(warehouse.spark, schemas.BRONZE)
-    return start_batches(stream, warehouse, "crypto", every, upsert_coin_days)
-
-
-def _distinct_bars_path(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/transformed/distinct_bars"
+    source = (documents, schemas.BRONZE)
+    return start_batches([source], warehouse, "crypto", every, upsert_coin_days)

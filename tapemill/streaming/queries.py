@@ -4,13 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.functions.times import DAY
 from tapemill.ingest.attempts import CALL
 from tapemill.marts.bars import BAR, BAR_VALUES
-from tapemill.operators.skew import split_off_hot_keys
 from tapemill.sources import layout
-from tapemill.sources.arrivals import arrival_span
-from tapemill.sources.dataset import read_for_parsing, read_table, split_count
+from tapemill.sources.dataset import read_for_parsing, read_table
 from tapemill.sources.warehouse import Warehouse
 from tapemill.streaming import breakouts, deadlines, ingest, prices, staleness, success
 from tapemill.streaming.runner import Start, replay
@@ -27,17 +24,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten documents as they land and emit each bar once, remembering the table's whole span."""
-    documents = read_table(spark, data_dir, "raw_intraday")
-    first, last = arrival_span(documents, "ingested_at")
-    # A document holds a bar once, so only a symbol with very many documents can have a hot bar.
-    _, much_polled = split_off_hot_keys(documents, ["symbol"])
-    # Spark cannot coalesce state as it does other shuffles, so it is sized by the input.
-    start = partial(
-        prices.start_distinct_bars,
-        horizon=f"{(last - first) // DAY + 2} days",
-        state_partitions=max(split_count(documents), spark.sparkContext.defaultParallelism),
-        thin_copies=much_polled is not None,
-    )
+    start = partial(prices.start_distinct_bars, horizon=None)
     warehouse = _backfill(spark, data_dir, start, "raw_intraday")
     return prices.read_distinct_bars(warehouse).select(*BAR, "raw_id", *BAR_VALUES)
 

@@ -1,13 +1,17 @@
 """Starting streams, and replaying stored tables through them."""
 
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tapemill.sources.arrivals import with_delivery
 from tapemill.sources.dataset import spread
 from tapemill.sources.files import FileSystem
+from tapemill.sources.inbox import without_torn_lines
 from tapemill.sources.landing import Landing
 from tapemill.sources.scratch import new_folder
 from tapemill.sources.warehouse import Warehouse
@@ -18,25 +22,33 @@ DELIVERIES = 3
 Start = Callable[..., StreamingQuery]
 
 
-def writer(
-    stream: DataFrame, warehouse: Warehouse, name: str, every: str | None
-) -> DataStreamWriter:
-    """A writer whose checkpoint lies in the warehouse, beside the tables that it feeds."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = f"{warehouse.root}/_streams/{name}"
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
-
-
 def start_batches(
-    stream: DataFrame,
+    sources: Sequence[tuple[Landing, str]],
     warehouse: Warehouse,
     name: str,
     every: str | None,
-    apply: Callable[[Warehouse, DataFrame], None],
+    apply: Callable[..., None],
+    numbered: bool = False,
 ) -> StreamingQuery:
-    """Hand each batch to ``apply``. After a failure it may get the same batch again."""
-    batches = writer(stream, warehouse, name, every)
-    return batches.foreachBatch(lambda batch, _: apply(warehouse, batch)).start()
+    """Stream landing zones, each given with its schema, and set their torn lines aside.
+
+    ``apply`` gets the warehouse, each zone's rows of a batch and, if ``numbered``, the batch's
+    number. After a failure it may get the same batch again. The checkpoint lies in the warehouse,
+    beside the tables that it feeds.
+    """
+    streams = [zone.stream(warehouse.spark, schema) for zone, schema in sources]
+    streams = [rows.withColumn("_zone", F.lit(zone)) for zone, rows in enumerate(streams)]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+    columns = [StructType.fromDDL(schema).names for _, schema in sources]
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        whole = without_torn_lines(warehouse, batch)
+        rows = [whole.where(F.col("_zone") == zone).select(own) for zone, own in enumerate(columns)]
+        apply(warehouse, *rows, *([number] if numbered else []))
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = together.writeStream.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+    return writer.trigger(**trigger).foreachBatch(apply_batch).start()
 
 
 def replay(

@@ -24,8 +24,8 @@ def start_stale_alerts(
     log: Landing, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the alerts current as log rows land."""
-    stream = log.stream(warehouse.spark, schemas.INGESTION_LOG)
-    return start_batches(stream, warehouse, "stale_alerts", every, apply_loads)
+    source = (log, schemas.INGESTION_LOG)
+    return start_batches([source], warehouse, "stale_alerts", every, apply_loads)
 
 
 def read_stale_alerts(warehouse: Warehouse) -> DataFrame:

@@ -10,6 +10,7 @@ from tapemill.monitoring.log import distinct_calls
 from tapemill.monitoring.panels import add_up_outcomes, outcome_counts
 from tapemill.sources import layout
 from tapemill.sources.landing import Landing
+from tapemill.sources.scratch import checkpointed
 from tapemill.sources.warehouse import Warehouse
 from tapemill.streaming.runner import start_batches
 
@@ -21,8 +22,8 @@ def start_success_windows(
     log: Landing, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the figures of every window current as log rows land."""
-    stream = log.stream(warehouse.spark, schemas.INGESTION_LOG)
-    return start_batches(stream, warehouse, "success_windows", every, apply_results)
+    source = (log, schemas.INGESTION_LOG)
+    return start_batches([source], warehouse, "success_windows", every, apply_results)
 
 
 def apply_results(warehouse: Warehouse, log: DataFrame) -> None:
@@ -36,7 +37,7 @@ def apply_results(warehouse: Warehouse, log: DataFrame) -> None:
     counted = windows.version.progress.get(_COUNTED_VERSION, 0)
     uncounted = calls.read_since(counted).where(F.col("added_in_version") > counted)
     windows.merge(
-        _window_shares(uncounted),
+        checkpointed(_window_shares(uncounted)),
         lambda counts: add_up_outcomes(counts, *_WINDOW),
         {_COUNTED_VERSION: calls.version.number},
     )

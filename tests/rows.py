@@ -4,12 +4,14 @@ import json
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill import feeds, schemas
+from tapemill.sources.landing import Landing
 
 START = datetime(2026, 3, 17, 12, tzinfo=UTC)
 OPENING = datetime(2026, 3, 16, 9, 30)
@@ -108,3 +110,12 @@ def write_dataset(folder: Path, **tables: list[dict]) -> str:
     for name in schemas.BY_TABLE:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
+
+
+def land(folder: Path, **tables: list[dict]) -> list[Landing]:
+    """Add a file with each table's rows, if it has any, to its landing zone; give the zones."""
+    for name, rows in tables.items():
+        (folder / name).mkdir(parents=True, exist_ok=True)
+        if rows:
+            pq.write_table(arrow_table(name, rows), folder / name / f"{uuid4().hex}.parquet")
+    return [Landing(str(folder / name)) for name in tables]

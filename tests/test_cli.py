@@ -66,10 +66,12 @@ def test_ingest_build_and_ask(spark, warehouse, tmp_path, capsys):
     run("update-profiles")
     assert warehouse.table(layout.FUNDAMENTALS_HISTORY).version.number == 1
     run("recover", output="retry")
-    assert_rows(spark.read.json(table_path(data_dir, "retry")).select("symbols"), [(["BBB"],)])
+    assert_rows(spark.read.json(table_path(data_dir, "retry")).select("symbol"), [("BBB",)])
+    run("build-cross-asset")
+    assert_rows(warehouse.table(layout.CROSS_ASSET_DAILY).read().select("traded_value"), [(1250,)])
     run("health", "--as-of=2026-03-17T12:01", probes="health_probes")
     shown = capsys.readouterr().out
-    assert "healthy" in shown and "green" in shown and "p95" in shown
+    assert "healthy" in shown and "green" in shown and "p95" in shown and "rolling_mean" in shown
 
 
 def test_a_stream_works_off_a_backlog_file_by_file_and_is_tidied_up(warehouse, tmp_path, capsys):

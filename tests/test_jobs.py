@@ -1,14 +1,10 @@
 """What the batch jobs store, and that they survive reruns and crashes."""
 
 import json
-from datetime import timedelta
 from functools import partial
 
 import pytest
 
-from tapemill import schemas
-from tapemill.feeds import DATA_TYPES
-from tapemill.ingest.requests import form_requests
 from tapemill.ingest.results import results_of_responses
 from tapemill.operators.constraints import DataQualityError
 from tapemill.plans import archive, bronze, incremental, ingest, models, profiles, schedule
@@ -21,10 +17,8 @@ from tapemill.staging.intraday import stage_bars
 from tests.compare import assert_as_stated, assert_rows, rows_of, stated
 from tests.crashes import Crash, crashing_after_one_commit, run_with_crashes
 from tests.rows import (
-    START,
     THROTTLE,
     at,
-    bar,
     clock,
     document,
     entry,
@@ -32,7 +26,6 @@ from tests.rows import (
     probe,
     request,
     response,
-    result,
     series,
     write_dataset,
 )
@@ -46,7 +39,7 @@ def test_the_ingest_stores_each_document_once_despite_crashes(warehouse, dataset
     data_dir = datasets["awkward"]
     inputs = landed(data_dir, "ingest_requests", "provider_responses")
     job, results = partial(ingest.ingest_requests, *inputs), stated("call_results", data_dir)
-    assert run_with_crashes(job, warehouse) == 5
+    assert run_with_crashes(job, warehouse) == 7
     assert_rows(job(warehouse).select(results.column_names), results)
 
     deciding = stated("deciding_attempts", data_dir).select(["request_id", "pos", "body"])
@@ -95,7 +88,7 @@ def test_a_load_keeps_existing_rows_and_ids_despite_crashes(spark, warehouse, da
     existing = read_bronze(spark, data_dir)
     assert run_with_crashes(partial(bronze.import_documents, documents=existing), warehouse) == 2
     load = partial(ingest.load_responses, *landed(data_dir, "provider_responses"))
-    assert run_with_crashes(load, warehouse) == 4
+    assert run_with_crashes(load, warehouse) == 5
     stored = bronze.stored_documents(warehouse)
     assert_rows(stored.where("request_id IS NULL").select(existing.columns), existing)
     assert_as_stated(inventory(stored), "load_bronze_tables", data_dir)
@@ -137,34 +130,12 @@ def test_scheduled_runs_load_only_what_was_tried_and_only_once(warehouse, tmp_pa
     assert loaded == [0, 1, 2, 10]
     assert_rows(warehouse.table(layout.RECOVERY_SYMBOLS).read(), [(1, "intraday", "BAD")])
 
-    responses.append(response(0, pos=1))
-    report, loaded = carry_out([probe(1, run_id=1), probe(2, run_id=2)])
+    report, loaded = carry_out([probe(1, run_id=1, http_status=500), probe(2, run_id=2)])
     assert_rows(report, [(1, "degraded", 2, 1, 4, True), (2, "healthy", 1, 0, 1, False)])
     assert loaded == [0, 1, 2, 10, 20]
     assert warehouse.table(layout.INGESTION_LOG).read().count() == 8
 
 
-def test_recovery_requests_can_be_ingested(spark, warehouse, datasets, tmp_path):
-    failures = [result(1, 0, False, symbol="B"), result(2, 0, False, symbol="A")]
-    failures.append(result(3, 0, False, symbol="C", data_type="crypto"))
-    requests = Landing(str(tmp_path / "requests"), "json")
-    ingest.request_recovery(frame(spark, "ingestion_log", failures), requests.path, START)
-    written = requests.read(spark, schemas.INGEST_REQUESTS).select("data_type", "symbols")
-    assert_rows(written, [("intraday", ["A", "B"]), ("crypto", ["C"])])
-    (no_responses,) = landed(datasets["empty"], "provider_responses")
-    log = ingest.ingest_requests(requests, no_responses, warehouse)
-    assert_rows(log.select("symbol", "pos"), [("A", 0), ("B", 1), ("C", 0)])
-
-
-def test_a_recovery_list_too_long_for_one_request_goes_on_in_others(spark):
-    rows = [(kind, symbol, pos) for kind in DATA_TYPES for pos, symbol in enumerate("ABCDE")]
-    symbols = spark.createDataFrame(rows, "data_type string, symbol string, pos int")
-    formed = form_requests(symbols, START, max_symbols=2)
-    lists = [(kind, list(part)) for kind in DATA_TYPES for part in ("AB", "CD", "E")]
-    assert_rows(formed.select("data_type", "symbols"), lists)
-    assert formed.select("request_id").distinct().count() == len(lists)
-
-
 def test_models_are_published_and_a_rebuild_replaces_them(spark, warehouse, datasets):
     data_dir = datasets["awkward"]
     bronze.import_documents(warehouse, read_bronze(spark, data_dir))
@@ -178,7 +149,8 @@ def test_models_are_published_and_a_rebuild_replaces_them(spark, warehouse, data
 
     assert_as_stated(published(layout.MARKET_SUMMARY), "build_market_summary", data_dir)
     assert_as_stated(published(layout.STAGED_BARS), "stage_intraday_bars", data_dir)
-    assert_as_stated(spark.table("stg_intraday"), "stage_intraday_bars", data_dir)
+    view = spark.newSession().table(models.staging_view_name(warehouse))
+    assert_as_stated(view, "stage_intraday_bars", data_dir)
     entries = rows_of(stated("flatten_series", data_dir).select(["raw_id", "entry_key", "ts"]))
     set_aside = [(raw_id, key, "ts", "not_null") for raw_id, key, ts in entries if ts is None]
     assert_rows(warehouse.table(layout.REJECTED_ENTRIES).read(), set_aside)
@@ -188,7 +160,7 @@ def test_landing_to_summary_survives_a_crash_at_each_stage(spark, warehouse, dat
     data_dir = datasets["awkward"]
     land_responses(read_table(spark, data_dir, "provider_responses"), str(tmp_path))
     job = partial(models.landing_to_summary, str(tmp_path))
-    assert run_with_crashes(job, warehouse) == 5
+    assert run_with_crashes(job, warehouse) == 6
     assert_as_stated(job(warehouse), "landing_to_market_summary", data_dir)
     faults = warehouse.table(layout.INTRADAY_QUARANTINE).read()
     assert 0 < faults.count() == faults.distinct().count()
@@ -201,8 +173,8 @@ def test_a_later_landing_revises_only_its_own_days(spark, warehouse, tmp_path):
         land_responses(frame(spark, "provider_responses", [poll]), str(tmp_path))
         summary = models.landing_to_summary(str(tmp_path), warehouse)
     assert_rows(summary.select("close_price", "record_count"), [(10, 1), (12, 1)])
-    rewritten = warehouse.table(layout.BARS).read_since(1).select("ts", "merge_action")
-    assert_rows(rewritten, [(clock(0, 1), "revised")])
+    rewritten = warehouse.table(layout.BARS).read_since(1).select("ts", "close_price")
+    assert_rows(rewritten, [(clock(0, 1), 12)])
 
 
 def test_merging_the_same_bars_again_changes_nothing(spark, warehouse, datasets):
@@ -213,21 +185,7 @@ def test_merging_the_same_bars_again_changes_nothing(spark, warehouse, datasets)
     merged = bars.version
     incremental.merge_bars(bars, arrivals)
     assert bars.version == merged
-    assert_as_stated(bars.read(), "merge_staged_bars", data_dir)
-
-
-def test_a_refresh_applies_rows_once_and_looks_back_on_request(spark, warehouse):
-    summary, rows = warehouse.table(layout.REFRESHED_SUMMARY), [bar(clock(0)), bar(clock(0, 40))]
-    incremental.rebuild_summary(summary, frame(spark, "staged_bars", rows))
-    rows.append(bar(clock(1), raw_id=2, ingested_at=at(60)))
-    for _ in range(2):
-        incremental.refresh_summary(summary, frame(spark, "staged_bars", rows))
-    assert summary.version.number == 2
-    assert_rows(summary.read_since(1).select("record_count", "refreshed"), [(2, True)])
-
-    rows.append(bar(clock(2), raw_id=3, ingested_at=at(30)))
-    incremental.refresh_summary(summary, frame(spark, "staged_bars", rows), timedelta(seconds=45))
-    assert_rows(summary.read().select("record_count", "refreshed"), [(3, True), (1, False)])
+    assert_as_stated(bars.read().drop("start_figures"), "merge_staged_bars", data_dir)
 
 
 def test_profiles_may_be_upserted_backwards_and_twice(spark, warehouse, datasets):

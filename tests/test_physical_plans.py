@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tapemill import registry
+from tapemill.sources.tables import Table
 
 QUERIES = registry.all_queries()
 AREAS = ["ingest", "staging", "marts", "quality", "monitoring", "analytics"]
@@ -13,15 +14,20 @@ NUMPY_TILES = {"correlated_peers", "comovement_groups"}
 
 @pytest.fixture
 def plan(spark, datasets, capsys, monkeypatch):
-    """Gives the plan of a query's result, preceded by the plans of all that it checkpoints."""
+    """Gives the plan of a query's result, preceded by the plans of all that it stores."""
     frame_class = type(spark.range(0))
-    checkpoint = frame_class.checkpoint
+    checkpoint, filed = frame_class.checkpoint, Table.filed
 
     def explain(name: str, mode: str = "simple") -> str:
         def explain_and_checkpoint(rows):
             rows.explain(mode)
             return checkpoint(rows)
 
+        def explain_and_file(table, rows, *extra):
+            rows.explain(mode)
+            return filed(table, rows, *extra)
+
+        monkeypatch.setattr(Table, "filed", explain_and_file)
         monkeypatch.setattr(frame_class, "checkpoint", explain_and_checkpoint)
         QUERIES[name](spark, datasets["given"]).explain(mode)
         return capsys.readouterr().out
@@ -43,12 +49,23 @@ def test_copies_are_cut_down_before_the_first_of_two_shuffles(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["stage_intraday_bars", "stage_company_overview", "route_payloads"]
+    "name",
+    [
+        "stage_intraday_bars",
+        "stage_company_overview",
+        "route_payloads",
+        "interval_consistency",
+        "build_market_summary",
+    ],
 )
 def test_each_document_is_parsed_once(plan, name):
     assert plan(name).count("from_json(") == 1
 
 
+def test_a_landed_document_is_parsed_once_to_classify_it_and_once_for_its_bars(plan):
+    assert plan("landing_to_market_summary").count("from_json(") == 2
+
+
 @pytest.mark.parametrize("name", ["classify_responses", "resolve_attempts", "route_payloads"])
 def test_bodies_are_never_shuffled(plan, name):
     shuffled = re.findall(r"\) Exchange\nInput.*", plan(name, "formatted"))

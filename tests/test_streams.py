@@ -1,6 +1,7 @@
 """The streaming jobs give the same tables whatever the order, and however often, rows arrive."""
 
 import json
+from datetime import timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -19,6 +20,8 @@ from tests.compare import assert_as_stated, assert_rows, rows_of, stated
 from tests.crashes import run_with_crashes
 from tests.rows import arrow_table, at, clock, document, entry, frame, response, result, series
 
+HOUR = timedelta(hours=1)
+
 
 @pytest.fixture
 def awkward(datasets):
@@ -169,12 +172,12 @@ def test_bars_are_forgotten_beyond_the_horizon(warehouse, tmp_path):
     for raw_id, (hour, minute) in enumerate(hours_and_minutes):
         poll = document(raw_id, series({str(clock(minute)): entry()}), ingested_at=at(3600 * hour))
         pq.write_table(arrow_table("raw_intraday", [poll]), tmp_path / f"{raw_id}.parquet")
-        query = prices.start_distinct_bars(Landing(str(tmp_path)), warehouse, horizon="1 hour")
+        query = prices.start_distinct_bars(Landing(str(tmp_path)), warehouse, horizon=HOUR)
         query.awaitTermination()
     assert_rows(prices.read_distinct_bars(warehouse).select("raw_id"), [(0,), (2,), (3,)])
 
 
-def test_thinned_copies_give_each_bar_once_even_next_to_a_late_copy(warehouse, tmp_path):
+def test_each_bar_is_emitted_once_even_next_to_a_late_copy(warehouse, tmp_path):
     def poll(raw_id: int, hour: float, *minutes: int) -> dict:
         entries = {str(clock(minute)): entry(str(raw_id)) for minute in minutes}
         return document(raw_id, series(entries), ingested_at=at(3600 * hour))
@@ -182,7 +185,16 @@ def test_thinned_copies_give_each_bar_once_even_next_to_a_late_copy(warehouse, t
     deliveries = [poll(1, 9, 0)], [poll(2, 9, 0)], [poll(3, 0, 1), poll(4, 9.5, 0, 1, 2)]
     for number, polls in enumerate(deliveries):
         pq.write_table(arrow_table("raw_intraday", polls), tmp_path / f"{number}.parquet")
-        options = {"horizon": "1 hour", "state_partitions": 2, "thin_copies": True}
-        prices.start_distinct_bars(Landing(str(tmp_path)), warehouse, **options).awaitTermination()
+        query = prices.start_distinct_bars(Landing(str(tmp_path)), warehouse, horizon=HOUR)
+        query.awaitTermination()
     emitted = prices.read_distinct_bars(warehouse).select("ts", "raw_id", "close_price")
     assert_rows(emitted, [(clock(0), 1, 1), (clock(1), 4, 4), (clock(2), 4, 4)])
+
+
+def test_a_replayed_batch_adds_no_bar_even_if_it_is_forgotten(spark, warehouse):
+    polls = [
+        document(n, series({str(clock(n)): entry()}), ingested_at=at(9000 * n)) for n in (0, 1)
+    ]
+    for _ in range(2):
+        prices.append_new_bars(warehouse, frame(spark, "raw_intraday", polls), 0, HOUR)
+    assert_rows(prices.read_distinct_bars(warehouse).select("raw_id"), [(0,), (1,)])
