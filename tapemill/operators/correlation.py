@@ -1,14 +1,15 @@
 """Exact searches among the correlations of many daily series, without a row per pair.
 
-Each pair is correlated over its own common days, so no index can rule a pair out. A cohort's
-series are hashed into blocks of a fixed size, and every two blocks meet in one task, a tile, which
-correlates them by matrix products. A tile reports a few rows per series, never its pairs. A cohort
-that holds most of the series just becomes more tiles of the same size.
+Each pair is correlated over its own common days, so only series with the very same days can be
+ruled out in advance. A cohort's series are put into blocks of a fixed size, and every two blocks
+meet in one task, a tile, which correlates them by matrix products. A tile reports a few rows per
+series, never its pairs. A cohort that holds most of the series just becomes more tiles.
 
 ``series`` has one row per ``symbol``, with its ``cohort`` and the arrays ``days`` and ``returns``.
-It is read twice.
+It is read more than once.
 """
 
+import math
 import sys
 
 import numpy as np
@@ -18,7 +19,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tapemill.operators.joins import join_lookup
+from tapemill.operators.ordered import running_totals
 from tapemill.operators.ranking import top_per_key
+from tapemill.sources.scratch import checkpointed
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,6 +32,8 @@ BLOCK_SIZE = 1024
 _PLACES = 10
 # A variance below this share of its sum of squares has lost too many digits to cancellation.
 _DOUBTFUL_SHARE = 1e-4
+# Radians by which angles may be off through rounding.
+_ANGLE_MARGIN = 1e-3
 
 
 def nearest_peers(
@@ -55,7 +60,7 @@ def nearest_peers(
             scores[own, best] = -np.inf
         return pd.concat(places)
 
-    candidates = _tiles(series, block_size).applyInPandas(
+    candidates = _tiles(_hashed_visits(series, block_size)).applyInPandas(
         best_in_tile,
         """cohort string, symbol string, peer string, common_days bigint, correlation double,
         score double""",
@@ -80,17 +85,59 @@ def link_forest(
         forest = {"symbol": symbols, "leader": symbols[_leaders(linked)], "links": links}
         return pd.DataFrame(forest)[links > 0]
 
-    schema = "symbol string, leader string, links bigint"
-    return _tiles(series, block_size).applyInPandas(forest_of_tile, schema)
+    return _tiles(_hopeful_visits(series, threshold, block_size)).applyInPandas(
+        forest_of_tile, "symbol string, leader string, links bigint"
+    )
 
 
-def _tiles(series: DataFrame, block_size: int) -> GroupedData:
+def _hashed_visits(series: DataFrame, block_size: int) -> DataFrame:
+    """Each series with its ``block``, once for every ``other`` block of its cohort and its own."""
     sizes = series.groupBy("cohort").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     return (
         join_lookup(series, sizes, ["cohort"])
         .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    )
+
+
+def _hopeful_visits(series: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """Like ``_hashed_visits``, less the visits to blocks in which a series can have no link.
+
+    Over the same days a correlation is the cosine of an angle, and the angle between two series
+    is at least the difference of their angles to the market. Blocks are cut along those.
+    """
+    order, number = ["days", "angle", "symbol"], {"place": F.lit(1)}
+    placed = running_totals(_with_market_angle(series), ["cohort"], order, number)
+    placed = checkpointed(placed.withColumn("block", F.expr(f"(place - 1) DIV {block_size}")))
+    is_uniform = F.expr("min(days) = max(days) AND count(angle) = count(*)")
+    spans = placed.groupBy("cohort", F.col("block").alias("other")).agg(
+        F.when(is_uniform, F.md5(F.min("days").cast("string"))).alias("calendar"),
+        F.min("angle").alias("least"),
+        F.max("angle").alias("most"),
+    )
+    others = F.explode(F.sequence(F.lit(0), F.expr(f"(place_overall - 1) DIV {block_size}")))
+    gap = F.greatest(F.col("least") - F.col("angle"), F.col("angle") - F.col("most"))
+    same_days = F.col("calendar") == F.md5(F.col("days").cast("string"))
+    is_hopeless = same_days & (gap > math.acos(threshold) + _ANGLE_MARGIN)
+    visits = join_lookup(placed.withColumn("other", others), spans, ["cohort", "other"])
+    return visits.where(~is_hopeless.eqNullSafe(True))
+
+
+def _with_market_angle(series: DataFrame) -> DataFrame:
+    """Add the ``angle`` to the mean of all series; null if either is next to constant."""
+    points = series.select("symbol", F.inline(F.arrays_zip("days", "returns")))
+    market = points.groupBy("days").agg(F.avg("returns").alias("market"))
+    varies = [F.var_pop(x) > _DOUBTFUL_SHARE * F.avg(F.col(x) ** 2) for x in ("returns", "market")]
+    spread = F.stddev_pop("returns") * F.stddev_pop("market")
+    angle = F.acos(F.try_divide(F.covar_pop("returns", "market"), spread))
+    angles = join_lookup(points, market, ["days"]).groupBy("symbol")
+    angle = F.when(varies[0] & varies[1] & ~F.isnan(angle), angle).alias("angle")
+    return series.join(angles.agg(angle), "symbol", "left")
+
+
+def _tiles(visits: DataFrame) -> GroupedData:
+    return (
+        visits.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select("cohort", "low", "high", "block", "symbol", "days", "returns")
         .groupBy("cohort", "low", "high")
     )

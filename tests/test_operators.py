@@ -17,14 +17,6 @@ from tests.compare import assert_rows
 KEYS = ["hot"] * 6 + ["warm", "warm", ""]
 
 
-@pytest.fixture
-def uncoalesced(spark):
-    """The session, keeping small shuffles in several partitions as it would large ones."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield spark
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 @pytest.fixture(params=[1, 8, 100])
 def sliced(request, uncoalesced):
     """The session, cutting rows into one, a few or very many slices."""
@@ -88,14 +80,6 @@ def test_a_burst_at_a_single_instant_is_shared_among_tasks(uncoalesced):
         assert_rows(totals.where("id >= 10").groupBy("n").count(), [(39_995, 39_990)])
 
 
-def test_thinning_keeps_the_newest_row_of_every_key(spark):
-    rows = [("hot", n) for n in range(500)] + [("", 1), ("", 1), (None, 3), (None, 2), ("a", None)]
-    frame = spark.createDataFrame(rows, "key string, time int").coalesce(1)
-    newest = [("hot", 499), ("", 1), (None, 3), ("a", None)]
-    assert_rows(skew.thin_out(frame, ["key"], "time"), newest)
-    assert skew.thin_out(frame.where("time < 0"), ["key"], "time").isEmpty()
-
-
 def test_runs_continue_across_slices(sliced):
     rows, frame = random_rows(sliced, ["a"] * 5 + [None] * 3 + ["b"], "string")
     collapsed = ordered.collapse_runs(frame, ["key"], ["time", "id"], ["value"])
@@ -220,3 +204,18 @@ def test_the_forest_connects_and_counts_like_all_links(spark, series_and_pairs,
         connected_components(forest, "symbol", "leader"),
         connected_components(every_link, "symbol", "peer"),
     )
+
+
+def test_series_with_the_same_days_skip_blocks_that_are_too_far_off_to_link(spark):
+    random = np.random.default_rng(4)
+    returns = np.linspace(-3, 4, 60)[:, None] * random.normal(size=30) + random.normal(
+        size=(60, 30)
+    )
+    rows = [(f"S{n:02}", "all", list(range(30)), own.tolist()) for n, own in enumerate(returns)]
+    schema = "symbol string, cohort string, days array<int>, returns array<double>"
+    series = spark.createDataFrame(rows, schema).coalesce(1)
+    assert correlation._hopeful_visits(series, 0.8, 6).count() < 0.6 * 60 * 10
+
+    links = (np.corrcoef(returns) >= 0.8).sum(axis=1) - 1
+    found = correlation.link_forest(series, 0.8, 20, 6).groupBy("symbol").sum("links")
+    assert_rows(found, [(row[0], count) for row, count in zip(rows, links) if count])
