@@ -51,9 +51,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     has no neighbours. Other columns are ignored. No rows give no rows.
     """
     keyed = pages.select(F.col("page_id").cast("long"), "url", "html").withColumn("key", _sort_key())
+    # Left to itself, Spark would size the ranges by their keys instead of by their pages.
+    ranges = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = (
         keyed.select("key")
-        .repartitionByRange("key")
+        .repartitionByRange(ranges, "key")
         .groupBy(F.spark_partition_id())
         .agg(F.min("key").alias("first"), F.max("key").alias("last"))
     )
