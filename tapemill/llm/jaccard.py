@@ -1,29 +1,27 @@
 """An exact Jaccard self-join of word shingles, by a size-aware heavy-light join.
 
-After Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees" (2018). A set
-may lack only a few of a partner's shingles, its *slack*. With the shingles in any one order, two
-linked sets therefore share two among their first ``slack + 2``, their *prefixes*. Small sets meet
-on the two-shingle subsets of their prefixes, large ones by counting along inverted lists, and the
+After Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees" (2018). A partner
+may lack only a few of a set's shingles, its *slack*. With the shingles in any one order, two linked
+sets therefore share two among their first ``slack + 2``, their *prefixes*. Small sets meet on the
+two-shingle subsets of their prefixes, large ones by counting along inverted lists, and the
 estimated cost of both ways decides which sets are small.
 
-Sets that meet do not become pairs of rows. They gather at a *venue*, named after one of them, and
-are compared there exactly. The many lists of a group of near copies mostly name the same venue, so
-a set travels only a few times, and a venue returns only a spanning forest of its links.
+Sets that meet gather at a *venue*, named after one of them, and are compared there exactly. The
+many lists of a group of near copies mostly name the same venue, so a set travels only a few times.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.llm.batches import balanced, list_array, whole_text
-from tapemill.llm.shingles import linked_roots, shingle_sets
+from tapemill.llm.shingles import shingle_sets
+from tapemill.llm.venues import Limits, links_within
 from tapemill.operators.components import connected_components
 from tapemill.operators.joins import join_lookup
 from tapemill.sources.scratch import checkpointed
@@ -32,16 +30,6 @@ _BATCH_BYTES = 2 * 2**20
 _MAX_SMALL_PREFIX = 64
 
 
-class Limits(NamedTuple):
-    """Bounds on the work of one task. They change how links are found, never which."""
-
-    # An inverted list of up to this many sets is scanned in one row; a longer one is a venue.
-    short_list: int = 16
-    # A larger venue is compared in tiles of two blocks, each of about this many sets and shingles.
-    block_sets: int = 512
-    block_shingles: int = 2**18
-
-
 def jaccard_components(
     docs: DataFrame, width: int = 5, percent: int = 80, limits: Limits = Limits()
 ) -> DataFrame:
@@ -61,30 +49,15 @@ def jaccard_components(
     if not 50 < percent <= 100:
         raise ValueError("percent must be above 50 and at most 100")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    outline = partial(_outline, width, min(2 * (100 - percent) / 100, 1))
-    outlines = checkpointed(
-        texts.mapInArrow(outline, "doc_id long, size long, digest binary, probes array<long>")
-    )
-    distinct = (
-        outlines.where("doc_id IS NOT NULL AND size > 0")
-        .groupBy("digest", "size")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("probes").alias("probes"))
-    )
-    sets = _sets_of(texts, _possible_partners(distinct, percent), width)
-    links = _links(_venues(_prefixes(sets, percent, limits), percent, limits), sets, percent, limits)
-
-    firsts = distinct.select(F.hex("digest").alias("digest"), F.col("doc_id").alias("node"))
-    members = outlines.select("doc_id", "size", F.hex("digest").alias("digest"))
-    members = checkpointed(join_lookup(members, firsts, ["digest"], "left").drop("digest"))
-    # Copies follow their first and stay out of the graph, unless one id joins different texts.
-    nodes = members.groupBy("doc_id").agg(F.min("node").alias("root"))
-    members = join_lookup(members, nodes, ["doc_id"], "left")
-    bridges = members.where("node != root").select("node", "root")
-    roots = connected_components(links.unionByName(bridges), "node", "root")
-    members = members.select("doc_id", F.col("size").alias("n_shingles"), F.col("root").alias("node"))
-    return join_lookup(members, roots, ["node"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "node", "doc_id").alias("component_id")
-    )
+    members = checkpointed(_described(texts, width, _digests, "digest string"))
+    distinct = members.where("doc_id IS NOT NULL AND size > 0").groupBy("digest", "size")
+    distinct = checkpointed(distinct.agg(F.min("doc_id").alias("node")))
+
+    hopeful = join_lookup(texts, _may_link(texts, distinct, width, percent), ["doc_id"], "semi")
+    sets = _described(hopeful, width, _whole_sets, "shingles array<long>")
+    sets = checkpointed(sets.withColumn("set", F.monotonically_increasing_id()))
+    venues = _venues(_prefixes(sets, percent, limits.short_list), percent, limits.short_list)
+    return _components(members, distinct, links_within(venues, sets, percent, limits))
 
 
 def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -92,210 +65,176 @@ def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> D
 
     Of rows that repeat that id, the one with the greatest text stays. Rows without an id all stay.
     """
-    groups = jaccard_components(docs, width, percent).groupBy("doc_id").agg(
-        F.expr("bool_and(doc_id = component_id)").alias("is_first"), F.count("*").alias("rows")
-    )
+    groups = jaccard_components(docs, width, percent).groupBy("doc_id")
+    groups = groups.agg(F.expr("bool_and(doc_id = component_id) AS stays"), F.expr("count(*) AS n"))
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long"))
-    rows = join_lookup(rows, groups.where("NOT is_first OR rows > 1"), ["doc_id"], "left")
+    rows = join_lookup(rows, groups.where("NOT stays OR n > 1"), ["doc_id"], "left")
     greatest = F.max_by("doc", F.coalesce("doc.text", F.lit(""))).alias("doc")
-    repeated = rows.where("is_first").groupBy("doc_id").agg(greatest)
-    return rows.where("is_first IS NULL").select("doc.*").unionByName(repeated.select("doc.*"))
+    repeated = rows.where("stays").groupBy("doc_id").agg(greatest)
+    return rows.where("stays IS NULL").select("doc.*").unionByName(repeated.select("doc.*"))
 
 
-def _slack(percent: int) -> Column:
-    return F.expr(f"size * {100 - percent} DIV 100")
+def size_boundary(prefixes: DataFrame, short_list: int) -> int:
+    """The size up to which sets are small, chosen to make the estimated cost least.
 
+    A small set costs the subsets of its prefix, and a large one the lists of its prefix.
+    """
+    length, usual = F.size("prefix").cast("double"), F.lit(short_list / 2)
+    scans = F.aggregate("prefix.sets", F.lit(0.0), lambda total, n: total + F.greatest(n, usual))
+    saving = F.sum(scans - length * (length - 1) / 2)
+    classes = prefixes.where(length <= _MAX_SMALL_PREFIX).groupBy(length).agg(F.max("size"), saving)
+    saved, best = 0.0, (0.0, 0)
+    for _, size, saving_of_class in sorted(classes.collect()):
+        saved += saving_of_class
+        best = max(best, (saved, size))
+    return best[1]
 
-def _digests(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.array([xxhash.xxh3_128_digest(own) for own in np.split(shingles, bounds[1:-1])])
 
+def _described(texts: DataFrame, width: int, describe: Callable, columns: str) -> DataFrame:
+    """Each text's ``doc_id``, the ``size`` of its set, and what ``describe`` makes of the set."""
 
-def _outline(width: int, share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each set's size and digest, and as ``probes`` its shingles in a fixed share of all hashes."""
-    for batch in balanced(batches, _BATCH_BYTES):
-        shingles, bounds = shingle_sets(batch["text"], width)
-        probed = np.flatnonzero(shingles & 0xFFFF < share * 2**16)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "size": np.diff(bounds),
-                "digest": _digests(shingles, bounds),
-                "probes": list_array(shingles[probed], np.searchsorted(probed, bounds)),
-            }
-        )
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in balanced(batches, _BATCH_BYTES):
+            shingles, bounds = shingle_sets(batch["text"], width)
+            sized = {"doc_id": batch["doc_id"], "size": np.diff(bounds)}
+            yield pa.record_batch(sized | describe(shingles, bounds))
 
+    return texts.mapInArrow(shingle, f"doc_id long, size long, {columns}")
 
-def _possible_partners(distinct: DataFrame, percent: int) -> DataFrame:
-    """The ids of the sets that may link. One with more unique probes than slack provably cannot.
 
-    Most documents are ruled out this way, at the price of shuffling a fraction of the shingles.
-    """
-    owners = (
-        distinct.select("doc_id", F.explode("probes").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("sets"), F.min("doc_id").alias("doc_id"))
-        .where("sets = 1")
-        .select("doc_id")
-    )
-    # A set this small is too far even from itself with one more shingle.
-    slacks = distinct.select(
-        "doc_id", F.when(F.col("size") * (100 - percent) >= percent, _slack(percent)).otherwise(-1)
-    ).toDF("doc_id", "slack")
-    tallies = owners.unionByName(slacks, allowMissingColumns=True).groupBy("doc_id")
-    may_link = F.expr("count_if(slack IS NULL) <= max(slack) OR count(slack) > 1")
-    return tallies.agg(may_link.alias("may_link")).where("may_link").select("doc_id")
+def _digests(shingles: np.ndarray, bounds: np.ndarray) -> dict:
+    return {"digest": [xxhash.xxh3_128_hexdigest(own) for own in np.split(shingles, bounds[1:-1])]}
 
 
-def _sets_of(texts: DataFrame, doc_ids: DataFrame, width: int) -> DataFrame:
-    """The whole sets of some documents, each with a number of its own, ``set``."""
+def _probes(share: float, shingles: np.ndarray, bounds: np.ndarray) -> dict:
+    """Each set's digest, and those of its shingles that lie in a fixed ``share`` of all hashes."""
+    probed = np.flatnonzero(shingles & 0xFFFF < share * 2**16)
+    probes = list_array(shingles[probed], np.searchsorted(probed, bounds))
+    return _digests(shingles, bounds) | {"probes": probes}
+
+
+def _whole_sets(shingles: np.ndarray, bounds: np.ndarray) -> dict:
+    return {"shingles": list_array(shingles, bounds)}
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in balanced(batches, _BATCH_BYTES):
-            shingles, bounds = shingle_sets(batch["text"], width)
-            columns = [batch["doc_id"], np.diff(bounds), list_array(shingles, bounds)]
-            yield pa.record_batch(columns, ["doc_id", "size", "shingles"])
 
-    chosen = join_lookup(texts, doc_ids, ["doc_id"], "semi").distinct()
-    sets = chosen.mapInArrow(shingle, "doc_id long, size long, shingles array<long>")
-    return checkpointed(sets.withColumn("set", F.monotonically_increasing_id()))
+def _slack(percent: int) -> Column:
+    return F.expr(f"size * {100 - percent} DIV 100")
 
 
-def _prefixes(sets: DataFrame, percent: int, limits: Limits) -> DataFrame:
+def _may_link(texts: DataFrame, distinct: DataFrame, width: int, percent: int) -> DataFrame:
+    """The first ``doc_id`` of each set that may link with a different one.
+
+    A set provably cannot if more of its shingles than its slack occur in no other. Looking at a
+    share of the shingles a little above the slack's shows that for most documents.
+    """
+    owner = F.xxhash64("digest").alias("owner")
+    probes = partial(_probes, (110 - percent) / 100)
+    uniques = (
+        _described(texts, width, probes, "digest string, probes array<long>")
+        .select(owner, F.explode("probes").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
+        .where("owner = last_owner")
+        .select("owner")
+    )
+    # A set too small for this is too far even from itself with one more shingle.
+    slack = F.when(F.col("size") * (100 - percent) >= percent, _slack(percent)).otherwise(-1)
+    slacks = distinct.select(owner, "node", slack.alias("slack"))
+    may_link = F.expr("count_if(node IS NULL) <= max(slack) OR count(node) > 1")
+    tallies = uniques.unionByName(slacks, allowMissingColumns=True).groupBy("owner")
+    owners = tallies.agg(may_link.alias("may_link")).where("may_link")
+    return slacks.join(owners, "owner").selectExpr("node AS doc_id").distinct()
+
+
+def _prefixes(sets: DataFrame, percent: int, short_list: int) -> DataFrame:
     """Each set's ``prefix`` of ``(sets, shingle)``. Shingles with long lists come last, by length.
 
     ``sets`` is 0 for all the others, which are most, so that they need no row in the lookup.
     """
+
+    def cut_before_the_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by([(name, "ascending") for name in ("set", "sets", "shingle")])
+            owners, sizes = batch["set"].to_numpy(), batch["size"].to_numpy()
+            places = np.arange(len(batch)) - np.searchsorted(owners, owners)
+            yield batch.filter(places < sizes * (100 - percent) // 100 + 2)
+
     postings = sets.select("set", "size", F.explode("shingles").alias("shingle"))
     lengths = postings.groupBy("shingle").agg(F.count("*").alias("sets"))
-    long_lists = lengths.where(F.col("sets") > limits.short_list)
-    weighed = join_lookup(postings, long_lists, ["shingle"], "left").fillna({"sets": 0})
+    weighed = join_lookup(postings, lengths.where(F.col("sets") > short_list), ["shingle"], "left")
+    cut = weighed.fillna({"sets": 0}).mapInArrow(cut_before_the_shuffle, weighed.schema)
     ordered = F.sort_array(F.collect_list(F.struct("sets", "shingle")))
     prefix = F.slice(ordered, 1, (_slack(percent) + 2).cast("int"))
-    return checkpointed(weighed.groupBy("set", "size").agg(prefix.alias("prefix")))
+    return checkpointed(cut.groupBy("set", "size").agg(prefix.alias("prefix")))
 
 
-def size_boundary(prefixes: DataFrame, short_list: int) -> int:
-    """The size up to which sets are small, chosen to make the estimated cost least.
+def _venues(prefixes: DataFrame, percent: int, short_list: int) -> DataFrame:
+    """Rows of ``venue, set, size``, such that any two linked sets have a venue in common.
 
-    A small set costs the subsets of its prefix, and a large one the lists of its prefix.
+    Two small sets meet on their first two common shingles. Others meet in the list of the second
+    one if that is long, and otherwise in the scan of the short lists.
     """
-    length = F.size("prefix").cast("double")
-    scans = F.aggregate("prefix.sets", F.lit(0.0), lambda a, n: a + F.greatest(n, F.lit(short_list / 2)))
-    classes = (
-        prefixes.where(length <= _MAX_SMALL_PREFIX)
-        .groupBy(length)
-        .agg(F.max("size").alias("size"), F.sum(scans - length * (length - 1) / 2).alias("saving"))
-    )
-    saved, best = 0.0, (0.0, 0)
-    for size, saving in sorted(classes.select("size", "saving").collect()):
-        saved += saving
-        best = max(best, (saved, size))
-    return best[1]
-
-
-def _venues(prefixes: DataFrame, percent: int, limits: Limits) -> DataFrame:
-    """Rows of ``venue, set, size``, such that any two linked sets have a venue in common."""
-    boundary = size_boundary(prefixes, limits.short_list)
+    boundary = size_boundary(prefixes, short_list)
     subsets = F.expr(
-        "flatten(transform(prefix, (a, i) ->"
-        " transform(slice(prefix, i + 2, size(prefix)), b -> xxhash64(a.shingle, b.shingle))))"
+        """flatten(transform(prefix, (second, place) -> transform(slice(prefix, 1, place),
+            first -> named_struct('key', xxhash64(first.shingle, second.shingle), 'place', place)
+        )))"""
     )
-    small = prefixes.where(F.col("size") <= boundary).withColumn("key", F.explode(subsets))
+    small = prefixes.where(F.col("size") <= boundary).select("set", "size", F.inline(subsets))
     # The lists also hold the small sets that are large enough to link with a large one.
     listed = prefixes.where(100 * F.col("size") >= percent * (boundary + 1))
-    postings = listed.select("set", "size", F.inline("prefix"))
-    in_long_lists = postings.where("sets > 0").withColumnRenamed("shingle", "key")
-    keyed = [rows.select("key", "set", "size") for rows in (small, in_long_lists)]
-    scanned = _scan_short_lists(postings.where("sets = 0"), percent)
-    return _gather_by_key(keyed[0].union(keyed[1])).union(scanned).distinct()
+    postings = listed.select("set", "size", F.posexplode("prefix").alias("place", "entry"))
+    postings = postings.selectExpr("set", "size", "entry.shingle AS key", "place", "entry.sets")
+    in_long_lists = postings.where("sets > 0 AND place > 0").drop("sets")
+    gathered = _gather_by_key(small.unionByName(in_long_lists), percent)
+    return gathered.union(_scan_short_lists(postings.where("sets = 0"), percent)).distinct()
 
 
-def _gather_by_key(keyed: DataFrame) -> DataFrame:
-    """Send all sets with one key, however many, to the venue of the first of them."""
-    hosts = keyed.groupBy("key").agg(F.min("set").alias("venue"), F.max("set").alias("last"))
-    hosts = hosts.where("venue < last").drop("last")
-    return join_lookup(keyed, hosts, ["key"]).select("venue", "set", "size")
+def _gather_by_key(keyed: DataFrame, percent: int) -> DataFrame:
+    """Send the sets with one key, however many, to the venue of the first of them.
+
+    All but one of the shingles before a set's ``place`` are not shared with the partners that it
+    meets here. It stays away if that, and the least such loss of any partner, rules out a link,
+    which disperses a crowd of documents that merely have a long passage in common.
+    """
+    hosts = keyed.groupBy("key").agg(
+        F.min("set").alias("venue"), F.max("set").alias("last"), F.min("place").alias("least")
+    )
+    is_hopeful = f"100 * (size - place + 1) >= {percent} * (size + least - 1)"
+    visits = join_lookup(keyed, hosts.where("venue < last").drop("last"), ["key"])
+    return visits.where(is_hopeful).select("venue", "set", "size")
 
 
 def _scan_short_lists(postings: DataFrame, percent: int) -> DataFrame:
     """Count how often sets of fitting sizes meet in short lists, and gather those that do twice."""
     members = F.sort_array(F.collect_list(F.struct("set", "size")))
-    lists = postings.groupBy("shingle").agg(members.alias("list")).where("size(list) > 1")
+    lists = postings.repartition("key").groupBy("key").agg(members.alias("list"))
     partners = F.expr(
         "filter(list, other -> other.set > one.set"
         f" AND 100 * least(one.size, other.size) >= {percent} * greatest(one.size, other.size))"
     )
-    meetings = lists.select("list", F.explode("list").alias("one")).select(
-        F.col("list")[0]["set"].alias("venue"), "one", F.explode(partners).alias("other")
-    )
-    counted = meetings.groupBy("one", "other").agg(
-        F.min("venue").alias("venue"), F.count("*").alias("meetings")
+    return (
+        lists.where("size(list) > 1")
+        .select("list", F.explode("list").alias("one"))
+        .select(F.col("list")[0]["set"].alias("venue"), "one", F.explode(partners).alias("other"))
+        .groupBy("one", "other")
+        .agg(F.min("venue").alias("venue"), F.count("*").alias("meetings"))
+        .where("meetings >= 2")
+        .select("venue", F.inline(F.array("one", "other")))
     )
-    return counted.where("meetings >= 2").select("venue", F.inline(F.array("one", "other")))
-
 
-def _links(venues: DataFrame, sets: DataFrame, percent: int, limits: Limits) -> DataFrame:
-    """Rows of ``node, root`` between document ids, which connect exactly what the links do.
 
-    First every block of a venue meets block 0, which connects a group of near copies. After that,
-    only the sets outside their venue's largest component still have to meet all others.
-    """
-    venues = checkpointed(venues)
-    blocks = venues.groupBy("venue").agg(_block_count(limits).alias("blocks")).where("blocks > 2")
-    placed = checkpointed(join_lookup(venues, blocks, ["venue"], "left"))
-    tiles = F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(
-        F.when(_block("blocks") > 0, F.array(_block("blocks"))).otherwise(_up_to("blocks", 1))
-    )
-    links = checkpointed(_compare(placed.withColumn("tile", F.explode(tiles)), sets, percent))
-    crowded = placed.where("blocks IS NOT NULL").drop("blocks")
-    if crowded.isEmpty():
-        return links
-
-    links = connected_components(links, "node", "root")
-    crowded = crowded.join(sets.select("set", F.col("doc_id").alias("node")), "set")
-    crowded = crowded.join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    return links.union(_compare(_remaining_tiles(checkpointed(crowded), limits), sets, percent))
-
-
-def _remaining_tiles(members: DataFrame, limits: Limits) -> DataFrame:
-    """Tiles in which each stray, a set outside its venue's largest component, meets all sets."""
-    groups = members.groupBy("venue", "root").count()
-    largest = groups.groupBy("venue").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-    members = join_lookup(members, largest, ["venue"]).withColumn("is_stray", F.expr("root != main"))
-    counts = members.groupBy("venue").agg(
-        _block_count(limits, F.col("is_stray")).alias("strays"),
-        _block_count(limits, ~F.col("is_stray")).alias("others"),
+def _components(members: DataFrame, distinct: DataFrame, links: DataFrame) -> DataFrame:
+    """Copies follow their first and stay out of the graph, unless an id joins different texts."""
+    members = join_lookup(members, distinct.drop("size"), ["digest"], "left")
+    members = checkpointed(members.drop("digest"))
+    firsts = members.groupBy("doc_id").agg(F.min("node").alias("root"), F.count("*").alias("rows"))
+    members = join_lookup(members, firsts.where("rows > 1"), ["doc_id"], "left")
+    bridges = members.where("node != root").select("node", "root")
+    roots = connected_components(links.unionByName(bridges), "node", "root")
+    members = members.selectExpr("doc_id", "size AS n_shingles", "coalesce(root, node) AS node")
+    return join_lookup(members, roots, ["node"], "left").select(
+        "doc_id",
+        "n_shingles",
+        F.expr("nvl2(doc_id, coalesce(root, node, doc_id), NULL) AS component_id"),
     )
-    members = join_lookup(members, counts.where("strays > 0"), ["venue"])
-    members = members.withColumn("blocks", F.col("strays") + F.col("others"))
-    own = F.when(F.col("is_stray"), _block("strays")).otherwise(F.col("strays") + _block("others"))
-    met = F.when(F.col("is_stray"), _up_to("blocks")).otherwise(_up_to("strays"))
-    tiles = F.transform(met, lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
-    return members.withColumn("tile", F.explode(tiles))
-
-
-def _block_count(limits: Limits, counted: Column | None = None) -> Column:
-    share = F.greatest(F.col("size") / limits.block_shingles, F.lit(1 / limits.block_sets))
-    share = F.least(share, F.lit(1.0))
-    return F.ceil(F.sum(share if counted is None else F.when(counted, share).otherwise(0)))
-
-
-def _block(count: str) -> Column:
-    return F.pmod(F.xxhash64("set"), count)
-
-
-def _up_to(count: str, first: int = 0) -> Column:
-    return F.sequence(F.lit(first), F.col(count) - 1)
-
-
-def _compare(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    def forest(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
-        nodes = tile["doc_id"].to_numpy()
-        roots = nodes[linked_roots(pc.list_flatten(tile["shingles"]).to_numpy(), sizes, percent)]
-        return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
-
-    seated = seats.select("venue", "tile", "set").join(sets, "set")
-    tiles = seated.select("venue", "tile", "doc_id", "shingles").groupBy("venue", "tile")
-    return tiles.applyInArrow(forest, "node long, root long")

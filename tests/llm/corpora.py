@@ -31,5 +31,5 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame, names: str) -> DataFrame:
-    """Add columns under names that an operator uses itself."""
-    return rows.withColumns({name: F.lit("clash") for name in names.split()})
+    """Add columns under names that an operator uses itself, and one whose name needs quoting."""
+    return rows.withColumns({name: F.lit("clash") for name in [*names.split(), "odd.name"]})

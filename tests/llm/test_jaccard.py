@@ -1,30 +1,18 @@
 """The Jaccard join against a comparison of all pairs."""
 
-from itertools import combinations
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tapemill.llm import jaccard
-from tapemill.llm.jaccard import Limits, jaccard_components, without_near_copies
+from tapemill.llm import jaccard, venues
+from tapemill.llm.jaccard import jaccard_components, without_near_copies
+from tapemill.llm.venues import Limits
 from tests.compare import assert_rows
+from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
 
-def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
-    sets = {}
-    for doc_id, text in rows:
-        words = (text or "").encode().lower().split()
-        starts = range(max(len(words) - width + 1, 1) if words else 0)
-        sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
-    groups = {doc_id: {doc_id} for doc_id in sets}
-    for (a, ours), (b, theirs) in combinations(sets.items(), 2):
-        if ours and 100 * len(ours & theirs) >= percent * len(ours | theirs):
-            groups |= dict.fromkeys(joined := groups[a] | groups[b], joined)
-    return [(doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id, _ in rows]
-
-
 def families(rng: Random) -> list[tuple]:
     """Texts of many sizes with copies on both sides of the threshold, in chains and in crowds."""
 
@@ -58,7 +46,22 @@ def test_no_link_is_lost_wherever_the_boundary_and_the_tiles_fall(
         monkeypatch.setattr(jaccard, "size_boundary", lambda *_: boundary)
     rows = families(Random(boundary or 7))
     groups = jaccard_components(documents(spark, rows), width, percent, limits)
-    assert_rows(groups, brute_force(rows, width, percent))
+    assert_rows(groups, plain.jaccard_groups(rows, width, percent))
+
+
+def test_crowds_of_near_copies_and_of_one_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    def counted(seats, *arguments):
+        seated.append(seats.count())
+        return compare(seats, *arguments)
+
+    seated, compare, rng = [], venues._compare, Random(8)
+    monkeypatch.setattr(venues, "_compare", counted)
+    original, passage = prose(rng, 100), prose(rng, 100)
+    rows = [(n, f"{original} {n}") for n in range(1500)]
+    rows += [(n, passage + "".join(f" {n}-{i}" for i in range(9))) for n in range(1500, 3000)]
+    groups = jaccard_components(documents(spark, rows), 3, 90, Limits(block_sets=20))
+    assert_rows(groups.drop("n_shingles"), [(n, n if n >= 1500 else 0) for n, _ in rows])
+    assert sum(seated) < 3 * 1500
 
 
 def test_longer_lists_make_larger_sets_small(spark):
@@ -67,15 +70,18 @@ def test_longer_lists_make_larger_sets_small(spark):
         prefix = F.array_repeat(entry, F.expr("int(id DIV 10 + 2)")).alias("prefix")
         return jaccard.size_boundary(spark.range(900).select(F.col("id").alias("size"), prefix), 4)
 
-    # A prefix of p shingles has p (p - 1) / 2 subsets, and p lists to scan.
-    assert [boundary(0), boundary(10)] == [29, 189]
+    # A prefix of p shingles has p (p - 1) / 2 subsets, and p lists to scan. The two cost the
+    # same at p = 5 for lists of 2, and at p = 21 for lists of 10.
+    assert [boundary(0), boundary(10)] == [39, 199]
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
     ten, long = [f"w{n}" for n in range(10)], " ".join(f"v{n}" for n in range(300_000))
     rows = [(1, " ".join(ten)), (2, " ".join(ten[:9])), (3, " ".join(ten[2:])), (None, ten[0])]
     rows += [(4, None), (5, ""), (6, "a"), (7, "b"), (7, "b"), (8, "a"), (8, "b"), (9, long)]
-    docs = with_clashes(documents(spark, [*rows, (10, long + " more")]), "size set node root digest")
+    docs = with_clashes(
+        documents(spark, [*rows, (10, long + " more")]), "size set node root digest"
+    )
     expected = [(1, 10, 1), (2, 9, 1), (3, 8, 3), (None, 1, None), (4, 0, 4), (5, 0, 5)]
     expected += [(n, 1, 6) for n in (6, 7, 7, 8, 8)] + [(9, 300_000, 9), (10, 300_001, 9)]
     assert_rows(jaccard_components(docs, 1, 90), expected)
@@ -83,8 +89,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A\nB"), (3, ""), (4, ""), (None, "a b"), (5, None)]
-    kept = without_near_copies(with_clashes(documents(spark, rows), "doc rows is_first"))
-    assert_rows(kept, [(*row, None, None, *["clash"] * 3) for row in [rows[0], *rows[3:]]])
+    kept = without_near_copies(with_clashes(documents(spark, rows), "doc n stays"))
+    assert_rows(kept, [(*row, None, None, *["clash"] * 4) for row in [rows[0], *rows[3:]]])
 
 
 def test_a_threshold_of_a_half_is_refused(spark):
