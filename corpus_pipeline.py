@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 All but the last return the columns of ``documents``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from tapemill.llm import corpus
 from tapemill.llm.decontamination import with_contamination
 from tapemill.llm.encoding import tokenizer_file
 from tapemill.llm.jaccard import without_near_copies
-from tapemill.llm.language import fit_languages, with_language
+from tapemill.llm.language import LETTER, fit_languages, with_language
 from tapemill.llm.mixing import cyclic_weights, mixed_documents
 from tapemill.llm.token_files import token_checksums, write_token_files
+from tapemill.session import build_session
 from tapemill.sources.scratch import new_folder
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -22,10 +25,13 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one of the corpus's own languages.
 
-    Null, empty and letterless texts go. So does everything if no document has a ``lang`` to learn
+    Null, empty and letterless texts go, and only those if no document has a ``lang`` to learn
     from. Kept rows are unchanged, repeats and further columns included.
     """
-    judged = with_language(_wrapped(docs), fit_languages(docs))
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
+    judged = with_language(_wrapped(docs), model)
     return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("doc.*")
 
 
@@ -34,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A repeated row stays once. Rows without an id or without words are in no group and stay.
     """
-    return without_near_copies(docs, corpus.SHINGLE_WORDS, corpus.NEAR_COPY_PERCENT)
+    return without_near_copies(docs, width=5, percent=80)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,6 +87,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline on a dataset and tell where its token files are."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("dataset", help="folder with documents.parquet and benchmark.parquet")
+    dataset = parser.parse_args().dataset
+    totals = F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")
+    run(build_session(), dataset).groupBy("folder").agg(*totals).show(truncate=False)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, whose columns no operator's results can then replace."""
     return docs.select(F.struct("*").alias("doc"), "text")
+
+
+if __name__ == "__main__":
+    main()

@@ -48,7 +48,8 @@ def boost(
     grown, margins = [], np.zeros(len(labels))
     for _ in range(trees):
         predicted = _sigmoid(margins)
-        grown.append(_grow(features, rate * (labels - predicted), predicted * (1 - predicted), depth))
+        pulls, weights = rate * (labels - predicted), predicted * (1 - predicted)
+        grown.append(_grow(features, pulls, weights, depth))
         margins += _leaves(grown[-1], features)
     return Booster(grown)
 
@@ -69,7 +70,9 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def _grow(features: np.ndarray, pulls: np.ndarray, weights: np.ndarray, depth: int) -> Split | float:
+def _grow(
+    features: np.ndarray, pulls: np.ndarray, weights: np.ndarray, depth: int
+) -> Split | float:
     pull, weight = pulls.sum(), weights.sum()
     best_gain, best = pull**2 / (weight + _RIDGE) + 1e-3, None
     for feature, values in enumerate(features.T if depth and len(features) else ()):
@@ -81,8 +84,8 @@ def _grow(features: np.ndarray, pulls: np.ndarray, weights: np.ndarray, depth: i
     if best is None:
         return float(pull / (weight + _RIDGE))
     is_low = features[:, best[0]] <= best[1]
-    sides = (_grow(features[side], pulls[side], weights[side], depth - 1) for side in (is_low, ~is_low))
-    return Split(*best, *sides)
+    sides = [(features[side], pulls[side], weights[side]) for side in (is_low, ~is_low)]
+    return Split(*best, *(_grow(*side, depth - 1) for side in sides))
 
 
 def _leaves(tree: Split | float, features: np.ndarray) -> np.ndarray | float:

@@ -6,8 +6,6 @@ from tapemill.sources.dataset import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
-SHINGLE_WORDS = 3
-NEAR_COPY_PERCENT = 90
 SOURCE_WEIGHTS = (1, 2, 3)
 
 

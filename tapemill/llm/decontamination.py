@@ -68,17 +68,28 @@ def with_contamination(
     with one id count as one, and an item without an id hits words but is not listed. Columns
     with the names of the added ones are replaced. An empty benchmark hits nothing.
     """
-    added = {"n_words": F.lit(0).cast("long"), "hits": F.array().cast(_SPANS)}
-    rows = docs.withColumns(added | {"items": F.array().cast("array<string>")})
+    nothing_yet = {
+        "n_words": F.lit(0).cast("long"),
+        "hits": F.array().cast(_SPANS),
+        "items": F.array().cast("array<string>"),
+    }
+    rows = docs.withColumns(nothing_yet)
+    # Other columns ride along under plain names, since Arrow functions stumble over dots.
+    names, used = rows.columns, ("text", *nothing_yet)
+    rows = rows.toDF(*(name if name in used else f"_{i}" for i, name in enumerate(names)))
     for number, block in enumerate(_blocks(benchmark, block_bytes)):
         shipped = docs.sparkSession.sparkContext.broadcast(block)
         search = partial(_search_shards, shipped, window, shard_bytes)
         rows = (checkpointed(rows) if number else rows).mapInArrow(search, rows.schema)
 
     n_hit = F.expr("aggregate(hits, 0L, (total, hit) -> total + hit.end_word - hit.first_word)")
-    contaminated = (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))
-    clean_text = spans.replaced(F.col("text"), F.col("hits"), lambda _: F.lit(""))
-    return rows.withColumns({"n_hit": n_hit, "contaminated": contaminated, "clean_text": clean_text})
+    return rows.toDF(*names).withColumns(
+        {
+            "n_hit": n_hit,
+            "contaminated": (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")),
+            "clean_text": spans.replaced(F.col("text"), F.col("hits"), lambda _: F.lit("")),
+        }
+    )
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:

@@ -177,10 +177,8 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and vocabulary.keys() >= set(splitter.alphabet())
-        and not any(
-            token.lstrip or token.rstrip or token.single_word or set(token.content) & set(" \t\r\n.,")
-            for token in added.values()
-        )
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added.values())
+        and not any(set(token.content) & set(" \t\r\n.,") for token in added.values())
     )
     if not is_plain:
         return None

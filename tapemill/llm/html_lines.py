@@ -14,12 +14,11 @@ Line = tuple[int, str]
 _UNSEEN_TAGS = set("script style title template noscript svg iframe select textarea button".split())
 _FURNITURE_TAGS = set("nav aside footer form menu dialog".split())
 _PROSE_TAGS = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption".split())
-_ARTICLE_TAGS = {"article", "main"}
 _LAYOUT_TAGS = set(
     "html body header div section ul ol dl table tr hr figure address fieldset details summary"
-    " hgroup center".split()
+    " hgroup center article main".split()
 )
-_BLOCK_TAGS = _FURNITURE_TAGS | _PROSE_TAGS | _ARTICLE_TAGS | _LAYOUT_TAGS
+_BLOCK_TAGS = _FURNITURE_TAGS | _PROSE_TAGS | _LAYOUT_TAGS
 _VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
 # The open elements that a start tag ends, besides the paragraph that any block ends.
 _IMPLIED_ENDS = {
@@ -106,13 +105,16 @@ def _zone_within(outer: int | None, tag: str, attrs: dict[str, str | None]) -> i
     if outer is None or tag in _UNSEEN_TAGS or "hidden" in attrs:
         return None
     names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")) if attrs else ""
-    named = names and tag not in ("html", "body", "main") and _FURNITURE_NAME.search(names.lower())
+    named = names and tag not in ("html", "body") and _FURNITURE_NAME.search(names.lower())
     if tag not in _BLOCK_TAGS:
         return None if named and outer != PROSE else outer
+    # Some sites wrap the whole page in a form, so a declared main part counts wherever it stands.
+    if tag == "main" or attrs.get("role") == "main" or attrs.get("itemprop") == "articleBody":
+        return PROSE
     page_header = tag == "header" and outer == UNMARKED
     if outer == FURNITURE or tag in _FURNITURE_TAGS or named or page_header:
         return FURNITURE
-    if tag in _ARTICLE_TAGS or attrs.get("role") == "main" or attrs.get("itemprop") == "articleBody":
+    if tag == "article":
         return PROSE
     if outer == UNMARKED:
         return UNMARKED

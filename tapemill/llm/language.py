@@ -20,8 +20,8 @@ FEATURE_BITS = 18
 FEATURES = 2**FEATURE_BITS
 MAX_EXAMPLES = 4_000
 MAX_LANGUAGES = 256
+LETTER = r"\p{L}"
 
-_LETTER = r"\p{L}"
 # A text's number within its batch and a feature share one 32-bit key, which this size ensures.
 _BATCH_BYTES = ROW_BYTES * 2 ** (30 - FEATURE_BITS)
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -48,7 +48,7 @@ def fit_languages(
     kept back to fit the temperature. Without any such row the model knows no language.
     """
     labelled = docs.select(whole_text(), F.col("lang").cast("string")).dropna()
-    labelled = labelled.where(F.col("text").rlike(_LETTER))
+    labelled = labelled.where(F.col("text").rlike(LETTER))
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > min(MAX_LANGUAGES, max_examples):
         raise ValueError(f"there are more than {min(MAX_LANGUAGES, max_examples)} languages")
@@ -90,7 +90,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         languages, idf, weights, temperature = shipped.value
         batches = balanced([pa.record_batch({"text": texts})], _BATCH_BYTES)
         logits = np.vstack([tf_idf(batch["text"], idf).logits(weights) for batch in batches])
-        lettered = pc.match_substring_regex(texts, _LETTER)
+        lettered = pc.match_substring_regex(texts, LETTER)
         best = pc.if_else(lettered, pa.array(languages).take(logits.argmax(axis=1)), UNDETERMINED)
         score = pc.if_else(lettered, softmax(logits / temperature).max(axis=1), 0.0)
         return pa.StructArray.from_arrays([best, score], ["lang", "score"])

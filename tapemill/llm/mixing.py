@@ -53,7 +53,9 @@ def plan_mix(
     """
     size = F.coalesce(F.regexp_count("text", F.lit(f"[^{_BLANK}]+")), F.lit(0)).cast("long")
     sized = docs.select("doc_id", "source", _source_key(), _draw(seed), size.alias("size"))
-    placed = checkpointed(with_offset(checkpointed(sized), ["key", "draw", "doc_id"], F.col("size")))
+    # Numbering the rows lets even a crowd of identical ones be cut into ranges.
+    sized = checkpointed(sized.withColumn("row", F.monotonically_increasing_id()))
+    placed = checkpointed(with_offset(sized, ["key", "draw", "doc_id", "row"], F.col("size")))
     sources = placed.groupBy("key", "source").agg(
         F.sum("size").alias("source_size"), F.min("offset").alias("source_offset")
     )

@@ -19,6 +19,7 @@ from tapemill.llm.batches import list_array
 from tapemill.llm.hilbert import Curves, curve_keys, fit_curves
 from tapemill.llm.offsets import with_offset
 from tapemill.operators.joins import join_lookup
+from tapemill.sources.dataset import no_rows
 from tapemill.sources.scratch import checkpointed
 
 _FOUND = "query long, vec_id long, score double"
@@ -61,7 +62,7 @@ def nearest_neighbours(
     size, longest = extremes.first()
     sample = rows.orderBy(F.xxhash64("vec_id", "digest")).limit(how.sample_rows).toArrow()
     if not sample:
-        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return no_rows(rows.sparkSession, "query_id long, rank int, vec_id long, score double")
 
     points = _points(rows, queries, k)
     places = _places(points, fit_curves(_matrix(sample, size), longest, how.curves, how.seed), size)
@@ -83,9 +84,9 @@ def nearest_neighbours(
 def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
-    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0))
-    digest = F.concat_ws(":", F.xxhash64(vector), F.xxhash64(F.lit(1), vector))
-    return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"), digest.alias("digest"))
+    usable = vectors.where(is_finite & F.exists(vector, lambda x: x != 0)).dropna(subset="vec_id")
+    digest = F.concat_ws(":", F.xxhash64(vector), F.xxhash64(F.lit(1), vector)).alias("digest")
+    return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"), digest)
 
 
 def _points(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -99,7 +100,7 @@ def _points(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 
 def _places(points: DataFrame, curves: Curves, size: int) -> DataFrame:
-    """Each point's ``place`` on each ``curve``. Places count rows, and run on through all curves."""
+    """Each point's ``place`` on each ``curve``. Places count rows, through all curves."""
 
     @F.arrow_udf("array<long>")
     def keys_of(vectors: pa.Array, is_query: pa.Array) -> pa.Array:
@@ -175,7 +176,9 @@ def _search_segment(segment: pa.Table, size: int, k: int, reach: int) -> pa.Tabl
     return pa.table(list(map(np.concatenate, zip(*found))), ["query", "vec_id", "score"])
 
 
-def _top(asked: np.ndarray, vectors: np.ndarray, rough: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+def _top(
+    asked: np.ndarray, vectors: np.ndarray, rough: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
     """The query, the row and the score of each query's ``k`` best rows; ties go to earlier rows.
 
     A matrix product's last bits depend on how it is blocked. It only shortlists, and the scores

@@ -50,7 +50,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     empty HTML gives an empty text, and HTML of any length is read whole. A page without a host
     has no neighbours. Other columns are ignored. No rows give no rows.
     """
-    keyed = pages.select(F.col("page_id").cast("long"), "url", "html").withColumn("key", _sort_key())
+    keyed = pages.select(F.col("page_id").cast("long"), "url", "html", _sort_key().alias("key"))
     # Left to itself, Spark would size the ranges by their keys instead of by their pages.
     ranges = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = (
@@ -71,7 +71,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
 
 
-def main_lines(lines: Sequence[Line], neighbours: Sequence[Sequence[Line]]) -> tuple[list[str], int]:
+def main_lines(
+    lines: Sequence[Line], neighbours: Sequence[Sequence[Line]]
+) -> tuple[list[str], int]:
     """A page's main text, given its neighbours by nearness, and how many shared lines went.
 
     Lines in a longest common subsequence with the nearest neighbour are deleted. If that takes
@@ -170,16 +172,17 @@ def _sorted_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[_Page]:
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    done, size = [], 0
-    for (before, page), (_, after) in pairwise(pairwise(chain([None], _sorted_pages(batches), [None]))):
+    pages, done, size = chain([None], _sorted_pages(batches), [None]), [], 0
+    for (before, page), (_, after) in pairwise(pairwise(pages)):
         if not page.is_own:
             continue
         host = page.key[: page.key.index("\0") + 1]
         near = [p for p in (before, after) if p and len(host) > 1 and p.key.startswith(host)]
         near.sort(key=lambda other: -len(commonprefix([page.key, other.key])))
         kept, shared = main_lines(page.lines, [other.lines for other in near if other.lines])
-        done.append(dict(zip(_EXTRACTED.names, (page.page_id, page.url, "\n\n".join(kept), shared))))
-        size += len(done[-1]["text"]) + len(page.key)
+        text = "\n\n".join(kept)
+        done.append(dict(zip(_EXTRACTED.names, (page.page_id, page.url, text, shared))))
+        size += len(text) + len(page.key)
         if size >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(done, _EXTRACTED)
             done, size = [], 0

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.functions.columns import evaluated_once
 from tapemill.llm import spans
 from tapemill.llm.boosting import Booster, boost, calibrated
 from tapemill.llm.pii_candidates import KINDS, candidates
@@ -36,7 +37,7 @@ def fit_pii_model(
     with the best F-score, in which recall counts ``recall_weight`` times as much as precision.
     """
     proposed = examples.select("text", "spans", F.inline(candidates(F.col("text"))))
-    is_marked = F.exists("spans", lambda s: (s["start"] == F.col("start")) & (s["end"] == F.col("end")))
+    is_marked = F.expr("exists(spans, marked -> marked.start = start AND marked.end = end)")
     labelled = proposed.select(
         F.xxhash64("text").alias("draw"), "kind", "features", F.coalesce(is_marked, F.lit(False))
     ).toDF("draw", "kind", "features", "label")
@@ -73,7 +74,7 @@ def with_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     least = F.create_map(*(F.lit(x) for pair in model.thresholds.items() for x in pair))
     selected = F.filter(scored, lambda one: one["base"] | (one["score"] >= least[one["kind"]]))
     return (
-        docs.withColumn("personal_data", candidates(F.col("text")))
+        docs.withColumn("personal_data", evaluated_once(candidates(F.col("text"))))
         .withColumn("personal_data", spans.without_nested(selected))
         .withColumn("redacted", spans.redacted(F.col("text"), F.col("personal_data")))
     )

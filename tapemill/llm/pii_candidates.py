@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tapemill.functions.columns import let
 from tapemill.llm import spans
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
@@ -103,11 +104,14 @@ GENERATORS = (
         8,
     ),
     Generator("ip", "digit", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])", 6),
-    Generator("card", "digit", r"(?<!\d)\d{4}([ .-]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})(?!\d)", 15),
+    Generator(
+        "card", "digit", r"(?<!\d)\d{4}([ .-]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})(?!\d)", 15
+    ),
     Generator(
         "phone",
         "digit",
-        r"(?<![\d(])(?:(?:\(\d{2,5}\) ?|\d{3,5}[ ./-]?)\d{3,4}[ .-]?\d{3,4}|0\d(?:[ .]\d\d){4})(?!\d)",
+        r"(?<![\d(])(?:(?:\(\d{2,5}\) ?|\d{3,5}[ ./-]?)\d{3,4}[ .-]?\d{3,4}"
+        r"|0\d(?:[ .]\d\d){4})(?!\d)",
         9,
     ),
     Generator("ssn", "digit", r"(?<!\d)\d{3}([ -]?)\d\d\1\d{4}(?!\d)", 9),
@@ -144,7 +148,7 @@ def candidates(text: Column) -> Column:
         return F.struct(*place, *verdict, _features(proposal).alias("features"))
 
     numbers = range(len(GENERATORS))
-    proposed = spans.let(signs, lambda present: F.concat(*(proposals(n, present) for n in numbers)))
+    proposed = let(signs, lambda present: F.concat(*(proposals(n, present) for n in numbers)))
     return F.transform(proposed, described)
 
 

@@ -4,11 +4,15 @@ Every value is made up from a shape: ``#`` is a random digit, ``%`` one from 2 t
 and ``^`` a hex digit, while ``!`` and ``=`` are the check digits of a card and of an account.
 """
 
+import json
+from string import ascii_lowercase, digits, hexdigits
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemill.llm.pii_candidates import digits_of, iban_remainder, luhn_remainder
 
+_ALPHABETS = {"#": digits, "%": digits[2:], "?": ascii_lowercase, "^": hexdigits[:16]}
 # Shapes that are personal data unless something else is announced.
 _EVIDENT = {
     "email": [
@@ -97,20 +101,20 @@ def made_up_examples(spark: SparkSession, count: int = 8000) -> DataFrame:
     card_check = (10 - luhn_remainder(F.concat(digits_of(F.col("value")), F.lit("0")))) % 10
     account_check = 98 - iban_remainder(F.replace("value", F.lit("="), F.lit("00")))
     value = F.replace("value", F.lit("!"), card_check.cast("string"))
-    parts = parts.withColumn("value", F.replace(value, F.lit("="), F.format_string("%02d", account_check)))
-    start = F.length("before")
+    value = F.replace(value, F.lit("="), F.format_string("%02d", account_check))
+    parts, start = parts.withColumn("value", value), F.length("before")
     place = F.struct(start.alias("start"), (start + F.length("value")).alias("end"))
     spans = F.array_compact(F.array(F.when(F.col("is_personal"), place)))
     return parts.select(F.concat("before", "value", "after").alias("text"), spans.alias("spans"))
 
 
 def _pick(choices: list | tuple, number: Column) -> Column:
-    return F.split(F.lit("\0".join(map(str, choices))), "\0")[F.pmod(number, len(choices)).cast("int")]
+    listed = F.from_json(F.lit(json.dumps(choices)), "array<string>")
+    return listed[F.pmod(number, len(choices)).cast("int")]
 
 
 def _filled(shape: Column, salt: int) -> Column:
-    alphabets = {"#": "0123456789", "%": "23456789", "?": "abdeghiklmnoprstuvwy", "^": "0123456789abcdef"}
-    alphabets = F.create_map(*(F.lit(text) for pair in alphabets.items() for text in pair))
+    alphabets = F.create_map(*(F.lit(text) for pair in _ALPHABETS.items() for text in pair))
 
     def fill(mark: Column, place: Column) -> Column:
         options = F.coalesce(alphabets[mark], mark)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill.functions.columns import let
 from tapemill.llm import corpus, pii_candidates, secret_scan, spans
 from tapemill.llm.corpus import read_corpus
 from tapemill.llm.decontamination import with_contamination
@@ -18,20 +19,20 @@ from tapemill.llm.pii import fit_pii_model, with_personal_data
 from tapemill.llm.pii_examples import made_up_examples
 from tapemill.llm.token_counts import with_token_counts
 from tapemill.llm.token_files import token_checksums, write_token_files
+from tapemill.sources.dataset import spread
 from tapemill.sources.scratch import new_folder
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, without its site's template and furniture."""
-    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    texts = extract_main_text(spread(read_corpus(spark, data_dir, "pages")))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return texts.select("page_id", "url", "text", n_chars, "n_shared_lines")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links of 90 percent Jaccard similarity of 3-word shingles."""
-    docs = read_corpus(spark, data_dir)
-    return jaccard_components(docs, corpus.SHINGLE_WORDS, corpus.NEAR_COPY_PERCENT)
+    return jaccard_components(spread(read_corpus(spark, data_dir)), width=3, percent=90)
 
 
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document, listed by start and then by kind."""
     kinds = secret_scan.BASE_KINDS + tuple(alphabet.kind for alphabet in secret_scan.ALPHABETS)
-    found = secret_scan.with_secrets(read_corpus(spark, data_dir))
+    found = secret_scan.with_secrets(spread(read_corpus(spark, data_dir)))
     ordered = spans.sorted_by(F.col("secrets"), lambda one: [one["start"], _rank(one, kinds)])
     return _findings(found, ordered, secret_scan.BASE_KINDS)
 
@@ -57,7 +58,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in 13-word passages of the benchmark, and of which."""
-    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    docs = spread(read_corpus(spark, data_dir)).select("doc_id", "text")
     return with_contamination(docs, read_corpus(spark, data_dir, "benchmark")).select(
         *("doc_id", "n_words", "n_hit"),
         F.size("items").cast("long").alias("n_items"),
@@ -82,7 +83,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 1,024 tokens."""
-    counted = with_token_counts(read_corpus(spark, data_dir), tokenizer_file(corpus.TOKENIZER))
+    docs = spread(read_corpus(spark, data_dir))
+    counted = with_token_counts(docs, tokenizer_file(corpus.TOKENIZER))
     over_limit = F.col("n_tokens") > corpus.CONTEXT_TOKENS
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
@@ -112,6 +114,7 @@ def _findings(docs: DataFrame, ordered: Column, base_kinds: Sequence[str]) -> Da
     def report(found: Column) -> Column:
         base = F.filter(found, lambda one: one["base"])
         digest = F.sha2(listed(base), 256).alias("base_sha256")
-        return F.struct(*(count(base, kind) for kind in base_kinds), digest, listed(found).alias("spans"))
+        counts = [count(base, kind) for kind in base_kinds]
+        return F.struct(*counts, digest, listed(found).alias("spans"))
 
-    return docs.select("doc_id", spans.let(ordered, report).alias("report")).select("doc_id", "report.*")
+    return docs.select("doc_id", let(ordered, report).alias("report")).select("doc_id", "report.*")

@@ -5,21 +5,19 @@ grows with the square of their number.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tapemill.functions.columns import let
+
 CONTEXT_CHARS = 32
 
 _CHUNK_CHARS = 512
 _MATCHES = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once, however often ``body`` uses it, even inside another lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sum or maximum of non-negative integers, in passes of doubling reach."""
 
@@ -28,7 +26,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.transform(so_far, lambda x, i: combine(x, _at(so_far, i - reach)))
 
     def scan(array: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int")), array, widen)
+        steps = F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int"))
+        return F.aggregate(steps, array, widen)
 
     return let(values, scan)
 
@@ -84,13 +83,11 @@ def sorted_by(spans: Column, keys: Callable[[Column], list[Column]]) -> Column:
 def without_nested(spans: Column) -> Column:
     """The spans by start, less the scored ones that lie within another. Base spans all stay."""
 
-    def outermost(ordered: Column) -> Column:
-        return let(
-            running(ordered["end"], F.greatest),
-            lambda reach: F.filter(ordered, lambda s, i: s["base"] | (s["end"] > _at(reach, i - 1))),
-        )
+    def outermost(ordered: Column, reach: Column) -> Column:
+        return F.filter(ordered, lambda one, i: one["base"] | (one["end"] > _at(reach, i - 1)))
 
-    return let(sorted_by(spans, lambda s: [s["start"], -s["end"], ~s["base"], -s["score"]]), outermost)
+    by_start = sorted_by(spans, lambda s: [s["start"], -s["end"], ~s["base"], -s["score"]])
+    return let(by_start, lambda s: let(running(s["end"], F.greatest), partial(outermost, s)))
 
 
 def replaced(text: Column, spans: Column, marker: Callable[[Column], Column]) -> Column:

@@ -1,6 +1,5 @@
 """The FM-index and decontamination against plain scans."""
 
-import re
 from random import Random
 
 import numpy as np
@@ -9,6 +8,7 @@ import pytest
 from tapemill.llm.decontamination import with_contamination
 from tapemill.llm.fm_index import FmIndex, suffix_array
 from tests.compare import assert_rows
+from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
 
@@ -16,22 +16,6 @@ def benchmark(spark, items):
     return documents(spark, items).selectExpr("doc_id AS item_id", "text")
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
-
-
-def scan(text: str | None, items: list[tuple]) -> tuple:
-    words, hit, seen = words_of(text), set(), set()
-    for item_id, item in ((item_id, words_of(item)) for item_id, item in items):
-        size = min(len(item), 13)
-        windows = {tuple(item[i : i + size]) for i in range(len(item) - size + 1) if size}
-        for start in (i for i in range(len(words)) if tuple(words[i : i + size]) in windows):
-            hit.update(range(start, start + size))
-            seen.add(item_id)
-    listed = sorted(map(str, seen - {None}))
-    return len(words), len(hit), listed, bool(hit) and 20 * len(hit) >= len(words)
-
-
 @pytest.mark.parametrize("alphabet", [1, 2, 7, 300])
 def test_the_index_locates_every_occurrence(alphabet):
     random = np.random.default_rng(alphabet)
@@ -43,7 +27,9 @@ def test_the_index_locates_every_occurrence(alphabet):
         symbols = np.array([*text, *random.integers(1, alphabet + 3, 40), -1, 1, 1, 1, 1])
         starts, lengths = random.integers(0, size + 42, 60), random.integers(1, 5, 60)
         index = FmIndex(np.array(text), sample_rate=5)
-        for start, length, low, high in zip(starts, lengths, *index.search(symbols, starts, lengths)):
+        for start, length, low, high in zip(
+            starts, lengths, *index.search(symbols, starts, lengths)
+        ):
             phrase = symbols[start : start + length].tolist()
             places = [i for i in range(size) if text[i : i + length] == phrase]
             assert sorted(index.locate(np.arange(low, high))) == places
@@ -53,25 +39,36 @@ def test_the_index_locates_every_occurrence(alphabet):
 def test_overlap_is_the_same_however_shards_and_blocks_are_cut(spark, limits):
     rng = Random(12)
     items = [(n, prose(rng, size, "fr")) for n, size in enumerate([2, 5, 12, 13, 14, *[40] * 9])]
-    items += [(3, "same id, other text"), (20, items[9][1]), (None, "no id"), (21, None), (22, "?!")]
+    items += [
+        (3, "same id, other text"), (20, items[9][1]), (None, "no id"), (21, None), (22, "?!")
+    ]
     texts = [*ODD_TEXTS, "Same ID: other-text", "no", "id", "no id"]
     for _ in range(80):
         quotes = [(rng.choice(items)[1] or "").split()[rng.choice([0, 0, 9]) :] for _ in range(2)]
-        quotes = [rng.choice([" ", ",\n"]).join(quote[: rng.choice([12, 13, 30])]) for quote in quotes]
+        quotes = [
+            rng.choice([" ", ",\n"]).join(quote[: rng.choice([12, 13, 30])]) for quote in quotes
+        ]
         texts.append(" ".join([prose(rng, rng.choice([0, 9, 400])), *quotes]))
-    found = with_contamination(documents(spark, list(enumerate(texts))), benchmark(spark, items), **limits)
+    found = with_contamination(
+        documents(spark, list(enumerate(texts))), benchmark(spark, items), **limits
+    )
     shown = found.select("doc_id", "n_words", "n_hit", "items", "contaminated")
-    assert_rows(shown, [(n, *scan(text, items)) for n, text in enumerate(texts)])
+    scan = plain.overlap_with(items)
+    assert_rows(shown, [(n, *scan(text)) for n, text in enumerate(texts)])
 
 
 def test_overlapping_and_touching_hits_are_cut_out_as_one_span(spark):
     items = benchmark(spark, [(1, "b c"), (2, "c dé"), (3, "e"), (4, "g")])
     (row,) = with_contamination(documents(spark, [(1, "𝔸 B, c dé e; f g.")]), items).collect()
-    assert (list(map(tuple, row.hits)), row.clean_text) == ([(1, 5, 2, 11), (6, 7, 15, 16)], "𝔸 ; f .")
+    assert (
+        list(map(tuple, row.hits)), row.clean_text
+    ) == ([(1, 5, 2, 11), (6, 7, 15, 16)], "𝔸 ; f .")
 
 
 def test_odd_rows_and_the_exact_share(spark):
-    rows = [(1, "hit" + " x" * 19), (2, "hit" + " x" * 20), *[(None, "hit")] * 2, (3, "hit " * 600_000)]
+    rows = [
+        (1, "hit" + " x" * 19), (2, "hit" + " x" * 20), *[(None, "hit")] * 2, (3, "hit " * 600_000)
+    ]
     docs = with_clashes(documents(spark, rows), "hits items n_words n_hit contaminated clean_text")
     found = with_contamination(docs, benchmark(spark, [(1, "hit"), (1, "hit")]))
     expected = [(1, 1, True), (2, 1, False), (None, 1, True), (None, 1, True), (3, 600_000, True)]

@@ -18,7 +18,9 @@ from tests.llm.corpora import ODD_TEXTS, documents
 
 def test_batches_are_filled_by_bytes_and_a_long_text_comes_alone():
     texts = ["a" * 36, None, "b" * 36, "c" * 900, "d" * 36, "e" * 36, "f" * 36, ""]
-    batches = [pa.record_batch({"text": pa.array(part, pa.string())}) for part in (texts[:5], texts[5:])]
+    batches = [
+        pa.record_batch({"text": pa.array(part, pa.string())}) for part in (texts[:5], texts[5:])
+    ]
     recut = [batch["text"].to_pylist() for batch in balanced(batches, 3 * (36 + ROW_BYTES))]
     assert recut == [texts[:3], texts[3:4], texts[4:7], texts[7:]]
 
@@ -32,7 +34,9 @@ def test_no_word_runs_on_into_the_next_text():
 
 
 def test_offsets_run_on_across_ranges(uncoalesced):
-    rows = uncoalesced.range(500, numPartitions=4).selectExpr("nullif(id, 499) AS id", "id % 7 AS n")
+    rows = uncoalesced.range(500, numPartitions=4).selectExpr(
+        "nullif(id, 499) AS id", "id % 7 AS n"
+    )
     offsets = accumulate((number % 7 for number in range(499)), initial=0)
     placed = with_offset(rows, ["id"], F.col("n")).select("id", "offset")
     assert_rows(placed, zip([*range(499), None], offsets))
@@ -44,7 +48,11 @@ def test_matches_are_placed_by_code_point_and_replaced_even_if_very_many(spark):
     rows = documents(spark, list(enumerate(texts))).withColumn("found", found)
     blanked = spans.replaced(F.col("text"), F.col("found"), lambda _: F.lit("#"))
     expected = [
-        (n, [m.start() for m in re.finditer("[0-9]+", text or "")], text and re.sub("[0-9]+", "#", text))
+        (
+            n,
+            [m.start() for m in re.finditer("[0-9]+", text or "")],
+            text and re.sub("[0-9]+", "#", text),
+        )
         for n, text in enumerate(texts)
     ]
     assert_rows(rows.select("doc_id", "found.start", blanked), expected)

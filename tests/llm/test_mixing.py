@@ -30,7 +30,9 @@ def test_excess_is_shared_out_until_no_source_is_above_its_ceiling(uncoalesced):
     for source, target in targets.items():
         own = sorted((row for row in plan if row.source == source), key=lambda row: row.draw)
         stream = [row.doc_id for row in own for _ in range(row["size"])] * 3
-        assert +Counter({row.doc_id: row.taken for row in own}) == Counter(stream[: int(target + 0.5)])
+        assert +Counter(
+            {row.doc_id: row.taken for row in own}
+        ) == Counter(stream[: int(target + 0.5)])
     assert_rows(plan_mix(docs.repartition(5), cyclic_weights([1, 2, 3])), plan)
 
 

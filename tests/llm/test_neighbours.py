@@ -10,6 +10,7 @@ from tapemill.llm import neighbours
 from tapemill.llm.hilbert import hilbert_keys
 from tapemill.llm.neighbours import Search, nearest_neighbours
 from tests.compare import assert_rows
+from tests.llm import plain
 from tests.llm.corpora import with_clashes
 
 
@@ -28,7 +29,9 @@ def test_the_curve_visits_every_cell_in_single_steps(axes, bits):
 
 
 @pytest.mark.parametrize("clustered", [True, False])
-def test_recall_holds_and_windows_are_narrow_where_vectors_cluster(uncoalesced, monkeypatch, clustered):
+def test_recall_holds_and_windows_are_narrow_where_vectors_cluster(
+    uncoalesced, monkeypatch, clustered
+):
     random, reaches, measure = np.random.default_rng(15), [], neighbours._reach_for_recall
     vectors = random.normal(size=(4000, 24))
     if clustered:
@@ -46,13 +49,10 @@ def test_recall_holds_and_windows_are_narrow_where_vectors_cluster(uncoalesced,
     how = Search(curves=6, segment_rows=150)
     found = nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 10, how).collect()
 
-    exact = vectors.astype(float)
-    scores = {query: (exact * exact[query]).sum(axis=1) for query in range(0, 4000, 10)}
-    ranked = {query: np.argsort(-own, kind="stable") for query, own in scores.items()}
-    truth = {(query, other) for query, own in ranked.items() for other in own[own != query][:10]}
-    assert len(found) == len(truth)
-    assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.92 * len(truth)
-    assert all(abs(row.score - scores[row.query_id][row.vec_id]) < 1e-12 for row in found)
+    truth = plain.nearest(dict(enumerate(vectors)), list(range(0, 4000, 10)), 10)
+    scores = {(row.query_id, row.vec_id): row.score for row in found}
+    assert len(found) == len(truth) and len(truth.keys() & scores) >= 0.92 * len(truth)
+    assert all(abs(scores[pair] - truth[pair]) < 1e-12 for pair in truth.keys() & scores)
     assert (reaches[0] < 100) == clustered
 
 
@@ -62,7 +62,9 @@ def test_odd_rows_and_ties(spark):
     table = embeddings(spark, [*rows, *enumerate(unusable, 10)])
     table = with_clashes(table, "vector digest point rank score query_id")
     found = nearest_neighbours(table, table.where("vec_id NOT IN (2, 4)"), 5)
-    expected = [(1, 1, 2, 2), (1, 2, 3, 2), (1, 3, 4, -1), (3, 1, 2, 3), (3, 2, 1, 2), (3, 3, 4, -2)]
+    expected = [
+        (1, 1, 2, 2), (1, 2, 3, 2), (1, 3, 4, -1), (3, 1, 2, 3), (3, 2, 1, 2), (3, 3, 4, -2)
+    ]
     assert_rows(found, expected)
 
 

@@ -6,7 +6,12 @@ import pyarrow as pa
 import pytest
 
 from tapemill.llm.html_lines import page_lines
-from tapemill.llm.page_diff import _prefix_lengths, common_subsequence, extract_main_text, main_lines
+from tapemill.llm.page_diff import (
+    _prefix_lengths,
+    common_subsequence,
+    extract_main_text,
+    main_lines,
+)
 from tests.compare import assert_rows
 from tests.llm.corpora import prose, with_clashes
 
@@ -54,9 +59,10 @@ def test_the_alignment_is_a_longest_common_subsequence():
         ("x<article><header><h1>t</h1></header><p><b>a<br><p>b</article>y", ["t", "a", "b"]),
         ("<p class=notice>n<p>a<ul><li class=share>s<li>b</ul><p hidden>h</p>", ["a", "b"]),
         ("a<![if x]><![oops]></div></b>b&#" + "9" * 5000 + ";<a href='cut off", ["ab�"]),
+        ("<form>menu<main><p>a</p><form>search</form></main></form>", ["a"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_a_page_without_neighbours_is_read_by_its_markup(html, lines):
     assert main_lines(page_lines(html), []) == (lines, 0)
@@ -91,6 +97,8 @@ def test_odd_rows(uncoalesced):
     rows = [(1, None, "<p>same"), (2, "", "<p>same<p>more"), (3, "http://a/1", None)]
     rows += [(4, "http://a/2", ""), (None, "http://a/3", "x"), *[(5, "http://b/", "twice")] * 2]
     rows += [(6, "http://c/1", unmarked("c", *long)), (7, "http://c/1", unmarked("c", "short"))]
-    expected = [(1, "same"), (2, "same\n\nmore"), (3, ""), (4, ""), (None, "x"), *[(5, "twice")] * 2]
+    expected = [
+        (1, "same"), (2, "same\n\nmore"), (3, ""), (4, ""), (None, "x"), *[(5, "twice")] * 2
+    ]
     assert_rows(extracted(uncoalesced, rows), [*expected, (6, "\n\n".join(long)), (7, "short")])
     assert_rows(extracted(uncoalesced, []), [])

@@ -5,13 +5,13 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tapemill.llm.boosting import boost, calibrated
 from tapemill.llm.pii import fit_pii_model, with_personal_data
 from tapemill.llm.pii_candidates import BASE_KINDS
 from tapemill.llm.pii_examples import made_up_examples
 from tests.compare import assert_rows
+from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
 
 
@@ -20,27 +20,6 @@ def model(spark):
     return fit_pii_model(made_up_examples(spark))
 
 
-def base_spans(text: str) -> set[tuple]:
-    def digits(value: str) -> list[int]:
-        return [int(character) for character in value if character.isdigit()]
-
-    def luhn(value: str) -> int:
-        return sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(digits(value)[::-1])) % 10
-
-    rules = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and not luhn(value)),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
-    }
-    return {
-        (kind, *match.span())
-        for kind, (pattern, passes) in rules.items()
-        for match in re.finditer(pattern, text)
-        if passes(match[0])
-    }
-
-
 def test_trees_learn_an_interaction_are_calibrated_and_agree_with_their_sql(spark):
     random = np.random.default_rng(13)
     features = random.integers(0, 6, (20_000, 3))
@@ -56,14 +35,16 @@ def test_trees_learn_an_interaction_are_calibrated_and_agree_with_their_sql(spar
 
 def test_base_spans_equal_plain_regular_expressions(spark, model):
     rng = Random(14)
-    pieces = [*"@..-+  ()_%é𝔸\n", "a", "b.c", "0", "7", "25", "256", ".1", ".0255", "4111", "1111 ", "+49"]
+    pieces = [
+        *"@..-+  ()_%é𝔸\n", "a", "b.c", "0", "7", "25", "256", ".1", ".0255", "4111", "1111 ", "+49"
+    ]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 60))) for _ in range(1000)]
     texts += ["".join(rng.choices(pieces[-9:], k=rng.randint(4, 9))) for _ in range(500)]
     texts += [str(rng.randrange(10 ** rng.randint(15, 20))) for _ in range(200)] + ["a@b.c_d@e.f"]
     kinds = set()
     for row in with_personal_data(documents(spark, list(enumerate(texts))), model).collect():
         base = {(span.kind, span.start, span.end) for span in row.personal_data if span.base}
-        assert base == base_spans(row.text), row.text
+        assert base == set(plain.personal_data(row.text)), row.text
         kinds |= {span[0] for span in base}
     assert kinds == set(BASE_KINDS)
 
@@ -88,7 +69,9 @@ def test_context_decides_what_the_format_leaves_open(spark, model):
         "seen at 2001:db8:85a3::8a2e once": "seen at [IP] once",
         "my card 4111 1111 1111 1112 failed": "my card [CARD] failed",
     }
-    harmless = ["Your order 4155550134 shipped", "at 2026-03-17 12:30:45 or so", "pi is 3.141592653589793"]
+    harmless = [
+        "Your order 4155550134 shipped", "at 2026-03-17 12:30:45 or so", "pi is 3.141592653589793"
+    ]
     redactions |= {text: text for text in [*harmless, "build 10.0.19041.1 is out"]}
     found = with_personal_data(documents(spark, list(enumerate(redactions))), model)
     assert_rows(found.select("text", "redacted"), redactions.items())
@@ -97,7 +80,9 @@ def test_context_decides_what_the_format_leaves_open(spark, model):
 def test_odd_rows_take_no_python_and_no_shuffle(spark, model, capsys):
     long = " ".join(["a" * 200_000, "1" * 200_000, "1 " * 100_000, "x." * 100_000, "(at) dot "])
     texts = {text: text for text in ODD_TEXTS} | {long + "a@b.c " * 5000: long + "[EMAIL] " * 5000}
-    docs = with_clashes(documents(spark, [(None, text) for text in texts] * 2), "personal_data c redacted")
+    docs = with_clashes(
+        documents(spark, [(None, text) for text in texts] * 2), "personal_data c redacted"
+    )
     found = with_personal_data(docs, model).select("text", "redacted")
     assert_rows(found, [*texts.items()] * 2)
     assert_rows(with_personal_data(documents(spark, []), model), [])

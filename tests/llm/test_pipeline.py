@@ -21,7 +21,10 @@ def write_corpus(spark, folder, rows, items) -> str:
 
 def test_each_stage_drops_its_faults_and_nothing_else(spark, tmp_path):
     rng = Random(21)
-    rows = [(n, prose(rng, 100, lang), lang, "ab"[n % 2]) for n, lang in enumerate(["en", "de", "fr"] * 20)]
+    rows = [
+        (n, prose(rng, 100, lang), lang, "ab"[n % 2])
+        for n, lang in enumerate(["en", "de", "fr"] * 20)
+    ]
     rows += [(60, prose(rng, 30_000), None, None), (None, prose(rng, 50), "en", "a")]
     question = prose(rng, 30)
     faults = [
@@ -52,3 +55,8 @@ def test_each_stage_drops_its_faults_and_nothing_else(spark, tmp_path):
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))
     assert tokens.columns[:4] == ["doc_id", "start", "n_tokens", "ids_crc32"] and tokens.isEmpty()
+
+
+def test_without_any_label_only_letterless_texts_are_rejected(spark):
+    docs = documents(spark, [(1, "word"), (2, "1 2"), (3, None)])
+    assert_rows(corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id"), [(1,)])

@@ -8,14 +8,18 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from tapemill.llm import encoding, simple8b
 from tapemill.llm.encoding import Encoder, tokenizer_file
 from tapemill.llm.token_counts import with_token_counts
-from tapemill.llm.token_files import parse_shard, read_token_files, token_checksums, write_token_files
+from tapemill.llm.token_files import (
+    parse_shard,
+    read_token_files,
+    token_checksums,
+    write_token_files,
+)
 from tests.compare import assert_rows
+from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -25,20 +29,15 @@ AWKWARD_PIECES = [
 ]
 
 
-def library(name: str):
-    if name.endswith(".model"):
-        return SentencePieceProcessor(model_file=tokenizer_file(name)).encode
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-
-
 @pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_cutting_joining_and_forgetting_pieces_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 3000)
-    rng, file, encode = Random(3), Path(tokenizer_file(name)), library(name)
+    rng, file, encode = Random(3), Path(tokenizer_file(name)), plain.tokenizer(name)
     encoder = Encoder(file.suffix, file.read_bytes())
     for batch_bytes, count in [(50, 200), (4000, 2000), (10**6, 3000), (10, 0)]:
-        texts = ["", *("".join(rng.choices(AWKWARD_PIECES, k=rng.randint(0, 12))) for _ in range(count))]
+        texts = [
+            "", *("".join(rng.choices(AWKWARD_PIECES, k=rng.randint(0, 12))) for _ in range(count))
+        ]
         expected = list(map(encode, texts))
         ids, lengths = encoder.ids(pa.array(texts), batch_bytes)
         assert ids.tolist() == [token for own in expected for token in own]
@@ -46,7 +45,7 @@ def test_cutting_joining_and_forgetting_pieces_changes_no_id(name, monkeypatch):
 
 
 def test_counts_of_odd_and_very_long_texts(spark):
-    encode, long = library(BYTE_BPE), prose(Random(4), 60_000, "de")
+    encode, long = plain.tokenizer(BYTE_BPE), prose(Random(4), 60_000, "de")
     rows = [*enumerate([*ODD_TEXTS, long, "ab" * 20_000]), (None, "twice"), (None, "twice")]
     docs = with_clashes(documents(spark, rows), "n_tokens n_bytes")
     counted = with_token_counts(docs, tokenizer_file(BYTE_BPE), batch_bytes=10_000)
@@ -60,7 +59,9 @@ def test_any_range_of_any_ids_comes_back_and_every_selector_is_used():
     for bits in range(33):
         size = random.choice([1, simple8b.BLOCK, 5000, 300_000 if bits == 9 else 3000])
         ids = random.integers(0, 2**bits, size).astype(np.uint32)
-        ids[random.random(size) < random.choice([0, 0.005, 0.2])] = random.choice([50_256, 2**32 - 1])
+        ids[
+            random.random(size) < random.choice([0, 0.005, 0.2])
+        ] = random.choice([50_256, 2**32 - 1])
         packed, (start, stop) = simple8b.pack(ids), sorted(random.integers(0, size + 1, 2))
         assert np.array_equal(simple8b.unpack(packed, 0, size), ids)
         assert np.array_equal(simple8b.unpack(packed, start, stop), ids[start:stop])
@@ -78,7 +79,7 @@ def test_one_large_id_escapes_instead_of_widening_its_word():
 
 
 def test_files_hold_every_row_in_order_and_ignore_strays(uncoalesced, tmp_path):
-    rng, encode, folder = Random(6), library(BYTE_BPE), str(tmp_path / "token files")
+    rng, encode, folder = Random(6), plain.tokenizer(BYTE_BPE), str(tmp_path / "token files")
     texts = [*ODD_TEXTS, prose(rng, 30_000), *(prose(rng, rng.randrange(300)) for _ in range(80))]
     rows = [(None, "a"), (None, "b"), (-9, "same"), (-9, "same"), (-9, "z"), *enumerate(texts, -3)]
     docs = with_clashes(documents(uncoalesced, rng.sample(rows, len(rows))), "start file n_tokens")
