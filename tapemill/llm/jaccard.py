@@ -77,15 +77,26 @@ def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> D
 def size_boundary(prefixes: DataFrame, short_list: int) -> int:
     """The size up to which sets are small, chosen to make the estimated cost least.
 
-    A small set costs the subsets of its prefix, and a large one the lists of its prefix.
+    Cost is counted in shuffled rows. A small set sends each subset of its prefix twice. A large one
+    sends each shingle of it once, and then meets half of that list, up to a short list's length.
     """
-    length, usual = F.size("prefix").cast("double"), F.lit(short_list / 2)
-    scans = F.aggregate("prefix.sets", F.lit(0.0), lambda total, n: total + F.greatest(n, usual))
-    saving = F.sum(scans - length * (length - 1) / 2)
-    classes = prefixes.where(length <= _MAX_SMALL_PREFIX).groupBy(length).agg(F.max("size"), saving)
+    is_long = F.col("sets") > 0
+    classes = (
+        prefixes.where(F.size("prefix") <= _MAX_SMALL_PREFIX)
+        .select("size", F.size("prefix").alias("length"), F.inline("prefix"))
+        .groupBy("length")
+        .agg(
+            F.max("size"),
+            F.count_if(is_long),
+            F.count_if(~is_long),
+            F.approx_count_distinct(F.when(~is_long, F.col("shingle"))),
+        )
+    )
     saved, best = 0.0, (0.0, 0)
-    for _, size, saving_of_class in sorted(classes.collect()):
-        saved += saving_of_class
+    for length, size, in_long, in_short, short_lists in sorted(classes.collect()):
+        meetings = (in_long * short_list + in_short**2 / max(short_lists, 1)) / 2
+        postings = in_long + in_short
+        saved += postings + meetings - postings * (length - 1)
         best = max(best, (saved, size))
     return best[1]
 

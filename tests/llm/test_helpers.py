@@ -59,7 +59,7 @@ def test_matches_are_placed_by_code_point_and_replaced_even_if_very_many(spark):
 
 
 def test_task_code_loads_without_the_package():
-    shipped = [page_diff._parse, page_diff._difference, jaccard._outline, encoding.encoder_of]
+    shipped = [page_diff._parse, page_diff._difference, jaccard._probes, encoding.encoder_of]
     shipped += [decontamination._search_shards, language.tf_idf]
     load = "import pickle, sys; sys.modules['tapemill'] = None; pickle.load(sys.stdin.buffer)"
     command = [sys.executable, "-c", load]

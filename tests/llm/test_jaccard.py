@@ -66,13 +66,13 @@ def test_crowds_of_near_copies_and_of_one_passage_are_not_compared_pair_by_pair(
 
 def test_longer_lists_make_larger_sets_small(spark):
     def boundary(list_length: int) -> int:
-        entry = F.struct(F.lit(list_length).alias("sets"), F.lit(0).alias("shingle"))
-        prefix = F.array_repeat(entry, F.expr("int(id DIV 10 + 2)")).alias("prefix")
-        return jaccard.size_boundary(spark.range(900).select(F.col("id").alias("size"), prefix), 4)
+        entry = f"named_struct('sets', {list_length}, 'shingle', xxhash64(id, place))"
+        prefix = f"transform(sequence(1, id DIV 10 + 2), place -> {entry}) AS prefix"
+        return jaccard.size_boundary(spark.range(900).selectExpr("id AS size", prefix), 9)
 
-    # A prefix of p shingles has p (p - 1) / 2 subsets, and p lists to scan. The two cost the
-    # same at p = 5 for lists of 2, and at p = 21 for lists of 10.
-    assert [boundary(0), boundary(10)] == [39, 199]
+    # Per shingle, a prefix of p costs p - 1 as subsets. In lists it costs 1.5 if the shingle is
+    # unique and 5.5 if its list is long, so subsets pay up to p = 2 and up to p = 6.
+    assert [boundary(0), boundary(1000)] == [9, 49]
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
