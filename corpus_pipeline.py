@@ -1,7 +1,8 @@
 """From raw documents to token files: language, near copies, benchmark, mix, encoding.
 
 Every stage takes a session, the documents that the stage before it kept, and the dataset's folder.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``. Each reads whole texts, however long, and
+gives no rows for no rows.
 """
 
 from argparse import ArgumentParser
@@ -62,11 +63,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row to token files in a new shared ``folder``, and list what they hold."""
-    folder = new_folder(spark, "tokens")
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Write every row to token files, by default in a new shared folder, and list what they hold.
+
+    A repeated row is written again, a null or empty text is just the end id, and columns other than
+    ``doc_id`` and ``text`` are ignored.
+    """
+    folder = folder or new_folder(spark, "tokens")
     write_token_files(docs, folder, tokenizer_file(corpus.TOKENIZER))
-    return token_checksums(spark, folder).withColumn("folder", F.lit(folder))
+    return token_checksums(spark, folder)
 
 
 STAGES = [
@@ -78,22 +85,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply the stages to a dataset's documents, storing each result in the shared folder."""
     folder, docs = new_folder(spark, "corpus"), corpus.read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        options = {"folder": token_folder} if stage is write_tokens else {}
+        stage(spark, docs, sf_dir, **options).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
 def main() -> None:
-    """Run the pipeline on a dataset and tell where its token files are."""
+    """Turn a dataset's documents into token files."""
     parser = ArgumentParser(description=main.__doc__)
     parser.add_argument("dataset", help="folder with documents.parquet and benchmark.parquet")
-    dataset = parser.parse_args().dataset
-    totals = F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")
-    run(build_session(), dataset).groupBy("folder").agg(*totals).show(truncate=False)
+    parser.add_argument("output", help="new folder for the token files")
+    args = parser.parse_args()
+    written = run(build_session(), args.dataset, args.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:

@@ -53,8 +53,9 @@ def test_each_stage_drops_its_faults_and_nothing_else(spark, tmp_path):
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
-    tokens = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))
-    assert tokens.columns[:4] == ["doc_id", "start", "n_tokens", "ids_crc32"] and tokens.isEmpty()
+    tokens = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []), f"{tmp_path}/out")
+    assert (tmp_path / "out" / "manifest").is_dir()
+    assert tokens.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and tokens.isEmpty()
 
 
 def test_without_any_label_only_letterless_texts_are_rejected(spark):
