@@ -22,6 +22,8 @@ MAX_EXAMPLES = 4_000
 MAX_LANGUAGES = 256
 LETTER = r"\p{L}"
 
+# Numbers, keys and addresses say nothing of a language, and their rare n-grams would drown it out.
+_NUMBER_OR_CODE = "[!-~]*[0-9][!-~]* ?"
 # A text's number within its batch and a feature share one 32-bit key, which this size ensures.
 _BATCH_BYTES = ROW_BYTES * 2 ** (30 - FEATURE_BITS)
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -103,7 +105,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def gram_counts(texts: pa.Array) -> SparseRows:
     """How often each text, in lower case and between spaces, holds each hashed n-gram."""
-    padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
+    worded = pc.replace_substring_regex(pc.utf8_lower(texts), _NUMBER_OR_CODE, "")
+    padded = [f" {text} " for text in worded.to_pylist()]
     joined, bounds = "".join(padded), bounds_of(list(map(len, padded)))
     numbers = np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS
     keys, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)

@@ -35,6 +35,11 @@ def test_n_grams_are_counted_within_each_text_and_across_stretches(monkeypatch):
     assert all(map(np.array_equal, language.gram_counts(pa.array(texts)), whole))
 
 
+def test_numbers_and_codes_are_no_evidence():
+    counts = language.gram_counts(pa.array(["call me", 'call +1 555-0134 "9f3a" me']))
+    assert all(map(np.array_equal, counts.take(np.array([0])), counts.take(np.array([1]))))
+
+
 def test_the_penalty_zeroes_the_weights_of_noise():
     random = np.random.default_rng(17)
     labels = random.integers(0, 3, 900)
@@ -67,7 +72,7 @@ def test_frequencies_cover_all_rows_and_not_just_the_sample(model):
 
 def test_odd_rows(spark, model):
     rng = Random(20)
-    late = "1 " * 200_000 + prose(rng, 50_000, "de")
+    late = "? " * 200_000 + prose(rng, 50_000, "de")
     texts = {None: "und", "": "und", "12 ?!": "und", late: "de", prose(rng, 9, "fr").upper(): "fr"}
     docs = with_clashes(documents(spark, [(None, text) for text in texts] * 2), "lang_pred score")
     found = with_language(docs, model).selectExpr("lang_pred", "score > 0")
