@@ -51,7 +51,7 @@ def jaccard_components(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     members = checkpointed(_described(texts, width, _digests, "digest string"))
     distinct = members.where("doc_id IS NOT NULL AND size > 0").groupBy("digest", "size")
-    distinct = checkpointed(distinct.agg(F.min("doc_id").alias("node")))
+    distinct = checkpointed(distinct.agg(F.min("doc_id").alias("node"), F.expr("count(*) copies")))
 
     hopeful = join_lookup(texts, _may_link(texts, distinct, width, percent), ["doc_id"], "semi")
     sets = _described(hopeful, width, _whole_sets, "shingles array<long>")
@@ -237,8 +237,9 @@ def _scan_short_lists(postings: DataFrame, percent: int) -> DataFrame:
 
 def _components(members: DataFrame, distinct: DataFrame, links: DataFrame) -> DataFrame:
     """Copies follow their first and stay out of the graph, unless an id joins different texts."""
-    members = join_lookup(members, distinct.drop("size"), ["digest"], "left")
-    members = checkpointed(members.drop("digest"))
+    copied = distinct.where("copies > 1").select("digest", "node")
+    members = join_lookup(members, copied, ["digest"], "left")
+    members = checkpointed(members.selectExpr("doc_id", "size", "coalesce(node, doc_id) AS node"))
     firsts = members.groupBy("doc_id").agg(F.min("node").alias("root"), F.count("*").alias("rows"))
     members = join_lookup(members, firsts.where("rows > 1"), ["doc_id"], "left")
     bridges = members.where("node != root").select("node", "root")
@@ -247,5 +248,5 @@ def _components(members: DataFrame, distinct: DataFrame, links: DataFrame) -> Da
     return join_lookup(members, roots, ["node"], "left").select(
         "doc_id",
         "n_shingles",
-        F.expr("nvl2(doc_id, coalesce(root, node, doc_id), NULL) AS component_id"),
+        F.expr("nvl2(doc_id, coalesce(root, node), NULL) AS component_id"),
     )

@@ -89,7 +89,6 @@ def _compare(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         roots = nodes[linked_roots(pc.list_flatten(tile["shingles"]).to_numpy(), sizes, percent)]
         return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
-    seats = checkpointed(seats.select("venue", "tile", "set"))
-    seated = seats.join(join_lookup(sets, seats.select("set").distinct(), ["set"], "semi"), "set")
+    seated = join_lookup(sets, seats.select("venue", "tile", "set"), ["set"])
     tiles = seated.select("venue", "tile", "doc_id", "shingles").groupBy("venue", "tile")
     return tiles.applyInArrow(forest, "node long, root long")

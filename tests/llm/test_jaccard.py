@@ -3,7 +3,6 @@
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tapemill.llm import jaccard, venues
 from tapemill.llm.jaccard import jaccard_components, without_near_copies
