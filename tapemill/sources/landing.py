@@ -57,6 +57,7 @@ class Landing:
     def listing(self, spark: SparkSession) -> DataFrame:
         """The ``path``, ``length`` and ``modified_at`` of each landed file. None is opened."""
         files = spark.read.load(self.path, "binaryFile")
+        files = files.coalesce(spark.sparkContext.defaultParallelism)
         return files.selectExpr("path", "length", "modificationTime AS modified_at")
 
     def _load(
