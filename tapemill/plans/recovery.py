@@ -2,6 +2,9 @@
 
 A new request is written as JSON lines with one row per symbol, so that it can be of any length.
 Its id is negative, apart from those of submitted requests, and it names what it recovers.
+
+Requests lie in folders ``batch=N/reach=M``. A cause's *reach* is a number that rises with time,
+and a folder carries the greatest, so the search for an earlier request skips nearly all of them.
 """
 
 from datetime import datetime
@@ -38,7 +41,8 @@ def request_recovery(log: DataFrame, requests_path: str, submitted_at: datetime)
     """
     symbols = checkpointed(open_failures(log))
     digest = F.concat_ws(":", "data_type", F.hex(F.bit_xor(F.xxhash64("symbol", "last_failed_at"))))
-    causes = symbols.groupBy("data_type").agg(digest.alias("recovers_failures"))
+    reach = F.max(F.unix_micros("last_failed_at")).alias("reach")
+    causes = symbols.groupBy("data_type").agg(digest.alias("recovers_failures"), reach)
     listed = join_lookup(symbols.select("data_type", "pos", "symbol"), causes, ["data_type"])
     _write_requests(listed, "recovers_failures", requests_path, submitted_at)
     return symbols
@@ -62,7 +66,8 @@ def recover_tasks(
     job = f"recover to {requests_path}"
     for zones in new_deliveries(warehouse, job, requests, responses, probes):
         listed = _symbols_of_failed_tasks(warehouse, *read_run_inputs(warehouse, *zones))
-        _write_requests(checkpointed(listed), "recovers_request_id", requests_path, submitted_at)
+        listed = checkpointed(listed.withColumn("reach", F.col("recovers_request_id")))
+        _write_requests(listed, "recovers_request_id", requests_path, submitted_at)
     written = written_requests(warehouse.spark, requests_path)
     return written.where("recovers_request_id IS NOT NULL").selectExpr(
         "recovers_request_id AS request_id",
@@ -73,26 +78,28 @@ def recover_tasks(
 
 def written_requests(spark: SparkSession, requests_path: str) -> DataFrame:
     """The rows of the recovery requests in a folder."""
-    return Landing(requests_path, "json").read(spark, f"{schemas.LANDED_REQUESTS}, {_CAUSES}")
+    schema = f"{schemas.LANDED_REQUESTS}, {_CAUSES}, reach bigint"
+    return Landing(requests_path, "json").read(spark, schema)
 
 
 def _write_requests(listed: DataFrame, cause: str, path: str, submitted_at: datetime) -> None:
     """Add a request for each ``cause`` that has none yet. They appear all at once, by a rename."""
     files = FileSystem(listed.sparkSession, path)
     files.make_folder(path)
-    written = written_requests(listed.sparkSession, path)
-    written = checkpointed(written.groupBy(cause).agg(F.min("request_id").alias("request_id")))
-    causes = listed.select(cause).distinct().join(written, cause, "left_anti")
+    least, greatest = listed.agg(F.min("reach"), F.max("reach")).first()
+    written = written_requests(listed.sparkSession, path).where(F.col("reach") >= least)
+    causes = listed.select(cause).distinct().join(written.select(cause).distinct(), cause, "anti")
     causes, count = number_rows(causes, [cause], "request_id")
     if not count:
         return
-    by_time = -int(submitted_at.timestamp() * 1000) * _IDS_PER_MILLISECOND
-    first_id = min(written.agg(F.min("request_id")).first()[0] or 0, by_time) - 1
-    causes = causes.withColumn("request_id", first_id - F.col("request_id"))
+    batch = int(submitted_at.timestamp() * 1000)
+    while files.exists(f"{path}/batch={batch}"):
+        batch += 1
+    causes = causes.withColumn("request_id", -batch * _IDS_PER_MILLISECOND - F.col("request_id"))
     rows = join_lookup(listed, causes, [cause]).withColumn("submitted_at", F.lit(submitted_at))
     draft = f"{path}/_draft-{uuid4().hex}"
-    write_json_lines(rows, draft)
-    files.move(draft, f"{path}/batch={-first_id}")
+    write_json_lines(rows.drop("reach"), f"{draft}/reach={greatest}")
+    files.move(draft, f"{path}/batch={batch}")
 
 
 def _symbols_of_failed_tasks(

@@ -21,6 +21,7 @@ class Warehouse:
         self.root = self._files.qualified(root)
         self._outbox = f"{self.root}/_outbox"
         self._tables: dict[TableSpec, Table] = {}
+        self._catalogued: dict[str, set[str]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -101,8 +102,9 @@ class Warehouse:
             f"""({spec.stored_schema}, load string, period string) USING parquet
             PARTITIONED BY (load, period) LOCATION {_quoted(table.path)}""",
         )
-        if partitions := " ".join(_partitions(folders)):
-            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
+        if added := set(folders) - self._catalogued.get(files, set()):
+            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(_partitions(added))}")
+        self._catalogued[files] = set(folders)
         listed = ", ".join(map(_quoted, folders)) or "NULL"
         rows = f"{files} WHERE concat('load=', load, '/period=', period) IN ({listed})"
         if spec.layered:
@@ -119,6 +121,7 @@ class Warehouse:
         name = self._external_name(table)
         if not self.spark.catalog.tableExists(name):
             self.spark.sql(f"CREATE TABLE {name} {definition}")
+            self._catalogued.pop(name, None)
         elif not self._is_own(table):
             raise ValueError(f"{name} does not belong to {self.root}; choose another prefix")
 
