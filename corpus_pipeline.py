@@ -33,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs.where(F.col("text").rlike(LETTER))
     judged = with_language(_wrapped(docs), model)
-    return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("doc.*")
+    return _unwrapped(judged.where(F.col("score") >= MIN_LANGUAGE_SCORE))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     All others stay unchanged, null and empty texts, repeats and further columns included.
     """
     judged = with_contamination(_wrapped(docs), corpus.read_corpus(spark, sf_dir, "benchmark"))
-    return judged.where("NOT contaminated").select("doc.*")
+    return _unwrapped(judged.where("NOT contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -106,8 +106,13 @@ def main() -> None:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """The text beside the whole row, whose columns no operator's results can then replace."""
-    return docs.select(F.struct("*").alias("doc"), "text")
+    """The text beside the rest of its row, whose columns no operator's results can then replace."""
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    return rows.withColumn("doc", F.col("doc").withField("text", F.lit("")))
+
+
+def _unwrapped(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
 
 
 if __name__ == "__main__":

@@ -22,10 +22,10 @@ from tapemill.llm.batches import (
     ranges,
 )
 
-BATCH_BYTES = 3 * 2**20
+BATCH_BYTES = 2**20
 MAX_TOKENIZER_BYTES = 64 * 2**20
 
-_REMEMBERED_BYTES = 6 * 2**20
+_REMEMBERED_BYTES = 2 * 2**20
 _PIECES_PER_INPUT = 64
 _INPUTS_PER_CALL = 256
 _BLANK_OR_STOP = byte_class(rb"[ \t\r\n.,]")
