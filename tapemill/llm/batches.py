@@ -23,7 +23,7 @@ def balanced(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.R
     """Recut batches, in order, to ``max_bytes`` of ``text`` each. A longer text comes alone."""
     held, room = [], max_bytes
     for batch in batches:
-        _release_memory()
+        release_memory()
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         ends, start = bounds_of(sizes + ROW_BYTES), 0
         while start < len(batch):
@@ -37,11 +37,11 @@ def balanced(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.R
                 held, room = [], max_bytes
     if held:
         yield pa.concat_batches(held)
-    _release_memory()
+    release_memory()
 
 
-def _release_memory() -> None:
-    """Hand back what the allocators hoard, since a worker lives on beside its executor's heap."""
+def release_memory() -> None:
+    """Hand back what the allocators hoard, since this process lives on beside a JVM's heap."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 

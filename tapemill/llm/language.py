@@ -11,7 +11,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapemill.llm.batches import ROW_BYTES, balanced, bounds_of, list_array, run_heads, whole_text
+from tapemill.llm.batches import (
+    ROW_BYTES,
+    balanced,
+    bounds_of,
+    list_array,
+    release_memory,
+    run_heads,
+    whole_text,
+)
 from tapemill.llm.ftrl import Ftrl, SparseRows, fit, fit_temperature, softmax
 
 UNDETERMINED = "und"
@@ -61,8 +69,13 @@ def fit_languages(
     vectorise = partial(_with_features, docs.sparkSession.sparkContext.broadcast(idf))
     schema = "lang string, place int, form int, columns array<int>, values array<float>"
     sample = _sample(labelled, sizes, max_examples // len(sizes)).mapInArrow(vectorise, schema)
-    sample = sample.toArrow().sort_by([(name, "ascending") for name in ("lang", "place", "form")])
+    weights, temperature = _fit_sample(sample.toArrow(), languages, how)
+    release_memory()
+    return LanguageModel(languages, idf, weights, temperature)
+
 
+def _fit_sample(sample: pa.Table, languages: list[str], how: Ftrl) -> tuple[np.ndarray, float]:
+    sample = sample.sort_by([(name, "ascending") for name in ("lang", "place", "form")])
     examples = SparseRows(
         bounds_of(pc.list_value_length(sample["columns"]).to_numpy()),
         *(pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values")),
@@ -71,8 +84,7 @@ def fit_languages(
     kept_back = sample["place"].to_numpy() % _CALIBRATION_FOLDS == 0
     training, calibration = np.flatnonzero(~kept_back), np.flatnonzero(kept_back)
     weights = fit(examples.take(training), labels[training], (len(languages), FEATURES), how)
-    temperature = fit_temperature(examples.take(calibration).logits(weights), labels[calibration])
-    return LanguageModel(languages, idf, weights, temperature)
+    return weights, fit_temperature(examples.take(calibration).logits(weights), labels[calibration])
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
