@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tapemill import registry
 from tapemill.llm import corpus, queries
 from tests.compare import assert_rows, rows_of
 from tests.llm import plain
@@ -103,3 +104,10 @@ def test_document_languages(spark, given):
     rows = queries.document_languages(spark, given).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in rows if row.held_out]) > 0.99
+
+
+@pytest.mark.parametrize("name", registry.queries_of("llm"))
+def test_empty_tables_give_empty_reports(spark, given, tmp_path, name):
+    for file in (f"{own}.parquet" for own in ("documents", "pages", "benchmark", "embeddings")):
+        pq.write_table(pq.read_schema(f"{given}/{file}").empty_table(), tmp_path / file)
+    assert_rows(getattr(queries, name)(spark, str(tmp_path)), [])
