@@ -17,7 +17,7 @@ _BYTES_PER_VALUE = 16
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join to a ``lookup`` of flat columns with one row per key.
+    """An inner, left, semi or anti join to a ``lookup`` of flat columns with few rows per key.
 
     The lookup is measured, and broadcast if it is small, so that ``rows`` are not shuffled at all.
     Otherwise the heaviest keys are salted, each in proportion to its rows, and only their lookup
