@@ -4,10 +4,11 @@ import re
 from collections import Counter
 from html import unescape
 from html.parser import HTMLParser
+from typing import NamedTuple
 
-# Where a line stands: nowhere in particular, in marked furniture such as a menu, within a marked
-# article, or within that article in an element that is meant for prose.
-UNMARKED, FURNITURE, ARTICLE, PROSE = range(4)
+# Where a line stands: nowhere in particular, in marked furniture such as a menu, in the page's
+# header, in its declared main part, in a marked article, or there in an element meant for prose.
+UNMARKED, FURNITURE, HEADER, MAIN, ARTICLE, PROSE = range(6)
 
 Line = tuple[int, str]
 
@@ -38,8 +39,32 @@ _FURNITURE_NAME = re.compile(
 )
 
 
-def page_lines(html: str) -> list[Line]:
-    """The ``(zone, text)`` of every block with visible text, its white space made single spaces."""
+class Box(NamedTuple):
+    """The range of lines in a block element, and the element's class."""
+
+    first: int
+    end: int
+    kind: str
+
+    def holds(self, other: "Box") -> bool:
+        """Whether all lines of the other box lie in this one."""
+        return self.first <= other.first and other.end <= self.end
+
+
+class PageLines(NamedTuple):
+    """The ``(zone, text)`` of a page's lines, and which are headlines or mostly link text.
+
+    A box comes before those around it. An article is one box, whatever elements it contains.
+    """
+
+    lines: list[Line]
+    boxes: list[Box]
+    headlines: list[int]
+    links: list[int]
+
+
+def page_lines(html: str) -> PageLines:
+    """A line for every block with visible text, its white space made single spaces."""
     parser = _LineParser()
     # Browsers read these as comments and as U+FFFD, whereas the parser would refuse them.
     parser.feed(re.sub(r"&#\d{30,};?", "�", html.replace("<![", "<!")))
@@ -49,25 +74,33 @@ def page_lines(html: str) -> list[Line]:
 class _LineParser(HTMLParser):
     def __init__(self):
         super().__init__()
-        self._lines: list[Line] = []
+        self._page = PageLines([], [], [], [])
         self._pieces: list[str] = []
+        self._link_pieces: list[str] = []
+        self._in_link = False
         # Per open element: its tag, its zone (None if unseen), and the tag of the nearest block.
         self._open: list[tuple[str, int | None, str]] = [("", UNMARKED, "")]
         self._open_tags: Counter = Counter()
+        # The first line and the class of the open elements that will be boxes, by their depth.
+        self._open_boxes: dict[int, tuple[int, str]] = {}
         self._line_zone = UNMARKED
 
-    def finish(self) -> list[Line]:
+    def finish(self) -> PageLines:
         # What the parser still holds is text that ends the page, or else markup that was cut off.
         if not re.match("<[a-zA-Z/!?]", self.rawdata):
             self.handle_data(unescape(self.rawdata))
         self._end_line()
-        return self._lines
+        while self._open_boxes:
+            self._close_element()
+        return self._page
 
     def handle_data(self, data: str) -> None:
         zone = self._open[-1][1]
         if zone is not None:
             self._pieces.append(data)
             self._line_zone = zone
+            if self._in_link and self._open_tags["a"]:
+                self._link_pieces.append(data)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -77,9 +110,15 @@ class _LineParser(HTMLParser):
             while (block := self._open[-1][2]) == "p" or block in _IMPLIED_ENDS.get(tag, ()):
                 self.handle_endtag(block)
         if tag not in _VOID_TAGS:
-            _, zone, block = self._open[-1]
-            block = tag if tag in _BLOCK_TAGS else block
-            self._open.append((tag, _zone_within(zone, tag, dict(attrs)), block))
+            (_, zone, block), named = self._open[-1], dict(attrs)
+            if tag == "a":
+                self._in_link = "href" in named
+            elif tag in _BLOCK_TAGS:
+                block = tag
+                if zone in (UNMARKED, MAIN):
+                    box = len(self._page.lines), named.get("class") or ""
+                    self._open_boxes[len(self._open)] = box
+            self._open.append((tag, _zone_within(zone, tag, named), block))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -92,13 +131,26 @@ class _LineParser(HTMLParser):
             if tag not in _BLOCK_TAGS and self._open[-1][0] in _BLOCK_TAGS:
                 if self._open[-1][1] is not None:
                     return
-            closed = self._open.pop()[0]
-            self._open_tags[closed] -= 1
+            closed = self._close_element()
+
+    def _close_element(self) -> str:
+        tag = self._open.pop()[0]
+        self._open_tags[tag] -= 1
+        end = len(self._page.lines)
+        first, kind = self._open_boxes.pop(len(self._open), (end, ""))
+        if first < end:
+            self._page.boxes.append(Box(first, end, kind))
+        return tag
 
     def _end_line(self) -> None:
-        if self._pieces and (words := "".join(self._pieces).split()):
-            self._lines.append((self._line_zone, " ".join(words)))
-        self._pieces = []
+        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+            page = self._page
+            if self._open[-1][2] == "h1":
+                page.headlines.append(len(page.lines))
+            elif 2 * len(" ".join("".join(self._link_pieces).split())) > len(text):
+                page.links.append(len(page.lines))
+            page.lines.append((self._line_zone, text))
+        self._pieces, self._link_pieces = [], []
 
 
 def _zone_within(outer: int | None, tag: str, attrs: dict[str, str | None]) -> int | None:
@@ -107,15 +159,18 @@ def _zone_within(outer: int | None, tag: str, attrs: dict[str, str | None]) -> i
     names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")) if attrs else ""
     named = names and tag not in ("html", "body") and _FURNITURE_NAME.search(names.lower())
     if tag not in _BLOCK_TAGS:
-        return None if named and outer != PROSE else outer
+        return None if named and outer not in (MAIN, PROSE) else outer
     # Some sites wrap the whole page in a form, so a declared main part counts wherever it stands.
-    if tag == "main" or attrs.get("role") == "main" or attrs.get("itemprop") == "articleBody":
+    if attrs.get("itemprop") == "articleBody":
         return PROSE
-    page_header = tag == "header" and outer == UNMARKED
-    if outer == FURNITURE or tag in _FURNITURE_TAGS or named or page_header:
+    if tag == "main" or attrs.get("role") == "main":
+        return PROSE if tag == "article" or outer in (ARTICLE, PROSE) else MAIN
+    if outer == FURNITURE or tag in _FURNITURE_TAGS or named:
         return FURNITURE
+    if outer == HEADER or (tag == "header" and outer == UNMARKED):
+        return HEADER
     if tag == "article":
         return PROSE
-    if outer == UNMARKED:
-        return UNMARKED
+    if outer in (UNMARKED, MAIN):
+        return outer
     return PROSE if tag in _PROSE_TAGS else ARTICLE

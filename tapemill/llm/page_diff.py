@@ -19,7 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.llm.batches import balanced, whole_text
-from tapemill.llm.html_lines import ARTICLE, PROSE, UNMARKED, Line, page_lines
+from tapemill.llm.boxes import story_lines
+from tapemill.llm.html_lines import (
+    ARTICLE,
+    HEADER,
+    MAIN,
+    PROSE,
+    UNMARKED,
+    Box,
+    Line,
+    PageLines,
+    page_lines,
+)
 
 _BATCH_BYTES = 2 * 2**20
 _URL = r"^\s*+(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?+(?:[^/?#@]*+@)?+([^/?#:]*+)[^/?#]*+([^?#]*+)"
@@ -35,7 +46,7 @@ class _Page(NamedTuple):
     url: str | None
     key: str
     is_own: bool
-    lines: list[Line]
+    content: PageLines
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -71,28 +82,31 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
 
 
-def main_lines(
-    lines: Sequence[Line], neighbours: Sequence[Sequence[Line]]
-) -> tuple[list[str], int]:
+def main_lines(page: PageLines, neighbours: Sequence[PageLines]) -> tuple[list[str], int]:
     """A page's main text, given its neighbours by nearness, and how many shared lines went.
 
     Lines in a longest common subsequence with the nearest neighbour are deleted. If that takes
     the page's longest line, the neighbour may carry the same article, and the next one has to
     agree. Prose in a marked article is never template, since articles do repeat each other.
-    Furniture that changes from page to page, as adverts do, is told by its markup instead.
+    Furniture that changes from page to page, as adverts do, is told by its markup or by its box
+    (see ``story_lines``). A headline in the page's header stays if the neighbour has another.
     """
-    marked = [i for i, (zone, _) in enumerate(lines) if zone in (ARTICLE, PROSE)]
+    lines = page.lines
+    marked = [i for i, (zone, _) in enumerate(lines) if zone in (MAIN, ARTICLE, PROSE)]
     candidates = marked or [i for i, (zone, _) in enumerate(lines) if zone == UNMARKED]
     longest = max(candidates, key=lambda i: len(lines[i][1]), default=None)
     shared = None
     for neighbour in neighbours:
-        aligned = common_subsequence(lines, neighbour)
+        aligned = common_subsequence(lines, neighbour.lines)
         if len(aligned) < len(lines):
             shared = aligned if shared is None else shared & aligned
             if longest not in shared:
                 break
     template = {i for i in shared or () if lines[i][0] != PROSE}
-    return [lines[i][1] for i in candidates if i not in template], len(template)
+    kept = [i for i in candidates if i not in template]
+    if shared and set(page.headlines).isdisjoint(kept):
+        kept = sorted(kept + [i for i in set(page.headlines) - shared if lines[i][0] == HEADER])
+    return [lines[i][1] for i in story_lines(page, kept, shared or ())], len(template)
 
 
 def common_subsequence(ours: Sequence[Line], theirs: Sequence[Line]) -> set[int]:
@@ -167,8 +181,9 @@ def _parse(edges: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 def _sorted_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[_Page]:
     decompress = zstandard.ZstdDecompressor().decompress
     for row in (row for batch in batches for row in batch.to_pylist()):
-        lines = list(map(tuple, json.loads(decompress(row["lines"]))))
-        yield _Page(row["page_id"], row["url"], row["key"], row["is_own"], lines)
+        lines, boxes, *marks = json.loads(decompress(row["lines"]))
+        content = PageLines(list(map(tuple, lines)), list(map(Box._make, boxes)), *marks)
+        yield _Page(row["page_id"], row["url"], row["key"], row["is_own"], content)
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +194,7 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         host = page.key[: page.key.index("\0") + 1]
         near = [p for p in (before, after) if p and len(host) > 1 and p.key.startswith(host)]
         near.sort(key=lambda other: -len(commonprefix([page.key, other.key])))
-        kept, shared = main_lines(page.lines, [other.lines for other in near if other.lines])
+        kept, shared = main_lines(page.content, [p.content for p in near if p.content.lines])
         text = "\n\n".join(kept)
         done.append(dict(zip(_EXTRACTED.names, (page.page_id, page.url, text, shared))))
         size += len(text) + len(page.key)

@@ -81,6 +81,55 @@ def test_a_copy_next_door_does_not_erase_the_article():
         assert main_lines(ours, [copy, other]) == (story, 3)
 
 
+LAYOUTS = [
+    "{menu}{advert}<div class=b7><h1>{title}</h1>{start}{rest}</div>{teasers}{comments}{end}",
+    "{menu}<div><div><h1>{title}</h1></div><div><p>Share</p>{start}{teasers}{rest}</div></div>"
+    "{comments}{end}",
+    "<table><tr><td>{menu}{teasers}<td><h1>{title}</h1>{start}{rest}<td>{advert}</table>{end}",
+    "{menu}<main><p>We are hiring</p><article><h1>{title}</h1>{start}{rest}</article>{comments}"
+    "<article>{teasers}</article></main>{end}",
+    "<header><h1>The Site</h1></header><div><header><h1>{title}</h1></header>{start}{rest}</div>"
+    "{comments}{end}",
+    "{menu}<div class=b7><h1>{title}</h1>{start}</div>{teasers}<div class=b7>{rest}</div>{end}",
+]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS, ids=range(len(LAYOUTS)))
+def test_changing_furniture_goes_with_its_label_where_no_name_gives_it_away(layout):
+    rng = Random(3)
+
+    def several(form: str, words: int) -> str:
+        return "".join(form.format(prose(rng, words)) for _ in range(rng.randint(2, 4)))
+
+    def page() -> tuple:
+        story = [prose(rng, words) for words in (5, 60, 40, 8)]
+        html = layout.format(
+            title=story[0],
+            start=f"<p>{story[1]}<p>{story[2]}</p>",
+            rest=f"<p>{story[3]}</p>",
+            menu=f"<ul>{several('<li><a href=/>{}</a>', 2)}</ul>",
+            advert=f"<div class=c1>{prose(rng, 12)}</div>",
+            teasers=f"<div><h3>Read next</h3>{several('<p><a href=/>{}</a>', 6)}</div>",
+            comments=f"<div><h3>Your say</h3>{several('<div><p>{}</div>', 70)}</div>",
+            end="<div>All rights reserved</div>",
+        )
+        return page_lines(html), story
+
+    for _ in range(20):
+        (ours, story), (theirs, _) = page(), page()
+        assert main_lines(ours, [theirs])[0] == story
+
+
+def test_sections_and_links_within_the_story_stay():
+    def recipe(rng: Random) -> tuple:
+        parts = [prose(rng, words) for words in (3, 30, 20, 4)]
+        html = "<div><h1>{}</h1><p>{}<div><h2>Method</h2><p>{}</div><p><a href=/>{}</a></div>Bye"
+        return page_lines(html.format(*parts)), parts
+
+    (ours, parts), (theirs, _) = recipe(Random(4)), recipe(Random(5))
+    assert main_lines(ours, [theirs]) == (parts, 2)
+
+
 def test_each_page_loses_the_template_of_its_own_host_and_section(uncoalesced):
     rng, rows, expected = Random(2), [], []
     sections = ["big.example/news", "big.example/news", "big.example/shop", "small.example/news"]
