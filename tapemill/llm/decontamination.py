@@ -1,14 +1,14 @@
 """Benchmark decontamination: search an FM-index of each training shard for the test phrases."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.llm import spans
@@ -23,6 +23,7 @@ from tapemill.llm.batches import (
 )
 from tapemill.llm.fm_index import FmIndex
 from tapemill.llm.offsets import with_offset
+from tapemill.operators.joins import join_lookup
 from tapemill.sources.scratch import checkpointed
 
 SHARD_BYTES = 2 * 2**20
@@ -62,7 +63,7 @@ def with_contamination(
 
     Each task indexes its documents ``shard_bytes`` at a time, so they are never shuffled, and a
     very long one is a shard of its own. The benchmark is measured and broadcast ``block_bytes``
-    at a time, with one pass over the documents for each block.
+    at a time, with one pass over the documents for each block. Only hits are stored in between.
 
     Every row stays, repeated or not. Null and empty texts have no words, on either side. Items
     with one id count as one, and an item without an id hits words but is not listed. Columns
@@ -77,10 +78,17 @@ def with_contamination(
     # Other columns ride along under plain names, since Arrow functions stumble over dots.
     names, used = rows.columns, ("text", *nothing_yet)
     rows = rows.toDF(*(name if name in used else f"_{i}" for i, name in enumerate(names)))
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        shipped = docs.sparkSession.sparkContext.broadcast(block)
-        search = partial(_search_shards, shipped, window, shard_bytes)
-        rows = (checkpointed(rows) if number else rows).mapInArrow(search, rows.schema)
+
+    def searched(texts: DataFrame, block: Broadcast) -> DataFrame:
+        return texts.mapInArrow(partial(_search_shards, block, window, shard_bytes), texts.schema)
+
+    blocks = map(docs.sparkSession.sparkContext.broadcast, _blocks(benchmark, block_bytes))
+    first, stored = next(blocks), []
+    for block in blocks:
+        hit = searched(rows.select(*used), block).where("size(hits) > 0")
+        stored.append(checkpointed(hit.select(_digest(), "hits", "items").distinct()))
+        block.destroy()
+    rows = searched(_with_stored_hits(rows, stored) if stored else rows, first)
 
     n_hit = F.expr("aggregate(hits, 0L, (total, hit) -> total + hit.end_word - hit.first_word)")
     return rows.toDF(*names).withColumns(
@@ -92,6 +100,21 @@ def with_contamination(
     )
 
 
+def _digest() -> Column:
+    return F.sha2("text", 256).alias("digest")
+
+
+def _with_stored_hits(rows: DataFrame, stored: list[DataFrame]) -> DataFrame:
+    """Give each text the ``hits`` and ``items`` of other blocks, which have a row each at most."""
+    names = ("hits", "items")
+    gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in names))
+    # As text, the lookup can be measured before it is broadcast.
+    lookup = reduce(DataFrame.union, stored).groupBy("digest").agg(F.to_json(gathered).alias("met"))
+    joined = join_lookup(rows.select("*", _digest()), lookup, ["digest"], "left")
+    met = F.from_json("met", rows.select(*names).schema)
+    return joined.withColumns({n: F.coalesce(met[n], n) for n in names}).select(rows.columns)
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The items in one or more tables, each of at most ``block_bytes`` and one item more."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
@@ -114,9 +137,10 @@ def _search_shards(
         words = split_words(shard["text"], _WORD_BYTES)
         hits, item_ids = shard["hits"].to_pylist(), shard["items"].to_pylist()
         firsts, lengths, sightings = _occurrences(words, phrases)
-        for doc, found in _spans_by_document(shard["text"], words, firsts, lengths).items():
-            hits[doc] = _merged(hits[doc] + found)
-            item_ids[doc] = sorted(sightings[doc].union(item_ids[doc]) - {None})
+        found = _spans_by_document(shard["text"], words, firsts, lengths)
+        for doc in (doc for doc, known in enumerate(hits) if known or doc in found):
+            hits[doc] = _merged(hits[doc] + found.get(doc, []))
+            item_ids[doc] = sorted({*item_ids[doc], *sightings.get(doc, ())} - {None})
         news = {"n_words": np.diff(words.bounds), "hits": hits, "items": item_ids}
         columns = [
             pa.array(news[field.name], field.type) if field.name in news else column

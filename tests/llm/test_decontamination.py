@@ -5,6 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from tapemill.llm import decontamination
 from tapemill.llm.decontamination import with_contamination
 from tapemill.llm.fm_index import FmIndex, suffix_array
 from tests.compare import assert_rows
@@ -57,6 +58,23 @@ def test_overlap_is_the_same_however_shards_and_blocks_are_cut(spark, limits):
     assert_rows(shown, [(n, *scan(text)) for n, text in enumerate(texts)])
 
 
+def test_a_benchmark_of_many_blocks_stores_hits_but_no_documents(spark, monkeypatch):
+    stored, store = [], decontamination.checkpointed
+
+    def recorded(rows):
+        stored.append(store(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "checkpointed", recorded)
+    rows = [*[(1, "a b c x d")] * 3, (2, "x c"), (3, "clean"), (4, None)]
+    docs = with_clashes(documents(spark, rows), "digest met")
+    found = with_contamination(docs, benchmark(spark, list(enumerate("abcd"))), block_bytes=100)
+    expected = [*[(1, list("0123"), " x ")] * 3, (2, ["2"], "x "), (3, [], "clean"), (4, [], None)]
+    assert_rows(found.select("doc_id", "items", "clean_text"), expected)
+    assert found.columns[: len(docs.columns)] == docs.columns
+    assert [(hits.count(), "text" in hits.columns) for hits in stored[1:]] == [(2, False)]
+
+
 def test_overlapping_and_touching_hits_are_cut_out_as_one_span(spark):
     items = benchmark(spark, [(1, "b c"), (2, "c dé"), (3, "e"), (4, "g")])
     (row,) = with_contamination(documents(spark, [(1, "𝔸 B, c dé e; f g.")]), items).collect()
