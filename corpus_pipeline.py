@@ -5,7 +5,11 @@ All but the last return the columns of ``documents``. Each reads whole texts, ho
 gives no rows for no rows.
 """
 
+import logging
 from argparse import ArgumentParser
+from collections.abc import Callable
+from functools import partial
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +22,11 @@ from tapemill.llm.language import LETTER, fit_languages, with_language
 from tapemill.llm.mixing import cyclic_weights, mixed_documents
 from tapemill.llm.token_files import token_checksums, write_token_files
 from tapemill.session import build_session
+from tapemill.sources.files import FileSystem
 from tapemill.sources.scratch import new_folder
 
+logger = logging.getLogger(__name__)
+
 MIN_LANGUAGE_SCORE = 0.5
 
 
@@ -85,13 +92,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
-    """Apply the stages to a dataset's documents, storing each result in the shared folder."""
-    folder, docs = new_folder(spark, "corpus"), corpus.read_corpus(spark, sf_dir)
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    token_folder: str | None = None,
+    work_folder: str | None = None,
+) -> DataFrame:
+    """Apply the stages to a dataset's documents, storing each result in the ``work_folder``.
+
+    That is by default a new shared folder. Given the one of an earlier run over the same,
+    unchanged dataset, the stages that were finished there are not done again.
+    """
+    folder, docs = work_folder or new_folder(spark, "corpus"), corpus.read_corpus(spark, sf_dir)
+    source = FileSystem(spark, sf_dir).qualified(sf_dir)
     for name, stage in STAGES:
         options = {"folder": token_folder} if stage is write_tokens else {}
-        stage(spark, docs, sf_dir, **options).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        # A result is named after what it was made from, so that no other input can claim it.
+        origin = uuid5(NAMESPACE_URL, f"{source} {options}").hex
+        compute = partial(stage, spark, docs, sf_dir, **options)
+        source = _stored_once(spark, f"{folder}/{name}/{origin}", compute)
+        docs = spark.read.parquet(source)
     return docs
 
 
@@ -100,11 +120,25 @@ def main() -> None:
     parser = ArgumentParser(description=main.__doc__)
     parser.add_argument("dataset", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the token files")
+    parser.add_argument("--work", help="folder for the stages' results; name it again to resume")
     args = parser.parse_args()
-    written = run(build_session(), args.dataset, args.output)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logger.setLevel(logging.INFO)
+    written = run(build_session(), args.dataset, args.output, args.work)
     written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 
+def _stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> str:
+    """The path of a finished result. Each attempt writes its own, and a small file names it."""
+    files, marker = FileSystem(spark, folder), f"{folder}/finished"
+    if not files.exists(marker):
+        attempt = f"attempt-{uuid4().hex}"
+        logger.info("computing %s/%s", folder, attempt)
+        compute().write.parquet(f"{folder}/{attempt}")
+        files.create_text(marker, attempt)
+    return files.qualified(f"{folder}/{files.read_text(marker)}")
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside the rest of its row, whose columns no operator's results can then replace."""
     rows = docs.select(F.struct("*").alias("doc"), "text")

@@ -4,6 +4,7 @@ from collections import Counter
 from random import Random
 
 import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
@@ -58,6 +59,27 @@ def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert tokens.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and tokens.isEmpty()
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(spark, docs, data_dir):
+        calls.append(data_dir)
+        text = F.raise_error("stopped") if len(calls) == 2 else F.concat("text", F.lit("+"))
+        return docs.select("doc_id", text.cast("string").alias("text"))
+
+    def run(data_dir):
+        return corpus_pipeline.run(spark, data_dir, work_folder=str(tmp_path / "work"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    one, other = (write_corpus(spark, tmp_path / text, [(1, text)], []) for text in "ab")
+    with pytest.raises(Exception, match="stopped"):
+        run(one)
+    for _ in range(2):
+        assert_rows(run(one), [(1, "a++")])
+    assert_rows(run(other), [(1, "b++")])
+    assert calls == [one] * 3 + [other] * 2
+
+
 def test_without_any_label_only_letterless_texts_are_rejected(spark):
     docs = documents(spark, [(1, "word"), (2, "1 2"), (3, None)])
     assert_rows(corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id"), [(1,)])
