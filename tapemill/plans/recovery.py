@@ -92,10 +92,11 @@ def _write_requests(listed: DataFrame, cause: str, path: str, submitted_at: date
     causes, count = number_rows(causes, [cause], "request_id")
     if not count:
         return
-    batch = int(submitted_at.timestamp() * 1000)
-    while files.exists(f"{path}/batch={batch}"):
-        batch += 1
-    causes = causes.withColumn("request_id", -batch * _IDS_PER_MILLISECOND - F.col("request_id"))
+    # A batch is named after the last millisecond whose ids it uses, and the next starts beyond it.
+    taken = [name.partition("=")[2] for name in files.names_in(path) if name.startswith("batch=")]
+    first = max([int(submitted_at.timestamp() * 1000), *(int(last) + 1 for last in taken)])
+    batch = first + (count - 1) // _IDS_PER_MILLISECOND
+    causes = causes.withColumn("request_id", -first * _IDS_PER_MILLISECOND - F.col("request_id"))
     rows = join_lookup(listed, causes, [cause]).withColumn("submitted_at", F.lit(submitted_at))
     draft = f"{path}/_draft-{uuid4().hex}"
     write_json_lines(rows.drop("reach"), f"{draft}/reach={greatest}")

@@ -1,5 +1,7 @@
 """New requests for failed symbols: one each, readable by the ingest, and never written twice."""
 
+import pytest
+
 from tapemill.plans import ingest, recovery
 from tapemill.sources import layout
 from tapemill.sources.landing import Landing
@@ -21,7 +23,12 @@ def test_each_type_gets_one_request_that_can_be_ingested(uncoalesced, warehouse,
     assert logged.select("request_id").distinct().count() == 2
 
 
-def test_failed_tasks_are_recovered_once_with_their_interval(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("ids_per_millisecond", [recovery._IDS_PER_MILLISECOND, 1])
+def test_failed_tasks_are_recovered_once_with_their_interval(
+    spark, warehouse, tmp_path, monkeypatch, ids_per_millisecond
+):
+    monkeypatch.setattr(recovery, "_IDS_PER_MILLISECOND", ids_per_millisecond)
+
     def recover(requests, responses, probes):
         inputs = {"ingest_requests": requests, "provider_responses": responses}
         zones = land(tmp_path, **inputs, health_probes=probes)
