@@ -31,8 +31,9 @@ _MAGIC = b"S8B1"
 # Magic, bytes per escape, documents, documents without an id, offset rows, words, escapes.
 _HEADER = "<4sI5Q"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_SHARDS = "file string, has_id boolean, first_doc_id long, turn long, n_docs long, n_tokens long"
+_SHARDS = "file string, first_doc_id long, turn long, n_docs long, n_tokens long"
 _IDS_PER_BATCH = 2**19
+_SORTED_TEXT_CHARS = 32
 
 
 def write_token_files(
@@ -47,9 +48,10 @@ def write_token_files(
     ``folder`` must hold no manifest yet, and lie on a shared store that both Spark and Arrow can
     open. ``tokenizer`` is the path of a vocabulary file. The texts are shuffled once, by range.
 
-    Every row is written, repeated or not. Rows with one id are ordered by text, and rows without
-    one come first. A null or empty text is just the end id, and a very long one gets a shard of
-    its own. Other columns are ignored. No rows give an empty manifest.
+    Every row is written, repeated or not, and rows without an id come first. Rows with one id are
+    ordered by their text's beginning and then by its hash, and many of them spread over many
+    tasks. A null or empty text is just the end id, and a very long one gets a shard of its own.
+    Other columns are ignored. No rows give an empty manifest.
     """
     spark = docs.sparkSession
     files = FileSystem(spark, folder)
@@ -66,17 +68,20 @@ def write_token_files(
             name = f"{first[0].as_py() or 0:020d}-{turn:05d}-{uuid4().hex}.s8b"
             with store.open_output_stream(f"{path}/{name}") as file:
                 _write_shard(file, batch["doc_id"], lengths, pack(ids))
-            entry = {"file": [name], "has_id": first.is_valid(), "first_doc_id": first}
+            entry = {"file": [name], "first_doc_id": first}
             sizes = {"turn": [turn], "n_docs": [len(batch)], "n_tokens": [len(ids)]}
             yield pa.record_batch(entry | sizes)
 
+    order = ["doc_id", F.substring("text", 1, _SORTED_TEXT_CHARS), F.xxhash64("text")]
+    # Where a row was read lets even a crowd of identical rows be cut into ranges.
     ordered = (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("origin"))
+        .repartitionByRange(*order, "origin")
+        .sortWithinPartitions(*order)
     )
-    written = checkpointed(ordered.select("doc_id", whole_text()).mapInArrow(write_shards, _SHARDS))
-    manifest = with_offset(written, ["has_id", "first_doc_id", "turn"], F.col("n_tokens"))
+    written = ordered.select("doc_id", whole_text()).mapInArrow(write_shards, _SHARDS)
+    written = checkpointed(written.withColumn("range", F.spark_partition_id()))
+    manifest = with_offset(written, ["range", "turn"], F.col("n_tokens"))
     columns = ["file", "first_doc_id", "n_docs", "n_tokens", F.col("offset").alias("start")]
     manifest.select(*columns).write.parquet(f"{folder}/manifest")
 

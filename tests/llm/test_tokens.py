@@ -100,3 +100,14 @@ def test_files_hold_every_row_in_order_and_ignore_strays(uncoalesced, tmp_path):
     assert_rows(token_checksums(uncoalesced, folder), checksums)
     with pytest.raises(FileExistsError):
         write_token_files(docs, folder, tokenizer_file(BYTE_BPE))
+
+
+def test_many_rows_with_one_id_are_written_by_many_tasks(uncoalesced, tmp_path):
+    rows = uncoalesced.range(900, numPartitions=9)
+    docs = rows.selectExpr("if(id % 3 = 0, id, 450) AS doc_id", "'word' AS text")
+    write_token_files(docs, str(tmp_path), tokenizer_file("byte_bpe_50k.json"))
+    manifest = uncoalesced.read.parquet(str(tmp_path / "manifest"))
+    assert manifest.selectExpr("max(n_docs)").first()[0] <= 200
+    ids = sorted(row.doc_id for row in docs.collect())
+    written = read_token_files(uncoalesced, str(tmp_path)).select("doc_id", "start")
+    assert_rows(written, zip(ids, range(0, 1800, 2)))
