@@ -14,12 +14,15 @@ from tapemill.operators.joins import join_lookup
 from tapemill.operators.ranking import first_per_key, number_rows
 from tapemill.sources.dataset import labelled_union
 from tapemill.sources.layout import BRONZE, DOCUMENT_TABLES, REJECTED_DOCUMENTS
+from tapemill.sources.tables import Progress, Table
 from tapemill.sources.warehouse import Warehouse
 
 _DOCUMENT = ["table_name", "id"]
 _MAX_BROADCAST_CALLS = 500_000
 _LAST_IMPORTED_ID = "last_imported_id"
 _LAST_LOADED_ID = "last_loaded_id"
+_STAGED_ID = "staged_id"
+_STAGED_VERSION = "bronze_version"
 
 
 def destination() -> Column:
@@ -37,6 +40,22 @@ def stored_documents(warehouse: Warehouse) -> DataFrame:
     return labelled_union({name: warehouse.table(spec).read() for name, spec in BRONZE.items()})
 
 
+def unstaged_documents(table: Table, reached: Progress) -> tuple[DataFrame, Progress]:
+    """What a bronze table has gained since a follower's marks, and the marks to commit with that.
+
+    Loaded documents that compaction has merely rewritten are told by their ids and left out.
+    """
+    is_new = F.col("request_id").isNull() | (F.col("id") > reached.get(_STAGED_ID, 0))
+    version = table.version
+    marks = {_STAGED_VERSION: version.number, _STAGED_ID: version.progress.get(_LAST_LOADED_ID, 0)}
+    return table.read_since(reached.get(_STAGED_VERSION, 0)).where(is_new), marks
+
+
+def is_ahead(table: Table, reached: Progress) -> bool:
+    """Whether a bronze table has changed since a follower committed these marks."""
+    return table.version.number > reached.get(_STAGED_VERSION, 0)
+
+
 def import_documents(warehouse: Warehouse, documents: DataFrame) -> None:
     """Add documents that already have ids to the bronze tables, routed by ``table_name``.
 

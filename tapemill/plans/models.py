@@ -12,6 +12,7 @@ from tapemill.marts.assets import ASSET_DAY, asset_days, with_companies
 from tapemill.marts.bars import BAR
 from tapemill.marts.summary import daily_summary_of_copies
 from tapemill.operators.constraints import column_violations, require_key, require_none
+from tapemill.plans.bronze import is_ahead, unstaged_documents
 from tapemill.plans.concurrency import side_by_side
 from tapemill.plans.incremental import (
     audit_summary,
@@ -33,8 +34,6 @@ from tapemill.staging.intraday import checked_entries, faults_of
 from tapemill.staging.overview import stage_profiles
 from tapemill.staging.view import staged_bars_query
 
-_STAGED_VERSION = "bronze_version"
-
 
 def staging_view_name(warehouse: Warehouse) -> str:
     """The name under which SQL finds the warehouse's staged bars."""
@@ -154,10 +153,9 @@ def _follow(
     apply: Callable[[Warehouse, DataFrame, Progress], object],
 ) -> None:
     """Hand ``apply`` the documents that the target lacks, and the mark to commit with them."""
-    bronze = warehouse.table(source)
-    reached = warehouse.table(target).version.progress.get(_STAGED_VERSION, 0)
-    if bronze.version.number > reached:
-        apply(warehouse, bronze.read_since(reached), {_STAGED_VERSION: bronze.version.number})
+    bronze, reached = warehouse.table(source), warehouse.table(target).version.progress
+    if is_ahead(bronze, reached):
+        apply(warehouse, *unstaged_documents(bronze, reached))
 
 
 def _merge_documents(warehouse: Warehouse, documents: DataFrame, progress: Progress) -> None:

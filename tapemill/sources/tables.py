@@ -212,9 +212,9 @@ class Table:
             audit(self._read(written))
         self._commit(written, self._folders(periods), progress)
 
-    def compact(self, min_folders: int = 2) -> None:
-        """Rewrite each period that is spread over that many folders or more as one."""
-        if scattered := _in_crowded_periods(self.version.folders, min_folders):
+    def compact(self, min_folders: int = 2, periods: Collection[str] | None = None) -> None:
+        """Rewrite as one folder each of all or some periods that is spread over that many."""
+        if scattered := _in_crowded_periods(self._folders(periods), min_folders):
             self._commit(self._write(self._resolved(scattered)), scattered)
 
     def filed(self, rows: DataFrame, *extra: Column | str) -> DataFrame:
@@ -225,10 +225,15 @@ class Table:
         return rows.select(*self._schema.names, *extra, self.period.alias("period"))
 
     def adopt(self, folder: str, progress: Progress | None = None) -> None:
-        """Append ``filed`` rows that were written to ``folder``, by moving it into the table."""
+        """Append ``filed`` rows that were written to ``folder``, by moving it into the table.
+
+        A scattered period is compacted once an append passes it by, and so normally only once.
+        """
         load = _new_load()
         self._files.move(folder, f"{self.path}/{load}")
-        self._commit(self._folders_in(load), progress=progress)
+        added = self._folders_in(load)
+        self._commit(added, progress=progress)
+        self.compact(MAX_FOLDERS_PER_PERIOD, self.periods.difference(map(_period_of, added)))
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and unfinished writes, for a retention policy to expire."""

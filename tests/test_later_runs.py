@@ -4,14 +4,17 @@ import json
 import os
 from functools import partial
 
+import pytest
+
 from tapemill import feeds
+from tapemill.ingest.results import results_of_responses
 from tapemill.plans import bronze, incremental, ingest, models, schedule
 from tapemill.sources import layout, tables
 from tapemill.sources.landing import Landing, land_responses
 from tapemill.streaming import prices
 from tapemill.streaming.ingest import start_ingest
 from tests.compare import assert_rows
-from tests.crashes import run_with_crashes
+from tests.crashes import Crash, crashing_after_one_commit, run_with_crashes
 from tests.rows import (
     OPENING,
     THROTTLE,
@@ -159,6 +162,28 @@ def test_the_folders_that_a_batch_reads_do_not_grow_with_history(spark, warehous
     assert_rows(table.matching(calls(0, newest + 4, newest + 5)), [(0, 0), (newest + 4, 0)])
 
 
+def test_bronze_compacts_a_past_week_and_stages_none_of_it_again(spark, warehouse, monkeypatch):
+    def load(number: int, week: int) -> tables.Table:
+        answer = response(number, finished_at=at(7 * 86_400 * week))
+        poll = frame(spark, "provider_responses", [answer])
+        bronze.append_documents(warehouse, results_of_responses(poll), poll)
+        return warehouse.table(layout.RAW_INTRADAY)
+
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PERIOD", 2)
+    load(1, week=0)
+    raw = load(2, week=0)
+    _, reached = bronze.unstaged_documents(raw, {})
+    assert len(raw.version.folders) == 2
+
+    # A compaction that a crash interrupts is left to the next load.
+    with pytest.raises(Crash), crashing_after_one_commit():
+        load(3, week=1)
+    raw = load(4, week=1)
+    assert (len(raw.version.folders), len(raw.periods)) == (3, 2)
+    assert_rows(raw.read().select("request_id"), [(1,), (2,), (3,), (4,)])
+    assert_rows(bronze.unstaged_documents(raw, reached)[0].select("request_id"), [(3,), (4,)])
+
+
 def test_torn_lines_are_set_aside_and_the_stream_carries_on(warehouse, tmp_path):
     # Cut off on purpose, and made up for this test like the access key in it.
     torn = '{"request_id": 9, "error_text": "?apikey=made-up", "data_type": "overv'
