@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +45,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def ascii_lower(text: Column) -> Column:
+    """A to Z in lower case. Spark's ``lower`` first has each JVM build a table of all Unicode."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def ascii_upper(text: Column) -> Column:
+    """The counterpart of ``ascii_lower``."""
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
+
+
 def mask_access_keys(text: Column | str, any_case: bool = False) -> Column:
     """Hide the value of every ``apikey=`` parameter; error texts quote whole addresses."""
     pattern = ("(?i)" if any_case else "") + r"""apikey=[^&'"\s]*"""
