@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.functions.columns import ascii_lower
 from tapemill.llm.batches import balanced, whole_text
 from tapemill.llm.boxes import story_lines
 from tapemill.llm.html_lines import (
@@ -153,7 +154,7 @@ def _prefix_lengths(ours: Sequence[Line], theirs: Sequence[Line], strip: int = 8
 def _sort_key() -> Column:
     """Host, path and id in one text of bounded length, parted by characters that sort first."""
     url = F.left(whole_text("url"), F.lit(_SORTED_URL_CHARS))
-    host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
+    host, path = ascii_lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
     return F.concat_ws("\0", host, path, F.lpad(F.hex("page_id"), 16, "0"))
 
 

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapemill.functions.columns import let
+from tapemill.functions.columns import ascii_upper, let
 
 CONTEXT_CHARS = 32
 
@@ -116,7 +116,7 @@ def replaced(text: Column, spans: Column, marker: Callable[[Column], Column]) ->
 
 def redacted(text: Column, spans: Column) -> Column:
     """The text with ``[KIND]`` in place of each finding."""
-    return replaced(text, spans, lambda one: F.format_string("[%s]", F.upper(one["kind"])))
+    return replaced(text, spans, lambda one: F.format_string("[%s]", ascii_upper(one["kind"])))
 
 
 def _at(numbers: Column, index: Column) -> Column:
