@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapemill.llm.batches import (
@@ -115,6 +115,29 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def save_languages(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Store a model in a new Parquet folder, as one row with only the weights that are not zero."""
+    places = np.flatnonzero(model.weights)
+    row = {
+        "languages": pa.array([model.languages], pa.list_(pa.string())),
+        "idf": [model.idf],
+        "places": [places],
+        "weights": [model.weights.take(places)],
+        "temperature": [float(model.temperature)],
+    }
+    spark.createDataFrame(pa.table(row)).write.parquet(path)
+
+
+def load_languages(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that ``save_languages`` stored."""
+    row = spark.read.parquet(path).toArrow()
+    idf, places, values = (row[name][0].values.to_numpy() for name in ("idf", "places", "weights"))
+    languages = row["languages"][0].as_py()
+    weights = np.zeros((len(languages), len(idf)), values.dtype)
+    weights.put(places, values)
+    return LanguageModel(languages, idf, weights, row["temperature"][0].as_py())
+
+
 def gram_counts(texts: pa.Array) -> SparseRows:
     """How often each text, in lower case and between spaces, holds each hashed n-gram."""
     worded = pc.replace_substring_regex(pc.utf8_lower(texts), _NUMBER_OR_CODE, "")
