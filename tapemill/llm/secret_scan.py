@@ -14,23 +14,27 @@ from pyspark.sql import functions as F
 
 from tapemill.functions.columns import evaluated_once
 from tapemill.llm import spans
-from tapemill.llm.batches import bounds_of, flat_bytes, list_array, ranges
+from tapemill.llm.batches import bounds_of, byte_class, flat_bytes, in_class, list_array, ranges
 
 
 class Alphabet(NamedTuple):
-    """A character class. A run of it is secret if some ``window`` has ``bits`` per character."""
+    """A character class. A run of it is secret if some ``window`` has ``bits`` per character.
+
+    A window with fewer than ``oddities`` (see ``window_oddities``) reads like words or a number.
+    """
 
     kind: str
     characters: str
     window: int
     bits: float
+    oddities: int = 0
 
 
 # Each threshold lies over two standard deviations below the mean of random text of that class.
 ALPHABETS = (
-    Alphabet("entropy_hex", "0-9A-Fa-f", 20, 2.9),
-    Alphabet("entropy_base32", "A-Z2-7", 20, 3.35),
-    Alphabet("entropy_base64", "A-Za-z0-9+/_-", 20, 3.6),
+    Alphabet("entropy_hex", "0-9A-Fa-f", 20, 2.9, 1),
+    Alphabet("entropy_base32", "A-Z2-7", 20, 3.35, 1),
+    Alphabet("entropy_base64", "A-Za-z0-9+/_-", 20, 3.6, 4),
 )
 # Values that look random but are public: placeholders, UUIDs, integrity hashes and alphabets.
 ALLOWED_VALUES = (
@@ -50,10 +54,17 @@ BASE_KINDS = ("assign", "access", "hex")
 _ASSIGNMENT = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)"""
 )
-# Random text changes between digits, lower and upper case far more often than words or names do.
-_CHANGE = r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])"
-_MIN_CHANGES_PER_CHARACTER = 0.2
-_ONLY_WORDS = r"^(?:[A-Z]?+[a-z]++|[+/_-])++$"
+# Sequences of characters that random text has far more often than words, names or numbers do.
+_ODDITIES = (
+    ("[0-9]", "[A-Za-z]"),
+    ("[A-Za-z]", "[0-9]"),
+    ("[a-z]", "[A-Z]", "[^a-z]"),
+    ("[A-Z]", "[A-Z]", "[a-z]"),
+    ("[b-df-hj-np-tv-xz]",) * 5,
+    ("[B-DF-HJ-NP-TV-XZ]",) * 5,
+    ("[B-DF-HJ-NP-TV-XZ]", "[b-df-hj-np-tv-xz]", "[^aeiouy]"),
+)
+_ODDITY_TABLES = [[byte_class(one.encode()) for one in classes] for classes in _ODDITIES]
 _WINDOWS_AT_ONCE = 2**18
 _FIXED_POINT = 2**32
 
@@ -68,8 +79,9 @@ def with_secrets(
 
     Base spans always count: a whole assignment of six or more characters to a name such as
     ``password``, an ``AKIA`` key of 20 or more, and 24 or more lower-case hex digits. A run of an
-    alphabet is added, with its peak entropy as ``score``, unless it reads like words, lies within
-    another span, or it or the text before it matches a pattern of the allow-list.
+    alphabet is added if any of its windows is random and does not read like words, with the peak
+    entropy of those as ``score``. It is left out if it lies within another span, or if it or the
+    text before it matches a pattern of the allow-list.
 
     Every row stays, repeated or not, and nothing is shuffled. A null or empty text has no spans
     and is left as it is. Time is linear in a text's length. Columns with the names of the added
@@ -78,12 +90,8 @@ def with_secrets(
     text = F.col("text")
 
     def is_suspect(match: Column) -> Column:
-        changes = F.regexp_count(match["value"], F.lit(_CHANGE))
-        return (
-            (changes >= _MIN_CHANGES_PER_CHARACTER * F.length(match["value"]))
-            & ~_matches_any(match["value"], [_ONLY_WORDS, *allowed_values])
-            & ~_matches_any(match["before"], allowed_contexts)
-        )
+        is_public = _matches_any(match["value"], allowed_values)
+        return ~is_public & ~_matches_any(match["before"], allowed_contexts)
 
     runs = [spans.matches(text, _run_of(one.characters, one.window)) for one in alphabets]
     suspects = F.array(*(F.filter(run, is_suspect) for run in runs))
@@ -111,25 +119,47 @@ def window_entropies(data: np.ndarray, window: int) -> np.ndarray:
     return np.log2(window) - np.cumsum(entering)[window - 1 :] / (window * _FIXED_POINT)
 
 
-def peak_entropies(values: pa.Array, window: int) -> np.ndarray:
-    """The highest entropy of any window within each ASCII string of that length or more."""
+def window_oddities(data: np.ndarray, window: int) -> np.ndarray:
+    """How many oddities lie wholly in every stretch of ``window`` bytes, by its first byte.
+
+    They are letters beside digits, capitals out of place, and consonants without a vowel near.
+    """
+    counts = np.zeros(len(data) - window + 1, np.int64)
+    for tables in _ODDITY_TABLES:
+        places, reach = len(data) - len(tables) + 1, window - len(tables) + 1
+        if reach > 0:
+            fits = [in_class(data[i : i + places], table) for i, table in enumerate(tables)]
+            before = bounds_of(np.logical_and.reduce(fits))
+            counts += before[reach:] - before[:-reach]
+    return counts
+
+
+def peak_entropies(values: pa.Array, window: int, oddities: int = 0) -> np.ndarray:
+    """The highest entropy of any window within each ASCII string of that length or more.
+
+    A window with fewer than ``oddities`` counts as having no entropy.
+    """
+
+    def measured(stretch: np.ndarray) -> np.ndarray:
+        return window_entropies(stretch, window) * (window_oddities(stretch, window) >= oddities)
+
     data, bounds = flat_bytes(values)
     if not len(data):
         return np.zeros(0)
-    starts = range(0, len(data), _WINDOWS_AT_ONCE)
+    starts = range(0, len(data) - window + 1, _WINDOWS_AT_ONCE)
     stretches = (data[at : at + _WINDOWS_AT_ONCE + window - 1] for at in starts)
-    entropies = np.concatenate([window_entropies(stretch, window) for stretch in stretches])
+    entropies = np.concatenate([measured(stretch) for stretch in stretches])
     windows = np.diff(bounds) - window + 1
     return np.maximum.reduceat(entropies[ranges(bounds[:-1], windows)], bounds_of(windows)[:-1])
 
 
 def _random_runs(candidates: Column, alphabet: Alphabet) -> Column:
-    window = alphabet.window
+    window, oddities = alphabet.window, alphabet.oddities
 
     @F.arrow_udf("array<double>")
     def peak_entropy(values: pa.Array) -> pa.Array:
         sizes = values.value_lengths().to_numpy()
-        return list_array(peak_entropies(values.flatten(), window), bounds_of(sizes))
+        return list_array(peak_entropies(values.flatten(), window, oddities), bounds_of(sizes))
 
     scored = F.zip_with(
         candidates,
