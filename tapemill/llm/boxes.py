@@ -4,23 +4,26 @@ Differencing deletes the label "Comments", but not the comments under it. Those
 *box* as their label, though, and apart from the box that holds the headline and the story.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from itertools import accumulate
 
-from tapemill.llm.html_lines import Box, PageLines
+from tapemill.llm.html_lines import UNMARKED, Box, PageLines
 
 _LEAD_CHARS = 80
-# The shares of a page's text that a box must hold to pass for the start of its story, or for all.
+# The share of a page's text that a box must hold to pass for the start of its story.
 _CORE_SHARE = 1 / 4
-_STORY_SHARE = 2 / 3
 
 
-def story_lines(page: PageLines, kept: list[int], shared: Collection[int]) -> list[int]:
+def story_lines(
+    page: PageLines, kept: list[int], shared: Collection[int], alike: Iterable[PageLines] = ()
+) -> list[int]:
     """Of the lines that differencing ``kept``, those that belong to the story.
 
     A box goes if it opens with a ``shared`` line and is mostly links. Apart from the story's core,
-    either is enough. Then the story is the least box around the core with most of the text that is
-    left, and any later box of its class. Without a headline the core is the whole page.
+    either is enough. A slot (see ``_slots``) goes if a page ``alike`` in template has it too, and
+    it stands above the core or beyond the table cell around it. Every other line stays, however
+    small its share of the text. Without a headline the core is the whole page.
     """
     links, whole = set(page.links), Box(0, len(page.lines), "")
     boxes = [*page.boxes, whole]
@@ -34,13 +37,23 @@ def story_lines(page: PageLines, kept: list[int], shared: Collection[int]) -> li
             return any(signs)
         return all(signs) and not box.holds(core)
 
-    in_furniture = _covered(page, filter(is_furniture, boxes))
-    kept = [i for i in kept if not in_furniture[i]]
-    plain = _counter(page, (i for i in kept if i not in links))
-    story = _least_around(boxes, core, plain, _STORY_SHARE)
-    sequels = [box for box in boxes if box.first >= story.end and box.kind == story.kind != ""]
-    in_story = _covered(page, [story, *sequels])
-    return [i for i in kept if in_story[i]]
+    column = next((box for box in boxes if box.tag == "td" and box.holds(core)), whole)
+    apart = [box for box in _slots(page) if box.end <= core.first or box.first >= column.end]
+    recurring = {box.kind for other in alike for box in _slots(other)} if apart else ()
+    adverts = [box for box in apart if box.kind in recurring]
+    in_furniture = _covered(page, [*filter(is_furniture, boxes), *adverts])
+    return [i for i in kept if not in_furniture[i]]
+
+
+def _slots(page: PageLines) -> list[Box]:
+    """The ``div`` boxes outside any main part with a class of their own and one bare line."""
+    uses = Counter(box.kind for box in page.boxes if box.kind)
+    innermost = {box.first: box for box in reversed(page.boxes) if box.end == box.first + 1}
+    return [
+        box
+        for line, box in innermost.items()
+        if box.tag == "div" and uses[box.kind] == 1 and page.lines[line][0] == UNMARKED
+    ]
 
 
 def _opening(page: PageLines, kept: list[int], links: set[int]) -> Box | None:

@@ -40,11 +40,12 @@ _FURNITURE_NAME = re.compile(
 
 
 class Box(NamedTuple):
-    """The range of lines in a block element, and the element's class."""
+    """The range of lines in a block element, and the element's class and tag."""
 
     first: int
     end: int
     kind: str
+    tag: str = ""
 
     def holds(self, other: "Box") -> bool:
         """Whether all lines of the other box lie in this one."""
@@ -139,7 +140,7 @@ class _LineParser(HTMLParser):
         end = len(self._page.lines)
         first, kind = self._open_boxes.pop(len(self._open), (end, ""))
         if first < end:
-            self._page.boxes.append(Box(first, end, kind))
+            self._page.boxes.append(Box(first, end, kind, tag))
         return tag
 
     def _end_line(self) -> None:

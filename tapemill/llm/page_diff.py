@@ -96,18 +96,20 @@ def main_lines(page: PageLines, neighbours: Sequence[PageLines]) -> tuple[list[s
     marked = [i for i, (zone, _) in enumerate(lines) if zone in (MAIN, ARTICLE, PROSE)]
     candidates = marked or [i for i, (zone, _) in enumerate(lines) if zone == UNMARKED]
     longest = max(candidates, key=lambda i: len(lines[i][1]), default=None)
-    shared = None
+    shared, alike = None, []
     for neighbour in neighbours:
         aligned = common_subsequence(lines, neighbour.lines)
         if len(aligned) < len(lines):
             shared = aligned if shared is None else shared & aligned
+            if aligned:
+                alike.append(neighbour)
             if longest not in shared:
                 break
     template = {i for i in shared or () if lines[i][0] != PROSE}
     kept = [i for i in candidates if i not in template]
     if shared and set(page.headlines).isdisjoint(kept):
         kept = sorted(kept + [i for i in set(page.headlines) - shared if lines[i][0] == HEADER])
-    return [lines[i][1] for i in story_lines(page, kept, shared or ())], len(template)
+    return [lines[i][1] for i in story_lines(page, kept, shared or (), alike)], len(template)
 
 
 def common_subsequence(ours: Sequence[Line], theirs: Sequence[Line]) -> set[int]:

@@ -130,6 +130,29 @@ def test_sections_and_links_within_the_story_stay():
     assert main_lines(ours, [theirs]) == (parts, 2)
 
 
+SIBLINGS = [
+    "<main><section><h1>{}</h1><p>{}</p></section><section><h2>{}</h2><p>{}</p></section></main>",
+    "<section><h1>{}</h1><p>{}</p></section><section><h2>{}</h2><p>{}</p></section>",
+    "<div class=a1><h1>{}</h1><p>{}</p></div><div class=b2><h2>{}</h2><p>{}</p></div>",
+    "<div><h1>{}</h1><p>{}</p></div>{}<div class=b2>{}</div>",
+    "<p class=a1>{2}</p><div><h1>{0}</h1><p>{1}</p></div><p>{3}</p>",
+    "<main><div class=a1>{2}</div><div><h1>{0}</h1><p>{1}</p></div><div>{3}</div></main>",
+    "<table><tr><td><h1>{}</h1><p>{}</p><tr><td><h2>{}</h2><p>{}</p></table>",
+]
+
+
+@pytest.mark.parametrize("layout", SIBLINGS, ids=range(len(SIBLINGS)))
+def test_a_story_in_sibling_boxes_stays_whole(layout):
+    def page(rng: Random) -> tuple:
+        parts = [prose(rng, words) for words in (5, 140, 6, 40)]
+        html = layout.format(*parts) + "<footer>All rights reserved</footer>"
+        return page_lines(html), sorted(parts, key=html.index)
+
+    (ours, story), (theirs, _) = page(Random(6)), page(Random(7))
+    assert main_lines(ours, []) == (story, 0)
+    assert main_lines(ours, [theirs]) == (story, 1)
+
+
 def test_each_page_loses_the_template_of_its_own_host_and_section(uncoalesced):
     rng, rows, expected = Random(2), [], []
     sections = ["big.example/news", "big.example/news", "big.example/shop", "small.example/news"]
