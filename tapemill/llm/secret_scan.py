@@ -34,7 +34,7 @@ class Alphabet(NamedTuple):
 ALPHABETS = (
     Alphabet("entropy_hex", "0-9A-Fa-f", 20, 2.9, 1),
     Alphabet("entropy_base32", "A-Z2-7", 20, 3.35, 1),
-    Alphabet("entropy_base64", "A-Za-z0-9+/_-", 20, 3.6, 4),
+    Alphabet("entropy_base64", "A-Za-z0-9+/_-", 20, 3.6, 3),
 )
 # Values that look random but are public: placeholders, UUIDs, integrity hashes and alphabets.
 ALLOWED_VALUES = (
@@ -54,15 +54,18 @@ BASE_KINDS = ("assign", "access", "hex")
 _ASSIGNMENT = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)"""
 )
+# Without h, which in "sch" or "ght" lengthens the consonant clusters of ordinary words.
+_CONSONANTS = "b-dfgj-np-tv-xz"
 # Sequences of characters that random text has far more often than words, names or numbers do.
 _ODDITIES = (
     ("[0-9]", "[A-Za-z]"),
     ("[A-Za-z]", "[0-9]"),
     ("[a-z]", "[A-Z]", "[^a-z]"),
     ("[A-Z]", "[A-Z]", "[a-z]"),
-    ("[b-df-hj-np-tv-xz]",) * 5,
-    ("[B-DF-HJ-NP-TV-XZ]",) * 5,
-    ("[B-DF-HJ-NP-TV-XZ]", "[b-df-hj-np-tv-xz]", "[^aeiouy]"),
+    ("[jqv]", f"[{_CONSONANTS}]"),
+    ("[JQV]", f"(?i:[{_CONSONANTS}])"),
+    (f"[{_CONSONANTS}]",) * 5,
+    (f"[{_CONSONANTS.upper()}]",) * 5,
 )
 _ODDITY_TABLES = [[byte_class(one.encode()) for one in classes] for classes in _ODDITIES]
 _WINDOWS_AT_ONCE = 2**18
@@ -122,7 +125,7 @@ def window_entropies(data: np.ndarray, window: int) -> np.ndarray:
 def window_oddities(data: np.ndarray, window: int) -> np.ndarray:
     """How many oddities lie wholly in every stretch of ``window`` bytes, by its first byte.
 
-    They are letters beside digits, capitals out of place, and consonants without a vowel near.
+    They are letters beside digits, capitals out of place, and consonants hard to say together.
     """
     counts = np.zeros(len(data) - window + 1, np.int64)
     for tables in _ODDITY_TABLES:
