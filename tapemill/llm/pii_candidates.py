@@ -103,7 +103,7 @@ GENERATORS = (
         rf"(?:(?:{_SPELLED_DOT}|\.)[a-z0-9-]++)++",
         8,
     ),
-    Generator("ip", "digit", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])", 6),
+    Generator("ip", "colon", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])", 6),
     Generator(
         "card", "digit", r"(?<!\d)\d{4}([ .-]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})(?!\d)", 15
     ),
@@ -121,11 +121,12 @@ GENERATORS = (
 
 def candidates(text: Column) -> Column:
     """All proposed spans, which may overlap, as ``start, end, kind, base, features``."""
-    spellings = [form for word in ("at]", "at)", "at}", " dot ") for form in (word, word.upper())]
+    # Each sign is a part of its generators' patterns, so no text with a match lacks it.
     signs = F.struct(
         text.contains("@").alias("at"),
         text.rlike("[0-9]").alias("digit"),
-        F.exists(F.lit(spellings), lambda spelling: text.contains(spelling)).alias("spelled"),
+        text.contains(":").alias("colon"),
+        text.rlike(f"(?i){_SPELLED_AT}").alias("spelled"),
     )
 
     def proposals(number: int, present: Column) -> Column:
@@ -168,7 +169,7 @@ def _features(proposal: Column) -> Column:
         F.left(digits, F.lit(1)).try_cast("int"),
         F.length(digits).between(13, 19) & (luhn_remainder(digits) == 0),
         (proposal["kind"] == "iban") & (iban_remainder(value) == 1),
-        value.rlike(r"[\[({]"),
+        value.rlike(r"(?i)[\[({]| dot "),
         value.contains("."),
         value.contains("-"),
         value.contains(" "),
@@ -176,7 +177,8 @@ def _features(proposal: Column) -> Column:
         value.rlike(r"(?i)\W(?:com|org|net|edu|gov|io|de|fr|es|uk)$"),
     ]
     of_context = [
-        proposal["announced"],
+        # "Contact us at example.com" announces a site, not a mailbox.
+        proposal["announced"] & ~value.rlike("(?i)^(?:us|me|him|her|them) at "),
         _follows(match, _IMPERSONAL_CUES),
         match["before"].rlike(r"[\p{L}_/=#$€£-]\z"),
         match["before"].rlike(r"\d[ .,:-]?\z"),

@@ -67,6 +67,7 @@ _HARMLESS = [
     "1############",
     "^^^^#########^^^^^^^^",
     "????? at ????.?????",
+    "???? at www.???????.org",
     "AB##CDEF####GHJK####",
 ]
 _ANNOUNCEMENTS = {

@@ -5,10 +5,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tapemill.llm import spans
 from tapemill.llm.boosting import boost, calibrated
 from tapemill.llm.pii import fit_pii_model, with_personal_data
-from tapemill.llm.pii_candidates import BASE_KINDS
+from tapemill.llm.pii_candidates import BASE_KINDS, GENERATORS, candidates
 from tapemill.llm.pii_examples import made_up_examples
 from tests.compare import assert_rows
 from tests.llm import plain
@@ -49,6 +51,40 @@ def test_base_spans_equal_plain_regular_expressions(spark, model):
     assert kinds == set(BASE_KINDS)
 
 
+def test_every_generator_proposes_the_same_spans_without_its_gate(spark, monkeypatch):
+    ats = ["@", " at ", " At ", "[at]", " [At] ", "(aT)", " {AT}"]
+    dots = [".", " dot ", " Dot ", " [dot] ", "(dot)", "{DOT}"]
+    texts = [f"jordan{at}example{dot}com" for at in ats for dot in dots]
+    texts += ["fdab:cafe::beef", "192.0.2.1", "4111 1111 1111 1111", "+1 (415) 555-0134"]
+    texts += ["219-09-9999", "GB82 WEST 1234 5698 7654 32"]
+    docs = documents(spark, list(enumerate(texts)))
+
+    def proposed() -> set:
+        rows = docs.select("text", F.inline(candidates(F.col("text")))).collect()
+        return {(row.features[0], row.text, row.start, row.end) for row in rows}
+
+    gated, matches = proposed(), spans.matches
+    monkeypatch.setattr(spans, "matches", lambda text, pattern, gate: matches(text, pattern))
+    assert gated == proposed()
+    assert {generator for generator, *_ in gated} == set(range(len(GENERATORS)))
+
+
+def test_spelled_addresses_are_redacted_but_mentions_of_sites_are_not(spark, model):
+    spelled = ["jordan at example [dot] com", "jordan at example(dot)com", "jordan[At]example.com"]
+    spelled += ["jordan [At] example.com", "jo.smith at example Dot com"]
+    redactions = {f"ask {address} now": "ask [EMAIL] now" for address in spelled}
+    redactions["write to jordan at example.com now"] = "write to [EMAIL] now"
+    harmless = [
+        "It is available at example.com today",
+        "Read more at www.example.org today",
+        "Then look at setup.py first",
+        "It calls Face::add twice",
+    ]
+    redactions |= {text: text for text in harmless}
+    found = with_personal_data(documents(spark, list(enumerate(redactions))), model)
+    assert_rows(found.select("text", "redacted"), redactions.items())
+
+
 def test_held_out_examples_are_told_apart(spark, model):
     fresh = made_up_examples(spark, 10_000).offset(8000)
     rows = with_personal_data(fresh, model).select("spans", "personal_data").collect()
