merge_staged_bars: shuffle only the symbol-days that a merge touches

Symptom: One merged bar made every later read shuffle all stored bars of its day, and a merge too large to broadcast shuffled them as well.
Evidence: On 0.06 GB the query wrote and read 294 MB of shuffle. Reading the merged table took 89 MB of that, 2,771,453 rows, to drop 137,003 replaced bars at most.
Fix: Hash the changed symbol-days into a fixed number of slots and broadcast the slots, which stay bounded at any table size. Stored bars in other slots skip the shuffle, both when matching arrivals and when reading.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1166 -> 1010 s, shuffle 5.35 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 2.14 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 5262 -> 4526 s, shuffle 34.55 -> 21.94 GB, spill 0.00 -> 0.00 GB, read 12.65 -> 16.75 GB, longest task 59 -> 61 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 1086 -> 983 s, shuffle 4.72 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.98 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -29,6 +29,10 @@ class FileSystem:
         children = self._fs.listStatus(self._path(folder))
         return sorted(child.getPath().getName() for child in children)
 
+    def bytes_in(self, folder: str) -> int:
+        """The size of all files below a folder. None is opened."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents where they are missing."""
         self._fs.mkdirs(self._path(path))

@@ -51,6 +51,7 @@ BARS = TableSpec(
     key=("symbol", "ts"),
     dated_by="ts",
     layered=True,
+    clustered=True,
 )
 
 # Rebuilt in full from bronze, counting every fetched copy of a bar.

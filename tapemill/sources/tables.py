@@ -38,6 +38,8 @@ MAX_FOLDERS_PER_PERIOD = 16
 # Ranges of ids take turns in a fixed number of periods, however sparse the ids are.
 IDS_PER_RANGE = 2**14
 ID_PERIODS = 4096
+# Clusters share a fixed number of slots, so a list of slots can be broadcast at any table size.
+CLUSTER_SLOTS = 2**20
 
 Progress = Mapping[str, int]
 Audit = Callable[[DataFrame], None]
@@ -51,6 +53,9 @@ class TableSpec:
     They are filed by the ``period`` that holds ``dated_by``, or, if ``ranged``, by a range of the
     key's leading id. A ``layered`` table appends its upserts, and reading it picks each key's
     newest row. A ``rebuilt`` table is only ever replaced in full.
+
+    A ``clustered`` table has ``dated_by`` in its key and changes in clusters: the many rows of one
+    leading key and date. Rows outside the clusters that a change touches are not shuffled for it.
     """
 
     namespace: str
@@ -62,6 +67,7 @@ class TableSpec:
     ranged: bool = False
     layered: bool = False
     rebuilt: bool = False
+    clustered: bool = False
 
     @property
     def stored_schema(self) -> str:
@@ -133,7 +139,10 @@ class Table:
 
         ``only`` selects keys. It is applied first, so that no other key's layers are shuffled.
         """
-        return self._resolved(self._folders(periods), only).drop(LAYER)
+        folders = self._folders(periods)
+        if self.spec.layered and self.spec.clustered and not only:
+            return self._resolved_by_cluster(folders).drop(LAYER)
+        return self._resolved(folders, only).drop(LAYER)
 
     def read_since(self, number: int) -> DataFrame:
         """The rows written after version ``number``; unless layered, also those just rewritten."""
@@ -160,6 +169,8 @@ class Table:
         if not self.version.folders:
             return self.read()
         stored = self.candidates(rows).drop("load", "period")
+        if self.spec.clustered and on == self._key:
+            stored = self._join_clusters(stored, rows, "left_semi")
         matches = join_lookup(stored, rows.select(on).distinct(), on, "left_semi")
         return (self._newest(matches) if self.spec.layered else matches).select(self._schema.names)
 
@@ -279,6 +290,29 @@ class Table:
         newest, settled = self._newest(only(self._read(contested))), set(folders) - set(contested)
         return newest.unionByName(only(self._read(settled))) if settled else newest
 
+    def _resolved_by_cluster(self, folders: Collection[str]) -> DataFrame:
+        """The same rows, shuffling a period's largest layer only where another one touches it."""
+        contested = _in_crowded_periods(folders, 2)
+        if not contested:
+            return self._resolved(folders)
+        by_size = sorted(contested, key=lambda name: self._files.bytes_in(f"{self.path}/{name}"))
+        largest = {_period_of(folder): folder for folder in by_size}.values()
+        bulk, changes = self._read(largest), self._read(set(contested).difference(largest))
+        newest = self._newest(self._join_clusters(bulk, changes, "left_semi").unionByName(changes))
+        untouched = self._join_clusters(bulk, changes, "left_anti")
+        settled = self._resolved(set(folders).difference(contested))
+        return newest.unionByName(untouched).unionByName(settled)
+
+    def _join_clusters(self, rows: DataFrame, changes: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join on the slot of each row's cluster, which does not shuffle ``rows``.
+
+        Equal keys have equal slots, even if null. Clusters that share a slot go together.
+        """
+        cluster = F.xxhash64(self._key[0], F.col(self.spec.dated_by).cast("date"))
+        slot = F.pmod(cluster, CLUSTER_SLOTS)
+        touched = changes.select(slot.alias("_slot")).distinct()
+        return rows.join(F.broadcast(touched), slot == F.col("_slot"), how)
+
     def _newest(self, layers: DataFrame) -> DataFrame:
         return first_per_key(layers, self._key, [F.desc(LAYER)])
 

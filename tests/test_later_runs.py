@@ -8,6 +8,7 @@ import pytest
 
 from tapemill import feeds
 from tapemill.ingest.results import results_of_responses
+from tapemill.operators import joins
 from tapemill.plans import bronze, incremental, ingest, models, schedule
 from tapemill.sources import layout, tables
 from tapemill.sources.landing import Landing, land_responses
@@ -15,6 +16,7 @@ from tapemill.streaming import prices
 from tapemill.streaming.ingest import start_ingest
 from tests.compare import assert_rows
 from tests.crashes import Crash, crashing_after_one_commit, run_with_crashes
+from tests.metrics import shuffled_rows
 from tests.rows import (
     OPENING,
     THROTTLE,
@@ -129,6 +131,47 @@ def test_merge_labels_compare_with_the_start_and_not_with_the_last_merge(spark,
     assert_rows(bars.read().select("close_price", "merge_action"), expected)
 
 
+@pytest.mark.parametrize("backfilled", [False, True])
+def test_reading_merged_bars_shuffles_only_the_days_that_two_layers_share(
+    spark, warehouse, backfilled
+):
+    market = [bar(clock(minute), symbol=symbol) for symbol in "ABCDE" for minute in range(20)]
+    layers = [market, [bar(clock(20), symbol="B")]]
+    bars = warehouse.table(layout.BARS)
+    for copies in reversed(layers) if backfilled else layers:
+        incremental.merge_bars(bars, frame(spark, "staged_bars", copies))
+    assert bars.read().count() == 101
+    assert max(shuffled_rows(bars.read())) == 21
+
+
+def test_arrivals_too_many_to_broadcast_shuffle_only_their_own_days(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    market = [bar(clock(minute), symbol=symbol) for symbol in "ABCDE" for minute in range(20)]
+    bars = warehouse.table(layout.BARS)
+    incremental.start_bars(bars, frame(spark, "staged_bars", market))
+    matches = bars.matching(frame(spark, "staged_bars", [bar(clock(3), symbol="B")]))
+    assert_rows(matches.select("symbol", "ts"), [("B", clock(3))])
+    assert max(shuffled_rows(matches)) == 20
+
+
+@pytest.mark.parametrize("slots", [1, 2**20])
+def test_merged_bars_with_null_or_repeated_keys_are_read_once(spark, warehouse, monkeypatch, slots):
+    def poll(raw_id: int, *keys: tuple):
+        rows = [bar(ts, raw_id, symbol=symbol, raw_id=raw_id) for symbol, ts in keys]
+        return frame(spark, "staged_bars", rows * 2)
+
+    monkeypatch.setattr(tables, "CLUSTER_SLOTS", slots)
+    first, second, other = ("A", clock(0)), ("A", clock(1)), ("B", clock(0))
+    no_symbol, no_time, neither = (None, clock(0)), ("A", None), (None, None)
+    bars = warehouse.table(layout.BARS)
+    incremental.start_bars(bars, poll(1, first, second, other, no_symbol, no_time, neither))
+    for arrivals in (poll(2, first, no_symbol, no_time), poll(3), poll(4, first)):
+        incremental.merge_bars(bars, arrivals)
+    expected = [(*key, 1, "unchanged") for key in (second, other, neither)]
+    expected += [(*first, 4, "revised"), (*no_symbol, 2, "inserted"), (*no_time, 2, "inserted")]
+    assert_rows(bars.read().select("symbol", "ts", "raw_id", "merge_action"), expected)
+
+
 def test_one_new_bar_writes_one_bar_and_one_summary_row(spark, warehouse):
     market = [bar(clock(minute), symbol=symbol) for symbol in "ABC" for minute in range(3)]
     for copies in (market, [bar(clock(3), symbol="B")]):
