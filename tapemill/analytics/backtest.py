@@ -1,23 +1,28 @@
 """Backtests of moving-average trend rules over each symbol's whole history of bars.
 
-A symbol's bars are numbered and cut into blocks, each of which also gets the few bars before it
-that its averages need. Blocks trade in parallel, and one row per block settles the trades that
-cross from one into another.
+A symbol's bars are cut into blocks, each of which also gets the few bars before it that its
+averages need. The cuts are found from daily counts, so one shuffle takes the bars to their blocks.
+Blocks trade in parallel, and one row per block settles the trades that cross from one into another.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapemill.functions.numbers import ticks
+from tapemill.operators.joins import join_lookup
 from tapemill.operators.ordered import running_totals
+from tapemill.sources.scratch import checkpointed
 
 # The numbers of bars in the fast and in the slow average.
 TREND_RULES = ((5, 20), (20, 60), (50, 200))
 BARS_PER_BLOCK = 20_000
 
 _RULE = ["symbol", "fast_bars", "slow_bars"]
+# A bar without a time sorts first, so its day comes before any date.
+_NO_DAY = -(2**31)
+_DAYS_PER_MONTH = 31
 
 
 def backtest(
@@ -60,21 +65,66 @@ def backtest(
 
 
 def _in_blocks(bars: DataFrame, lead_in: int, size: int) -> DataFrame:
-    """Each priced bar in its own block, and in those that begin within ``lead_in`` bars of it."""
-    close, number = ticks(F.col("close_price")).alias("close"), F.col("number")
-    priced = bars.where("close_price > 0").select("symbol", "ts", close)
-    home, furthest = F.floor(number / size), F.floor((number + lead_in) / size)
+    """Each day's priced bars in their own blocks, and in those that begin within ``lead_in`` bars.
+
+    There a bar gets its ``number`` in the symbol's history and the block's ``total`` so far.
+    """
+    priced = bars.where("close_price > 0 AND symbol IS NOT NULL")
+    day = F.coalesce(F.unix_date(F.col("ts").cast("date")), F.lit(_NO_DAY))
+    dated = checkpointed(priced.select("symbol", "ts", "close_price")).withColumn("day", day)
+    spans = _block_spans(dated, lead_in, size)
+    in_block, number = _through_the_block(), F.col("number")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = {
+        "number": F.min("bars_before").over(in_block) + F.count("*").over(in_block),
+        "bars_overall": F.coalesce("bars_overall", F.count("*").over(whole_block)),
+        "total": F.sum("close_price").over(so_far),
+    }
+    return (
+        join_lookup(_with_month(dated), spans, ["symbol", "month"], "left")
+        .where("block IS NULL OR day BETWEEN first_day AND last_day")
+        .fillna(0, ["block", "bars_before"])
+        .withColumns(running)
+        .withColumn("close", ticks(F.col("close_price")))
+        .withColumn("is_own", F.col("block") == F.floor(number / size))
+        .withColumn("is_final", number == F.col("bars_overall"))
+    )
+
+
+def _block_spans(bars: DataFrame, lead_in: int, size: int) -> DataFrame:
+    """The days that each block needs, with the symbol's ``bars_before`` them and ``bars_overall``.
+
+    Symbols that fit into block 0 are left out. A span ends with its month, so that a bar meets only
+    a few spans in a join, however long its symbol's history is.
+    """
+    days = checkpointed(bars.groupBy("symbol", "day").count())
+    before, through = F.col("bars") - F.col("count"), F.col("bars")
+    first, furthest = F.floor((before + 1) / size), F.floor((through + lead_in) / size)
     return (
-        running_totals(priced, ["symbol"], ["ts"], {"number": F.lit(1)})
-        .withColumn("block", F.explode(F.sequence(home, furthest)))
-        .withColumn("is_own", F.col("block") == home)
-        .withColumn("is_final", number == F.col("number_overall"))
+        _with_month(running_totals(days, ["symbol"], ["day"], {"bars": F.col("count")}))
+        .where(F.col("bars_overall") >= size)
+        .withColumn("block", F.explode(F.sequence(first, furthest)))
+        .groupBy("symbol", "month", "block", "bars_overall")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.min(before).alias("bars_before"),
+        )
     )
 
 
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", F.floor(F.col("day") / _DAYS_PER_MONTH))
+
+
+def _through_the_block() -> WindowSpec:
+    return Window.partitionBy("symbol", "block").orderBy("ts")
+
+
 def _steps(bars: DataFrame, rules: Sequence[tuple[int, int]]) -> DataFrame:
     """Per bar and rule: if a stretch ``opens``, if it ``sells``, and the price last ``paid``."""
-    in_block = Window.partitionBy("symbol", "block").orderBy("number")
+    in_block = _through_the_block()
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def sum_of_last(count: int) -> Column:
@@ -98,8 +148,7 @@ def _steps(bars: DataFrame, rules: Sequence[tuple[int, int]]) -> DataFrame:
         for fast, slow in rules
     }
     return (
-        bars.withColumn("total", F.sum(F.col("close").cast("decimal(18,0)")).over(so_far))
-        .withColumns(signals)
+        bars.withColumns(signals)
         .withColumn("steps", F.array(*[step(fast, slow) for fast, slow in rules]))
         .where("is_own")
         .select("symbol", "block", "number", "close", F.inline("steps"))

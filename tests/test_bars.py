@@ -13,11 +13,12 @@ from tapemill.analytics.returns import daily_closes
 from tapemill.analytics.splits import adjust_for_splits
 from tapemill.marts import bars, grid, summary
 from tapemill.marts.queries import latest_bars
-from tapemill.operators import skew
+from tapemill.operators import joins, skew
 from tapemill.quality.bars import bad_ticks
 from tapemill.quality.queries import bar_revisions, check_unique_keys
 from tapemill.sources.dataset import read_table
 from tests.compare import assert_as_stated, assert_rows, rows_of, stated
+from tests.metrics import shuffled_rows
 from tests.rows import at, bar, clock, document, frame, price, write_dataset
 
 DAY = date(2026, 3, 16)
@@ -147,6 +148,39 @@ def test_trades_are_the_same_however_the_history_is_cut(spark, bars_per_block):
     assert_rows(backtest(current(spark, rows), rules, bars_per_block), expected)
 
 
+@pytest.mark.parametrize("bars_per_block", [1, 5, 6, 7])
+def test_backtests_start_with_an_undated_bar_and_skip_bars_without_a_symbol(spark, bars_per_block):
+    times = [None, clock(0, days=-30_000), clock(0), clock(1), clock(0, 1), clock(0, days=400)]
+    rows = [
+        bar(ts, close, symbol=symbol)
+        for symbol in ("", None)
+        for ts, close in zip(times, [1, 2, 4, 3, 5, 6])
+    ]
+    rows += [bar(clock(0), None, symbol="unpriced")]
+    traded = backtest(current(spark, rows * 2), [(1, 2)], bars_per_block)
+    assert_rows(traded, [("", 1, 2, 2, 0, 0.75, 6.0)])
+
+
+def ten_weeks_of_bars() -> list[dict]:
+    rng = Random(7)
+    return [bar(clock(minute, day), rng.randint(1, 9)) for day in range(70) for minute in range(9)]
+
+
+def test_a_backtest_takes_bars_to_their_blocks_in_one_shuffle(spark):
+    rows = ten_weeks_of_bars()
+    traded = backtest(current(spark, rows), [(2, 5)], bars_per_block=100)
+    moved = [count for count in shuffled_rows(traded) if count >= len(rows)]
+    assert len(moved) == 1 and moved[0] < 1.2 * len(rows)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_blocks_that_cut_through_days_trade_like_one_block(spark, monkeypatch, broadcast_bytes):
+    history = current(spark, [*ten_weeks_of_bars(), bar(clock(0), symbol="short")])
+    uncut = rows_of(backtest(history, [(2, 5), (7, 30)]))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    assert_rows(backtest(history, [(2, 5), (7, 30)], bars_per_block=25), uncut)
+
+
 def test_repeated_bronze_ids_are_reported_per_table(spark, tmp_path):
     intraday = [document(1, {}), document(1, {}), document(1, []), document(2, {})]
     data_dir = write_dataset(tmp_path, raw_intraday=intraday, raw_overview=[document(2, {})])
