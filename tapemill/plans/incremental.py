@@ -34,17 +34,30 @@ def start_bars(bars: Table, copies: DataFrame) -> None:
     bars.replace(_compared(latest_per_key(copies, BAR).withColumn("start", F.struct(*BAR_VALUES))))
 
 
-def merge_bars(bars: Table, copies: DataFrame, progress: Progress | None = None) -> None:
+def prepare_copies(bars: Table, copies: DataFrame, *more_keys: str) -> DataFrame:
+    """The newest copy per bar and any further keys, kept for the next merge and other readers.
+
+    An empty table has no bars to join them to, so for that they are gathered by day beforehand.
+    """
+    newest = latest_per_key(copies, [*BAR, *more_keys])
+    return checkpointed(newest if bars.periods else bars.gathered(newest))
+
+
+def merge_bars(
+    bars: Table, copies: DataFrame, progress: Progress | None = None, prepared: bool = False
+) -> None:
     """Insert new bars, and replace stored ones by copies from newer documents.
 
     ``merge_action`` compares a bar with the table's start, however many merges lie between: it was
-    ``inserted`` since, its figures are ``revised``, or they are ``unchanged``.
+    ``inserted`` since, its figures are ``revised``, or they are ``unchanged``. Copies that are
+    ``prepared`` come from ``prepare_copies``, whose work is not repeated.
     """
-    winners = _outranking(latest_per_key(copies, BAR), bars, BAR)
+    winners = _outranking(copies if prepared else latest_per_key(copies, BAR), bars, BAR, prepared)
     figures = F.struct(*[F.col("stored")[name].alias(name) for name in BAR_VALUES])
     is_unchanged = F.col("stored.merge_action") == "unchanged"
     start = F.when(is_unchanged, figures).otherwise(F.col("stored.start_figures"))
-    bars.upsert(_compared(winners.withColumn("start", start)), progress)
+    labelled = _compared(winners.withColumn("start", start))
+    bars.upsert(labelled, progress, gathered=prepared and not bars.periods)
 
 
 def _compared(bars: DataFrame) -> DataFrame:
@@ -59,9 +72,11 @@ def _compared(bars: DataFrame) -> DataFrame:
     )
 
 
-def _outranking(arrivals: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+def _outranking(
+    arrivals: DataFrame, table: Table, key: Sequence[str], prepared: bool = False
+) -> DataFrame:
     """The arrivals that are neither late nor replayed, each with the ``stored`` row it replaces."""
-    arrivals = checkpointed(arrivals) if table.periods else arrivals
+    arrivals = checkpointed(arrivals) if table.periods and not prepared else arrivals
     stored = table.matching(arrivals).select(*key, F.struct("*").alias("stored"))
     is_newer = "stored IS NULL OR (ingested_at, raw_id) > (stored.ingested_at, stored.raw_id)"
     return arrivals.join(stored, list(key), "left").where(is_newer)
@@ -75,16 +90,17 @@ def upsert_coin_days(
     days.upsert(_outranking(current_days(stage_days(documents)), days, SYMBOL_DAY), progress)
 
 
-def summarise_merged_days(warehouse: Warehouse) -> None:
+def summarise_merged_days(warehouse: Warehouse, merged: DataFrame | None = None) -> None:
     """Bring the current summary up to date with the symbol-days that merges have changed since.
 
-    A revision can lower a day's high, so those are summarised afresh from their bars.
+    A revision can lower a day's high, so those are summarised afresh from their bars. A caller
+    that still holds all the bars ``merged`` since can give them, which saves reading them back.
     """
     bars, summary = warehouse.table(layout.BARS), warehouse.table(layout.CURRENT_SUMMARY)
     summarised = summary.version.progress.get(_SUMMARISED_VERSION, 0)
     if summarised == bars.version.number:
         return
-    affected = bars.read_since(summarised)
+    affected = bars.read_since(summarised) if merged is None else merged
     if summarised:
         by_day = with_trade_date(affected).groupBy(SYMBOL_DAY)
         touched = checkpointed(by_day.agg(F.min("ts").alias("ts")))

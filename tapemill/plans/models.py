@@ -17,6 +17,7 @@ from tapemill.plans.concurrency import side_by_side
 from tapemill.plans.incremental import (
     audit_summary,
     merge_bars,
+    prepare_copies,
     summarise_merged_days,
     upsert_coin_days,
 )
@@ -142,24 +143,45 @@ def update_profiles(warehouse: Warehouse) -> None:
 
 def update_bars(warehouse: Warehouse) -> None:
     """Quarantine the faults of new intraday documents, merge in their bars and summarise those."""
-    _follow(warehouse, layout.RAW_INTRADAY, layout.BARS, _merge_documents)
-    summarise_merged_days(warehouse)
+    was_empty = not warehouse.table(layout.BARS).periods
+    arrivals = _follow(warehouse, layout.RAW_INTRADAY, layout.BARS, _merge_documents)
+    # An empty table takes every arrival, so there is no need to read back what it now holds.
+    summarise_merged_days(warehouse, arrivals if was_empty else None)
 
 
 def _follow(
     warehouse: Warehouse,
     source: TableSpec,
     target: TableSpec,
-    apply: Callable[[Warehouse, DataFrame, Progress], object],
-) -> None:
-    """Hand ``apply`` the documents that the target lacks, and the mark to commit with them."""
+    apply: Callable[[Warehouse, DataFrame, Progress], DataFrame | None],
+) -> DataFrame | None:
+    """Hand ``apply`` the documents that the target lacks, and the mark to commit with them.
+
+    Returns what ``apply`` does, or None if the target lacks nothing.
+    """
     bronze, reached = warehouse.table(source), warehouse.table(target).version.progress
-    if is_ahead(bronze, reached):
-        apply(warehouse, *unstaged_documents(bronze, reached))
+    if not is_ahead(bronze, reached):
+        return None
+    return apply(warehouse, *unstaged_documents(bronze, reached))
+
 
+def _merge_documents(warehouse: Warehouse, documents: DataFrame, progress: Progress) -> DataFrame:
+    """Quarantine the documents' faults, then merge in and return the newest copy of each bar."""
+    bars = warehouse.table(layout.BARS)
+    entries = prepare_copies(bars, _with_faulty_rows(checked_entries(documents)), "faulty")
+    faulty = entries.where("faulty IS NOT NULL").select("raw_id", "symbol", "faulty.*")
+    warehouse.table(layout.INTRADAY_QUARANTINE).append_new(faults_of(faulty))
+    arrivals = entries.where("faulty IS NULL AND ts IS NOT NULL").drop("faulty")
+    merge_bars(bars, arrivals, progress, prepared=True)
+    return arrivals
 
-def _merge_documents(warehouse: Warehouse, documents: DataFrame, progress: Progress) -> None:
-    entries = checkpointed(checked_entries(documents))
-    warehouse.table(layout.INTRADAY_QUARANTINE).append_new(faults_of(entries))
-    copies = entries.where("ts IS NOT NULL").drop("entry_key", "faults")
-    merge_bars(warehouse.table(layout.BARS), copies, progress)
+
+def _with_faulty_rows(entries: DataFrame) -> DataFrame:
+    """Each entry as a copy of its bar and, if it has a fault, once more with ``faulty`` set.
+
+    That value is unique even if the entry is repeated, so no other row can outrank a fault.
+    """
+    has_fault = F.array_max("faults").isNotNull()
+    faulty = F.struct(F.monotonically_increasing_id().alias("place"), "entry_key", "faults")
+    once_or_twice = F.explode_outer(F.when(has_fault, F.array(F.lit(None), faulty)))
+    return entries.withColumn("faulty", once_or_twice).drop("entry_key", "faults")

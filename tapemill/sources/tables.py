@@ -183,11 +183,16 @@ class Table:
         """Add the rows whose key is not stored yet, so that a replay adds nothing."""
         self.append(rows.join(self.candidates(rows), self._key, "left_anti"))
 
-    def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add the rows in place of any stored ones with the same key."""
+    def upsert(
+        self, rows: DataFrame, progress: Progress | None = None, gathered: bool = False
+    ) -> None:
+        """Add the rows in place of any stored ones with the same key.
+
+        Rows that are ``gathered`` already are written without a shuffle.
+        """
         # New rows get folders of their own, so correcting one seldom rewrites older rows.
         kept, stale = ([], []) if self.spec.layered else self._rewrite_without(rows)
-        self._commit([*kept, *self._write(rows)], stale, progress)
+        self._commit([*kept, *self._write(rows, gathered)], stale, progress)
         self.compact(MAX_FOLDERS_PER_PERIOD)
 
     def upsert_changed(self, rows: DataFrame) -> None:
@@ -235,6 +240,10 @@ class Table:
             extra = (layer.alias(LAYER), *extra)
         return rows.select(*self._schema.names, *extra, self.period.alias("period"))
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows, with all their columns, shared out among tasks as for writing them."""
+        return self._balanced(rows.withColumn("period", self.period)).drop("period")
+
     def adopt(self, folder: str, progress: Progress | None = None) -> None:
         """Append ``filed`` rows that were written to ``folder``, by moving it into the table.
 
@@ -326,10 +335,15 @@ class Table:
     def _read(self, folders: Collection[str]) -> DataFrame:
         return self._scan(folders).drop("load", "period")
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write new folders. Rebalancing splits a large period and packs small ones."""
-        load, gathered_by = _new_load(), ["period"] if self.spec.dated_by else []
-        balanced = self.filed(rows).hint("rebalance", *gathered_by)
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing splits a large period and packs small ones."""
+        gathered_by = ["period"] if self.spec.dated_by else []
+        return rows.hint("rebalance", *gathered_by)
+
+    def _write(self, rows: DataFrame, gathered: bool = False) -> list[str]:
+        """Write new folders."""
+        load, filed = _new_load(), self.filed(rows)
+        balanced = filed if gathered else self._balanced(filed)
         balanced.write.partitionBy("period").parquet(f"{self.path}/{load}")
         return self._folders_in(load)
 

@@ -7,13 +7,13 @@ import pytest
 
 from tapemill.ingest.results import results_of_responses
 from tapemill.operators.constraints import DataQualityError
-from tapemill.plans import archive, bronze, incremental, ingest, models, profiles, schedule
+from tapemill.plans import archive, bronze, catalog, incremental, ingest, models, profiles, schedule
 from tapemill.plans.recording import record_results
 from tapemill.quality.payloads import inventory
 from tapemill.sources import layout
 from tapemill.sources.dataset import read_bronze, read_table, table_path
 from tapemill.sources.landing import Landing, land_responses
-from tapemill.staging.intraday import stage_bars
+from tapemill.staging.intraday import stage_bars, staging_faults
 from tests.compare import assert_as_stated, assert_rows, rows_of, stated
 from tests.crashes import Crash, crashing_after_one_commit, run_with_crashes
 from tests.rows import (
@@ -177,6 +177,57 @@ def test_a_later_landing_revises_only_its_own_days(spark, warehouse, tmp_path):
     assert_rows(rewritten, [(clock(0, 1), 12)])
 
 
+def test_outranked_copies_are_dropped_before_the_entries_are_kept(spark, warehouse, monkeypatch):
+    def keep(rows):
+        kept.append(checkpoint(rows))
+        return kept[-1]
+
+    kept, poll = [], series({str(clock(0)): entry(), str(clock(1)): entry(volume=None)})
+    polls = frame(spark, "raw_intraday", [document(number, poll) for number in range(10)])
+    catalog.import_intraday(warehouse, polls)
+    checkpoint = type(polls).checkpoint
+    monkeypatch.setattr(type(polls), "checkpoint", keep)
+    models.update_bars(warehouse)
+    bars, days = kept
+    assert (bars.count(), days.count()) == (2, 1)
+
+
+def test_first_and_later_loads_write_one_file_of_bars_a_day(uncoalesced, warehouse):
+    poll = series({str(clock(minute, day)): entry() for day in (0, 1) for minute in range(20)})
+    for number in (1, 2):
+        documents = frame(uncoalesced, "raw_intraday", [document(number, poll)])
+        catalog.import_intraday(warehouse, documents)
+        models.update_bars(warehouse)
+        assert len(warehouse.table(layout.BARS).read().inputFiles()) == 2 * number
+
+
+def test_faulty_copies_are_all_quarantined_and_still_compete_as_bars(spark, warehouse):
+    # The unreadable times and values are made up for this test.
+    first, second = str(clock(0)), str(clock(1))
+    older = document(1, series({first: entry(volume="x"), second: entry(), "noon": entry()}))
+    newer = document(2, series({first: entry("11"), second: entry("12", volume="y")}))
+    hollow = [document(3, series({})), document(4, ""), document(5, "", raw_data=None)]
+    documents = frame(spark, "raw_intraday", [older, older, newer, *hollow])
+    catalog.import_intraday(warehouse, documents)
+    models.update_bars(warehouse)
+    faults = warehouse.table(layout.INTRADAY_QUARANTINE).read()
+    assert_rows(faults, staging_faults(documents))
+    assert_rows(faults.select("offending_text"), [("x",), ("x",), ("noon",), ("noon",), ("y",)])
+    bars = warehouse.table(layout.BARS).read().select("ts", "close_price", "volume")
+    assert_rows(bars, [(clock(0), 11, 100), (clock(1), 12, None)])
+    summary = warehouse.table(layout.CURRENT_SUMMARY).read()
+    assert_rows(summary.select("close_price", "total_volume", "record_count"), [(12, 100, 2)])
+
+
+def test_bars_without_a_symbol_are_stored_but_never_summarised(spark, warehouse):
+    nameless = document(1, series({str(clock(0)): entry()}), symbol=None)
+    catalog.import_intraday(warehouse, frame(spark, "raw_intraday", [nameless]))
+    with pytest.raises(DataQualityError, match="daily summary"):
+        models.update_bars(warehouse)
+    assert_rows(warehouse.table(layout.BARS).read().select("symbol", "ts"), [(None, clock(0))])
+    assert not warehouse.table(layout.CURRENT_SUMMARY).periods
+
+
 def test_merging_the_same_bars_again_changes_nothing(spark, warehouse, datasets):
     data_dir, bars = datasets["awkward"], warehouse.table(layout.BARS)
     arrivals = stage_bars(read_table(spark, data_dir, "raw_intraday"))

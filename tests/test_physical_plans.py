@@ -66,6 +66,11 @@ def test_a_landed_document_is_parsed_once_to_classify_it_and_once_for_its_bars(p
     assert plan("landing_to_market_summary").count("from_json(") == 2
 
 
+def test_a_first_load_summarises_its_bars_without_reading_them_back(plan):
+    schemas = re.findall("ReadSchema: .*", plan("landing_to_market_summary", "formatted"))
+    assert schemas and not any("ts:timestamp_ntz" in schema for schema in schemas)
+
+
 @pytest.mark.parametrize("name", ["classify_responses", "resolve_attempts", "route_payloads"])
 def test_bodies_are_never_shuffled(plan, name):
     shuffled = re.findall(r"\) Exchange\nInput.*", plan(name, "formatted"))
